@@ -10,6 +10,8 @@ from phaselens.operators.components import connected_components
 from phaselens.operators.joins import lookup
 from phaselens.operators.staging import staged, staged_and_measured
 
+_ITERATIONS_PER_CHECKPOINT = 4
+
 
 def contention_groups(phases: DataFrame, min_duration: int = 100_000) -> DataFrame:
     """Group the jobs that shared an active phase of at least `min_duration`, directly or through other jobs.
@@ -25,24 +27,34 @@ def contention_groups(phases: DataFrame, min_duration: int = 100_000) -> DataFra
 def contention_rank(phases: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each job's number of partners, and its PageRank `score` with shared time as the weight of a link."""
     graph = PartnerGraph(phases)
-    return graph.partner_counts().join(_page_rank(graph.crowds, iterations, damping), "job_id")
+    return graph.partner_counts().join(_page_rank(graph.cliques(), iterations, damping), "job_id")
 
 
-def _page_rank(crowds: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank that passes scores through crowds instead of along pairs of jobs.
+def _page_rank(cliques: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """PageRank that passes scores through cliques instead of along each of their links.
 
-    From each of its crowds a job receives what all members offer less its own offer, so an iteration
-    is linear in the length of the job lists.
+    From a clique a job receives what all members offer less its own offer, which is linear in the
+    size of the clique. The members are cached by clique, so while the offers are few enough to be
+    broadcast, an iteration shuffles only partial sums per job.
     """
-    members = crowds.selectExpr("crowd", "double(duration)", "size(jobs) - 1 AS others", "jobs")
-    members = staged(members.withColumn("job_id", F.explode("jobs")).drop("jobs").repartition("crowd"))
-    strength = F.expr("sum(duration * others) AS strength")
-    jobs, n_jobs = staged_and_measured(members.groupBy("job_id").agg(strength), "count(*)")
-    scores = jobs.withColumn("score", F.lit(1 / max(n_jobs, 1)))
-
-    received = F.expr("duration * (sum(offer) OVER (PARTITION BY crowd) - offer)")
-    score = F.expr(f"{(1 - damping) / max(n_jobs, 1)!r}D + {damping!r}D * sum(received) AS score")
-    for _ in range(iterations):
-        offers = lookup(members, scores.selectExpr("job_id", "score / strength AS offer"), ["job_id"], "inner", n_jobs)
-        scores = staged(offers.withColumn("received", received).groupBy("job_id").agg(strength, score))
-    return scores.select("job_id", "score")
+    cliques = cliques.selectExpr("jobs[0] AS home", "clique", "jobs", "double(duration)", "size(jobs) - 1 AS others")
+    # Partners tend to have nearby ids, so ranges keep most of a job's cliques in one partition.
+    members = cliques.repartitionByRange("home", "clique").withColumn("job_id", F.explode("jobs")).drop("jobs")
+    members = members.sortWithinPartitions("home", "clique").persist()
+    try:
+        strength = F.expr("sum(duration * others) AS strength")
+        jobs, n_jobs = staged_and_measured(members.groupBy("job_id").agg(strength), "count(*)")
+        even_share = 1 / max(n_jobs, 1)
+        received = F.expr("duration * (sum(offer) OVER (PARTITION BY home, clique) - offer)")
+        score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(received) AS score")
+
+        scores = jobs.withColumn("score", F.lit(even_share))
+        for remaining in reversed(range(iterations)):
+            offers = scores.selectExpr("job_id", "score / strength AS offer")
+            offered = lookup(members, offers, ["job_id"], table_rows=n_jobs)
+            scores = offered.withColumn("received", received).groupBy("job_id").agg(strength, score)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = staged(scores)
+        return scores.select("job_id", "score")
+    finally:
+        members.unpersist()

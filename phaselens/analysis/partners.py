@@ -1,17 +1,16 @@
 """Which jobs share phases with which, exactly, without pairing up the jobs of a long list.
 
 A *crowd* is a distinct set of at least two jobs, with the number and duration of its phases. Crowds
-are sorted into tiers by size. In tier 0 a job has a small, fixed number of partners at most, and is
-linked to each of them.
+are sorted into tiers by size. In tier 0 a job has at most 15 partners, and is linked to each of them.
 
 Larger crowds would give a quadratic number of links. But jobs that belong to exactly the same
 crowds of one tier and above are interchangeable there, so they are merged into one *class* and only
-classes are linked. A storm of 100,000 jobs is a single class with a single link. The time that two
-jobs share is the sum of the links between their classes over all tiers. The cost of an upper tier
-follows the number of ways in which its crowds overlap, not their size.
-"""
+classes are linked. A storm of 100,000 jobs is a single class with a single link. The cost of an
+upper tier follows the number of ways in which its crowds overlap, not their size.
 
-from functools import reduce
+Every class lies within one class of the next tier. The classes that hold a job or a class, from the
+lowest tier up, are its *lineage*. The time that two jobs share is the sum of the links along their lineages.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from phaselens.functions import phase
 from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import top_k
 from phaselens.operators.running import folded
-from phaselens.operators.staging import staged_and_measured
+from phaselens.operators.staging import staged, staged_and_measured
 
 SMALL_CROWD = 16
 """The largest crowd of tier 0, and the factor by which the limit grows from tier to tier."""
@@ -41,25 +40,31 @@ class PartnerGraph:
             .where("size(jobs) > 1")
             .withColumn("tier", F.expr(f"int(log({small_crowd:d}, size(jobs) - 0.5))"))
         )
-        self.crowds, top_tier = staged_and_measured(crowds, "coalesce(max(tier), 0)")
-        self._upper_tiers = range(1, top_tier + 1)
-        if self._upper_tiers:
-            self._classes, self._n_classed = staged_and_measured(self._job_classes(), "count(*)")
-        self._links = {tier: staged_and_measured(self._class_links(tier), "count(*)") for tier in self._upper_tiers}
+        crowds, self._top_tier = staged_and_measured(crowds, "greatest(max(tier), 1)")
+        self._pairs = staged(_job_links(crowds.where("tier = 0")))
+        self._large_crowds = crowds.where("tier > 0")
+
+        members = self._large_crowds.selectExpr("explode(jobs) AS job_id", "crowd", "tier", *_MEASURES)
+        self._lineages, self._n_jobs = staged_and_measured(_lineages(members, self._top_tier), "count(*)")
+        members = lookup(members, self._lineages, ["job_id"], table_rows=self._n_jobs)
+        self._class_links, self._n_links = staged_and_measured(_class_links(members), "count(*)")
+
+    def cliques(self) -> DataFrame:
+        """The graph as numbered sets of `jobs`. Two jobs share the summed `duration` of the sets that hold both."""
+        pairs = self._pairs.selectExpr("array(a, b) AS jobs", "duration")
+        sets = pairs.unionByName(self._large_crowds.select("jobs", "duration"))
+        return sets.withColumn("clique", F.monotonically_increasing_id())
 
     def partner_counts(self) -> DataFrame:
-        """For each job with a partner, `n_partners`."""
-        # A partner is counted in the highest tier that the two share.
-        counts = [self._total_links(0).selectExpr("job_id", "bigint(NOT linked_above) AS n_partners")]
-        for tier in self._upper_tiers:
-            sizes = self._members(tier, "b").groupBy(f"b{tier}").agg(F.count("*").alias("n_partners"))
-            met = lookup(self._total_links(tier).where("NOT linked_above"), sizes, [f"b{tier}"], "inner", self._n_classed)
-            reach = met.groupBy(f"a{tier}").agg(F.sum("n_partners").alias("n_partners"))
-            counts.append(self._for_members(tier, reach, 1))
-        if self._upper_tiers:
-            # A class is linked to itself, so its jobs have counted themselves once.
-            counts.append(self._classes.selectExpr("job_id", "-1L AS n_partners"))
-        return reduce(DataFrame.unionByName, counts).groupBy("job_id").agg(F.sum("n_partners").alias("n_partners"))
+        """For each job with a partner, `n_partners`. A partner is counted in the highest tier that the two share."""
+        direct = self._whole_pairs().selectExpr("job_id", "bigint(NOT linked_above) AS n_partners")
+        sizes = self._members("b").groupBy("b").agg(F.count("*").alias("n_partners"))
+        met = self._lookup(self._with_links_above(self._class_links).where("NOT linked_above"), sizes, "b")
+        by_class = self._lookup(self._members("a"), met.groupBy("a").agg(*folded({"n_partners": "sum"})), "a")
+        # A class is linked to itself, so its jobs have counted themselves once.
+        themselves = self._lineages.selectExpr("job_id", "-1L AS n_partners")
+        counts = direct.unionByName(by_class.drop("a")).unionByName(themselves)
+        return counts.groupBy("job_id").agg(*folded({"n_partners": "sum"}))
 
     def top_partners(self, k: int = 3) -> DataFrame:
         """For each job, the `k` jobs it shared the most time with. The smaller id wins a tie.
@@ -68,71 +73,67 @@ class PartnerGraph:
         lowest tier two jobs share and too small otherwise, so no true winner is missed or overtaken.
         """
         order = [F.desc("duration"), "partner_id"]
-        nominees = [self._total_links(0).select("job_id", "partner_id", *_MEASURES)]
-        for tier in self._upper_tiers:
-            # Within a class only the smallest ids can win. One extra stands in for the job itself.
-            members = self._members(tier, "b").withColumnRenamed("job_id", "partner_id")
-            firsts = top_k(members, ["partner_id"], k + 1, [f"b{tier}"]).drop("rank")
-            met = lookup(self._total_links(tier), firsts, [f"b{tier}"], "inner", self._n_classed)
-            best = top_k(met, order, k + 1, [f"a{tier}"]).select(f"a{tier}", "partner_id", *_MEASURES)
-            nominees.append(self._for_members(tier, best, k + 1).where("job_id != partner_id"))
-        shortlist = top_k(reduce(DataFrame.unionByName, nominees), order, k * len(nominees), ["job_id"])
+        # Within a class only the smallest ids can win. One extra stands in for the job itself.
+        firsts = top_k(self._members("b"), ["job_id"], k + 1, ["b"]).selectExpr("b", "job_id AS partner_id")
+        met = self._lookup(self._with_links_above(self._class_links), firsts, "b")
+        best = top_k(met, order, k + 1, ["a"]).select("a", "partner_id", *_MEASURES)
+        by_class = self._lookup(self._members("a"), best, "a", rows_per_class=k + 1).where("job_id != partner_id")
+
+        nominees = self._whole_pairs().select("job_id", "partner_id", *_MEASURES).unionByName(by_class.drop("a"))
+        shortlist = top_k(nominees, order, k * (self._top_tier + 1), ["job_id"])
         exact = shortlist.groupBy("job_id", "partner_id").agg(*folded(dict.fromkeys(_MEASURES, "max")))
         return top_k(exact, order, k, ["job_id"]).selectExpr(
             "job_id", "rank", "partner_id", "n_phases", "duration AS shared_duration"
         )
 
-    def _job_classes(self) -> DataFrame:
-        """For each job of a large crowd, `class<t>`: a 128-bit fingerprint of its crowds of tier t and above."""
-        members = self.crowds.where("tier > 0").selectExpr("explode(jobs) AS job_id", "crowd", "tier")
-
-        def fingerprint(tier: int) -> str:
-            halves = (f"bit_xor(if(tier >= {tier}, xxhash64({seed}, crowd), null)) AS h{seed}" for seed in (0, 1))
-            return f"struct({', '.join(halves)}) AS class{tier}"
-
-        return members.groupBy("job_id").agg(*(F.expr(fingerprint(tier)) for tier in self._upper_tiers))
-
-    def _class_links(self, tier: int) -> DataFrame:
-        """What the crowds of one tier add between two classes, a and b, with the classes above that hold them."""
-        tiers = self._upper_tiers[tier - 1 :]
-        members = self.crowds.where(f"tier = {tier}").selectExpr("explode(jobs) AS job_id", "crowd", *_MEASURES)
-        present = lookup(members, self._classes, ["job_id"], table_rows=self._n_classed)
-        lineage = F.struct(*(f"class{upper}" for upper in tiers))
-        crowds = present.groupBy("crowd", *_MEASURES).agg(F.collect_set(lineage).alias("classes"))
-        links = crowds.withColumn("a", F.explode("classes")).withColumn("b", F.explode("classes"))
-        ends = (F.expr(f"{end}.class{upper} AS {end}{upper}") for upper in tiers for end in "ab")
-        return links.groupBy(*ends).agg(*folded(_SUMS))
-
-    def _job_links(self) -> DataFrame:
-        """What the small crowds add between two jobs, with the classes that hold them."""
-        small = self.crowds.where("tier = 0").withColumn("job_id", F.explode("jobs"))
-        halves = small.withColumn("partner_id", F.explode("jobs")).where("job_id < partner_id")
-        halves = halves.groupBy("job_id", "partner_id").agg(*folded(_SUMS))
-        links = halves.selectExpr("stack(2, job_id, partner_id, partner_id, job_id) AS (a, b)", *_MEASURES)
-        links = links.withColumnsRenamed({"a": "job_id", "b": "partner_id"})
-        for end, job in (("a", "job_id"), ("b", "partner_id")) if self._upper_tiers else ():
-            classes = self._classes.toDF(job, *(f"{end}{tier}" for tier in self._upper_tiers))
-            links = lookup(links, classes, [job], "left", self._n_classed)
-        return links
-
-    def _total_links(self, tier: int) -> DataFrame:
-        """The links of a tier with those of the tiers above added on, and whether there were any: `linked_above`."""
-        links = self._links[tier][0] if tier else self._job_links()
+    def _whole_pairs(self) -> DataFrame:
+        """The links of tier 0 in both directions, with all that the two jobs share in any tier."""
+        pairs = self._pairs.selectExpr("stack(2, a, b, b, a) AS (job_id, partner_id)", *_MEASURES)
+        for job, lineage in (("job_id", "above_a"), ("partner_id", "above_b")):
+            pairs = lookup(pairs, self._lineages.toDF(job, lineage), [job], "left", self._n_jobs)
+        return self._with_links_above(pairs)
+
+    def _with_links_above(self, links: DataFrame) -> DataFrame:
+        """Add the links along the lineages `above_a` and `above_b`, and whether there were any as `linked_above`."""
+        above = self._class_links.selectExpr("(a, b) AS ends", f"({', '.join(_MEASURES)}) AS above")
+        added = {name: F.expr(f"{name} + coalesce(above.{name}, 0)") for name in _MEASURES}
+        added["linked_above"] = F.expr("linked_above OR above IS NOT NULL")
         links = links.withColumn("linked_above", F.lit(False))
-        for upper in self._upper_tiers[tier:]:
-            above, n_above = self._links[upper]
-            ends = F.struct(f"a{upper}", f"b{upper}").alias("ends")
-            above = above.select(ends, F.struct(*_MEASURES).alias("above"))
-            added = {name: F.expr(f"{name} + coalesce(above.{name}, 0)") for name in _MEASURES}
-            added["linked_above"] = F.expr("linked_above OR above IS NOT NULL")
-            links = lookup(links.select("*", ends), above, ["ends"], "left", n_above)
+        for place in range(-self._top_tier, 0):
+            ends = F.expr(f"(try_element_at(above_a, {place}) AS a, try_element_at(above_b, {place}) AS b)")
+            links = lookup(links.withColumn("ends", ends), above, ["ends"], "left", self._n_links)
             links = links.withColumns(added).drop("ends", "above")
         return links
 
-    def _members(self, tier: int, end: str) -> DataFrame:
-        classed = self._classes.where(f"class{tier}.h0 IS NOT NULL")
-        return classed.selectExpr("job_id", f"class{tier} AS {end}{tier}")
+    def _members(self, name: str) -> DataFrame:
+        """Every job once for each of its classes, with the class as column `name`."""
+        return self._lineages.selectExpr("job_id", f"explode(lineage) AS {name}").where(f"{name}.low IS NOT NULL")
+
+    def _lookup(self, rows: DataFrame, table: DataFrame, key: str, rows_per_class: int = 1) -> DataFrame:
+        """Join to a table keyed by class. There are at most as many classes in a tier as jobs with a lineage."""
+        return lookup(rows, table, [key], table_rows=self._n_jobs * self._top_tier * rows_per_class)
+
+
+def _job_links(small_crowds: DataFrame) -> DataFrame:
+    links = small_crowds.withColumn("a", F.explode("jobs")).withColumn("b", F.explode("jobs")).where("a < b")
+    return links.groupBy("a", "b").agg(*folded(_SUMS))
+
+
+def _lineages(members: DataFrame, top_tier: int) -> DataFrame:
+    """Each job's `lineage`. A class is named by a 128-bit hash of its crowds, which is null if there are none."""
+
+    def fingerprint(tier: int) -> str:
+        low, high = (f"bit_xor(if(tier >= {tier}, xxhash64({seed}, crowd), null))" for seed in (tier, -tier))
+        return f"({low} AS low, {high} AS high)"
+
+    classes = ", ".join(fingerprint(tier) for tier in range(1, top_tier + 1))
+    return members.groupBy("job_id").agg(F.expr(f"array({classes}) AS lineage"))
+
 
-    def _for_members(self, tier: int, per_class: DataFrame, rows_per_class: int) -> DataFrame:
-        key = f"a{tier}"
-        return lookup(self._members(tier, "a"), per_class, [key], "inner", self._n_classed * rows_per_class).drop(key)
+def _class_links(members: DataFrame) -> DataFrame:
+    """What the crowds of a tier add between two of its classes, a and b, with the lineages above those."""
+    crowds = members.groupBy("crowd", *_MEASURES).agg(F.expr("collect_set(slice(lineage, tier, size(lineage))) AS classes"))
+    links = crowds.withColumn("a", F.explode("classes")).withColumn("b", F.explode("classes"))
+    ends = (f"{end}[0] AS {end}" for end in "ab")
+    lineages = (f"slice({end}, 2, size({end})) AS above_{end}" for end in "ab")
+    return links.groupBy("a", "b").agg(*folded(_SUMS)).selectExpr(*ends, *lineages, *_MEASURES)

@@ -1,6 +1,6 @@
 """Which access patterns take the time, which go together and which follow each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
@@ -8,8 +8,8 @@ from phaselens.functions.instants import utc_month, utc_week
 from phaselens.functions.pattern_set import each_bit, mask_patterns, pattern_mask, sum_per_pattern
 from phaselens.operators.itemsets import frequent_masks
 from phaselens.operators.joins import lookup
-from phaselens.operators.running import numbered
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.running import folded, numbered
+from phaselens.operators.staging import staged_and_measured
 from phaselens.schema import IDLE, PATTERN_COUNT, PHASE_KEY
 
 _IDLE_BIT = PATTERN_COUNT
@@ -122,7 +122,7 @@ def frequent_sets(phases: DataFrame, one_in: int = 100) -> DataFrame:
     """Every set of known patterns that is at work in at least one in `one_in` active phases."""
     masks = phases.where(phase.is_active()).select(pattern_mask()).groupBy("mask").agg(F.count("*").alias("weight"))
     masks, n_active = staged_and_measured(masks, "coalesce(sum(weight), 0)")
-    return frequent_masks(masks, PATTERN_COUNT, min_weight=-(-n_active // one_in)).select(
+    return frequent_masks(masks, min_weight=-(-n_active // one_in)).select(
         phase.comma_list(mask_patterns()).alias("patterns"),
         F.expr("bit_count(mask) AS set_size"),
         F.expr("weight AS n_phases"),
@@ -160,18 +160,20 @@ def transitions(phases: DataFrame) -> DataFrame:
 
 def read_write_mix(phases: DataFrame, io_patterns: DataFrame) -> DataFrame:
     """Per month, how much active time was only reading, only writing, both or neither, by the catalogue."""
-    reads, writes = (
-        F.arrays_overlap(
-            "patterns",
-            io_patterns.where(F.col("direction") == direction).selectExpr("collect_set(try_cast(pattern_id AS int))").scalar(),
-        )
-        for direction in ("read", "write")
-    )
-    mix = F.when(reads, F.when(writes, "both").otherwise("read_only")).when(writes, "write_only").otherwise("neither")
+
+    def has_direction(direction: str) -> Column:
+        catalogued = io_patterns.where(F.col("direction") == direction).agg(F.collect_set("pattern_id"))
+        return F.arrays_overlap("patterns", catalogued.scalar())
+
+    reads, writes = has_direction("read"), has_direction("write")
+    mix = F.when(reads & writes, "both").when(reads, "read_only").when(writes, "write_only").otherwise("neither")
     months = (
         phases.where(phase.is_timed())
-        .select(utc_month("start_us").alias("month"), mix.alias("mix"), "duration")
-        .groupBy("month", "mix")
+        .groupBy(utc_month("start_us").alias("month"), F.sort_array("patterns").alias("patterns"))
         .agg(F.count("*").alias("n_phases"), F.sum("duration").alias("total_duration"))
+        .withColumn("mix", mix)
+        .groupBy("month", "mix")
+        .agg(*folded({"n_phases": "sum", "total_duration": "sum"}))
     )
-    return months.withColumn("pct_time", phase.percent("total_duration", "sum(total_duration) OVER (PARTITION BY month)"))
+    month_duration = "sum(total_duration) OVER (PARTITION BY month)"
+    return months.withColumn("pct_time", phase.percent("total_duration", month_duration))

@@ -26,28 +26,26 @@ def line_kind() -> Column:
     """Whether the line is well-formed, blank, a header, too short, or has a number that can't be read."""
     # Nearly every line passes the cheap test, so the exact one only sees the rest.
     well_formed = F.rlike("line", F.lit(_line_regex(_short_integer))) | F.rlike("line", F.lit(_line_regex(_integer)))
-    n_separators = F.regexp_count("line", F.lit(";"))
-    is_header = (n_separators >= PHASE.names.index("patterns")) & (raw_field("patterns") == HEADER_MARK)
     return (
         F.when(well_formed, WELL_FORMED)
         .when(F.expr("line IS NULL OR trim(line) = ''"), BLANK)
-        .when(is_header, HEADER)
-        .when(n_separators < len(PHASE) - 1, SHORT)
+        .when(raw_field("patterns") == HEADER_MARK, HEADER)
+        .when(raw_field(PHASE.names[-1]).isNull(), SHORT)
         .otherwise(BAD_NUMBER)
     )
 
 
 def raw_field(name: str) -> Column:
-    """One field exactly as written. Fields are cut out one by one, so unused ones cost nothing."""
-    return F.expr(_field_text(name))
+    """One field exactly as written, or null if the line is too short to have it."""
+    return F.expr(_field_text(name, "line"))
 
 
-def typed_field(name: str) -> Column:
-    """One field of a well-formed line, with its declared type."""
-    data_type, text = PHASE[name].dataType, _field_text(name)
+def typed_field(name: str, line: str = "line") -> Column:
+    """One field of a well-formed line, with its declared type. `line` is a SQL expression for the text."""
+    data_type, text = PHASE[name].dataType, _field_text(name, line)
     if isinstance(data_type, ArrayType):
         text = f"array_remove(split({text}, ','), '')"
-    return F.expr(f"try_cast({text} AS {data_type.simpleString()})")
+    return F.expr(f"try_cast({text} AS {data_type.simpleString()}) AS {name}")
 
 
 def exported_line() -> Column:
@@ -65,8 +63,8 @@ def rendered_line() -> Column:
     return F.array_join(F.array(*texts), ";", "").alias("line")
 
 
-def _field_text(name: str) -> str:
-    return f"substring_index(substring_index(line, ';', {PHASE.names.index(name) + 1}), ';', -1)"
+def _field_text(name: str, line: str) -> str:
+    return f"get(split({line}, ';', {len(PHASE) + 1}), {PHASE.names.index(name)})"
 
 
 def _line_regex(integer: Callable[[int], str]) -> str:

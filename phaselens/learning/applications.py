@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions.instants import to_micros
 from phaselens.learning.features import job_behaviour, mean_vector, squared_distance
+from phaselens.learning.logistic import fit_probabilities
 from phaselens.operators.joins import lookup
 from phaselens.operators.order_statistics import quartile_summary
 from phaselens.operators.staging import staged, staged_and_measured
@@ -35,7 +34,7 @@ def classify_jobs(phases: DataFrame, batch_jobs: DataFrame, train_before: dateti
     logged = batch_jobs.selectExpr("job_id", "app", is_training).distinct()
     traits = "concat(transform(presence, share -> sqrt(share)), array(log_duration, patterns_per_phase, ln(n_phases)))"
     # Rounding hides the order in which sums were taken, so that reruns train on the same numbers.
-    features = array_to_vector(F.expr(f"transform({traits}, x -> rint(x * 1e6) / 1e6)")).alias("features")
+    features = F.expr(f"transform({traits}, x -> rint(x * 1e6) / 1e6) AS features")
     jobs, n_training = staged_and_measured(
         job_behaviour(phases).join(logged, "job_id").select(*logged.columns, features), "count_if(is_training)"
     )
@@ -44,10 +43,14 @@ def classify_jobs(phases: DataFrame, batch_jobs: DataFrame, train_before: dateti
         return others.selectExpr("job_id", "app", "string(null) AS predicted_app", "double(null) AS confidence")
 
     labels = StringIndexer(inputCol="app", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4).fit(labels.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_app", labels=labels.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return names.transform(model.transform(others)).select("job_id", "app", "predicted_app", confidence)
+    chances = fit_probabilities(labels.transform(training), "features", "label", penalty=0.01)
+    likeliest = F.expr("int(array_position(chances, array_max(chances)))")
+    return others.withColumn("chances", chances).select(
+        "job_id",
+        "app",
+        F.element_at(F.lit(labels.labels), likeliest).alias("predicted_app"),
+        F.array_max("chances").alias("confidence"),
+    )
 
 
 def unusual_jobs(phases: DataFrame, batch_jobs: DataFrame, threshold: float = 3.5, min_peers: int = 10) -> DataFrame:

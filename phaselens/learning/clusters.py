@@ -23,7 +23,7 @@ def cluster_jobs(phases: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     n_partitions = max(_MIN_PARTITIONS, n_jobs // _JOBS_PER_PARTITION)
     laid_out = mixes.repartition(n_partitions, "job_id").sortWithinPartitions("job_id")
     points = staged(laid_out.withColumn("features", array_to_vector(F.col("mix"))))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster").fit(points)
 
     assigned = model.transform(points)
     centres = assigned.groupBy("cluster").agg(mean_vector("mix").alias("centre"))

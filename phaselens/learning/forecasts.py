@@ -3,9 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from phaselens.analysis.jobs import positive_totals
 from phaselens.functions import phase
 from phaselens.functions.instants import to_micros
 from phaselens.functions.pattern_set import pattern_mask
+from phaselens.learning.logistic import fit_probabilities
 from phaselens.operators.joins import lookup
 from phaselens.operators.staging import staged_and_measured
 from phaselens.schema import KNOWN_PATTERNS, PHASE_KEY
@@ -85,16 +84,13 @@ def predict_long_pauses(phases: DataFrame, train_until: datetime, long_us: int =
         "count_if(is_training)",
         "count_if(is_training AND is_long)",
     )
-    later = described.where(f"start_us >= {cutoff}")
+    examples = described.withColumn("features", F.expr(f"array({', '.join(_PAUSE_TRAITS)})"))
+    later = examples.where(f"start_us >= {cutoff}")
     if n_long in (0, n_training):
         return later.select(*PHASE_KEY, "is_long", F.lit((n_long + 1) / (n_training + 2)).alias("probability"))
 
-    features = array_to_vector(F.expr(f"array({', '.join(_PAUSE_TRAITS)})")).alias("features")
-    training = described.where("is_training").select(features, F.expr("double(is_long) AS label"))
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
-    terms = (f"{weight}D * {trait}" for weight, trait in zip(model.coefficients.toArray(), _PAUSE_TRAITS))
-    log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return later.selectExpr(*PHASE_KEY, "is_long", f"1 / (1 + exp(-({log_odds}))) AS probability")
+    chances = fit_probabilities(examples.where("is_training"), "features", "is_long", penalty=0.002)
+    return later.select(*PHASE_KEY, "is_long", chances[1].alias("probability"))
 
 
 def _what_just_ended(intervals: DataFrame) -> DataFrame:

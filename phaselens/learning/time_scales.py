@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from phaselens.analysis.durations import durations_by_state
 from phaselens.functions.phase import STATES
 
-_BINS_PER_DECADE = 128
+_BINS_PER_DECADE = 64
 
 # Timers and time-outs give many phases exactly one duration. Without a floor a component would collapse onto it.
 _SMALLEST_SIGMA = 0.02
 
-_MAX_ITERATIONS = 500
-_TOLERANCE = 1e-8
+_MAX_ITERATIONS = 300
+_TOLERANCE = 1e-7
 
 
 class Mixture(NamedTuple):
@@ -30,7 +30,7 @@ def fit_time_scales(phases: DataFrame, components: int = 3) -> DataFrame:
     """Per state, the mixture's components by ascending `mu`, and the mean log-likelihood of all `n` values.
 
     One pass reduces the positive durations to the moments of fine bins, of which a bigint leaves room
-    for under 2,500 per state. Expectation-maximisation then iterates on those instead of on the trace.
+    for some 1,200 per state. Expectation-maximisation then iterates on those instead of on the trace.
     A second pass scores the fit on the exact values. States with fewer than three different values
     are left out.
     """
@@ -74,13 +74,15 @@ def fit_binned(counts: np.ndarray, means: np.ndarray, variances: np.ndarray, com
 def _maximise(shares: np.ndarray, means: np.ndarray, variances: np.ndarray, mixture: Mixture) -> tuple[float, Mixture]:
     likelihood = -np.inf
     for _ in range(_MAX_ITERATIONS):
-        squares = variances[:, None] + (means[:, None] - mixture.mu) ** 2
-        log_joint = _log_peaks(mixture) - squares / (2 * mixture.sigma**2)
-        log_density = np.logaddexp.reduce(log_joint, axis=1)
-        mass = shares[:, None] * np.maximum(np.exp(log_joint - log_density[:, None]), 1e-15)
-        weight = mass.sum(axis=0)
-        mu = means @ mass / weight
-        variance = (mass * (variances[:, None] + (means[:, None] - mu) ** 2)).sum(axis=0) / weight
+        squares = variances + (means - mixture.mu[:, None]) ** 2
+        log_joint = _log_peaks(mixture)[:, None] - squares / (2 * mixture.sigma[:, None] ** 2)
+        top = log_joint.max(axis=0)
+        joint = np.exp(np.maximum(log_joint - top, -35))
+        log_density = top + np.log(joint.sum(axis=0))
+        mass = joint * (shares / joint.sum(axis=0))
+        weight = mass.sum(axis=1)
+        mu = mass @ means / weight
+        variance = (mass * (variances + (means - mu[:, None]) ** 2)).sum(axis=1) / weight
         mixture = Mixture(weight / weight.sum(), mu, np.maximum(np.sqrt(variance), _SMALLEST_SIGMA))
         previous, likelihood = likelihood, shares @ log_density
         if likelihood - previous < _TOLERANCE:

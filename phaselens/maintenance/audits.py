@@ -42,13 +42,13 @@ def audit_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     classified = trace_text.classify_lines(lines)
     if strict:
         trace_text.require_well_formed(classified)
-    start, end = (F.when(trace_text.is_well_formed(), trace_line.typed_field(name)) for name in PHASE_KEY)
-    return classified.groupBy("file_name").agg(
+    timed = trace_text.with_fields(classified, PHASE_KEY)
+    return timed.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *(F.expr(f"count_if(kind = '{kind}') AS {counter}") for counter, kind in _LINE_COUNTERS.items()),
         F.min(F.when(trace_text.is_malformed(), F.col("line_no"))).alias("first_bad_line"),
-        F.min(start).alias("first_start_us"),
-        F.max(end).alias("last_end_us"),
+        F.min("start_us").alias("first_start_us"),
+        F.max("end_us").alias("last_end_us"),
     )
 
 

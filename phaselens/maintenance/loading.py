@@ -39,14 +39,13 @@ def combine_slices(lines: DataFrame) -> DataFrame:
     `copies` counts the lines with that key. `conflict` tells whether any two of them differ in
     duration, patterns or jobs once parsed, so that another spelling of the same values is no conflict.
     """
-    key = [typed_field(name).alias(name) for name in PHASE_KEY]
     content = F.struct(*map(typed_field, ("duration", "patterns", "jobs"))).alias("content")
     phases = trace_text.classify_lines(lines).where(trace_text.is_well_formed())
-    copies = phases.select(*key, content, F.struct(*ORIGIN.names, "line").alias("source"))
+    copies = phases.select(*map(typed_field, PHASE_KEY), content, F.struct(*ORIGIN.names, "line").alias("source"))
     combined = copies.groupBy(*PHASE_KEY).agg(
         F.min("source").alias("kept"), F.count("*").alias("copies"), F.expr("min(content) != max(content) AS conflict")
     )
-    return combined.select(*PHASE_KEY, "kept.*", "copies", "conflict").withColumn("duration", typed_field("duration"))
+    return combined.select(*PHASE_KEY, "kept.*", typed_field("duration", "kept.line"), "copies", "conflict")
 
 
 def write_combined_trace(lines: DataFrame, folder: str) -> DataFrame:

@@ -1,30 +1,39 @@
 """Frequent sets over a small universe of items, given as weighted bit masks."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BITS_PER_STEP = 6
+_TAIL_BITS = 16
 
 
-def frequent_masks(sets: DataFrame, bits: int, min_weight: int) -> DataFrame:
+def frequent_masks(sets: DataFrame, min_weight: int) -> DataFrame:
     """Every non-empty `mask` whose supersets in `sets` have a total `weight` of at least `min_weight`.
 
-    The items are decided a few at a time. A row stands for the subset chosen among the decided bits,
-    followed by what its transactions hold in the bits still open. Each step branches on the next
-    bits, adds up equal rows and drops the choices that are already too rare. No step holds more than
-    2**bits rows after aggregation, however many transactions there are and however large the frequent
-    sets get.
+    The search is split by the *head* of a result, its bits above the lowest 16. Spark adds up, for each
+    head, the sets that contain it, which leaves at most 65,536 tails. A task then sums over the
+    supersets of all tails at once. The cost depends neither on the number of transactions nor on how
+    large the frequent sets get, and doubles with every further item.
     """
-    for low in range(0, bits, _BITS_PER_STEP):
-        high = min(low + _BITS_PER_STEP, bits)
-        decided = (1 << high) - 1
-        deciding = decided >> low << low
-        choices = sets.selectExpr("*", f"explode(sequence(0, mask & {deciding}, {1 << low})) AS choice")
-        sets = (
-            choices.where("choice & mask = choice")
-            .groupBy(F.expr(f"mask & {~deciding} | choice AS mask"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-        support = "weight" if high == bits else f"sum(weight) OVER (PARTITION BY mask & {decided})"
-        sets = sets.withColumn("support", F.expr(support)).where(f"support >= {min_weight:d}").drop("support")
-    return sets.where("mask != 0")
+    n_tails = 1 << _TAIL_BITS
+
+    def sum_over_supersets(group: pa.Table) -> pa.Table:
+        support = np.zeros(n_tails, np.int64)
+        support[group["tail"].to_numpy()] = group["weight"].to_numpy()
+        for bit in range(_TAIL_BITS):
+            halves = support.reshape(-1, 2, 1 << bit)
+            halves[:, 0] += halves[:, 1]
+        tails = np.flatnonzero(support >= max(min_weight, 1))
+        return pa.table({"mask": (group["head"][0].as_py() * n_tails + tails).astype(np.int32), "weight": support[tails]})
+
+    split = sets.selectExpr(f"mask >> {_TAIL_BITS} AS high", f"mask & {n_tails - 1} AS tail", "weight")
+    return (
+        split.withColumn("head", F.expr("explode(sequence(0, high))"))
+        .where("head & high = head")
+        .groupBy("head", "tail")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("head")
+        .applyInArrow(sum_over_supersets, "mask int, weight bigint")
+        .where("mask != 0")
+    )

@@ -121,7 +121,7 @@ def _parse_once(lines: DataFrame, reports: Sequence[str], patterns: Sequence[int
 
     is_phase = trace_text.is_well_formed()
     fields = sorted({"patterns"}.union(*(summary.fields for summary in summaries.values())))
-    typed = trace_text.classify_lines(lines).withColumns({name: F.when(is_phase, typed_field(name)) for name in fields})
+    typed = trace_text.with_fields(trace_text.classify_lines(lines), fields)
 
     counts = Observation()
     counted = typed.withColumn("reason", _reason(summaries.values())).observe(
@@ -132,7 +132,8 @@ def _parse_once(lines: DataFrame, reports: Sequence[str], patterns: Sequence[int
     )
     needs_text = F.col("reason").isNotNull() | draws_on.get(EXPORT, F.lit(False))
     text = (F.when(needs_text, F.col(name)).alias(name) for name in TRACE_LINE.names)
-    return staged_table(counted.select("kind", "reason", *fields, *text)), counts.get
+    needed = counted if summaries else counted.where(needs_text)
+    return staged_table(needed.select("kind", "reason", *fields, *text)), counts.get
 
 
 def _reason(reports: Sequence[Report]) -> Column:
@@ -152,8 +153,8 @@ def _write_report(report: Report, phases: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_export(options: ReportOptions, phases: DataFrame, folder: str) -> DataFrame:
-    key = (typed_field(name).alias(name) for name in PHASE_KEY)
-    matches = phases.where(has_all_patterns(options.patterns)).select(*key, exported_line().alias("line"))
+    matches = phases.where(has_all_patterns(options.patterns))
+    matches = matches.select(*map(typed_field, PHASE_KEY), exported_line().alias("line"))
     if options.single_file:
         write_ordered_file(matches, matches.columns, folder)
     else:

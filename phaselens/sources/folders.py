@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach. Nothing here overwrites or removes a user's data."""
 
 import json
+import re
 import tempfile
 import uuid
 
@@ -48,9 +49,14 @@ def size_in_bytes(spark: SparkSession, name: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def matching(spark: SparkSession, glob: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _locate(spark, glob)
+def escaped(name: str) -> str:
+    """The name as a glob pattern that matches only itself. Spark's readers take every path as a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", name)
+
+
+def matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths under a folder that match a glob pattern."""
+    file_system, path = _locate(spark, f"{escaped(folder)}/{glob}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 

@@ -55,10 +55,14 @@ def is_malformed() -> Column:
     return F.col("kind").isin(*MALFORMED)
 
 
+def with_fields(classified: DataFrame, names: Sequence[str]) -> DataFrame:
+    """All lines with some typed fields added, which are null unless the line is well-formed."""
+    return classified.select("*", *(typed_field(name, f"if(kind = '{WELL_FORMED}', line, null)") for name in names))
+
+
 def typed_phases(classified: DataFrame) -> DataFrame:
     """The origin and the nine typed columns of every well-formed line."""
-    fields = (typed_field(name).alias(name) for name in PHASE.names)
-    return classified.where(is_well_formed()).select(*ORIGIN.names, *fields)
+    return classified.where(is_well_formed()).select(*ORIGIN.names, *map(typed_field, PHASE.names))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

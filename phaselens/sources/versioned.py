@@ -34,7 +34,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions in ascending order, optionally only those below a number."""
-        markers = folders.matching(self.spark, f"{self.folder}/version=*/{folders.SUCCESS}")
+        markers = folders.matching(self.spark, self.folder, f"version=*/{folders.SUCCESS}")
         numbers = sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
@@ -55,7 +55,8 @@ class VersionedTable:
         columns = StructType([*self.schema]).add("version", LongType())
         if not versions:
             return no_rows(self.spark, columns)
-        return self.spark.read.schema(columns).option("basePath", self.folder).parquet(*map(self.path, versions))
+        paths = [folders.escaped(self.path(version)) for version in versions]
+        return self.spark.read.schema(columns).option("basePath", self.folder).parquet(*paths)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phaselens.operators.running import Folds, folded
+from phaselens.operators.staging import staged
 from phaselens.sources.versioned import VersionedTable
 
 
@@ -53,6 +54,15 @@ class StreamJob(ABC):
         )
 
 
+def publish_state(table: VersionedTable, number: int, rows: DataFrame) -> None:
+    """Publish a small result of a stateful aggregation.
+
+    Spark commits a batch's state only when the batch is computed, so the rows are computed even if
+    an earlier attempt has written this version.
+    """
+    table.write(number, staged(rows))
+
+
 def record_unseen(seen: VersionedTable, number: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the rows whose keys no earlier batch had to `seen`, and return them. Rows of one key must be copies.
 

@@ -9,7 +9,7 @@ from phaselens.functions import phase
 from phaselens.functions.instants import DAY, HOUR, period_start, utc_day
 from phaselens.schema import PHASE, PHASE_KEY
 from phaselens.sources.versioned import VersionedTable, no_rows
-from phaselens.streaming.job import StreamJob, accumulate, record_unseen
+from phaselens.streaming.job import StreamJob, accumulate, publish_state, record_unseen
 
 
 class PatternShares(StreamJob):
@@ -27,7 +27,7 @@ class PatternShares(StreamJob):
         return pattern_time_totals(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.shares.write(number, _shares(batch))
+        publish_state(self.shares, number, _shares(batch))
 
     def result(self) -> DataFrame:
         """The current shares. Before the first batch every pattern has a row without time."""
@@ -51,7 +51,7 @@ class TopJobs(StreamJob):
         return job_totals(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.leaders.write(number, heaviest_jobs(batch, self.k))
+        publish_state(self.leaders, number, heaviest_jobs(batch, self.k))
 
     def result(self) -> DataFrame:
         """The current list."""

@@ -27,7 +27,7 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     pending, inbox = f"{folders.scratch_folder(spark, 'replay')}/rows", folders.scratch_folder(spark, "inbox")
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(pending)
-    for number, delivery in enumerate(folders.matching(spark, f"{pending}/delivery=*")):
+    for number, delivery in enumerate(folders.matching(spark, pending, "delivery=*")):
         folders.move(spark, delivery, f"{inbox}/{number}")
         job.start(watch_folder(spark, inbox, rows.schema)).awaitTermination()
     return job.result()

@@ -36,6 +36,11 @@ def assert_same_rows(actual: list, expected: list) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, in its final form if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
