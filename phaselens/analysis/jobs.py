@@ -175,6 +175,22 @@ def usage_rollup(phases: DataFrame, batch_jobs: DataFrame) -> DataFrame:
     )
 
 
+def application_profiles(phases: DataFrame, batch_jobs: DataFrame) -> DataFrame:
+    """Which known patterns each declared application causes: in how many jobs, and for what share of its time.
+
+    Only phases with a single known job are used, since only they tell who caused a pattern.
+    """
+    solo = phases.where(phase.is_timed() & (F.size(phase.known_jobs()) == 1))
+    declared = batch_jobs.where("app IS NOT NULL").select("job_id", "app").distinct()
+    usage = _time_per_pattern(solo).join(declared, "job_id").selectExpr("*", "posexplode(times) AS (pattern, time)")
+    profiles = usage.groupBy("app", "pattern").agg(
+        F.expr("count_if(time > 0) AS n_jobs"),
+        F.expr("sum(time) AS total_duration"),
+        phase.percent("sum(time)", "sum(access_time)").alias("pct_time"),
+    )
+    return profiles.where("n_jobs > 0")
+
+
 def _time_per_pattern(phases: DataFrame) -> DataFrame:
     """One row per job: the `mask` of the patterns it met, the `times` of each and its `access_time`."""
     return (

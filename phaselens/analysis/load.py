@@ -3,9 +3,10 @@
 Each analysis first reduces the trace to a table whose size depends on the calendar only.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phaselens.analysis.timeline import state_stretches
 from phaselens.functions import phase
 from phaselens.functions.instants import DAY, MINUTE, period_index, utc_day, utc_hour, utc_weekday
 from phaselens.operators.order_statistics import magnitude_band
@@ -16,33 +17,22 @@ from phaselens.operators.staging import staged
 
 def daily_utilization(phases: DataFrame) -> DataFrame:
     """The busy and idle time of each day, with phases split at midnight. Overlapping phases each count."""
-    intervals = phases.where(phase.has_extent()).select(
-        phase.is_idle().alias("idle"),
-        period_index("start_us", DAY).alias("first_day"),
-        period_index("end_us - 1", DAY).alias("last_day"),
-        F.expr(f"pmod(start_us, {DAY}) AS head"),
-        F.expr(f"pmod(end_us - 1, {DAY}) + 1 AS tail"),
-    )
-    # Phases are added up by the days they span before they are split, so long ones cost nothing extra.
-    spans = intervals.groupBy("idle", "first_day", "last_day").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"sum(if(first_day = last_day, tail, {DAY}) - head) AS on_first_day"),
-        F.expr("sum(if(first_day = last_day, 0, tail)) AS on_last_day"),
-    )
-    pieces = spans.selectExpr("*", "explode(sequence(first_day, last_day)) AS day").selectExpr(
-        "date_from_unix_date(day) AS day",
-        "idle",
-        "n",
-        f"CASE day WHEN first_day THEN on_first_day WHEN last_day THEN on_last_day ELSE n * {DAY} END AS time",
-    )
-    days = pieces.groupBy("day").agg(
-        F.expr("sum(n) AS n_phases"),
-        F.expr("sum(if(idle, 0, time)) AS active_us"),
-        F.expr("sum(if(idle, time, 0)) AS idle_us"),
+    days = _split_at_midnight(phases.where(phase.has_extent()).withColumn("state", phase.state())).groupBy("day").agg(
+        F.sum("n").alias("n_phases"), *map(_time_in, phase.STATES)
     )
     return days.withColumn("pct_active", phase.percent("active_us", "active_us + idle_us"))
 
 
+def daily_coverage(phases: DataFrame) -> DataFrame:
+    """Each day from the trace's first to its last by the wall clock: active, idle and unrecorded add up to 24 hours."""
+    days = _split_at_midnight(state_stretches(phases)).groupBy("day").agg(*map(_time_in, phase.STATES))
+    return days.select(
+        "*",
+        F.expr(f"{DAY} - active_us - idle_us AS unrecorded_us"),
+        phase.percent("active_us + idle_us", str(DAY)).alias("pct_recorded"),
+    )
+
+
 def weekday_hour_load(phases: DataFrame) -> DataFrame:
     """Phases, time and different active jobs for each of the week's 168 hours, by when phases start."""
     slots = phases.select(
@@ -134,6 +124,33 @@ def daily_anomalies(phases: DataFrame, history_days: int = 14, min_days: int = 5
     )
 
 
+def _split_at_midnight(intervals: DataFrame) -> DataFrame:
+    """Groups of `n` intervals in one `state`, once for every `day` they overlap, with their `time` in that day."""
+    placed = intervals.select(
+        "state",
+        period_index("start_us", DAY).alias("first_day"),
+        period_index("end_us - 1", DAY).alias("last_day"),
+        F.expr(f"pmod(start_us, {DAY}) AS head"),
+        F.expr(f"pmod(end_us - 1, {DAY}) + 1 AS tail"),
+    )
+    # Intervals are added up by the days they span before they are split, so long ones cost nothing extra.
+    spans = placed.groupBy("state", "first_day", "last_day").agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"sum(if(first_day = last_day, tail, {DAY}) - head) AS on_first_day"),
+        F.expr("sum(if(first_day = last_day, 0, tail)) AS on_last_day"),
+    )
+    return spans.selectExpr("*", "explode(sequence(first_day, last_day)) AS day").selectExpr(
+        "date_from_unix_date(day) AS day",
+        "state",
+        "n",
+        f"CASE day WHEN first_day THEN on_first_day WHEN last_day THEN on_last_day ELSE n * {DAY} END AS time",
+    )
+
+
+def _time_in(state: str) -> Column:
+    return F.expr(f"sum(if(state = '{state}', time, 0)) AS {state}_us")
+
+
 def _median_of(values: str) -> str:
     middles = (f"get(sort_array({values}), int((size({values}) - {back}) div 2))" for back in (1, 0))
     return f"({' + '.join(middles)}) / 2"

@@ -46,7 +46,7 @@ def pattern_times(phases: DataFrame) -> DataFrame:
 
 def phases_of_pattern(phases: DataFrame, pattern: int) -> DataFrame:
     """All phases with the pattern, marked as alone or concurrent, and the other patterns they have."""
-    others = phase.comma_list(F.array_remove(phase.distinct_patterns(), pattern)).alias("other_patterns")
+    others = phase.comma_list(F.array_remove(phase.sorted_set("patterns"), pattern)).alias("other_patterns")
     chosen = phases.where(phase.has_pattern(pattern))
     return chosen.select(*PHASE_KEY, "duration", "npatterns", "njobs", phase.mode(), others)
 
@@ -104,7 +104,7 @@ def set_ranking(phases: DataFrame) -> DataFrame:
     """Every exact combination of pattern ids, unknown ones included, ranked by its active time."""
     sets = (
         phases.where(phase.is_timed())
-        .groupBy(phase.distinct_patterns().alias("ids"))
+        .groupBy(phase.sorted_set("patterns").alias("ids"))
         .agg(F.count("*").alias("n_phases"), F.sum("duration").alias("total_duration"))
     )
     sets, n_sets, all_time = staged_and_measured(sets, "count(*)", "coalesce(sum(total_duration), 0)")
@@ -120,9 +120,8 @@ def set_ranking(phases: DataFrame) -> DataFrame:
 
 def frequent_sets(phases: DataFrame, one_in: int = 100) -> DataFrame:
     """Every set of known patterns that is at work in at least one in `one_in` active phases."""
-    masks = phases.where(phase.is_active()).select(pattern_mask()).groupBy("mask").agg(F.count("*").alias("weight"))
-    masks, n_active = staged_and_measured(masks, "coalesce(sum(weight), 0)")
-    return frequent_masks(masks, min_weight=-(-n_active // one_in)).select(
+    sets, n_active = _frequent_masks(phases, one_in)
+    return sets.select(
         phase.comma_list(mask_patterns()).alias("patterns"),
         F.expr("bit_count(mask) AS set_size"),
         F.expr("weight AS n_phases"),
@@ -130,6 +129,25 @@ def frequent_sets(phases: DataFrame, one_in: int = 100) -> DataFrame:
     )
 
 
+def association_rules(phases: DataFrame, one_in: int = 100, min_percent: int = 80) -> DataFrame:
+    """Rules of the form: where the patterns `given` are at work, `pattern` is too, in at least `min_percent` of phases.
+
+    Only `frequent_sets` make rules. `lift` compares a rule's confidence with how common the pattern is anyway.
+    """
+    sets, n_active = _frequent_masks(phases, one_in)
+    sets, n_sets = staged_and_measured(sets, "count(*)")
+    rules = each_bit(sets).selectExpr("pattern", "weight", "1 << pattern AS implied", "mask - (1 << pattern) AS given")
+    for part in ("given", "implied"):
+        rules = lookup(rules, sets.toDF(part, f"n_{part}"), [part], table_rows=n_sets)
+    return rules.where(f"100 * weight >= {min_percent:d} * n_given").select(
+        phase.comma_list(mask_patterns("given")).alias("given"),
+        "pattern",
+        F.expr("weight AS n_phases"),
+        F.expr("weight / n_given AS confidence"),
+        F.expr(f"weight / n_given * {n_active} / n_implied AS lift"),
+    )
+
+
 def transitions(phases: DataFrame) -> DataFrame:
     """How often each state follows each other from a phase to one that starts exactly where it ends.
 
@@ -177,3 +195,10 @@ def read_write_mix(phases: DataFrame, io_patterns: DataFrame) -> DataFrame:
     )
     month_duration = "sum(total_duration) OVER (PARTITION BY month)"
     return months.withColumn("pct_time", phase.percent("total_duration", month_duration))
+
+
+def _frequent_masks(phases: DataFrame, one_in: int) -> tuple[DataFrame, int]:
+    """The frequent sets as (mask, weight), and the number of active phases."""
+    masks = phases.where(phase.is_active()).select(pattern_mask()).groupBy("mask").agg(F.count("*").alias("weight"))
+    masks, n_active = staged_and_measured(masks, "coalesce(sum(weight), 0)")
+    return frequent_masks(masks, min_weight=-(-n_active // one_in)), n_active

@@ -16,7 +16,7 @@ class SavedSearches:
     """
 
     def __init__(self, pattern_searches: DataFrame):
-        cleaned = pattern_searches.select("search_id", phase.distinct_patterns("targets").alias("targets"))
+        cleaned = pattern_searches.select("search_id", phase.sorted_set("targets").alias("targets"))
         filed = cleaned.where("size(targets) > 0").select(
             "*", F.array_max("targets").alias("anchor"), F.expr(f"{_fingerprint('targets')} AS wanted")
         )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
+from phaselens.operators.ranking import top_k
 from phaselens.operators.running import BAND, band_carry, running
+from phaselens.operators.staging import staged
 from phaselens.schema import PHASE_KEY
 
 
@@ -46,6 +48,34 @@ def busy_periods(phases: DataFrame) -> DataFrame:
     )
 
 
+def state_stretches(phases: DataFrame) -> DataFrame:
+    """The timeline cut into the longest possible stretches that are 'active', 'idle' or 'unrecorded'.
+
+    Unlike sums of durations, this counts every instant once, however many phases cover it. Where
+    active and idle phases overlap, the file system counts as active.
+    """
+    intervals = phases.where(phase.has_extent()).select(*PHASE_KEY, phase.is_idle().alias("is_idle"))
+    edges = intervals.selectExpr("stack(2, start_us, 1, end_us, -1) AS (instant, step)", "is_idle")
+    changes = edges.groupBy("instant").agg(
+        F.expr("sum(if(is_idle, 0, step)) AS active"), F.expr("sum(if(is_idle, step, 0)) AS idle")
+    )
+    open_phases = running(changes.where("active != 0 OR idle != 0"), {"active": "sum", "idle": "sum"}, ["instant"])
+
+    def state(active: str, idle: str) -> str:
+        return f"CASE WHEN {active} > 0 THEN 'active' WHEN {idle} > 0 THEN 'idle' ELSE 'unrecorded' END"
+
+    until_now, from_now = state("active_before", "idle_before"), state("active_before + active", "idle_before + idle")
+    ends = open_phases.where(f"{until_now} != {from_now}").selectExpr("instant AS end_us", f"{until_now} AS state")
+    stretches = running(staged(ends), {"end_us": "max"}, ["end_us"]).where("end_us_before IS NOT NULL")
+    return stretches.selectExpr("end_us_before AS start_us", "end_us", "state")
+
+
+def longest_stretches(phases: DataFrame, k: int = 20) -> DataFrame:
+    """The `k` longest `state_stretches` of each state: sustained load, room for maintenance and recording outages."""
+    stretches = state_stretches(phases).withColumn("length_us", F.expr("end_us - start_us"))
+    return top_k(stretches, [F.desc("length_us"), "start_us"], k, ["state"]).select("state", "rank", *PHASE_KEY, "length_us")
+
+
 def running_jobs_when_idle(phases: DataFrame, batch_jobs: DataFrame) -> DataFrame:
     """How many jobs and nodes were running as each idle phase began, to tell an idle disk from an idle machine.
 

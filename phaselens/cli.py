@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from phaselens import schema
 from phaselens.maintenance.audits import audit_files
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
 from phaselens.plans import named_queries
@@ -12,9 +13,26 @@ from phaselens.reports.catalog import QUESTIONS, folder_name, reports_for
 from phaselens.reports.runner import ReportOptions, answer_questions
 from phaselens.session import build_session
 from phaselens.sources.trace_text import read_trace_files
+from phaselens.streaming.alerts import PatternWatch
+from phaselens.streaming.ingest import FeedUpsert, TraceIngest
+from phaselens.streaming.monitors import FeedDelay, HourlyActivity, PatternShares, TopJobs
+from phaselens.streaming.sessions import JobSessions
+from phaselens.streaming.sources import watch_folder
 
 _SHOWN_ROWS = 50
 
+# Each streaming job with the columns of the files that it takes in.
+_STREAMS = {
+    "trace_ingest": (TraceIngest, schema.TRACE_LINE),
+    "feed_upsert": (FeedUpsert, schema.CHANGE),
+    "feed_delay": (FeedDelay, schema.CHANGE),
+    "pattern_shares": (PatternShares, schema.PHASE),
+    "top_jobs": (TopJobs, schema.PHASE),
+    "hourly_activity": (HourlyActivity, schema.PHASE),
+    "job_sessions": (JobSessions, schema.PHASE),
+    "pattern_watch": (PatternWatch, schema.PHASE),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -49,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, reads, writes, checks)
     command("audit", _audit, reads, checks)
     command("combine", _combine, reads, writes)
+    stream = command("stream", _stream, writes)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--watch", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
+    stream.add_argument("--searches", help="the Parquet table of saved searches, for pattern_watch")
     command("list", _list)
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those that `list` shows")
@@ -85,6 +109,18 @@ def _combine(options: argparse.Namespace) -> None:
     combined.selectExpr("count(*) AS phases", "sum(copies) AS lines", "count_if(conflict) AS conflicts").show()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job, and show its result once it has caught up."""
+    job_type, columns = _STREAMS[options.job]
+    if (job_type is PatternWatch) != bool(options.searches):
+        raise ValueError("pattern_watch, and no other job, needs --searches")
+    spark = build_session()
+    searches = [spark.read.schema(schema.PATTERN_SEARCH).parquet(options.searches)] if options.searches else []
+    job = job_type(spark, options.output, *searches)
+    job.start(watch_folder(spark, options.watch, columns, options.files_per_batch), options.every).awaitTermination()
+    job.result().show(_SHOWN_ROWS, truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():

@@ -78,8 +78,8 @@ def mode() -> Column:
     return F.when(lists_one_pattern(), "alone").otherwise("concurrent").alias("mode")
 
 
-def distinct_patterns(column: str = "patterns") -> Column:
-    """The different ids of a pattern list in ascending order, unknown ones included."""
+def sorted_set(column: str) -> Column:
+    """The different entries of a list, in ascending order."""
     return F.expr(f"sort_array(array_except(coalesce({column}, array()), array(null)))")
 
 

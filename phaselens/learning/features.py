@@ -20,18 +20,20 @@ def pattern_mixes(phases: DataFrame) -> DataFrame:
 
 
 def job_behaviour(phases: DataFrame) -> DataFrame:
-    """How each job of an active phase uses the file system.
+    """How each id in the job list of an active phase uses the file system.
 
     `presence` has the share of its phases with each known pattern, and `log_duration` is the mean
     base-10 logarithm of their length. The trace does not say which job caused which pattern, so a
-    phase weighs less the more jobs it has.
+    phase weighs much less the more jobs it has. `evidence` adds up the weights, with 1 for a phase alone.
     """
-    members = job_phases(
-        phases.where(phase.is_active()),
+    listed = phase.sorted_set("jobs")
+    described = phases.where(phase.is_active()).select(
+        "jobs",
         pattern_mask(),
-        F.pow(F.size(phase.known_jobs()), -2).alias("weight"),
+        F.pow(F.size(listed), -4).alias("weight"),
         F.expr("log10(greatest(duration, 1)) AS log_duration"),
     )
+    members = described.withColumn("job_id", F.explode(listed))
     sums = members.groupBy("job_id").agg(
         F.expr("count(*) AS n_phases"),
         F.expr("sum(weight) AS evidence"),

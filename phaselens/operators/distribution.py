@@ -56,10 +56,10 @@ def distribution(
         "*", *(f"int(bucket <=> {bucket}) AS {counter}" for bucket, counter in enumerate(counters))
     )
     summary = quartile_summary(flagged, value, keys, {**dict.fromkeys(counters, "sum"), **folds})
-    bucket_count = F.expr(f"coalesce(array({', '.join(counters)})[bucket], 0) AS bucket_count")
-    statistics = (F.expr(f"double({name}) AS {name}") for name in STATISTICS)
+    bucket_count = f"coalesce(array({', '.join(counters)})[bucket], 0) AS bucket_count"
+    statistics = (f"double({name}) AS {name}" for name in STATISTICS)
     buckets = summary.select("*", each_bucket(edges))
-    return buckets.select(*keys, "bucket", "lo", "hi", bucket_count, "n", *statistics, *folds)
+    return buckets.selectExpr(*keys, "bucket", "lo", "hi", bucket_count, "n", *statistics, *folds)
 
 
 def _spans(edges: Sequence[float]) -> list[tuple[str, str]]:

@@ -7,7 +7,7 @@ with too many different values for one task is cut finer and counted again first
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -25,6 +25,8 @@ QUARTILE_RANKS = {"q1": "(n + 3) div 4 + 1", "q3": "(3 * n + 3) div 4 + 1"}
 
 MAX_VALUES_PER_TASK = 1 << 20
 
+_CELL_CONTENTS = ("count(_value) AS _size", "min(_value) AS _lo", "max(_value) AS _hi")
+
 
 def magnitude_band(value: str) -> Column:
     """A number that never falls as the value rises, and steps once for every 1.6% of magnitude."""
@@ -62,65 +64,69 @@ def order_statistics(
     `rows` is read at least twice, so stage it first if it is expensive.
     """
     folds = folds or {}
-    values = rows.select(*keys, *folds, F.col(value).alias("_value"), magnitude_band(value).alias("_band"))
+    values = rows.select(*keys, *folds, F.expr(f"{value} AS _value"), magnitude_band(value).alias("_band"))
+    # A range `r` says that the wanted value has place `_rank` among the `_size` values from `_lo` to `_hi`.
     is_integral = isinstance(rows.schema[value].dataType, IntegralType)
     n_candidates = "least(r._size, r._hi - r._lo + 1)" if is_integral else "if(r._lo = r._hi, 1, r._size)"
-
-    groups, n_groups, widest = staged_and_measured(
+    groups, n_groups, most_candidates = staged_and_measured(
         _locate(values, ranks, keys, folds),
         "count(*)",
         f"coalesce(max(array_max(transform(_ranges, r -> {n_candidates}))), 1)",
     )
-    summary = ["n", "min_value", "max_value", "mean", *folds]
-    known = [F.expr(f"_ranges[{slot}]._lo AS {name}") for slot, name in enumerate(ranks)]
-    lower_bounds = groups.select(*keys, *summary, *known)
-    if widest == 1:
-        return lower_bounds
+    settled = {name: f"_ranges[{slot}]._lo" for slot, name in enumerate(ranks)}
+    if most_candidates == 1:
+        return groups.selectExpr(*keys, "_summary.*", *(f"{found} AS {name}" for name, found in settled.items()))
 
-    ranges = groups.select(*keys, F.posexplode("_ranges").alias("_slot", "r")).where("r._lo < r._hi")
+    ranges = groups.selectExpr(*keys, "posexplode(_ranges) AS (_slot, r)").where("r._lo < r._hi")
     n_ranges = n_groups * len(ranks)
-    while widest > max_values_per_task:
-        finer = _narrow(values, ranges, n_ranges, keys, f"floor((_value - _lo) / _width * {max_values_per_task})")
-        ranges, widest = staged_and_measured(finer, f"max({n_candidates})")
-    exact = [F.expr(f"if(_slot = {slot}, r._lo, null) AS {name}") for slot, name in enumerate(ranks)]
-    found = _narrow(values, ranges, n_ranges, keys, "_value").select(*keys, *exact)
-    together = lower_bounds.unionByName(found, allowMissingColumns=True)
-    return together.groupBy(*keys).agg(*folded(dict.fromkeys([*summary, *ranks], "max")))
-
-
-def _cell_contents() -> list[Column]:
-    return [F.expr("count(_value) AS _size"), F.expr("min(_value) AS _lo"), F.expr("max(_value) AS _hi")]
+    while most_candidates > max_values_per_task:
+        equal_parts = f"floor(try_divide(_value - r._lo, r._hi - r._lo) * {max_values_per_task})"
+        finer = _narrow(values, ranges, n_ranges, keys, equal_parts)
+        ranges, most_candidates = staged_and_measured(finer, f"max({n_candidates})")
+    together = groups.unionByName(_narrow(values, ranges, n_ranges, keys, "_value"), allowMissingColumns=True)
+    summary = (f"max(_summary.{name}) AS {name}" for name in ("n", "min_value", "max_value", "mean", *folds))
+    exact = (f"max(if(_slot = {slot}, r._lo, {settled[name]})) AS {name}" for slot, name in enumerate(ranks))
+    return together.groupBy(*keys).agg(_packed([*summary, *exact])).selectExpr(*keys, "_summary.*")
 
 
 def _locate(values: DataFrame, ranks: Ranks, keys: Sequence[str], folds: Folds) -> DataFrame:
-    """One row per key with its summary and, per rank, the range of values that holds it and the rank in there."""
-    bands = values.groupBy(*keys, "_band").agg(*_cell_contents(), F.expr("sum(double(_value)) AS _sum"), *folded(folds))
-    so_far = Window.partitionBy(*keys).orderBy("_band")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = bands.withColumns({"_before": F.sum("_size").over(so_far) - F.col("_size"), "n": F.sum("_size").over(whole)})
-    placed = placed.selectExpr("*", *(f"{position} - _before AS {name}" for name, position in ranks.items()))
+    """One row per key with its `_summary` and, in `_ranges`, the band of each rank."""
+    others = [f"{fold}({name}) AS {name}" for name, fold in folds.items()]
+    bands = values.groupBy(*keys, "_band").agg(_packed([*_CELL_CONTENTS, "sum(double(_value)) AS _sum", *others]))
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _band" if keys else "ORDER BY _band"
+    placed = bands.selectExpr(
+        *keys,
+        "_band",
+        "_summary.*",
+        f"sum(_summary._size) OVER ({in_order}) - _summary._size AS _before",
+        f"sum(_summary._size) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n",
+    )
     holders = (
-        f"max(if({name} >= 1 AND {name} <= _size, struct(_band, _lo, _hi, _size, {name} AS _rank), null))"
-        for name in ranks
+        f"max(if({place} >= 1 AND {place} <= _size, (_band, _lo, _hi, _size, {place} AS _rank), null))"
+        for place in (f"({rank}) - _before" for rank in ranks.values())
     )
-    return placed.groupBy(*keys).agg(
-        F.expr("coalesce(sum(_size), 0) AS n"),
-        F.expr("min(_lo) AS min_value"),
-        F.expr("max(_hi) AS max_value"),
-        F.expr("try_divide(sum(_sum), sum(_size)) AS mean"),
-        F.expr(f"array({', '.join(holders)}) AS _ranges"),
-        *folded(folds),
+    summary = (
+        "coalesce(sum(_size), 0) AS n",
+        "min(_lo) AS min_value",
+        "max(_hi) AS max_value",
+        "try_divide(sum(_sum), sum(_size)) AS mean",
     )
+    return placed.groupBy(*keys).agg(_packed([*summary, *others]), F.expr(f"array({', '.join(holders)}) AS _ranges"))
 
 
 def _narrow(values: DataFrame, ranges: DataFrame, n_ranges: int, keys: Sequence[str], cell: str) -> DataFrame:
     """Count the values of each range by `cell`, and replace the range by the cell that holds its rank."""
     # Inside a struct, null keys match each other.
-    place = F.struct(*keys, "_band").alias("_place")
-    wanted = ranges.select(*keys, "_slot", "r.*").select(place, "_slot", "_rank", "_lo", "_hi")
-    inside = lookup(values.select(place, "_value"), wanted, ["_place"], table_rows=n_ranges)
-    inside = inside.where("_value >= _lo AND _value <= _hi").selectExpr("*", "if(_hi > _lo, _hi - _lo, 1) AS _width")
-    cells = inside.groupBy("_place", "_slot", "_rank", F.expr(f"{cell} AS _cell")).agg(*_cell_contents())
+    wanted = ranges.selectExpr(f"struct({', '.join([*keys, 'r._band'])}) AS _place", "_slot", "r")
+    placed = values.selectExpr(f"struct({', '.join([*keys, '_band'])}) AS _place", "_value")
+    inside = lookup(placed, wanted, ["_place"], table_rows=n_ranges).where("_value >= r._lo AND _value <= r._hi")
+    cells = inside.groupBy("_place", "_slot", F.expr("r._rank AS _rank"), F.expr(f"{cell} AS _cell"))
     before = "sum(_size) OVER (PARTITION BY _place, _slot ORDER BY _cell) - _size"
-    narrowed = f"struct(_place._band, _lo, _hi, _size, _rank - ({before}) AS _rank) AS r"
-    return cells.selectExpr("_place.*", "_slot", narrowed).where("r._rank >= 1 AND r._rank <= r._size").drop("_band")
+    narrowed = cells.agg(*map(F.expr, _CELL_CONTENTS)).selectExpr(
+        *(f"_place.{key}" for key in keys), "_slot", f"(_place._band, _lo, _hi, _size, _rank - ({before}) AS _rank) AS r"
+    )
+    return narrowed.where("r._rank >= 1 AND r._rank <= r._size")
+
+
+def _packed(aggregates: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(aggregates)}) AS _summary")

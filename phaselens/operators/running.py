@@ -75,9 +75,11 @@ def band_carry(banded: DataFrame, folds: Folds, keys: Sequence[str] = ()) -> Dat
 
 
 def _range_banded(rows: DataFrame, order: Order) -> DataFrame:
-    # Rows that tie in the order are split by the partition they came from, so no tie fills a band.
+    """One band per shuffle partition. Rows that tie are split by the partition they came from."""
+    # Left to itself Spark would merge bands by their compressed size, which puts all copies of a row together again.
+    n_bands = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = rows.withColumn(BAND, F.spark_partition_id())
-    return tagged.repartitionByRange(*order, BAND).withColumn(BAND, F.spark_partition_id())
+    return tagged.repartitionByRange(n_bands, *order, BAND).withColumn(BAND, F.spark_partition_id())
 
 
 def _continued(banded: DataFrame, carried: DataFrame, folds: Folds, order: Order, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phaselens.analysis import contention, durations, jobs, load, patterns, sampling, sketches, timeline
 from phaselens.analysis.partners import PartnerGraph
 from phaselens.analysis.search import SavedSearches
-from phaselens.plans.presentation import output_folder
+from phaselens.plans.presentation import stored
 from phaselens.sources.tables import (
     read_batch_jobs,
     read_io_patterns,
@@ -86,6 +86,11 @@ def project_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.usage_rollup(read_phases(spark, data_dir), read_batch_jobs(spark, data_dir))
 
 
+def application_pattern_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patterns that each declared application causes."""
+    return jobs.application_profiles(read_phases(spark, data_dir), read_batch_jobs(spark, data_dir))
+
+
 def job_time_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs ranked by access time, with a running share."""
     return jobs.time_concentration(read_phases(spark, data_dir))
@@ -136,6 +141,11 @@ def frequent_pattern_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.frequent_sets(read_phases(spark, data_dir))
 
 
+def pattern_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent combinations of patterns that nearly always bring a further pattern with them."""
+    return patterns.association_rules(read_phases(spark, data_dir))
+
+
 def pattern_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patterns follow which, idleness included."""
     return patterns.transitions(read_phases(spark, data_dir))
@@ -156,6 +166,11 @@ def busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.busy_periods(read_phases(spark, data_dir))
 
 
+def longest_state_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty longest unbroken stretches of load, of idleness and without recording."""
+    return timeline.longest_stretches(read_phases(spark, data_dir))
+
+
 def idle_time_with_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs and nodes that were running when each idle phase began."""
     return timeline.running_jobs_when_idle(read_phases(spark, data_dir), read_batch_jobs(spark, data_dir))
@@ -166,6 +181,11 @@ def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.daily_utilization(read_phases(spark, data_dir))
 
 
+def daily_recording_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's active, idle and unrecorded time by the wall clock, counting overlaps once."""
+    return load.daily_coverage(read_phases(spark, data_dir))
+
+
 def weekday_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load in each hour of the week, to find quiet times."""
     return load.weekday_hour_load(read_phases(spark, data_dir))
@@ -194,7 +214,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store monthly sketches of each pattern's jobs, and estimate their number per month and overall."""
     monthly = sketches.monthly_job_sketches(read_phases(spark, data_dir))
-    return sketches.distinct_jobs(_stored(monthly, output))
+    return sketches.distinct_jobs(stored(monthly, output))
 
 
 def approx_heavy_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,11 +224,5 @@ def approx_heavy_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_phases_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a weighted sample of 50 active and 50 idle phases from every day, and list it."""
-    sample = _stored(sampling.sample_by_day(read_phases(spark, data_dir)), output)
+    sample = stored(sampling.sample_by_day(read_phases(spark, data_dir)), output)
     return sample.select("state", "start_us", "end_us", "day", "stratum_size", "weight")
-
-
-def _stored(rows: DataFrame, output: str | None) -> DataFrame:
-    folder = output_folder(rows.sparkSession, output)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from phaselens.maintenance import audits
 from phaselens.maintenance.feed import JobTotals, MergedTrace
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
-from phaselens.plans.presentation import flat, output_folder
+from phaselens.maintenance.repair import repair_phases
+from phaselens.plans.presentation import flat, output_folder, stored
 from phaselens.sources.tables import read_batch_jobs, read_phase_feed, read_phase_lines, read_phases
 
 
@@ -31,6 +32,11 @@ def phase_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_phases(read_phases(spark, data_dir))
 
 
+def repair_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a copy of the trace that passes the consistency audit, and return it."""
+    return flat(stored(repair_phases(read_phases(spark, data_dir)), output))
+
+
 def job_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unlogged jobs, jobs without I/O and I/O outside a job's run."""
     return audits.reconcile_with_log(read_phases(spark, data_dir), read_batch_jobs(spark, data_dir))

@@ -16,3 +16,10 @@ def flat(rows: DataFrame) -> DataFrame:
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one."""
     return chosen or folders.fresh_folder(spark, "output")
+
+
+def stored(rows: DataFrame, chosen: str | None) -> DataFrame:
+    """Write the rows as a new Parquet table, and return what it holds."""
+    folder = output_folder(rows.sparkSession, chosen)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folders.escaped(folder))

@@ -1,12 +1 @@
-WITH RECURSIVE baskets AS (
-    SELECT list_sort(known_patterns) AS items, count(*) AS n FROM stored_phases WHERE state = 'active' GROUP BY items
-), frequent(ids, n_phases) AS (
-    SELECT []::INT[], sum(n) FROM baskets
-    UNION ALL
-    SELECT list_append(ids, item), sum(n)
-    FROM (SELECT ids, n, unnest(items) AS item FROM frequent JOIN baskets ON list_has_all(items, ids))
-    WHERE item > coalesce(ids[-1], -1) GROUP BY ids, item HAVING 100 * sum(n) >= (SELECT sum(n) FROM baskets)
-)
-SELECT array_to_string(ids, ',') AS patterns, len(ids)::INT AS set_size, n_phases::BIGINT AS n_phases,
-       n_phases / (SELECT sum(n) FROM baskets) AS support
-FROM frequent WHERE len(ids) > 0
+SELECT array_to_string(ids, ',') AS patterns, len(ids)::INT AS set_size, n_phases, support FROM frequent_sets

@@ -68,3 +68,25 @@ SELECT * EXCLUDE (change_id, received_at, op) FROM winning_changes WHERE op = 'u
 
 CREATE VIEW duration_edges AS
 SELECT [0, 1, 100, 1e3, 5e3, 1e4, 2.5e4, 5e4, 7.5e4, 1e5, 5e5, 1e6, 1e7, 1e8, 2e9, 2e10] AS e;
+
+CREATE VIEW frequent_sets AS
+WITH RECURSIVE baskets AS (
+    SELECT list_sort(known_patterns) AS items, count(*) AS n FROM stored_phases WHERE state = 'active' GROUP BY items
+), frequent(ids, n_phases) AS (
+    SELECT []::INT[], sum(n) FROM baskets
+    UNION ALL
+    SELECT list_append(ids, item), sum(n)
+    FROM (SELECT ids, n, unnest(items) AS item FROM frequent JOIN baskets ON list_has_all(items, ids))
+    WHERE item > coalesce(ids[-1], -1) GROUP BY ids, item HAVING 100 * sum(n) >= (SELECT sum(n) FROM baskets)
+)
+SELECT ids, n_phases::BIGINT AS n_phases, n_phases / (SELECT sum(n) FROM baskets) AS support
+FROM frequent WHERE len(ids) > 0;
+
+CREATE VIEW timeline_pieces AS
+WITH intervals AS (FROM stored_phases WHERE end_us > start_us),
+cuts AS (
+    SELECT t AS start_us, lead(t) OVER (ORDER BY t) AS end_us
+    FROM (SELECT DISTINCT unnest([start_us, end_us]) AS t FROM intervals) QUALIFY end_us IS NOT NULL
+)
+SELECT cuts.start_us, cuts.end_us, coalesce(min(state), 'unrecorded') AS state
+FROM cuts LEFT JOIN intervals ON intervals.start_us <= cuts.start_us AND intervals.end_us >= cuts.end_us GROUP BY ALL;

@@ -64,24 +64,23 @@ def write_reports(
         trace_text.require_well_formed(trace)
     phases = trace.where(trace_text.is_well_formed())
 
-    def write(report: str) -> DataFrame:
-        writer = partial(_write_export, options) if report == EXPORT else partial(_write_report, REPORTS[report])
-        return writer(phases, pending[report])
-
     def set_aside() -> None:
         if counts["n_set_aside"]:
             set_aside_lines(spark, root).append(trace.where("reason IS NOT NULL").hint("rebalance"))
 
-    results = {}
+    def write(report: str) -> DataFrame:
+        writer = partial(_write_export, options) if report == EXPORT else partial(_write_report, REPORTS[report])
+        result = writer(phases, pending[report])
+        # A report is finished only once the lines it leaves out are on record.
+        setting_aside.result()
+        summary = {"n_phases": counts[report], **{name: counts[name] for name in ("n_malformed", "n_set_aside")}}
+        folders.write_note(spark, f"{pending[report]}/{SUMMARY}", summary)
+        return result
+
     with ThreadPoolExecutor(len(pending) + 1) as pool:
         setting_aside = pool.submit(inheritable_thread_target(spark)(set_aside))
         writing = {report: pool.submit(inheritable_thread_target(spark)(write), report) for report in pending}
-        setting_aside.result()
-        for report, folder in pending.items():
-            results[report] = writing[report].result()
-            summary = {"n_phases": counts[report], **{name: counts[name] for name in ("n_malformed", "n_set_aside")}}
-            folders.write_note(spark, f"{folder}/{SUMMARY}", summary)
-    return results
+    return {report: future.result() for report, future in writing.items()}
 
 
 def set_aside_lines(spark: SparkSession, root: str) -> VersionedTable:

@@ -3,7 +3,8 @@
 import pytest
 
 from phaselens.cli import main
-from tests.made_up import HEADER
+from phaselens.schema import PHASE
+from tests.made_up import HEADER, phase, write_rows
 
 
 @pytest.fixture
@@ -41,6 +42,13 @@ def test_combine_then_load(spark, trace, tmp_path):
     assert spark.read.parquet(str(tmp_path / "store" / "phases")).count() == 2
 
 
+def test_a_stream_continues_where_it_stopped(spark, tmp_path, capsys):
+    for number, duration in enumerate([1200, 34]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", [phase(0, duration)], PHASE)
+        assert main(["stream", "top_jobs", "--watch", str(tmp_path / "inbox"), "--output", str(tmp_path / "job")]) == 0
+    assert "|1234 " in capsys.readouterr().out
+
+
 def test_named_queries_can_be_listed_and_saved(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "weekday_hour_load" in capsys.readouterr().out

@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from phaselens.analysis.jobs import job_totals
-from phaselens.maintenance.audits import audit_files
+from phaselens.maintenance.audits import audit_files, audit_phases
 from phaselens.maintenance.feed import JobTotals, MergedTrace, apply_feed, winning_changes
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
+from phaselens.maintenance.repair import repair_phases
 from phaselens.reports.results import total_idle_time
 from phaselens.schema import CHANGE, TRACE_LINE
 from phaselens.sources.tables import read_phase_feed, read_phases
@@ -80,6 +81,12 @@ def test_the_combined_trace_is_text_that_reports_can_read(spark, tmp_path):
     assert total_idle_time(parse_phases(written)).first()[0] == 10
 
 
+def test_repair_mends_every_kind_of_fault(spark, awkward_dir):
+    phases = read_phases(spark, awkward_dir)
+    assert all(row.violations for row in audit_phases(phases).collect())
+    assert not any(row.violations for row in audit_phases(repair_phases(phases)).collect())
+
+
 def test_a_stopped_merge_leaves_the_earlier_trace_and_can_be_repeated(spark, tmp_path):
     trace = MergedTrace(spark, str(tmp_path))
     trace.merge(frame(spark, [phase(0, 1), phase(0, 1), phase(1, 2), phase(2, 3)]), frame(spark, [], CHANGE))
