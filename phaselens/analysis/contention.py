@@ -8,7 +8,7 @@ from phaselens.analysis.partners import PartnerGraph
 from phaselens.functions import phase
 from phaselens.operators.components import connected_components
 from phaselens.operators.joins import lookup
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.staging import partitions_for, staged, staged_and_measured
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -39,7 +39,8 @@ def _page_rank(cliques: DataFrame, iterations: int, damping: float) -> DataFrame
     """
     cliques = cliques.selectExpr("jobs[0] AS home", "clique", "jobs", "double(duration)", "size(jobs) - 1 AS others")
     # Partners tend to have nearby ids, so ranges keep most of a job's cliques in one partition.
-    members = cliques.repartitionByRange("home", "clique").withColumn("job_id", F.explode("jobs")).drop("jobs")
+    cliques = cliques.repartitionByRange(partitions_for(cliques), "home", "clique")
+    members = cliques.withColumn("job_id", F.explode("jobs")).drop("jobs")
     members = members.sortWithinPartitions("home", "clique").persist()
     try:
         strength = F.expr("sum(duration * others) AS strength")

@@ -17,8 +17,7 @@ from phaselens.operators.order_statistics import (
     quartile_summary,
 )
 from phaselens.operators.ranking import top_k
-from phaselens.operators.running import numbered, running_in_bands
-from phaselens.operators.staging import staged
+from phaselens.operators.running import numbered, running
 
 TAIL_PERMILLES = (1, 10, 50, 100, 250, 500, 750, 900, 950, 990, 999, 1000)
 
@@ -92,27 +91,27 @@ def time_slices(phases: DataFrame, n_slices: int = 10) -> DataFrame:
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """How far two traces' durations differ per state: both medians and the exact Kolmogorov-Smirnov distance."""
-    tagged = [durations_by_state(side).withColumn("is_new", F.lit(flag)) for side, flag in ((old, False), (new, True))]
-    counts = (
-        DataFrame.unionByName(*tagged)
-        .groupBy("state", "duration")
-        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
-    )
-    folds = {"old": "sum", "new": "sum"}
-    steps = running_in_bands(staged(counts), folds, ["duration"], magnitude_band("duration"), ["state"])
-
-    def middle_of(side: str) -> str:
-        holds = [f"({side}_total + {offset}) div 2 - {side}_before BETWEEN 1 AND {side}" for offset in (1, 2)]
-        return f"({' + '.join(f'double(max(if({test}, duration, null)))' for test in holds)}) / 2"
-
-    return (
-        steps.where("old_total > 0 AND new_total > 0")
-        .groupBy("state")
-        .agg(
-            F.expr("sum(old) AS n_old"),
-            F.expr("sum(new) AS n_new"),
-            F.expr("max(abs((old_before + old) / old_total - (new_before + new) / new_total)) AS max_gap"),
-            F.expr(f"{middle_of('old')} AS median_old"),
-            F.expr(f"{middle_of('new')} AS median_new"),
-        )
-    )
+    sides = {"old": old, "new": new}
+    tagged = (durations_by_state(phases).withColumn("side", F.lit(side)) for side, phases in sides.items())
+    samples = {f"{side}_{state}": f"side = '{side}' AND state = '{state}'" for side in sides for state in phase.STATES}
+    counters = (F.expr(f"count_if({test}) AS {sample}") for sample, test in samples.items())
+    counts = DataFrame.unionByName(*tagged).groupBy("duration").agg(*counters)
+    steps = running(counts, dict.fromkeys(samples, "sum"), ["duration"])
+    states = steps.selectExpr(f"inline(array({', '.join(map(_comparison, phase.STATES))}))")
+    return states.where("n_old > 0 AND n_new > 0")
+
+
+def _comparison(state: str) -> str:
+    """The SQL aggregate for a state's row of `drift`, over running counts of the durations."""
+    old, new = f"old_{state}", f"new_{state}"
+
+    def share(sample: str) -> str:
+        return f"try_divide({sample}_before + {sample}, {sample}_total)"
+
+    def middle(sample: str) -> str:
+        reached = (f"{sample}_before + {sample} >= ({sample}_total + {offset}) div 2" for offset in (1, 2))
+        return " + ".join(f"min(if({test}, duration, null)) / 2" for test in reached)
+
+    return f"""('{state}' AS state, sum({old}) AS n_old, sum({new}) AS n_new,
+                max(abs({share(old)} - {share(new)})) AS max_gap,
+                {middle(old)} AS median_old, {middle(new)} AS median_new)"""

@@ -1,15 +1,13 @@
 """Which jobs share phases with which, exactly, without pairing up the jobs of a long list.
 
 A *crowd* is a distinct set of at least two jobs, with the number and duration of its phases. Crowds
-are sorted into tiers by size. In tier 0 a job has at most 15 partners, and is linked to each of them.
+are sorted into tiers by size. In a crowd of tier 0 a job has at most 15 partners, and is linked to each.
 
 Larger crowds would give a quadratic number of links. But jobs that belong to exactly the same
-crowds of one tier and above are interchangeable there, so they are merged into one *class* and only
-classes are linked. A storm of 100,000 jobs is a single class with a single link. The cost of an
-upper tier follows the number of ways in which its crowds overlap, not their size.
-
-Every class lies within one class of the next tier. The classes that hold a job or a class, from the
-lowest tier up, are its *lineage*. The time that two jobs share is the sum of the links along their lineages.
+crowds of one tier and above are interchangeable there, so they are merged into one *class*, named
+after its smallest job, and only classes are linked. A storm of 100,000 jobs is a single class with a
+single link. The cost of an upper tier follows the number of ways in which its crowds overlap, not
+their size. What two jobs share is the sum of the links between their classes over all tiers.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +17,7 @@ from phaselens.functions import phase
 from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import top_k
 from phaselens.operators.running import folded
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.staging import partitions_for, staged, staged_and_measured
 
 SMALL_CROWD = 16
 """The largest crowd of tier 0, and the factor by which the limit grows from tier to tier."""
@@ -40,14 +38,16 @@ class PartnerGraph:
             .where("size(jobs) > 1")
             .withColumn("tier", F.expr(f"int(log({small_crowd:d}, size(jobs) - 0.5))"))
         )
-        crowds, self._top_tier = staged_and_measured(crowds, "greatest(max(tier), 1)")
+        crowds, self._top_tier, n_seats = staged_and_measured(
+            crowds, "coalesce(max(tier), 0)", "coalesce(sum(tier * size(jobs)), 0)"
+        )
         self._pairs = staged(_job_links(crowds.where("tier = 0")))
         self._large_crowds = crowds.where("tier > 0")
 
-        members = self._large_crowds.selectExpr("explode(jobs) AS job_id", "crowd", "tier", *_MEASURES)
-        self._lineages, self._n_jobs = staged_and_measured(_lineages(members, self._top_tier), "count(*)")
-        members = lookup(members, self._lineages, ["job_id"], table_rows=self._n_jobs)
-        self._class_links, self._n_links = staged_and_measured(_class_links(members), "count(*)")
+        seats = self._large_crowds.selectExpr("explode(jobs) AS job_id", "crowd", "tier", *_MEASURES)
+        self._members, self._n_members = staged_and_measured(_class_members(seats, n_seats), "count(*)")
+        classes = lookup(seats, self._members, ["job_id", "tier"], table_rows=self._n_members).drop("job_id")
+        self._class_links, self._n_links = staged_and_measured(_class_links(classes.distinct()), "count(*)")
 
     def cliques(self) -> DataFrame:
         """The graph as numbered sets of `jobs`. Two jobs share the summed `duration` of the sets that hold both."""
@@ -57,14 +57,13 @@ class PartnerGraph:
 
     def partner_counts(self) -> DataFrame:
         """For each job with a partner, `n_partners`. A partner is counted in the highest tier that the two share."""
-        direct = self._whole_pairs().selectExpr("job_id", "bigint(NOT linked_above) AS n_partners")
-        sizes = self._members("b").groupBy("b").agg(F.count("*").alias("n_partners"))
-        met = self._lookup(self._with_links_above(self._class_links).where("NOT linked_above"), sizes, "b")
-        by_class = self._lookup(self._members("a"), met.groupBy("a").agg(*folded({"n_partners": "sum"})), "a")
-        # A class is linked to itself, so its jobs have counted themselves once.
-        themselves = self._lineages.selectExpr("job_id", "-1L AS n_partners")
-        counts = direct.unionByName(by_class.drop("a")).unionByName(themselves)
-        return counts.groupBy("job_id").agg(*folded({"n_partners": "sum"}))
+        total = F.sum("n_partners").alias("n_partners")
+        direct = self._completed(self._pairs).selectExpr("a AS job_id", "bigint(NOT linked_above) AS n_partners")
+        sizes = self._members.groupBy("tier", F.col("class").alias("b")).count()
+        met = self._by_class(self._completed(self._class_links).where("NOT linked_above"), sizes, "b")
+        reach = met.withColumn("n_partners", F.expr("count - int(a = b)")).groupBy("tier", "a").agg(total)
+        in_crowds = self._by_class(self._members.withColumnRenamed("class", "a"), reach, "a")
+        return direct.unionByName(in_crowds.select(direct.columns)).groupBy("job_id").agg(total)
 
     def top_partners(self, k: int = 3) -> DataFrame:
         """For each job, the `k` jobs it shared the most time with. The smaller id wins a tie.
@@ -73,67 +72,62 @@ class PartnerGraph:
         lowest tier two jobs share and too small otherwise, so no true winner is missed or overtaken.
         """
         order = [F.desc("duration"), "partner_id"]
+        direct = self._completed(self._pairs).selectExpr("a AS job_id", "b AS partner_id", *_MEASURES)
         # Within a class only the smallest ids can win. One extra stands in for the job itself.
-        firsts = top_k(self._members("b"), ["job_id"], k + 1, ["b"]).selectExpr("b", "job_id AS partner_id")
-        met = self._lookup(self._with_links_above(self._class_links), firsts, "b")
-        best = top_k(met, order, k + 1, ["a"]).select("a", "partner_id", *_MEASURES)
-        by_class = self._lookup(self._members("a"), best, "a", rows_per_class=k + 1).where("job_id != partner_id")
+        firsts = top_k(self._members, ["job_id"], k + 1, ["tier", "class"])
+        firsts = firsts.selectExpr("tier", "class AS b", "job_id AS partner_id")
+        best = top_k(self._by_class(self._completed(self._class_links), firsts, "b"), order, k + 1, ["tier", "a"])
+        in_crowds = self._by_class(self._members.withColumnRenamed("class", "a"), best, "a", rows_per_member=k + 1)
 
-        nominees = self._whole_pairs().select("job_id", "partner_id", *_MEASURES).unionByName(by_class.drop("a"))
+        nominees = direct.unionByName(in_crowds.where("job_id != partner_id").select(direct.columns))
         shortlist = top_k(nominees, order, k * (self._top_tier + 1), ["job_id"])
         exact = shortlist.groupBy("job_id", "partner_id").agg(*folded(dict.fromkeys(_MEASURES, "max")))
-        return top_k(exact, order, k, ["job_id"]).selectExpr(
-            "job_id", "rank", "partner_id", "n_phases", "duration AS shared_duration"
-        )
+        ranked = top_k(exact, order, k, ["job_id"])
+        return ranked.selectExpr("job_id", "rank", "partner_id", "n_phases", "duration AS shared_duration")
 
-    def _whole_pairs(self) -> DataFrame:
-        """The links of tier 0 in both directions, with all that the two jobs share in any tier."""
-        pairs = self._pairs.selectExpr("stack(2, a, b, b, a) AS (job_id, partner_id)", *_MEASURES)
-        for job, lineage in (("job_id", "above_a"), ("partner_id", "above_b")):
-            pairs = lookup(pairs, self._lineages.toDF(job, lineage), [job], "left", self._n_jobs)
-        return self._with_links_above(pairs)
+    def _completed(self, links: DataFrame) -> DataFrame:
+        """The links in both directions, plus what their ends share in higher tiers. If any, they are `linked_above`."""
+        lineages = self._members.groupBy("job_id").agg(F.expr("map_from_entries(collect_list((tier, class)))"))
+        for end in ("a", "b"):
+            links = lookup(links, lineages.toDF(end, f"classes_{end}"), [end], "left", self._n_members)
 
-    def _with_links_above(self, links: DataFrame) -> DataFrame:
-        """Add the links along the lineages `above_a` and `above_b`, and whether there were any as `linked_above`."""
-        above = self._class_links.selectExpr("(a, b) AS ends", f"({', '.join(_MEASURES)}) AS above")
+        higher = self._class_links.selectExpr("tier AS higher", "a AS x", "b AS y", "(n_phases, duration) AS above")
         added = {name: F.expr(f"{name} + coalesce(above.{name}, 0)") for name in _MEASURES}
         added["linked_above"] = F.expr("linked_above OR above IS NOT NULL")
         links = links.withColumn("linked_above", F.lit(False))
-        for place in range(-self._top_tier, 0):
-            ends = F.expr(f"(try_element_at(above_a, {place}) AS a, try_element_at(above_b, {place}) AS b)")
-            links = lookup(links.withColumn("ends", ends), above, ["ends"], "left", self._n_links)
-            links = links.withColumns(added).drop("ends", "above")
-        return links
+        for tier in range(1, self._top_tier + 1):
+            # A job without a class in the tier stands for itself, and then matches no link.
+            ends = f"coalesce(classes_a[{tier}], a), coalesce(classes_b[{tier}], b)"
+            keys = f"if(tier < {tier}, {tier}, 0) AS higher", f"least({ends}) AS x", f"greatest({ends}) AS y"
+            links = lookup(links.selectExpr("*", *keys), higher, ["higher", "x", "y"], "left", self._n_links)
+            links = links.withColumns(added).drop("higher", "x", "y", "above")
 
-    def _members(self, name: str) -> DataFrame:
-        """Every job once for each of its classes, with the class as column `name`."""
-        return self._lineages.selectExpr("job_id", f"explode(lineage) AS {name}").where(f"{name}.low IS NOT NULL")
+        directions = "inline(if(a = b, array((a, b)), array((a, b), (b AS a, a AS b))))"
+        return links.selectExpr("tier", directions, *_MEASURES, "linked_above")
 
-    def _lookup(self, rows: DataFrame, table: DataFrame, key: str, rows_per_class: int = 1) -> DataFrame:
-        """Join to a table keyed by class. There are at most as many classes in a tier as jobs with a lineage."""
-        return lookup(rows, table, [key], table_rows=self._n_jobs * self._top_tier * rows_per_class)
+    def _by_class(self, rows: DataFrame, table: DataFrame, end: str, rows_per_member: int = 1) -> DataFrame:
+        return lookup(rows, table, ["tier", end], table_rows=self._n_members * rows_per_member)
 
 
 def _job_links(small_crowds: DataFrame) -> DataFrame:
+    """What the crowds of tier 0 add between two jobs a < b."""
     links = small_crowds.withColumn("a", F.explode("jobs")).withColumn("b", F.explode("jobs")).where("a < b")
-    return links.groupBy("a", "b").agg(*folded(_SUMS))
-
-
-def _lineages(members: DataFrame, top_tier: int) -> DataFrame:
-    """Each job's `lineage`. A class is named by a 128-bit hash of its crowds, which is null if there are none."""
+    return links.groupBy("a", "b").agg(*folded(_SUMS)).withColumn("tier", F.lit(0))
 
-    def fingerprint(tier: int) -> str:
-        low, high = (f"bit_xor(if(tier >= {tier}, xxhash64({seed}, crowd), null))" for seed in (tier, -tier))
-        return f"({low} AS low, {high} AS high)"
 
-    classes = ", ".join(fingerprint(tier) for tier in range(1, top_tier + 1))
-    return members.groupBy("job_id").agg(F.expr(f"array({classes}) AS lineage"))
+def _class_members(seats: DataFrame, max_classes: int) -> DataFrame:
+    """The `class` of each job in every tier up to its highest. Equal sets of crowds are found by a 128-bit hash."""
+    reaching = seats.selectExpr("job_id", "crowd", "explode(sequence(1, tier)) AS tier")
+    fingerprint = F.expr("(bit_xor(xxhash64(1, crowd)), bit_xor(xxhash64(2, crowd))) AS fingerprint")
+    jobs = reaching.groupBy("job_id", "tier").agg(fingerprint)
+    classes = jobs.groupBy("tier", "fingerprint").agg(F.min("job_id").alias("class"))
+    return lookup(jobs, classes, ["tier", "fingerprint"], table_rows=max_classes).drop("fingerprint")
 
 
-def _class_links(members: DataFrame) -> DataFrame:
-    """What the crowds of a tier add between two of its classes, a and b, with the lineages above those."""
-    crowds = members.groupBy("crowd", *_MEASURES).agg(F.expr("collect_set(slice(lineage, tier, size(lineage))) AS classes"))
-    links = crowds.withColumn("a", F.explode("classes")).withColumn("b", F.explode("classes"))
-    ends = (f"{end}[0] AS {end}" for end in "ab")
-    lineages = (f"slice({end}, 2, size({end})) AS above_{end}" for end in "ab")
-    return links.groupBy("a", "b").agg(*folded(_SUMS)).selectExpr(*ends, *lineages, *_MEASURES)
+def _class_links(classes: DataFrame) -> DataFrame:
+    """What the crowds of a tier add between two of its classes a <= b, given one row per crowd and class."""
+    classes, n_classes = staged_and_measured(classes, "count(*)")
+    # Ranges share out the work of one crowd, and still keep most of a class's links in one task to be added up.
+    spread = classes.withColumnRenamed("class", "a").repartitionByRange(partitions_for(classes), "a", "crowd")
+    links = lookup(spread, classes.selectExpr("crowd", "class AS b"), ["crowd"], table_rows=n_classes)
+    return links.where("a <= b").groupBy("tier", "a", "b").agg(*folded(_SUMS))

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.analysis.jobs import job_totals
+from phaselens.functions.instants import DAY, period_index
 from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import latest_per_key
 from phaselens.operators.staging import staged, staged_and_measured
 from phaselens.schema import CHANGE, PHASE, PHASE_KEY
-from phaselens.sources.versioned import KeyedTable, VersionedTable
+from phaselens.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -35,30 +36,37 @@ def unknown_changes(feed: DataFrame) -> DataFrame:
 
 def apply_feed(phases: DataFrame, feed: DataFrame) -> DataFrame:
     """The trace after the feed. Rows with other keys stay as they are, repeats included."""
-    winners, n_winners = staged_and_measured(winning_changes(feed), "count(*)")
-    untouched = lookup(phases, winners.select(*PHASE_KEY), PHASE_KEY, "anti", n_winners)
-    return untouched.select(PHASE.names).unionByName(_upserted(winners))
+    return _live(_overlaid(phases, feed))
 
 
 class MergedTrace:
-    """A folder with the corrected trace, one whole version per merge, and the changes that were set aside."""
+    """A folder with the corrected trace, in parts of `days_per_part` days, and the changes that were set aside.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.phases = VersionedTable(spark, f"{folder}/phases", PHASE)
+    A merge rewrites only the parts that its feed touches. Winning changes, deletions included, are
+    stored with their `change_id`, so an older change that comes with a later feed stays without effect.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, days_per_part: int = 14):
+        self.rows = PartitionedTable(spark, f"{folder}/phases", f"{CHANGE.toDDL()}, part bigint")
         self.set_aside = VersionedTable(spark, f"{folder}/set_aside", CHANGE)
+        self._part = period_index("start_us", days_per_part * DAY).alias("part")
 
     def merge(self, phases: DataFrame, feed: DataFrame) -> None:
-        """Store `phases`, which may be this trace's own rows, with the feed applied.
+        """Apply the feed to the stored trace, or to `phases` if nothing is stored yet.
 
-        Readers get the earlier version until the new one is complete, so a stopped merge does no
+        Readers get the earlier rows until all new parts are complete, so a stopped merge does no
         harm and can be repeated.
         """
         self.set_aside.append(unknown_changes(feed).join(self.set_aside.read(), "change_id", "anti"))
-        self.phases.append(apply_feed(phases, feed))
+        if self.rows.versions():
+            touched = self.rows.current({row.part for row in feed.select(self._part).distinct().collect()})
+            phases = touched.where("op IS NULL")
+            feed = feed.unionByName(touched.where("op IS NOT NULL").select(CHANGE.names))
+        self.rows.append(_overlaid(phases, feed).select("*", self._part))
 
     def read(self) -> DataFrame:
         """The trace as of the last finished merge."""
-        return self.phases.latest()
+        return _live(self.rows.current())
 
 
 class JobTotals:
@@ -97,8 +105,15 @@ class JobTotals:
         return self.totals.read()
 
 
-def _upserted(winners: DataFrame) -> DataFrame:
-    return winners.where(F.col("op") == UPSERT).select(PHASE.names)
+def _overlaid(phases: DataFrame, feed: DataFrame) -> DataFrame:
+    """The winning changes, and with a null `op` the phases that none of them replaces."""
+    winners, n_winners = staged_and_measured(winning_changes(feed), "count(*)")
+    untouched = lookup(phases, winners.select(*PHASE_KEY), PHASE_KEY, "anti", n_winners)
+    return untouched.select(PHASE.names).unionByName(winners, allowMissingColumns=True)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("op").eqNullSafe(DELETE)).select(PHASE.names)
 
 
 def _differences(phases: DataFrame, applied: DataFrame, pending: DataFrame) -> DataFrame:
@@ -106,7 +121,7 @@ def _differences(phases: DataFrame, applied: DataFrame, pending: DataFrame) -> D
     keys, n_keys = staged_and_measured(pending.select(*PHASE_KEY).distinct(), "count(*)")
     stored, earlier = (lookup(rows, keys, PHASE_KEY, "semi", n_keys) for rows in (phases, applied))
     never_changed = lookup(stored, earlier.select(*PHASE_KEY).distinct(), PHASE_KEY, "anti", n_keys)
-    before = never_changed.select(PHASE.names).unionByName(_upserted(winning_changes(earlier)))
-    after = _upserted(winning_changes(earlier.unionByName(pending)))
+    before = never_changed.select(PHASE.names).unionByName(_live(winning_changes(earlier)))
+    after = _live(winning_changes(earlier.unionByName(pending)))
     signed = after.unionByName(before.withColumn("duration", -F.col("duration")))
     return job_totals(signed).withColumnRenamed("total_duration", "delta").where("delta != 0")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.staging import partitions_for, staged, staged_and_measured
 
 BAND = "band"
 
@@ -49,8 +49,7 @@ def running_in_bands(rows: DataFrame, folds: Folds, order: Order, band: Column,
 
 def numbered(rows: DataFrame, order: Order) -> DataFrame:
     """Add each row's 0-based `position` in the order, and the number of rows as `n_rows`."""
-    in_order = _range_banded(rows, order).sortWithinPartitions(*order)
-    serial = staged(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    serial = staged(_range_banded(rows, order).withColumn("_serial", F.monotonically_increasing_id()))
     bands = serial.groupBy(BAND).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shifts = bands.selectExpr(
         BAND, f"sum(_rows) OVER (ORDER BY {BAND}) - _rows - _first AS _shift", "sum(_rows) OVER () AS n_rows"
@@ -75,11 +74,11 @@ def band_carry(banded: DataFrame, folds: Folds, keys: Sequence[str] = ()) -> Dat
 
 
 def _range_banded(rows: DataFrame, order: Order) -> DataFrame:
-    """One band per shuffle partition. Rows that tie are split by the partition they came from."""
+    """At most one band per shuffle partition. Rows that tie are split by the partition they came from."""
     # Left to itself Spark would merge bands by their compressed size, which puts all copies of a row together again.
-    n_bands = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = rows.withColumn(BAND, F.spark_partition_id())
-    return tagged.repartitionByRange(n_bands, *order, BAND).withColumn(BAND, F.spark_partition_id())
+    in_order = tagged.repartitionByRange(partitions_for(rows), *order, BAND).sortWithinPartitions(*order)
+    return in_order.withColumn(BAND, F.spark_partition_id())
 
 
 def _continued(banded: DataFrame, carried: DataFrame, folds: Folds, order: Order, keys: Sequence[str]) -> DataFrame:

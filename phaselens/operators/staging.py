@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from phaselens.sources import folders
 
+_SMALLEST_PARTITION_BYTES = 1 << 20
+
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
@@ -25,3 +27,11 @@ def staged_table(rows: DataFrame) -> DataFrame:
     table = f"{folders.scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count for shuffles that Spark must not merge: the session's, or fewer if the rows are few."""
+    spark = rows.sparkSession
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes // _SMALLEST_PARTITION_BYTES)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)

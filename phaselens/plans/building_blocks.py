@@ -42,12 +42,12 @@ def lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_jobs_report_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the report on the heaviest jobs, and read its numbered lines back."""
-    return _written_lines(spark, data_dir, "4b", output)
+    return trace_text.read_trace_files(spark, _written(spark, data_dir, "4b", output)).drop("file_name")
 
 
-def single_file_export_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the phases with patterns 1, 2, 3 and 4 as one file, and read its numbered lines back."""
-    return _written_lines(spark, data_dir, EXPORT, output)
+def exported_phase_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the phases with patterns 1, 2, 3 and 4, and read the lines back."""
+    return trace_text.read_trace_files(spark, _written(spark, data_dir, EXPORT, output), numbered=False).select("line")
 
 
 def phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def most_crowded_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_with_ties(counted, "njobs", 10).select("rank", *PHASE_KEY, "njobs", "is_tie")
 
 
-def _written_lines(spark: SparkSession, data_dir: str, report: str, output: str | None) -> DataFrame:
+def _written(spark: SparkSession, data_dir: str, report: str, output: str | None) -> str:
     root = output_folder(spark, output)
-    write_reports(read_phase_lines(spark, data_dir), [report], root, ReportOptions(SEARCHED_PATTERNS, single_file=True))
-    return trace_text.read_trace_files(spark, f"{root}/{folder_name(report, SEARCHED_PATTERNS)}").drop("file_name")
+    write_reports(read_phase_lines(spark, data_dir), [report], root, ReportOptions(SEARCHED_PATTERNS))
+    return f"{root}/{folder_name(report, SEARCHED_PATTERNS)}"

@@ -5,7 +5,7 @@ batch number as the version can therefore be stopped at any point and simply be
 table must have one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class VersionedTable:
     """The subfolders `version=N` of one folder. A version may hold added rows or a whole new state."""
 
+    partition_columns: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
@@ -41,7 +43,7 @@ class VersionedTable:
     def write(self, version: int, rows: DataFrame) -> None:
         """Store a version unless it is finished already."""
         if folders.claim(self.spark, self.path(version)):
-            writer = rows.select(self.schema.names).write
+            writer = rows.select(self.schema.names).write.partitionBy(*self.partition_columns)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.path(version))
 
     def append(self, rows: DataFrame) -> int:
@@ -52,11 +54,7 @@ class VersionedTable:
 
     def history(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its `version`."""
-        columns = StructType([*self.schema]).add("version", LongType())
-        if not versions:
-            return no_rows(self.spark, columns)
-        paths = [folders.escaped(self.path(version)) for version in versions]
-        return self.spark.read.schema(columns).option("basePath", self.folder).parquet(*paths)
+        return self._read_folders([self.path(version) for version in versions])
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all."""
@@ -66,6 +64,28 @@ class VersionedTable:
         """The rows of the newest version, or none if the table is still empty."""
         return self.read(self.versions(before)[-1:])
 
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        columns = StructType([*self.schema]).add("version", LongType())
+        if not paths:
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(columns).option("basePath", self.folder).parquet(*map(folders.escaped, paths))
+
+
+class PartitionedTable(VersionedTable):
+    """A table with a numeric column `part`, in which a version replaces only the parts that it has rows for."""
+
+    partition_columns = ("part",)
+
+    def current(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The newest rows of the given parts, or of all."""
+        finished, newest = set(self.versions()), {}
+        for path in folders.matching(self.spark, self.folder, "version=*/part=*"):
+            version, part = (int(name.partition("=")[2]) for name in path.split("/")[-2:])
+            if version in finished and (parts is None or part in parts):
+                newest[part] = max(version, newest.get(part, version))
+        paths = [f"{self.path(version)}/part={part}" for part, version in newest.items()]
+        return self._read_folders(paths).drop("version")
+
 
 class KeyedTable:
     """A table with one row per key, where an update costs as much as it changes, not as much as is stored.

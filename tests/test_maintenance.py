@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from phaselens.analysis.jobs import job_totals
+from phaselens.functions.instants import DAY
 from phaselens.maintenance.audits import audit_files, audit_phases
 from phaselens.maintenance.feed import JobTotals, MergedTrace, apply_feed, winning_changes
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
@@ -88,21 +89,41 @@ def test_repair_mends_every_kind_of_fault(spark, awkward_dir):
 
 
 def test_a_stopped_merge_leaves_the_earlier_trace_and_can_be_repeated(spark, tmp_path):
-    trace = MergedTrace(spark, str(tmp_path))
-    trace.merge(frame(spark, [phase(0, 1), phase(0, 1), phase(1, 2), phase(2, 3)]), frame(spark, [], CHANGE))
+    trace, phases = MergedTrace(spark, str(tmp_path)), frame(spark, [phase(0, 1), phase(0, 1), phase(1, 2), phase(2, 3)])
+    trace.merge(phases, frame(spark, [], CHANGE))
     changes = [change(2, "delete", phase(1, 2)), change(1, "upsert", phase(1, 2)), change(4, "UPSERT", phase(0, 1))]
     feed = frame(spark, [*changes, change(3, "upsert", phase(2, 3, duration=None))] * 2, CHANGE)
 
-    with pytest.raises(PySparkException, match="stopped"):
-        trace.merge(trace.read().withColumn("ndays", F.expr("if(start_us = 0, raise_error('stopped'), 1)")), feed)
-    assert trace.read().count() == 4
+    failing = MergedTrace(spark, str(tmp_path))
+    fault = F.expr("if(start_us = 2, raise_error('disk full'), 1)")
+    failing.rows.append = lambda rows: trace.rows.append(rows.withColumn("ndays", fault))
+    with pytest.raises(PySparkException, match="disk full"):
+        failing.merge(phases, feed)
+    assert_same_rows(trace.read().collect(), phases.collect())
 
     for _ in range(2):
-        trace.merge(trace.read(), feed)
+        trace.merge(phases, feed)
         assert_same_rows(trace.read().select("start_us", "duration").collect(), [(0, 1), (0, 1), (2, None)])
         assert [row.change_id for row in trace.set_aside.read().collect()] == [4]
 
 
+def test_a_merge_rewrites_only_the_parts_it_touches_and_may_empty_them(spark, tmp_path):
+    trace = MergedTrace(spark, str(tmp_path), days_per_part=1)
+    phases = frame(spark, [phase(day * DAY, day * DAY + 1) for day in (-1, 0, 1)])
+    trace.merge(phases, frame(spark, [], CHANGE))
+    trace.merge(phases, frame(spark, [change(1, "delete", phase(-DAY, 1 - DAY))], CHANGE))
+    assert [folder.name for folder in Path(trace.rows.path(1)).glob("part=*")] == ["part=-1"]
+    assert_same_rows(trace.read().select("start_us").collect(), [(0,), (DAY,)])
+
+
+def test_feeds_merged_out_of_order_equal_one_merge(spark, awkward_dir, tmp_path):
+    phases, feed = read_phases(spark, awkward_dir), read_phase_feed(spark, awkward_dir)
+    trace = MergedTrace(spark, str(tmp_path))
+    for remainder in (0, 1):
+        trace.merge(phases, feed.where(f"change_id % 2 = {remainder}"))
+    assert_same_rows(trace.read().collect(), apply_feed(phases, feed).collect())
+
+
 def test_refreshed_totals_equal_recomputed_ones_despite_stops_and_overlapping_feeds(spark, awkward_dir, tmp_path):
     phases, feed = read_phases(spark, awkward_dir), read_phase_feed(spark, awkward_dir)
     expected = job_totals(apply_feed(phases, feed)).where("total_duration != 0").collect()
