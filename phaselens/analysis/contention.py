@@ -20,7 +20,8 @@ def contention_groups(phases: DataFrame, min_duration: int = 100_000) -> DataFra
     """
     # Tying each job to the smallest one of its phase connects the same jobs as tying it to all of them.
     anchor = F.when(F.col("duration") >= min_duration, F.array_min(phase.known_jobs())).alias("anchor")
-    edges = job_phases(phases.where(phase.is_active()), anchor).selectExpr("job_id AS a", "coalesce(anchor, job_id) AS b")
+    members = job_phases(phases.where(phase.is_active()), anchor)
+    edges = members.selectExpr("job_id AS a", "coalesce(anchor, job_id) AS b")
     return connected_components(edges).selectExpr("node AS job_id", "component AS group_id", "size AS group_size")
 
 

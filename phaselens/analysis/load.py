@@ -86,7 +86,7 @@ def peak_windows(phases: DataFrame, minutes: int = 5, k: int = 20) -> DataFrame:
     phase of a microsecond and one of a month.
     """
     loaded = phases.where(phase.is_active() & phase.has_extent() & F.expr("njobs > 0"))
-    edges = loaded.selectExpr("inline(array((start_us AS t, bigint(njobs) AS step), (end_us AS t, -bigint(njobs) AS step)))")
+    edges = loaded.selectExpr("stack(2, start_us, bigint(njobs), end_us, -bigint(njobs)) AS (t, step)")
     # Starts and ends nearly cancel. Their sums, taken in any order, need more room than a bigint has.
     per_minute = edges.groupBy(period_index("t", MINUTE).alias("minute")).agg(
         F.expr(f"sum(step) * {MINUTE} AS change"),

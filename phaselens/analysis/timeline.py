@@ -73,7 +73,8 @@ def state_stretches(phases: DataFrame) -> DataFrame:
 def longest_stretches(phases: DataFrame, k: int = 20) -> DataFrame:
     """The `k` longest `state_stretches` of each state: sustained load, room for maintenance and recording outages."""
     stretches = state_stretches(phases).withColumn("length_us", F.expr("end_us - start_us"))
-    return top_k(stretches, [F.desc("length_us"), "start_us"], k, ["state"]).select("state", "rank", *PHASE_KEY, "length_us")
+    ranked = top_k(stretches, [F.desc("length_us"), "start_us"], k, ["state"])
+    return ranked.select("state", "rank", *PHASE_KEY, "length_us")
 
 
 def running_jobs_when_idle(phases: DataFrame, batch_jobs: DataFrame) -> DataFrame:

@@ -57,11 +57,12 @@ def predict_access_time(phases: DataFrame, batch_jobs: DataFrame, train_before:
     if not n_training:
         return others.selectExpr("job_id", "log_total", "double(null) AS predicted_log")
 
+    penalty = _RIDGE_JOBS / n_training
     steps = [
         FeatureHasher(inputCols=["app", "queue"], outputCol="kind", numFeatures=_HASH_BUCKETS),
         FeatureHasher(inputCols=["user_name", "project"], outputCol="owner", numFeatures=_HASH_BUCKETS),
         VectorAssembler(inputCols=["kind", "owner", "log_nodes", "log_limit", "no_limit"], outputCol="features"),
-        LinearRegression(labelCol="log_total", regParam=_RIDGE_JOBS / n_training, standardization=False, solver="normal"),
+        LinearRegression(labelCol="log_total", regParam=penalty, standardization=False, solver="normal"),
     ]
     model = Pipeline(stages=steps).fit(jobs.where("is_training"))
     return model.transform(others).selectExpr("job_id", "log_total", "prediction AS predicted_log")

@@ -94,7 +94,8 @@ def _expected_counts(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterato
         for sequence in batch.column(0):
             steps = np.array(sequence.as_py())
             posterior, moves, likelihood = _smooth(model, steps)
-            parts = [likelihood], posterior[0], posterior.sum(axis=0), moves, posterior.T @ steps, posterior.T @ steps**2
+            moments = posterior.T @ steps, posterior.T @ steps**2
+            parts = [likelihood], posterior[0], posterior.sum(axis=0), moves, *moments
             counts = np.concatenate([np.ravel(part) for part in parts])
             total = counts if total is None else total + counts
     if total is not None:

@@ -1,5 +1,7 @@
 """Logistic regression whose fitted model is a plain column expression."""
 
+import json
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 def fit_probabilities(training: DataFrame, features: str, label: str, penalty: float) -> Column:
     """Learn labels 0, 1, ... from an array of features, and return an expression for the array of their probabilities.
 
-    Unlike a fitted MLlib model, the expression holds no reference to the session or the training data.
+    Unlike a fitted MLlib model, the expression does not carry the session and the training data into tasks.
     """
     examples = training.select(array_to_vector(F.col(features)).alias("features"), F.expr(f"double({label}) AS label"))
     model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=30, tol=1e-4).fit(examples)
@@ -19,10 +21,12 @@ def fit_probabilities(training: DataFrame, features: str, label: str, penalty: f
         # All examples have the same label, which MLlib expresses by an infinite bias.
         return F.lit(np.isinf(biases).astype(float).tolist())
 
-    rows = zip(biases, model.coefficientMatrix.toArray())
-    classes = (f"({bias}D AS bias, array({', '.join(f'{weight}D' for weight in weights)}) AS w)" for bias, weights in rows)
-    score = f"aggregate(zip_with(class.w, {features}, (w, x) -> w * x), class.bias, (total, term) -> total + term)"
-    scores = F.expr(f"transform(array({', '.join(classes)}), class -> {score})")
+    classes = [{"bias": bias, "w": w} for bias, w in zip(biases.tolist(), model.coefficientMatrix.toArray().tolist())]
+
+    def score(entry: Column) -> Column:
+        return F.aggregate(F.zip_with(entry.w, features, lambda w, x: w * x), entry.bias, lambda total, x: total + x)
+
+    scores = F.transform(F.from_json(F.lit(json.dumps(classes)), "array<struct<bias double, w array<double>>>"), score)
     # Passing the scores through a lambda names them, so that they are computed once.
     return F.transform(F.array(scores), _softmax)[0]
 

@@ -3,11 +3,14 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from phaselens.analysis.durations import durations_by_state
 from phaselens.functions.phase import STATES
+from phaselens.operators.joins import lookup
+from phaselens.sources.versioned import no_rows
 
 _BINS_PER_DECADE = 64
 
@@ -17,6 +20,8 @@ _SMALLEST_SIGMA = 0.02
 _MAX_ITERATIONS = 300
 _TOLERANCE = 1e-7
 
+_FIT = "state string, lo double, hi double, weight array<double>, mu array<double>, sigma array<double>"
+
 
 class Mixture(NamedTuple):
     """The parameters of each component."""
@@ -38,23 +43,14 @@ def fit_time_scales(phases: DataFrame, components: int = 3) -> DataFrame:
     moments = "count(*) AS n", "avg(x) AS mean", "var_pop(x) AS variance", "min(x) AS lo", "max(x) AS hi"
     bins = values.groupBy("state", F.floor(F.col("x") * _BINS_PER_DECADE)).agg(*map(F.expr, moments)).collect()
 
-    fits = {state: _fit_as_sql([row for row in bins if row.state == state], components) for state in STATES}
-    fitted = values.selectExpr("*", f"if(state = 'idle', {fits['idle']}, {fits['active']}) AS fit")
-    terms = [f"term{index}" for index in range(components)]
-    log_densities = (
-        f"fit.parts[{index}].log_peak - pow((x - fit.parts[{index}].mu) / fit.parts[{index}].sigma, 2) / 2 AS {term}"
-        for index, term in enumerate(terms)
-    )
-    top = f"array_max(array({', '.join(terms)}))"
-    scored = fitted.selectExpr("state", "x > fit.lo AND x < fit.hi AS is_inner", *log_densities)
-    scored = scored.selectExpr("*", f"{top} AS top").groupBy("state").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"avg(top + ln({' + '.join(f'exp({term} - top)' for term in terms)})) AS mean_loglik"),
-        F.expr("any(is_inner) AS is_varied"),
-    )
-    parts = f"posexplode(if(state = 'idle', {fits['idle']}, {fits['active']}).parts) AS (component, part)"
-    listed = scored.where("is_varied").selectExpr("*", parts)
-    return listed.select("state", "component", "n", "part.weight", "part.mu", "part.sigma", "mean_loglik")
+    by_state = ([row for row in bins if row.state == state] for state in STATES)
+    fitted = [_fit_state(state_bins, components) for state_bins in by_state if state_bins]
+    spark = phases.sparkSession
+    fits = spark.createDataFrame(pa.Table.from_pylist(fitted), _FIT) if fitted else no_rows(spark, _FIT)
+
+    scores = _scores(lookup(values, fits, ["state"], table_rows=len(STATES)), components).where("is_varied")
+    parts = scores.join(fits, "state").selectExpr("*", "posexplode(arrays_zip(weight, mu, sigma)) AS (component, part)")
+    return parts.select("state", "component", "n", "part.*", "mean_loglik")
 
 
 def fit_binned(counts: np.ndarray, means: np.ndarray, variances: np.ndarray, components: int) -> Mixture:
@@ -75,7 +71,7 @@ def _maximise(shares: np.ndarray, means: np.ndarray, variances: np.ndarray, mixt
     likelihood = -np.inf
     for _ in range(_MAX_ITERATIONS):
         squares = variances + (means - mixture.mu[:, None]) ** 2
-        log_joint = _log_peaks(mixture)[:, None] - squares / (2 * mixture.sigma[:, None] ** 2)
+        log_joint = np.log(mixture.weight / mixture.sigma)[:, None] - squares / (2 * mixture.sigma[:, None] ** 2)
         top = log_joint.max(axis=0)
         joint = np.exp(np.maximum(log_joint - top, -35))
         log_density = top + np.log(joint.sum(axis=0))
@@ -90,17 +86,25 @@ def _maximise(shares: np.ndarray, means: np.ndarray, variances: np.ndarray, mixt
     return likelihood, mixture
 
 
-def _log_peaks(mixture: Mixture) -> np.ndarray:
-    return np.log(mixture.weight / (mixture.sigma * np.sqrt(2 * np.pi)))
-
-
-def _fit_as_sql(bins: list, components: int) -> str:
-    """A SQL literal with the fitted `parts` and the range of the values. A state without bins gets a stand-in."""
-    table = sorted((row.mean, row.variance, row.n, row.lo, row.hi) for row in bins) or [(0, 0, 1, 0, 0)]
-    means, variances, counts, lows, highs = np.array(table, dtype=float).T
+def _fit_state(bins: list[Row], components: int) -> dict:
+    """A row of `_FIT` for the bins of one state."""
+    table = sorted((row.mean, row.variance, row.n, row.lo, row.hi) for row in bins)
+    means, variances, counts, lows, highs = np.array(table).T
     mixture = fit_binned(counts, means, variances, components)
-    parts = (
-        f"({weight}D AS weight, {mu}D AS mu, {sigma}D AS sigma, {log_peak}D AS log_peak)"
-        for weight, mu, sigma, log_peak in zip(*mixture, _log_peaks(mixture))
+    return {"state": bins[0].state, "lo": lows.min(), "hi": highs.max(), **mixture._asdict()}
+
+
+def _scores(values: DataFrame, components: int) -> DataFrame:
+    """Per state of the values, which carry their fit: `n`, `mean_loglik` and whether a third value exists."""
+    terms = [f"ln(weight[{i}] / sigma[{i}]) - pow((x - mu[{i}]) / sigma[{i}], 2) / 2" for i in range(components)]
+    # Factoring out the largest term keeps the density of a far outlier from rounding to zero.
+    rest = " + ".join(f"exp(terms[{i}] - array_max(terms))" for i in range(components))
+    return (
+        values.withColumn("terms", F.array(*map(F.expr, terms)))
+        .groupBy("state")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"avg(array_max(terms) + ln({rest})) - ln(2 * pi()) / 2 AS mean_loglik"),
+            F.expr("any(x > lo AND x < hi) AS is_varied"),
+        )
     )
-    return f"(array({', '.join(parts)}) AS parts, {lows.min()}D AS lo, {highs.max()}D AS hi)"

@@ -31,4 +31,6 @@ def repair_phases(phases: DataFrame) -> DataFrame:
     )
     kept = cleaned.groupBy(*PHASE_KEY).agg(F.max(content).alias("kept"), F.count("*").alias("source_rows"))
     fields = (f"kept.{name}" for name in ("patterns", "npatterns", "jobs", "njobs", "days"))
-    return kept.selectExpr(*PHASE_KEY, "end_us - start_us AS duration", *fields, "size(kept.days) AS ndays", "source_rows")
+    return kept.selectExpr(
+        *PHASE_KEY, "end_us - start_us AS duration", *fields, "size(kept.days) AS ndays", "source_rows"
+    )

@@ -25,7 +25,8 @@ def frequent_masks(sets: DataFrame, min_weight: int) -> DataFrame:
             halves = support.reshape(-1, 2, 1 << bit)
             halves[:, 0] += halves[:, 1]
         tails = np.flatnonzero(support >= max(min_weight, 1))
-        return pa.table({"mask": (group["head"][0].as_py() * n_tails + tails).astype(np.int32), "weight": support[tails]})
+        masks = group["head"][0].as_py() * n_tails + tails
+        return pa.table({"mask": masks.astype(np.int32), "weight": support[tails]})
 
     split = sets.selectExpr(f"mask >> {_TAIL_BITS} AS high", f"mask & {n_tails - 1} AS tail", "weight")
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from phaselens.operators.joins import lookup
-from phaselens.operators.running import Folds, folded
+from phaselens.operators.running import Folds
 from phaselens.operators.staging import staged_and_measured
 
 Ranks = Mapping[str, str]
@@ -122,9 +122,8 @@ def _narrow(values: DataFrame, ranges: DataFrame, n_ranges: int, keys: Sequence[
     inside = lookup(placed, wanted, ["_place"], table_rows=n_ranges).where("_value >= r._lo AND _value <= r._hi")
     cells = inside.groupBy("_place", "_slot", F.expr("r._rank AS _rank"), F.expr(f"{cell} AS _cell"))
     before = "sum(_size) OVER (PARTITION BY _place, _slot ORDER BY _cell) - _size"
-    narrowed = cells.agg(*map(F.expr, _CELL_CONTENTS)).selectExpr(
-        *(f"_place.{key}" for key in keys), "_slot", f"(_place._band, _lo, _hi, _size, _rank - ({before}) AS _rank) AS r"
-    )
+    as_range = f"(_place._band, _lo, _hi, _size, _rank - ({before}) AS _rank) AS r"
+    narrowed = cells.agg(*map(F.expr, _CELL_CONTENTS)).selectExpr(*(f"_place.{key}" for key in keys), "_slot", as_range)
     return narrowed.where("r._rank >= 1 AND r._rank <= r._size")
 
 

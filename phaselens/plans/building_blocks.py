@@ -112,7 +112,8 @@ def phases_counting_one_pattern(spark: SparkSession, data_dir: str) -> DataFrame
 
 def parsed_phases_with_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phases of the trace text that have patterns 1, 2, 3 and 4, with the lines they came from."""
-    return flat(trace_text.parse_phases(read_phase_lines(spark, data_dir)).where(phase.has_all_patterns(SEARCHED_PATTERNS)))
+    phases = trace_text.parse_phases(read_phase_lines(spark, data_dir))
+    return flat(phases.where(phase.has_all_patterns(SEARCHED_PATTERNS)))
 
 
 def active_phase_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT *, unnest(range(make_timestamp(start_us)::DATE::TIMESTAMP, make_timestamp(end_us), INTERVAL 1 DAY)) AS midnight
+    SELECT *,
+           unnest(range(make_timestamp(start_us)::DATE::TIMESTAMP, make_timestamp(end_us), INTERVAL 1 DAY)) AS midnight
     FROM timeline_pieces
 ), timed AS (
     SELECT *, least(end_us, epoch_us(midnight + INTERVAL 1 DAY)) - greatest(start_us, epoch_us(midnight)) AS inside

@@ -7,5 +7,6 @@ WITH sides AS (
     FROM sides WINDOW whole AS (PARTITION BY state), so_far AS (PARTITION BY state ORDER BY duration)
 )
 SELECT state, count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new, max(gap) AS max_gap,
-       median(duration::DOUBLE) FILTER (NOT is_new) AS median_old, median(duration::DOUBLE) FILTER (is_new) AS median_new
+       median(duration::DOUBLE) FILTER (NOT is_new) AS median_old,
+       median(duration::DOUBLE) FILTER (is_new) AS median_new
 FROM gaps GROUP BY state HAVING n_old > 0 AND n_new > 0

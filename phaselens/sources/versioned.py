@@ -15,7 +15,7 @@ from phaselens.operators.ranking import latest_per_key
 from phaselens.sources import folders
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table with the given columns."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 

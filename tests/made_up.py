@@ -102,12 +102,13 @@ def _awkward_phase(rng: random.Random, start: int, end: int) -> dict:
 
 def _awkward_phases(rng: random.Random) -> list[dict]:
     lengths = [-5, 0, 1, 100, 1000, 99_999, 100_000, SECOND, SECOND, MINUTE, 10 * MINUTE]
+    rare_lengths = [20_000 * SECOND, 20_000 * SECOND + 1, HOUR, 2 * DAY]
     steps = [0] * 8 + [-1, 1, SECOND, SECOND + 1, MINUTE - SECOND, HOUR]
     rows = []
     for day in (-9, -1, 0, 1, 2, 3, 4, 7, 11, 25, 30, 31, 32, 33, 34, 35, 36, 60):
         clock = day * DAY - rng.choice([0, SECOND, 2 * MINUTE])
         for _ in range(90 if day == 33 else rng.randint(8, 16)):
-            length = rng.choice([20_000 * SECOND, 20_000 * SECOND + 1, HOUR, 2 * DAY] if rng.random() < 0.03 else lengths)
+            length = rng.choice(rare_lengths if rng.random() < 0.03 else lengths)
             rows += [_awkward_phase(rng, clock, clock + length) for _ in range(rng.choice([1] * 9 + [2]))]
             clock += min(length, HOUR) + rng.choice(steps)
     rows += [_awkward_phase(rng, 3 * DAY, 3 * DAY + length) for length in range(1, 40)]
@@ -126,7 +127,8 @@ def _awkward_lines(rng: random.Random, phases: list[dict]) -> list[dict]:
     lines += [None, "", "  ", "\t", HEADER, ";;;phases", "phases", ";;;;;;;;", ";;;;;;;", "1;2;1;1;1;5;1;0"]
     lines += ["01;002;1;01,,2,03,4,;4;,05;1;a,,b;1;extra;1", "1;2;1;1,2,3,4;4;5;1;0;1;", '-0;9;9;-01;1;;0;"é;0']
     for bad in ("+1", " 1", "1 ", "1.0", "1e3", "-", "--1", "1-", "１", "2147483648", "9223372036854775808"):
-        lines += [f"1;2;1;1;{bad};5;1;0;1", f"1;2;1;1,{bad};1;5;1;0;1", f"1;2;1;1;1;5,{bad};1;0;1", f"1;2;1;1;1;5;1;0;{bad}"]
+        lines += [f"1;2;1;1;{bad};5;1;0;1", f"1;2;1;1,{bad};1;5;1;0;1"]
+        lines += [f"1;2;1;1;1;5,{bad};1;0;1", f"1;2;1;1;1;5;1;0;{bad}"]
     rng.shuffle(lines)
     files = {"b.csv": lines[:300], "B.csv": lines[280:400], "é.csv": lines[390:], "empty.csv": [HEADER, ""]}
     return numbered_lines(**files, junk=["not a trace"])

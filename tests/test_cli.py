@@ -15,7 +15,7 @@ def trace(spark, tmp_path):
 
 
 def test_report_writes_once_and_then_needs_resume(trace, tmp_path, capsys):
-    command = ["report", "5", "7", "--patterns", "4", "3", "2", "1", "--input", trace, "--output", str(tmp_path / "out")]
+    command = [*"report 5 7 --patterns 4 3 2 1".split(), "--input", trace, "--output", str(tmp_path / "out")]
     assert main(command) == 0
     assert "7_phases_with_patterns_4_3_2_1" in capsys.readouterr().out
     assert next((tmp_path / "out" / "5_total_idle_time").glob("part-*")).read_text().endswith("idle: 14\n")

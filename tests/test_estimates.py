@@ -1,6 +1,7 @@
 """Sketches and samples against exact counts."""
 
 import bisect
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
@@ -31,7 +32,7 @@ def described(data_dir):
 
 
 def assert_close_in_rank(estimates, durations):
-    assert {(row.pattern, row.percent) for row in estimates} == {(p, q) for p in durations for q in (25, 50, 75, 90, 99)}
+    assert {(row.pattern, row.percent) for row in estimates} == set(itertools.product(durations, (25, 50, 75, 90, 99)))
     for row in estimates:
         values = durations[row.pattern]
         below, up_to = bisect.bisect_left(values, row.duration), bisect.bisect_right(values, row.duration)
@@ -57,7 +58,8 @@ def test_quantiles_are_real_durations_close_to_their_rank(spark, data_dir):
 
 
 def test_quantiles_keep_their_error_when_the_sketch_overflows(spark):
-    phases = spark.range(1_000_003, numPartitions=5).selectExpr("id * 7919 % 1000003 AS duration", "array(4) AS patterns")
+    phases = spark.range(1_000_003, numPartitions=5)
+    phases = phases.selectExpr("id * 7919 % 1000003 AS duration", "array(4) AS patterns")
     assert_close_in_rank(sketches.duration_quantiles(phases).collect(), {4: range(1_000_003)})
 
 
@@ -86,7 +88,8 @@ def test_heavy_jobs_are_all_found(spark, data_dir):
 
 
 def test_heavy_jobs_keep_their_error_among_far_more_jobs_than_counters(spark):
-    phases = spark.range(1, 90_001, numPartitions=3).selectExpr("array(1) AS patterns", "array(id, -2 - 90000 div id) AS jobs")
+    phases = spark.range(1, 90_001, numPartitions=3)
+    phases = phases.selectExpr("array(1) AS patterns", "array(id, -2 - 90000 div id) AS jobs")
     counts = Counter(job for id in range(1, 90_001) for job in (id, -2 - 90_000 // id))
     assert_heavy(sketches.heavy_jobs(phases, one_in=100).collect(), counts, one_in=100)
 
@@ -115,4 +118,5 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir)
     phases = read_phases(spark, awkward_dir)
     sample = sample_by_day(phases, per_stratum=3).collect()
     assert_same_rows(sample_by_day(phases.repartition(5, "njobs"), per_stratum=3).collect(), sample)
-    assert {row.end_us for row in sample_by_day(phases, per_stratum=3, seed=1).collect()} != {row.end_us for row in sample}
+    other = sample_by_day(phases, per_stratum=3, seed=1).collect()
+    assert {row.end_us for row in other} != {row.end_us for row in sample}

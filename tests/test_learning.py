@@ -24,12 +24,14 @@ from tests.made_up import frame, phase
 
 CUTOFF = to_micros(TRAINING_END)
 EARLY = TRAINING_END.replace(year=2024)
+MODELS = [name for name, query in named_queries().items() if query.__module__ == learning.__name__]
 
 
-@pytest.mark.parametrize("name", [name for name, query in named_queries().items() if query.__module__ == learning.__name__])
+@pytest.mark.parametrize("name", MODELS)
 def test_models_cope_with_awkward_rows(spark, awkward_dir, name):
     result = named_queries()[name](spark, awkward_dir).toPandas()
-    assert np.isfinite(result.drop(columns=["pct_active", "mean_jobs", "top_pattern"], errors="ignore").select_dtypes(float)).all(axis=None)
+    always_defined = result.drop(columns=["pct_active", "mean_jobs", "top_pattern"], errors="ignore")
+    assert np.isfinite(always_defined.select_dtypes(float)).all(axis=None)
 
 
 def test_clusters_are_tight_stable_and_repeatable(spark, medium_dir):
@@ -89,9 +91,11 @@ def test_long_pauses_get_higher_probabilities_without_a_look_at_the_future(spark
     assert (np.sign(long[:, None] - short).mean() + 1) / 2 >= 0.65
 
     now = int(pauses.start_us.sort_values().iloc[len(pauses) // 2])
-    past = phases.where(f"start_us <= {now}").withColumn("end_us", F.expr(f"if(end_us > {now}, end_us + {DAY}, end_us)"))
+    other_future = F.expr(f"if(end_us > {now}, end_us + {DAY}, end_us)")
+    past = phases.where(f"start_us <= {now}").withColumn("end_us", other_future)
     known_then = predict_long_pauses(past, TRAINING_END).toPandas().merge(pauses, on="start_us")
-    assert now in set(known_then.start_us) and np.allclose(known_then.probability_x, known_then.probability_y, atol=1e-6)
+    assert now in set(known_then.start_us)
+    assert np.allclose(known_then.probability_x, known_then.probability_y, atol=1e-6)
 
 
 def test_pauses_get_an_even_chance_without_training(spark):

@@ -89,7 +89,8 @@ def test_repair_mends_every_kind_of_fault(spark, awkward_dir):
 
 
 def test_a_stopped_merge_leaves_the_earlier_trace_and_can_be_repeated(spark, tmp_path):
-    trace, phases = MergedTrace(spark, str(tmp_path)), frame(spark, [phase(0, 1), phase(0, 1), phase(1, 2), phase(2, 3)])
+    trace = MergedTrace(spark, str(tmp_path))
+    phases = frame(spark, [phase(0, 1), phase(0, 1), phase(1, 2), phase(2, 3)])
     trace.merge(phases, frame(spark, [], CHANGE))
     changes = [change(2, "delete", phase(1, 2)), change(1, "upsert", phase(1, 2)), change(4, "UPSERT", phase(0, 1))]
     feed = frame(spark, [*changes, change(3, "upsert", phase(2, 3, duration=None))] * 2, CHANGE)

@@ -92,7 +92,8 @@ def test_a_huge_tie_is_spread_over_bands_and_still_numbered_without_gaps(spark,
     rows = spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 4001, id) AS value")
     assert largest_partition(running(rows, {"value": "sum"}, ["value"]).where("value_before >= 0")) < 2000
     in_order = sorted(row.value for row in rows.collect())
-    assert_same_rows(numbered(rows, ["value"]).collect(), [(value, place, 8000) for place, value in enumerate(in_order)])
+    expected = [(value, place, 8000) for place, value in enumerate(in_order)]
+    assert_same_rows(numbered(rows, ["value"]).collect(), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -115,16 +116,16 @@ def test_top_k_cuts_ties_and_top_k_with_ties_keeps_them(spark):
 
 def test_frequent_masks_equal_a_count_of_all_subsets(spark):
     rng = random.Random(3)
-    baskets = Counter(frozenset(rng.sample([0, 1, 5, 15, 16, 17, 20, 21], rng.randrange(7))) for _ in range(300))
-    support = Counter()
-    for basket, weight in baskets.items():
-        for size in range(1, len(basket) + 1):
-            support.update({sum(1 << item for item in subset): weight for subset in itertools.combinations(basket, size)})
-    sets = frame(spark, [(sum(1 << item for item in basket), n) for basket, n in baskets.items()], "mask int, weight bigint")
+    bits = [1 << item for item in (0, 1, 5, 15, 16, 17, 20, 21)]
+    baskets = [rng.sample(bits, rng.randrange(7)) for _ in range(300)]
+    subsets = (subset for basket in baskets for size in range(1, 7) for subset in itertools.combinations(basket, size))
+    support = Counter(map(sum, subsets))
+    sets = frame(spark, list(Counter(map(sum, baskets)).items()), "mask int, weight bigint")
     assert_same_rows(frequent_masks(sets, 20).collect(), [entry for entry in support.items() if entry[1] >= 20])
 
 
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     edges = [(node, node + 1) for node in range(599)] + [(2000, leaf) for leaf in range(1000, 1300)] + [(5000, 5000)]
     expected = [(node, 0, 600) for node in range(600)] + [(node, 1000, 301) for node in (*range(1000, 1300), 2000)]
-    assert_same_rows(connected_components(frame(spark, edges, "a bigint, b bigint")).collect(), [*expected, (5000, 5000, 1)])
+    components = connected_components(frame(spark, edges, "a bigint, b bigint"))
+    assert_same_rows(components.collect(), [*expected, (5000, 5000, 1)])

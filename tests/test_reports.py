@@ -86,7 +86,8 @@ def test_ranking_and_share_reports(full_run):
     text = {report: text_of(root / outputs[report].folder)[1:] for report in ("4b", "5", "6a", "6b")}
     assert text["4b"][0::3] == ["1. job 12: 33000", "4. job 13: 4000", "7. job 20: 1950", "10. job 23: 1950"]
     assert text["5"] == ["idle: 40000001001"]
-    assert text["6a"][2:4] == ["pattern 1 alone: 31050 of 50000 (62.1 %)", "pattern 1 concurrent: 13950 of 50000 (27.9 %)"]
+    assert text["6a"][2] == "pattern 1 alone: 31050 of 50000 (62.1 %)"
+    assert text["6a"][3] == "pattern 1 concurrent: 13950 of 50000 (27.9 %)"
     assert len(text["6a"]) == 44
     assert text["6b"][0::5] == ["1. pattern 1: 90 %", "6. tied patterns 11,12,13,14: 6 %"]
 

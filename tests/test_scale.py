@@ -62,6 +62,7 @@ def test_phases_that_meet_in_one_instant_are_multiplied_not_paired(spark):
 
 
 def test_phases_that_last_for_a_year_are_not_cut_into_minutes(spark):
-    phases = spark.range(100_000).selectExpr("0L AS start_us", f"{365 * DAY} AS end_us", "array(1) AS patterns", "2 AS njobs")
+    columns = "0L AS start_us", f"{365 * DAY} AS end_us", "array(1) AS patterns", "2 AS njobs"
+    phases = spark.range(100_000).selectExpr(*columns)
     expected = [(minute + 1, minute * MINUTE, 200_000 * 5 * MINUTE, 200_000.0) for minute in range(20)]
     assert_same_rows(load.peak_windows(phases).collect(), expected)

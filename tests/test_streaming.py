@@ -36,10 +36,12 @@ def deliver(job, inbox, rows, columns=PHASE):
         ("stream_pattern_watch", "phases", PatternWatch),
     ],
 )
-def test_a_crash_between_writing_and_committing_neither_loses_nor_repeats_input(spark, tmp_path, query, table, job_type):
+def test_a_crash_before_the_commit_neither_loses_nor_repeats_input(spark, tmp_path, query, table, job_type):
     tables = awkward_tables(seed=11)
     data_dir = write_tables(tmp_path / "data", **tables)
-    arguments = [spark, str(tmp_path / "job"), *[read_pattern_searches(spark, data_dir)] * (job_type is PatternWatch)]
+    arguments = [spark, str(tmp_path / "job")]
+    if job_type is PatternWatch:
+        arguments.append(read_pattern_searches(spark, data_dir))
 
     class Crashing(job_type):
         def write_batch(self, batch, number):

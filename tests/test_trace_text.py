@@ -37,8 +37,10 @@ def expected_kind(line):
         63: [*fields[:3], *filter(None, fields[5].split(","))],
         31: [*fields[4:9:2], *filter(None, fields[3].split(","))],
     }
-    fits = (re.fullmatch("-?[0-9]+", text) and -(2**bits) <= int(text) < 2**bits for bits in numbers for text in numbers[bits])
-    return "phase" if all(fits) else "bad_number"
+    for bits, texts in numbers.items():
+        if not all(re.fullmatch("-?[0-9]+", text) and -(2**bits) <= int(text) < 2**bits for text in texts):
+            return "bad_number"
+    return "phase"
 
 
 def test_each_kind_of_line(spark):
@@ -78,7 +80,8 @@ def test_any_line_is_classified_as_the_format_says(spark, lines):
 
 
 def test_fields_are_typed_and_lists_lose_empty_entries(spark):
-    (row,) = trace_text.parse_phases(lines_of(spark, [HEADER, "-01;002;-0;01,,11,;2;,4300000000;1;,07,x;1;more"])).collect()
+    lines = lines_of(spark, [HEADER, "-01;002;-0;01,,11,;2;,4300000000;1;,07,x;1;more"])
+    (row,) = trace_text.parse_phases(lines).collect()
     assert tuple(row) == ("trace", 2, -1, 2, 0, [1, 11], 2, [4300000000], 1, ["07", "x"], 1)
 
 
