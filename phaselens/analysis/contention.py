@@ -7,7 +7,7 @@ from phaselens.analysis.jobs import job_phases
 from phaselens.analysis.partners import PartnerGraph
 from phaselens.functions import phase
 from phaselens.operators.components import connected_components
-from phaselens.operators.joins import lookup
+from phaselens.operators.joins import prepare_lookup
 from phaselens.operators.staging import partitions_for, staged, staged_and_measured
 
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -50,10 +50,10 @@ def _page_rank(cliques: DataFrame, iterations: int, damping: float) -> DataFrame
         received = F.expr("duration * (sum(offer) OVER (PARTITION BY home, clique) - offer)")
         score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(received) AS score")
 
+        with_offers = prepare_lookup(members, ["job_id"], "inner", n_jobs)
         scores = jobs.withColumn("score", F.lit(even_share))
         for remaining in reversed(range(iterations)):
-            offers = scores.selectExpr("job_id", "score / strength AS offer")
-            offered = lookup(members, offers, ["job_id"], table_rows=n_jobs)
+            offered = with_offers(scores.selectExpr("job_id", "score / strength AS offer"))
             scores = offered.withColumn("received", received).groupBy("job_id").agg(strength, score)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = staged(scores)

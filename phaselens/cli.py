@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from phaselens import schema
 from phaselens.maintenance.audits import audit_files
@@ -14,23 +15,26 @@ from phaselens.reports.runner import ReportOptions, answer_questions
 from phaselens.session import build_session
 from phaselens.sources.trace_text import read_trace_files
 from phaselens.streaming.alerts import PatternWatch
-from phaselens.streaming.ingest import FeedUpsert, TraceIngest
+from phaselens.streaming.ingest import FeedUpsert, TraceFileIngest
 from phaselens.streaming.monitors import FeedDelay, HourlyActivity, PatternShares, TopJobs
 from phaselens.streaming.sessions import JobSessions
-from phaselens.streaming.sources import watch_folder
+from phaselens.streaming.sources import watch_folder, watch_trace_files
 
 _SHOWN_ROWS = 50
 
-# Each streaming job with the columns of the files that it takes in.
+_watch_phases = partial(watch_folder, schema=schema.PHASE)
+_watch_feed = partial(watch_folder, schema=schema.CHANGE)
+
+# Each streaming job with its source.
 _STREAMS = {
-    "trace_ingest": (TraceIngest, schema.TRACE_LINE),
-    "feed_upsert": (FeedUpsert, schema.CHANGE),
-    "feed_delay": (FeedDelay, schema.CHANGE),
-    "pattern_shares": (PatternShares, schema.PHASE),
-    "top_jobs": (TopJobs, schema.PHASE),
-    "hourly_activity": (HourlyActivity, schema.PHASE),
-    "job_sessions": (JobSessions, schema.PHASE),
-    "pattern_watch": (PatternWatch, schema.PHASE),
+    "trace_ingest": (TraceFileIngest, watch_trace_files),
+    "feed_upsert": (FeedUpsert, _watch_feed),
+    "feed_delay": (FeedDelay, _watch_feed),
+    "pattern_shares": (PatternShares, _watch_phases),
+    "top_jobs": (TopJobs, _watch_phases),
+    "hourly_activity": (HourlyActivity, _watch_phases),
+    "job_sessions": (JobSessions, _watch_phases),
+    "pattern_watch": (PatternWatch, _watch_phases),
 }
 
 
@@ -69,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     command("combine", _combine, reads, writes)
     stream = command("stream", _stream, writes)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--watch", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--watch", required=True, help="folder in which Parquet or trace files arrive")
     stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
     stream.add_argument("--searches", help="the Parquet table of saved searches, for pattern_watch")
@@ -111,13 +115,13 @@ def _combine(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job, and show its result once it has caught up."""
-    job_type, columns = _STREAMS[options.job]
+    job_type, watch = _STREAMS[options.job]
     if (job_type is PatternWatch) != bool(options.searches):
         raise ValueError("pattern_watch, and no other job, needs --searches")
     spark = build_session()
     searches = [spark.read.schema(schema.PATTERN_SEARCH).parquet(options.searches)] if options.searches else []
     job = job_type(spark, options.output, *searches)
-    job.start(watch_folder(spark, options.watch, columns, options.files_per_batch), options.every).awaitTermination()
+    job.start(watch(spark, options.watch, files_per_batch=options.files_per_batch), options.every).awaitTermination()
     job.result().show(_SHOWN_ROWS, truncate=False)
 
 

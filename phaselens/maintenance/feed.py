@@ -44,6 +44,7 @@ class MergedTrace:
 
     A merge rewrites only the parts that its feed touches. Winning changes, deletions included, are
     stored with their `change_id`, so an older change that comes with a later feed stays without effect.
+    `days_per_part` must not change once a folder has been written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days_per_part: int = 14):
@@ -59,6 +60,7 @@ class MergedTrace:
         """
         self.set_aside.append(unknown_changes(feed).join(self.set_aside.read(), "change_id", "anti"))
         if self.rows.versions():
+            # The number of parts follows the calendar, not the size of the feed.
             touched = self.rows.current({row.part for row in feed.select(self._part).distinct().collect()})
             phases = touched.where("op IS NULL")
             feed = feed.unionByName(touched.where("op IS NOT NULL").select(CHANGE.names))

@@ -1,11 +1,11 @@
 """A join for many rows, with hot keys among them, and a table that has few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.staging import staged_and_measured
 
 BROADCAST_ROWS_SETTING = "spark.phaselens.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -24,26 +24,34 @@ def lookup(
     """
     if table_rows is None:
         table, table_rows = staged_and_measured(table, "count(*)")
-    if table_rows <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
-
+    return prepare_lookup(rows, keys, how, table_rows)(table)
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join by shuffle, spreading each hot key of `rows` and copying its table rows to every share.
 
-    A sample only decides which keys are spread. All rows take part in the join.
-    """
+def prepare_lookup(rows: DataFrame, keys: Sequence[str], how: str, table_rows: int) -> Callable[[DataFrame], DataFrame]:
+    """`lookup` as a function of the table, for joining the same rows to one table after another."""
     keys = list(keys)
+    if table_rows <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return lambda table: rows.join(F.broadcast(table), keys, how)
+
     hot = F.broadcast(_hot_keys(rows, keys))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.expr("spark_partition_id() % coalesce(_shares, 1)"))
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_shares, 1) - 1))"))
-    return spread.drop("_shares").join(copied.drop("_shares").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_shares")
+
+    def join(table: DataFrame) -> DataFrame:
+        spread = salted(rows, "spark_partition_id() % coalesce(_shares, 1)")
+        copied = salted(table, "explode(sequence(0, coalesce(_shares, 1) - 1))")
+        return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    return join
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than half a shuffle partition: at most two for each partition."""
+    """The keys that would fill more than half a shuffle partition, and into how many `_shares` to cut each.
+
+    There can be at most two per partition. The sample only decides what is spread; all rows are joined.
+    """
     halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys).agg(F.count("*").alias("_rows"))
-    sample, total = staged_and_measured(sample, "coalesce(sum(_rows), 1)")
-    return staged(sample.select(*keys, F.expr(f"ceil(_rows * {halves} / {total}) AS _shares")).where("_shares > 1"))
+    counts = rows.select(keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys).agg(F.count("*").alias("_rows"))
+    counts, total = staged_and_measured(counts, "coalesce(sum(_rows), 1)")
+    return counts.select(*keys, F.expr(f"ceil(_rows * {halves} / {total}) AS _shares")).where("_shares > 1")

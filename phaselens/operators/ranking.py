@@ -1,4 +1,8 @@
-"""The first rows of an order. Every task drops its own losers before anything is shuffled."""
+"""The first rows of an order.
+
+Up to `spark.sql.optimizer.windowGroupLimitThreshold` places, 1,000 by default, every task drops its
+own losers before anything is shuffled.
+"""
 
 from collections.abc import Sequence
 

@@ -22,17 +22,18 @@ def read_trace_files(spark: SparkSession, paths: str | Sequence[str], numbered:
     Numbering the lines of files that are read in parallel takes a compressed copy of the text. Jobs
     that can do with a null `line_no` save it by passing `numbered=False`.
     """
-    text = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    if not numbered:
-        return text.selectExpr("_metadata.file_path AS file_name", "bigint(null) AS line_no", "value AS line")
-    lines = staged_table(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-    )
+    lines = located_lines(spark.read.text(paths if isinstance(paths, str) else list(paths)))
+    return number_lines(lines) if numbered else lines.selectExpr("file_name", "bigint(null) AS line_no", "line")
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text source as `line`, with their `file_name` and the `block` of the file they are in."""
+    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line")
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Give line numbers to `located_lines` of whole files, which must still be in the order they were read in."""
+    lines = staged_table(located.withColumn("serial", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))

@@ -17,7 +17,8 @@ from phaselens.sources import folders
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table with the given columns."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
 
 
 class VersionedTable:

@@ -43,6 +43,15 @@ class TraceIngest(StreamJob):
         )
 
 
+class TraceFileIngest(TraceIngest):
+    """`TraceIngest` for plain trace files. A batch holds whole files, so it can number their lines."""
+
+    reads = ("file_name", "block", "line")
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        super().write_batch(trace_text.number_lines(batch), number)
+
+
 class FeedUpsert(StreamJob):
     """Applies the feed's upserts and deletes to a table of phases, and sets other operations aside.
 

@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from phaselens.sources import folders
+from phaselens.sources.trace_text import located_lines
 from phaselens.streaming.job import StreamJob
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def watch_trace_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the finished trace files that arrive anywhere under a folder, for `TraceFileIngest`."""
+    return located_lines(_reader(spark, files_per_batch).text(folder))
 
 
 def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
@@ -31,3 +37,8 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
         folders.move(spark, delivery, f"{inbox}/{number}")
         job.start(watch_folder(spark, inbox, rows.schema)).awaitTermination()
     return job.result()
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -51,16 +51,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: nothing counts as broadcastable and partitions stay apart."""
-    settings = {
-        BROADCAST_ROWS_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def large_data_spark(spark: SparkSession) -> SparkSession:
+    """A session in which small data takes the paths of large data: no lookup is broadcast, no partitions merge."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

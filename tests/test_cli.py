@@ -7,8 +7,13 @@ from phaselens.schema import PHASE
 from tests.made_up import HEADER, phase, write_rows
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    monkeypatch.setattr("phaselens.cli.build_session", lambda: spark)
+
+
 @pytest.fixture
-def trace(spark, tmp_path):
+def trace(tmp_path):
     path = tmp_path / "trace.csv"
     path.write_text("\n".join([HEADER, "0;7;7;-1;0;-1;0;d;1", "7;9", "0;7;7;-1;0;-1;0;d;1", "7;9;2;4,3,2,1;4;5;1;d;1"]))
     return str(path)
@@ -42,7 +47,7 @@ def test_combine_then_load(spark, trace, tmp_path):
     assert spark.read.parquet(str(tmp_path / "store" / "phases")).count() == 2
 
 
-def test_a_stream_continues_where_it_stopped(spark, tmp_path, capsys):
+def test_a_stream_continues_where_it_stopped(tmp_path, capsys):
     for number, duration in enumerate([1200, 34]):
         write_rows(tmp_path / "inbox" / f"{number}.parquet", [phase(0, duration)], PHASE)
         assert main(["stream", "top_jobs", "--watch", str(tmp_path / "inbox"), "--output", str(tmp_path / "job")]) == 0

@@ -78,18 +78,18 @@ def test_bad_edges_are_rejected(spark, edges):
         histogram(spark.range(1), "id", edges)
 
 
-def test_running_folds_continue_across_bands(spark, as_if_large):
+def test_running_folds_continue_across_bands(large_data_spark):
     rng = random.Random(2)
     values = [rng.randrange(-50, 50) for _ in range(400)]
-    rows = frame(spark, [(index, value, value) for index, value in enumerate(values)], "id int, a bigint, b bigint")
+    rows = frame(large_data_spark, list(zip(range(400), values, values)), "id int, a bigint, b bigint")
     folds = {"a": "sum", "b": "max"}
     expected = [(id, sum(values[:id]), sum(values), max(values[:id], default=None), max(values)) for id in range(400)]
     for result in (running(rows, folds, ["id"]), running_in_bands(rows, folds, ["id"], F.expr("id div 17"))):
         assert_same_rows(result.select("id", "a_before", "a_total", "b_before", "b_total").collect(), expected)
 
 
-def test_a_huge_tie_is_spread_over_bands_and_still_numbered_without_gaps(spark, as_if_large):
-    rows = spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 4001, id) AS value")
+def test_a_huge_tie_is_spread_over_bands_and_still_numbered_without_gaps(large_data_spark):
+    rows = large_data_spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 4001, id) AS value")
     assert largest_partition(running(rows, {"value": "sum"}, ["value"]).where("value_before >= 0")) < 2000
     in_order = sorted(row.value for row in rows.collect())
     expected = [(value, place, 8000) for place, value in enumerate(in_order)]
@@ -97,9 +97,9 @@ def test_a_huge_tie_is_spread_over_bands_and_still_numbered_without_gaps(spark,
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_in_a_large_table_spreads_the_hot_key_and_equals_a_plain_join(spark, as_if_large, how):
-    rows = spark.range(24_000, numPartitions=16).selectExpr("if(id % 2 = 0, 6, nullif(id, 7)) AS key", "id")
-    table = spark.range(0, 24_000, 3).selectExpr("id AS key", "explode(array('a', 'b')) AS tag")
+def test_lookup_in_a_large_table_spreads_the_hot_key_and_equals_a_plain_join(large_data_spark, how):
+    rows = large_data_spark.range(24_000, numPartitions=16).selectExpr("if(id % 2 = 0, 6, nullif(id, 7)) AS key", "id")
+    table = large_data_spark.range(0, 24_000, 3).selectExpr("id AS key", "explode(array('a', 'b')) AS tag")
     joined = lookup(rows, table, ["key"], how).withColumn("partition", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], rows.join(table, "key", how).collect())
     assert max(Counter(row.partition for row in joined).values()) < 0.45 * len(joined)

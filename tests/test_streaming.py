@@ -9,12 +9,12 @@ from phaselens.plans.specification import specification
 from phaselens.schema import CHANGE, PHASE
 from phaselens.sources.tables import read_pattern_searches
 from phaselens.streaming.alerts import PatternWatch
-from phaselens.streaming.ingest import FeedUpsert, TraceIngest
+from phaselens.streaming.ingest import FeedUpsert, TraceFileIngest, TraceIngest
 from phaselens.streaming.monitors import FeedDelay, HourlyActivity, PatternShares, TopJobs
 from phaselens.streaming.sessions import JobSessions
-from phaselens.streaming.sources import watch_folder
+from phaselens.streaming.sources import watch_folder, watch_trace_files
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import SCHEMAS, awkward_tables, change, phase, write_rows, write_tables
+from tests.made_up import HEADER, SCHEMAS, awkward_tables, change, phase, write_rows, write_tables
 
 
 def deliver(job, inbox, rows, columns=PHASE):
@@ -59,6 +59,16 @@ def test_a_crash_before_the_commit_neither_loses_nor_repeats_input(spark, tmp_pa
     assert_matches_sql(flat(job.result().select(columns)), specification(query), data_dir)
 
 
+def test_arriving_trace_files_are_stored_with_their_line_numbers(spark, tmp_path):
+    job, inbox = TraceFileIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines in {"a.csv": [HEADER, "0;5;5;1;1;7;1;d;1"], "b.csv": ["5;9", "", "9;10;1;-1;0;-1;0;d;1"]}.items():
+        (inbox / name).write_text("\n".join(lines))
+        job.start(watch_trace_files(spark, str(inbox))).awaitTermination()
+    assert_same_rows(job.store.phases.read().select("line_no", "start_us").collect(), [(2, 0), (3, 9)])
+    assert_same_rows(job.store.quarantine.read().drop("file_name").collect(), [(1, "5;9", "short")])
+
+
 def test_a_late_phase_bridges_two_sessions(spark, tmp_path):
     job = JobSessions(spark, str(tmp_path / "job"))
     deliver(job, tmp_path / "inbox", [phase(start, start + 1) for start in (0, 2 * MINUTE, 3 * MINUTE + 1)])
