@@ -30,6 +30,11 @@ def durations_by_state(phases: DataFrame, *columns: str) -> DataFrame:
     return phases.where("duration IS NOT NULL").select(phase.state(), "duration", *columns)
 
 
+def single_pattern_durations(phases: DataFrame) -> DataFrame:
+    """The `pattern` and `duration` of every phase with one pattern, be it idleness or an unknown id."""
+    return phases.where(phase.is_single_pattern()).selectExpr("array_max(patterns) AS pattern", "duration")
+
+
 def percentiles(phases: DataFrame, permilles: Sequence[int] = TAIL_PERMILLES) -> DataFrame:
     """Per state, the duration at position ceil(n * permille / 1000) in ascending order, never interpolated."""
     if not permilles or not all(1 <= permille <= 1000 for permille in permilles):

@@ -20,8 +20,13 @@ def pattern_time_totals(phases: DataFrame) -> DataFrame:
 
     This is a single aggregation, so `phases` may be a stream.
     """
-    active = phases.where(phase.is_active()).select("duration", pattern_mask(), phase.lists_one_pattern().alias("one"))
-    return active.selectExpr("duration", "mask", "if(one, mask, 0) AS alone_mask").agg(
+    is_alone = phase.lists_one_pattern().alias("is_alone")
+    return mask_time_totals(phases.where(phase.is_active()).select("duration", pattern_mask(), is_alone))
+
+
+def mask_time_totals(masks: DataFrame) -> DataFrame:
+    """`pattern_time_totals` of active time that is given as (mask, is_alone, duration)."""
+    return masks.selectExpr("duration", "mask", "if(is_alone, mask, 0) AS alone_mask").agg(
         F.expr("coalesce(sum(duration), 0) AS active_duration"),
         sum_per_pattern("duration").alias("present"),
         sum_per_pattern("duration", "alone_mask").alias("alone"),

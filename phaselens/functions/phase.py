@@ -55,7 +55,9 @@ def state() -> Column:
 
 def lists_one_pattern() -> Column:
     """The list has exactly one entry. An id listed twice is two entries."""
-    return F.expr("array_size(array_compact(patterns)) <=> 1")
+    # `array_compact` would say this more simply, but takes the whole operator out of generated code.
+    listed_once = "size(patterns) - size(array_remove(patterns, array_max(patterns))) = 1"
+    return F.expr(f"(array_min(patterns) = array_max(patterns) AND {listed_once}) IS TRUE")
 
 
 def counts_one_pattern() -> Column:
@@ -63,6 +65,16 @@ def counts_one_pattern() -> Column:
     return F.expr("npatterns = 1")
 
 
+def is_single_pattern() -> Column:
+    """Counter and list agree that the phase has one pattern."""
+    return counts_one_pattern() & lists_one_pattern()
+
+
+def is_miscounted_single_pattern() -> Column:
+    """The counter says one pattern but the list disagrees, so the phase belongs to no single pattern."""
+    return counts_one_pattern() & ~lists_one_pattern()
+
+
 def has_pattern_alone(pattern: int) -> Column:
     """The pattern is the list's only entry."""
     return has_pattern(pattern) & lists_one_pattern()

@@ -43,19 +43,24 @@ def histogram(rows: DataFrame, value: str, edges: Sequence[float], keys: Sequenc
 
 
 def distribution(
-    rows: DataFrame, value: str, edges: Sequence[float], keys: Sequence[str] = (), folds: Folds | None = None
+    rows: DataFrame,
+    value: str,
+    edges: Sequence[float],
+    keys: Sequence[str] = (),
+    folds: Folds | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """One row per occurring key and bucket with `bucket_count`, repeating the key's `quartile_summary`.
 
     The statistics cover all values, also those outside the edges, and come from the same passes
-    over the data as the counts.
+    over the data as the counts. `weight` says for how many values a row stands.
     """
     folds = folds or {}
     counters = [f"in_bucket_{bucket}" for bucket in range(len(edges) - 1)]
-    flagged = rows.select(*keys, *folds, value, bucket_of(value, edges)).selectExpr(
-        "*", *(f"int(bucket <=> {bucket}) AS {counter}" for bucket, counter in enumerate(counters))
+    flagged = rows.select("*", bucket_of(value, edges)).selectExpr(
+        "*", *(f"if(bucket = {bucket}, {weight}, 0) AS {counter}" for bucket, counter in enumerate(counters))
     )
-    summary = quartile_summary(flagged, value, keys, {**dict.fromkeys(counters, "sum"), **folds})
+    summary = quartile_summary(flagged, value, keys, {**dict.fromkeys(counters, "sum"), **folds}, weight)
     bucket_count = f"coalesce(array({', '.join(counters)})[bucket], 0) AS bucket_count"
     statistics = (f"double({name}) AS {name}" for name in STATISTICS)
     buckets = summary.select("*", each_bucket(edges))

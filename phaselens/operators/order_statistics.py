@@ -25,7 +25,7 @@ QUARTILE_RANKS = {"q1": "(n + 3) div 4 + 1", "q3": "(3 * n + 3) div 4 + 1"}
 
 MAX_VALUES_PER_TASK = 1 << 20
 
-_CELL_CONTENTS = ("count(_value) AS _size", "min(_value) AS _lo", "max(_value) AS _hi")
+_CELL_CONTENTS = ("sum(if(_value IS NULL, 0, _weight)) AS _size", "min(_value) AS _lo", "max(_value) AS _hi")
 
 
 def magnitude_band(value: str) -> Column:
@@ -38,13 +38,15 @@ def median() -> Column:
     return F.expr("(double(lower_middle) + double(upper_middle)) / 2")
 
 
-def quartile_summary(rows: DataFrame, value: str, keys: Sequence[str] = (), folds: Folds | None = None) -> DataFrame:
+def quartile_summary(
+    rows: DataFrame, value: str, keys: Sequence[str] = (), folds: Folds | None = None, weight: str = "1"
+) -> DataFrame:
     """Per key: n, min_value, max_value, mean, median, q1 and q3, all exact.
 
     The quartiles are those of `QUARTILE_RANKS`, one place above the nearest-rank definition. For the
     values 1 to 8 they are 3 and 7. They are null in groups too small to have that place.
     """
-    found = order_statistics(rows, value, MEDIAN_RANKS | QUARTILE_RANKS, keys, folds)
+    found = order_statistics(rows, value, MEDIAN_RANKS | QUARTILE_RANKS, keys, folds, weight)
     statistics = ("n", "min_value", "max_value", "mean", median().alias("median"), *QUARTILE_RANKS)
     return found.select(*keys, *statistics, *(folds or ()))
 
@@ -55,16 +57,18 @@ def order_statistics(
     ranks: Ranks,
     keys: Sequence[str] = (),
     folds: Folds | None = None,
+    weight: str = "1",
     max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Per key: n, min_value, max_value and mean of a numeric column, and its value at each of `ranks`.
 
     Null values are skipped, and a rank outside 1 to n gives null. `folds` are further columns to
-    aggregate over all of a key's rows on the way. Without keys there is always exactly one row.
-    `rows` is read at least twice, so stage it first if it is expensive.
+    aggregate over all of a key's rows on the way. `weight` says for how many values a row stands.
+    Without keys there is always exactly one row. `rows` is read twice, so stage it if it is expensive.
     """
     folds = folds or {}
-    values = rows.select(*keys, *folds, F.expr(f"{value} AS _value"), magnitude_band(value).alias("_band"))
+    values = rows.selectExpr(*keys, *folds, f"{value} AS _value", f"{weight} AS _weight")
+    values = values.withColumn("_band", magnitude_band("_value"))
     # A range `r` says that the wanted value has place `_rank` among the `_size` values from `_lo` to `_hi`.
     is_integral = isinstance(rows.schema[value].dataType, IntegralType)
     n_candidates = "least(r._size, r._hi - r._lo + 1)" if is_integral else "if(r._lo = r._hi, 1, r._size)"
@@ -92,7 +96,8 @@ def order_statistics(
 def _locate(values: DataFrame, ranks: Ranks, keys: Sequence[str], folds: Folds) -> DataFrame:
     """One row per key with its `_summary` and, in `_ranges`, the band of each rank."""
     others = [f"{fold}({name}) AS {name}" for name, fold in folds.items()]
-    bands = values.groupBy(*keys, "_band").agg(_packed([*_CELL_CONTENTS, "sum(double(_value)) AS _sum", *others]))
+    contents = [*_CELL_CONTENTS, "sum(double(_value) * _weight) AS _sum", *others]
+    bands = values.groupBy(*keys, "_band").agg(_packed(contents))
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _band" if keys else "ORDER BY _band"
     placed = bands.selectExpr(
         *keys,
@@ -118,7 +123,7 @@ def _narrow(values: DataFrame, ranges: DataFrame, n_ranges: int, keys: Sequence[
     """Count the values of each range by `cell`, and replace the range by the cell that holds its rank."""
     # Inside a struct, null keys match each other.
     wanted = ranges.selectExpr(f"struct({', '.join([*keys, 'r._band'])}) AS _place", "_slot", "r")
-    placed = values.selectExpr(f"struct({', '.join([*keys, '_band'])}) AS _place", "_value")
+    placed = values.selectExpr(f"struct({', '.join([*keys, '_band'])}) AS _place", "_value", "_weight")
     inside = lookup(placed, wanted, ["_place"], table_rows=n_ranges).where("_value >= r._lo AND _value <= r._hi")
     cells = inside.groupBy("_place", "_slot", F.expr("r._rank AS _rank"), F.expr(f"{cell} AS _cell"))
     before = "sum(_size) OVER (PARTITION BY _place, _slot ORDER BY _cell) - _size"

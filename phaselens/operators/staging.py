@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,11 +23,11 @@ def staged_and_measured(rows: DataFrame, *aggregates: str) -> tuple:
     return staged(rows.observe(observation, *measures)), *observation.get.values()
 
 
-def staged_table(rows: DataFrame) -> DataFrame:
-    """Stage the rows as Parquet, for wide results of which later steps read only a few columns."""
+def staged_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Stage the rows as Parquet, for results of which later steps read only some columns or partitions."""
     spark = rows.sparkSession
     table = f"{folders.scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(table)
+    rows.write.partitionBy(*partition_by).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 

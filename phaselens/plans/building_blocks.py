@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.analysis import jobs
-from phaselens.analysis.durations import durations_by_state
+from phaselens.analysis.durations import durations_by_state, single_pattern_durations
 from phaselens.analysis.patterns import pattern_times
 from phaselens.functions import phase
 from phaselens.functions.trace_line import HEADER, raw_field
@@ -14,7 +14,7 @@ from phaselens.operators.ranking import top_k, top_k_with_ties
 from phaselens.plans.presentation import flat, output_folder
 from phaselens.plans.reports import SEARCHED_PATTERNS
 from phaselens.reports.catalog import EXPORT, folder_name
-from phaselens.reports.results import DURATION_EDGES, single_pattern_durations
+from phaselens.reports.results import DURATION_EDGES
 from phaselens.reports.runner import ReportOptions, write_reports
 from phaselens.schema import ORIGIN, PHASE, PHASE_KEY, TRACE_LINE
 from phaselens.sources import trace_text

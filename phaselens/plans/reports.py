@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phaselens.functions.phase import has_all_patterns
 from phaselens.plans.presentation import flat, output_folder
-from phaselens.reports import results
-from phaselens.reports.catalog import EXPORT, QUESTIONS, reports_for
+from phaselens.reports.catalog import EXPORT, QUESTIONS, REPORTS, reports_for
 from phaselens.reports.runner import ReportOptions, answer_questions, write_reports
 from phaselens.sources.tables import read_phase_lines, read_phases
 
@@ -81,52 +80,52 @@ def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def stored_active_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the active phases of the stored trace last."""
-    return results.active_duration(read_phases(spark, data_dir))
+    return REPORTS["1a"].result(read_phases(spark, data_dir))
 
 
 def stored_idle_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the idle phases of the stored trace last."""
-    return results.idle_duration(read_phases(spark, data_dir))
+    return REPORTS["1b"].result(read_phases(spark, data_dir))
 
 
 def stored_alone_duration_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the stored phases with a single pattern last, per pattern."""
-    return results.alone_duration_by_pattern(read_phases(spark, data_dir))
+    return REPORTS["1c"].result(read_phases(spark, data_dir))
 
 
 def stored_patterns_per_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patterns an active phase of the stored trace has."""
-    return results.patterns_per_phase(read_phases(spark, data_dir))
+    return REPORTS["2"].result(read_phases(spark, data_dir))
 
 
 def stored_jobs_per_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many jobs an active phase of the stored trace has."""
-    return results.jobs_per_phase(read_phases(spark, data_dir))
+    return REPORTS["3"].result(read_phases(spark, data_dir))
 
 
 def stored_job_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored trace's access time is distributed over jobs."""
-    return results.job_time_distribution(read_phases(spark, data_dir))
+    return REPORTS["4a"].result(read_phases(spark, data_dir))
 
 
 def stored_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten jobs with the most access time in the stored trace."""
-    return results.top_jobs(read_phases(spark, data_dir))
+    return REPORTS["4b"].result(read_phases(spark, data_dir))
 
 
 def stored_total_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The idle time of the stored trace."""
-    return results.total_idle_time(read_phases(spark, data_dir))
+    return REPORTS["5"].result(read_phases(spark, data_dir))
 
 
 def stored_pattern_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pattern's share of the stored trace's active time."""
-    return results.pattern_time_share(read_phases(spark, data_dir))
+    return REPORTS["6a"].result(read_phases(spark, data_dir))
 
 
 def stored_top_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest pattern shares of the stored trace."""
-    return results.top_patterns(read_phases(spark, data_dir))
+    return REPORTS["6b"].result(read_phases(spark, data_dir))
 
 
 def stored_phases_with_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from phaselens.functions import phase
-from phaselens.reports import layout, results
+from phaselens.operators.staging import staged
+from phaselens.reports import layout, results, tallies
 
 
 @dataclass(frozen=True)
@@ -16,20 +17,25 @@ class Report:
 
     name: str
     title: str
+    tally: tallies.Tally
     compute: Callable[[DataFrame], DataFrame]
     lines: Callable[[], Column]
     order: tuple[str, ...]
-    fields: tuple[str, ...] = ("duration",)
-    """The fields it reads beside `patterns`. The others are checked but never converted or stored."""
-    draws_on: Callable[[], Column] = phase.is_active
+    draws_on: str = "active"
+    """Which phases it is about, in the terms of a tally."""
     sets_aside: Callable[[], Column] | None = None
     """Well-formed phases that it cannot use."""
 
+    def result(self, phases: DataFrame) -> DataFrame:
+        """The report's table for typed phases, from one scan."""
+        return self.compute(staged(tallies.add_up(phases, [self.tally])))
+
 
 REPORTS = {
     "1a": Report(
         name="active_duration",
         title="Duration of active phases, in microseconds",
+        tally=tallies.DURATIONS,
         compute=results.active_duration,
         lines=partial(layout.profile, "%d of %d phases", "n", "n_total"),
         order=("bucket",),
@@ -37,64 +43,67 @@ REPORTS = {
     "1b": Report(
         name="idle_duration",
         title="Duration of idle phases, in microseconds",
+        tally=tallies.DURATIONS,
         compute=results.idle_duration,
         lines=partial(layout.profile, "%d of %d phases", "n", "n_total"),
         order=("bucket",),
-        draws_on=phase.is_idle,
+        draws_on="idle",
     ),
     "1c": Report(
         name="alone_duration_by_pattern",
         title="Duration of phases with a single pattern, in microseconds",
+        tally=tallies.SINGLE_PATTERNS,
         compute=results.alone_duration_by_pattern,
         lines=partial(layout.profile, "pattern %d: %d phases", "pattern", "n"),
         order=("pattern", "bucket"),
-        fields=("duration", "npatterns"),
-        draws_on=results.is_single_pattern,
-        sets_aside=results.is_miscounted_single_pattern,
+        draws_on="single",
+        sets_aside=phase.is_miscounted_single_pattern,
     ),
     "2": Report(
         name="patterns_per_phase",
         title="Patterns per active phase",
+        tally=tallies.PATTERN_COUNTS,
         compute=results.patterns_per_phase,
         lines=partial(layout.profile, "%d phases", "n"),
         order=("bucket",),
-        fields=("npatterns",),
     ),
     "3": Report(
         name="jobs_per_phase",
         title="Jobs per active phase",
+        tally=tallies.JOB_COUNTS,
         compute=results.jobs_per_phase,
         lines=partial(layout.profile, "%d phases", "n"),
         order=("bucket",),
-        fields=("njobs",),
     ),
     "4a": Report(
         name="job_time_distribution",
         title="Total access time per job, in microseconds",
+        tally=tallies.JOB_TIME,
         compute=results.job_time_distribution,
         lines=partial(layout.profile, "%d jobs", "n"),
         order=("bucket",),
-        fields=("duration", "jobs"),
     ),
     "4b": Report(
         name="top_jobs",
         title="Jobs with the most access time, in microseconds",
+        tally=tallies.JOB_TIME,
         compute=results.top_jobs,
         lines=layout.ranked_job,
         order=("rank",),
-        fields=("duration", "jobs"),
     ),
     "5": Report(
         name="total_idle_time",
         title="Total idle time, in microseconds",
+        tally=tallies.IDLE_TIME,
         compute=results.total_idle_time,
         lines=layout.idle_total,
         order=("total_idle_duration",),
-        draws_on=phase.is_idle,
+        draws_on="idle",
     ),
     "6a": Report(
         name="pattern_time_share",
         title="Active time per pattern, in microseconds",
+        tally=tallies.PATTERN_TIME,
         compute=results.pattern_time_share,
         lines=layout.pattern_share,
         order=("pattern",),
@@ -102,6 +111,7 @@ REPORTS = {
     "6b": Report(
         name="top_patterns",
         title="Patterns with the largest share of active time",
+        tally=tallies.PATTERN_TIME,
         compute=results.top_patterns,
         lines=layout.ranked_patterns,
         order=("rank",),

@@ -1,17 +1,16 @@
-"""What the reports say, as functions from typed phases to small tables.
+"""What the reports say, as functions from a tally to a small table.
 
 Recorded durations and counters are taken on trust, and a repeated phase counts every time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phaselens.analysis.jobs import heaviest_jobs, job_totals
-from phaselens.analysis.patterns import pattern_times
+from phaselens.analysis.jobs import heaviest_jobs
+from phaselens.analysis.patterns import mask_time_totals, pattern_time_rows
 from phaselens.functions import phase
 from phaselens.operators.distribution import distribution
 from phaselens.operators.ranking import top_k
-from phaselens.operators.staging import staged
 from phaselens.schema import PATTERN_COUNT
 
 # Histogram edges for microseconds, for patterns per phase and for jobs per phase.
@@ -20,70 +19,56 @@ NPATTERNS_EDGES = tuple(range(PATTERN_COUNT + 1))
 NJOBS_EDGES = (*range(0, 101, 10), 1_000, 100_000)
 
 
-def active_duration(phases: DataFrame) -> DataFrame:
+def active_duration(durations: DataFrame) -> DataFrame:
     """How long active phases last. `n_total` counts all phases, to tell how many of them are active."""
-    return _durations_among_all(phases, phase.is_active())
+    return _durations_among_all(durations, idle=False)
 
 
-def idle_duration(phases: DataFrame) -> DataFrame:
+def idle_duration(durations: DataFrame) -> DataFrame:
     """How long idle phases last. `n_total` counts all phases, to tell how many of them are idle."""
-    return _durations_among_all(phases, phase.is_idle())
+    return _durations_among_all(durations, idle=True)
 
 
-def is_single_pattern() -> Column:
-    """Counter and list agree that the phase has one pattern."""
-    return phase.counts_one_pattern() & phase.lists_one_pattern()
+def alone_duration_by_pattern(single_patterns: DataFrame) -> DataFrame:
+    """For each pattern that occurs alone, be it idleness or an unknown id, how long those phases last."""
+    counts = single_patterns.selectExpr("int(key) AS pattern", "value", "amount")
+    return distribution(counts, "value", DURATION_EDGES, keys=["pattern"], weight="amount")
 
 
-def is_miscounted_single_pattern() -> Column:
-    """The counter says one pattern but the list disagrees, so the phase belongs to no single pattern."""
-    return phase.counts_one_pattern() & ~phase.lists_one_pattern()
-
-
-def single_pattern_durations(phases: DataFrame) -> DataFrame:
-    """The `pattern` and `duration` of every phase with one pattern, be it idleness or an unknown id."""
-    return phases.where(is_single_pattern()).selectExpr("array_max(patterns) AS pattern", "duration")
-
-
-def alone_duration_by_pattern(phases: DataFrame) -> DataFrame:
-    """For each pattern that occurs alone, how long those phases last."""
-    return distribution(single_pattern_durations(phases), "duration", DURATION_EDGES, keys=["pattern"])
-
-
-def patterns_per_phase(phases: DataFrame) -> DataFrame:
+def patterns_per_phase(pattern_counts: DataFrame) -> DataFrame:
     """How many patterns an active phase has, by its counter."""
-    return distribution(phases.where(phase.is_active()), "npatterns", NPATTERNS_EDGES)
+    return distribution(pattern_counts, "value", NPATTERNS_EDGES, weight="amount")
 
 
-def jobs_per_phase(phases: DataFrame) -> DataFrame:
+def jobs_per_phase(job_counts: DataFrame) -> DataFrame:
     """How many jobs an active phase has, by its counter."""
-    return distribution(phases.where(phase.is_active()), "njobs", NJOBS_EDGES)
+    return distribution(job_counts, "value", NJOBS_EDGES, weight="amount")
 
 
-def job_time_distribution(phases: DataFrame) -> DataFrame:
+def job_time_distribution(job_time: DataFrame) -> DataFrame:
     """How total access time is distributed over jobs."""
-    return distribution(staged(job_totals(phases).select("total_duration")), "total_duration", DURATION_EDGES)
+    return distribution(_job_totals(job_time), "total_duration", DURATION_EDGES)
 
 
-def top_jobs(phases: DataFrame, k: int = 10) -> DataFrame:
+def top_jobs(job_time: DataFrame, k: int = 10) -> DataFrame:
     """The jobs with the most access time."""
-    return heaviest_jobs(job_totals(phases), k)
+    return heaviest_jobs(_job_totals(job_time), k)
 
 
-def total_idle_time(phases: DataFrame) -> DataFrame:
+def total_idle_time(idle_time: DataFrame) -> DataFrame:
     """For how long the file system was idle in all."""
-    return phases.where(phase.is_idle()).selectExpr("coalesce(sum(duration), 0) AS total_idle_duration")
+    return idle_time.selectExpr("coalesce(sum(amount), 0) AS total_idle_duration")
 
 
-def pattern_time_share(phases: DataFrame) -> DataFrame:
+def pattern_time_share(pattern_time: DataFrame) -> DataFrame:
     """Each known pattern's share of active time, alone and among others. Shares may add up to over 100."""
     shares = {f"pct_{mode}": phase.percent(f"{mode}_duration", "active_duration") for mode in ("alone", "concurrent")}
-    return pattern_times(phases).withColumns(shares)
+    return _time_per_pattern(pattern_time).withColumns(shares)
 
 
-def top_patterns(phases: DataFrame, k: int = 10) -> DataFrame:
+def top_patterns(pattern_time: DataFrame, k: int = 10) -> DataFrame:
     """The largest shares of active time. Patterns with exactly the same time share a row."""
-    times = pattern_times(phases).withColumn("time", F.expr("alone_duration + concurrent_duration"))
+    times = _time_per_pattern(pattern_time).withColumn("time", F.expr("alone_duration + concurrent_duration"))
     levels = times.groupBy("time", "active_duration").agg(F.sort_array(F.collect_list("pattern")).alias("ids"))
     return top_k(levels, [F.desc("time")], k).select(
         "rank",
@@ -93,6 +78,15 @@ def top_patterns(phases: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _durations_among_all(phases: DataFrame, chosen: Column) -> DataFrame:
-    values = phases.select(F.when(chosen, F.col("duration")).alias("duration"), F.lit(1).alias("n_total"))
-    return distribution(values, "duration", DURATION_EDGES, folds={"n_total": "sum"}).fillna(0, "n_total")
+def _durations_among_all(durations: DataFrame, idle: bool) -> DataFrame:
+    counts = durations.selectExpr(f"if(key = {idle:d}, value, null) AS value", "amount", "amount AS n_total")
+    return distribution(counts, "value", DURATION_EDGES, folds={"n_total": "sum"}, weight="amount").fillna(0, "n_total")
+
+
+def _job_totals(job_time: DataFrame) -> DataFrame:
+    return job_time.where("key IS NOT NULL").selectExpr("key AS job_id", "amount AS total_duration")
+
+
+def _time_per_pattern(pattern_time: DataFrame) -> DataFrame:
+    masks = pattern_time.selectExpr("key AS mask", "value = 1 AS is_alone", "amount AS duration")
+    return pattern_time_rows(mask_time_totals(masks))

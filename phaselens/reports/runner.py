@@ -1,7 +1,7 @@
 """The report job: from trace lines to one folder per report.
 
-However many reports are asked for, the text is read and parsed once. That pass keeps a columnar
-copy of just the fields they need, from which they are then computed side by side.
+However many reports are asked for, the text is read once, into a `TraceDigest`. The reports are then
+computed from that and written side by side.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phaselens.functions.phase import has_all_patterns
 from phaselens.functions.trace_line import exported_line, typed_field
-from phaselens.operators.staging import staged, staged_table
+from phaselens.operators.staging import staged
 from phaselens.reports.catalog import EXPORT, REPORTS, Report, folder_name, reports_for
-from phaselens.schema import PHASE_KEY, REJECTED_LINE, TRACE_LINE
+from phaselens.reports.digest import MISCOUNTED, TraceDigest
+from phaselens.schema import PHASE_KEY, REJECTED_LINE
 from phaselens.sources import folders, trace_text
 from phaselens.sources.text_output import write_lines, write_ordered_file
 from phaselens.sources.versioned import VersionedTable
@@ -25,8 +25,6 @@ from phaselens.sources.versioned import VersionedTable
 SUMMARY = "_summary.json"
 """Written last into a report's folder, with its counts. A folder without it is unfinished."""
 
-MISCOUNTED = "miscounted_patterns"
-
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -59,22 +57,21 @@ def write_reports(
     pending = _pending_folders(spark, reports, root, options)
     if not pending:
         return {}
-    trace, counts = _parse_once(lines, list(pending), options.patterns)
-    if options.strict and counts["n_malformed"]:
-        trace_text.require_well_formed(trace)
-    phases = trace.where(trace_text.is_well_formed())
+    digest = TraceDigest(lines, list(pending), options.patterns)
+    if options.strict and digest.n_malformed:
+        trace_text.fail_on_rejected(digest.set_aside().where(F.col("reason") != MISCOUNTED))
 
     def set_aside() -> None:
-        if counts["n_set_aside"]:
-            set_aside_lines(spark, root).append(trace.where("reason IS NOT NULL").hint("rebalance"))
+        if digest.n_set_aside:
+            set_aside_lines(spark, root).append(digest.set_aside())
 
     def write(report: str) -> DataFrame:
         writer = partial(_write_export, options) if report == EXPORT else partial(_write_report, REPORTS[report])
-        result = writer(phases, pending[report])
+        result = writer(digest, pending[report])
         # A report is finished only once the lines it leaves out are on record.
         setting_aside.result()
-        summary = {"n_phases": counts[report], **{name: counts[name] for name in ("n_malformed", "n_set_aside")}}
-        folders.write_note(spark, f"{pending[report]}/{SUMMARY}", summary)
+        left_out = {"n_malformed": digest.n_malformed, "n_set_aside": digest.n_set_aside}
+        folders.write_note(spark, f"{pending[report]}/{SUMMARY}", {"n_phases": digest.n_phases[report], **left_out})
         return result
 
     with ThreadPoolExecutor(len(pending) + 1) as pool:
@@ -94,7 +91,7 @@ def list_outputs(spark: SparkSession, reports: Sequence[str], root: str, pattern
     def entries(report: str) -> DataFrame:
         name = folder_name(report, patterns)
         n_phases = folders.read_note(spark, f"{root}/{name}/{SUMMARY}")["n_phases"]
-        return spark.read.text(f"{root}/{name}").selectExpr(
+        return spark.read.text(folders.escaped(f"{root}/{name}")).selectExpr(
             f"'{report}' AS report", f"'{name}' AS folder", "count(*) AS n_lines", f"{n_phases:d}L AS n_phases"
         )
 
@@ -111,49 +108,16 @@ def _pending_folders(spark: SparkSession, reports: Sequence[str], root: str, opt
     return wanted
 
 
-def _parse_once(lines: DataFrame, reports: Sequence[str], patterns: Sequence[int]) -> tuple[DataFrame, dict[str, int]]:
-    """Stage what the reports need, and count the lines set aside and the phases of each report."""
-    summaries = {report: REPORTS[report] for report in reports if report != EXPORT}
-    draws_on = {report: summary.draws_on() for report, summary in summaries.items()}
-    if EXPORT in reports:
-        draws_on[EXPORT] = has_all_patterns(patterns)
-
-    is_phase = trace_text.is_well_formed()
-    fields = sorted({"patterns"}.union(*(summary.fields for summary in summaries.values())))
-    typed = trace_text.with_fields(trace_text.classify_lines(lines), fields)
-
-    counts = Observation()
-    counted = typed.withColumn("reason", _reason(summaries.values())).observe(
-        counts,
-        F.count_if(trace_text.is_malformed()).alias("n_malformed"),
-        F.count("reason").alias("n_set_aside"),
-        *(F.count_if(is_phase & chosen).alias(report) for report, chosen in draws_on.items()),
-    )
-    needs_text = F.col("reason").isNotNull() | draws_on.get(EXPORT, F.lit(False))
-    text = (F.when(needs_text, F.col(name)).alias(name) for name in TRACE_LINE.names)
-    needed = counted if summaries else counted.where(needs_text)
-    return staged_table(needed.select("kind", "reason", *fields, *text)), counts.get
-
-
-def _reason(reports: Sequence[Report]) -> Column:
-    reason = F.when(trace_text.is_malformed(), F.col("kind"))
-    for report in reports:
-        if report.sets_aside:
-            reason = reason.when(report.sets_aside(), MISCOUNTED)
-    return reason
-
-
-def _write_report(report: Report, phases: DataFrame, folder: str) -> DataFrame:
-    result = staged(report.compute(phases))
+def _write_report(report: Report, digest: TraceDigest, folder: str) -> DataFrame:
+    result = staged(report.compute(digest.tally(report.tally)))
     body = result.select(F.struct(*report.order).alias("place"), F.posexplode(report.lines()).alias("index", "line"))
-    title = phases.sparkSession.range(1, numPartitions=1).select(F.lit(report.title).alias("line"))
+    title = result.sparkSession.range(1, numPartitions=1).select(F.lit(report.title).alias("line"))
     write_ordered_file(body.unionByName(title, allowMissingColumns=True), ["place", "index"], folder)
     return result
 
 
-def _write_export(options: ReportOptions, phases: DataFrame, folder: str) -> DataFrame:
-    matches = phases.where(has_all_patterns(options.patterns))
-    matches = matches.select(*map(typed_field, PHASE_KEY), exported_line().alias("line"))
+def _write_export(options: ReportOptions, digest: TraceDigest, folder: str) -> DataFrame:
+    matches = digest.matches().select(*map(typed_field, PHASE_KEY), exported_line().alias("line"))
     if options.single_file:
         write_ordered_file(matches, matches.columns, folder)
     else:

@@ -78,7 +78,12 @@ def parse_phases(lines: DataFrame) -> DataFrame:
 
 def require_well_formed(classified: DataFrame) -> None:
     """Raise `MalformedTraceError`, naming the first malformed line, if there is one."""
-    first = rejected_lines(classified).orderBy(*ORIGIN.names).first()
+    fail_on_rejected(rejected_lines(classified))
+
+
+def fail_on_rejected(rejected: DataFrame) -> None:
+    """Raise `MalformedTraceError`, naming the first of the rejected lines, unless there is none."""
+    first = rejected.orderBy(*ORIGIN.names).first()
     if first is not None:
         place = first.file_name if first.line_no is None else f"{first.file_name}, line {first.line_no}"
         raise MalformedTraceError(f"{place}: {first.reason}: {first.line!r}")

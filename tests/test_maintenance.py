@@ -12,7 +12,7 @@ from phaselens.maintenance.audits import audit_files, audit_phases
 from phaselens.maintenance.feed import JobTotals, MergedTrace, apply_feed, winning_changes
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
 from phaselens.maintenance.repair import repair_phases
-from phaselens.reports.results import total_idle_time
+from phaselens.reports.catalog import REPORTS
 from phaselens.schema import CHANGE, TRACE_LINE
 from phaselens.sources.tables import read_phase_feed, read_phases
 from phaselens.sources.trace_text import MalformedTraceError, parse_phases, read_trace_files
@@ -79,7 +79,7 @@ def test_the_combined_trace_is_text_that_reports_can_read(spark, tmp_path):
     assert_same_rows(combined.collect(), [(0, 10, "a", 1, 10, 2, True), (10, 30, "a", 2, 20, 2, False)])
     written = read_trace_files(spark, str(tmp_path / "trace"), numbered=False)
     assert sorted(row.line for row in written.collect()) == [FIRST, SECOND]
-    assert total_idle_time(parse_phases(written)).first()[0] == 10
+    assert REPORTS["5"].result(parse_phases(written)).first()[0] == 10
 
 
 def test_repair_mends_every_kind_of_fault(spark, awkward_dir):

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from phaselens.plans.reports import run_all_reports
-from phaselens.reports import results
-from phaselens.reports.catalog import QUESTIONS
+from phaselens.reports.catalog import QUESTIONS, REPORTS
 from phaselens.reports.runner import SUMMARY, ReportOptions, answer_questions, set_aside_lines
 from phaselens.schema import TRACE_LINE
 from phaselens.sources.trace_text import MalformedTraceError, parse_phases
@@ -100,6 +99,12 @@ def test_the_export_keeps_fields_as_written_and_can_be_one_ordered_file(lines, t
     ]
 
 
+def test_repeated_lines_without_numbers_are_exported_and_set_aside_every_time(spark, tmp_path):
+    lines = frame(spark, [("trace", None, line) for line in [TRACE[7], "junk"] * 20], TRACE_LINE).coalesce(2)
+    output = answer_questions(lines, ["7"], str(tmp_path), ReportOptions(patterns=(1, 2, 3, 4))).first()
+    assert output.n_lines == output.n_phases == set_aside_lines(spark, str(tmp_path)).read().count() == 20
+
+
 def test_unusable_lines_are_set_aside_with_their_reason(spark, tmp_path):
     miscounted = "0;5;5;1,2;1;10;1;0;1"
     lines = frame(spark, numbered_lines(trace=[HEADER, TRACE[1], miscounted, "0;5"]), TRACE_LINE)
@@ -147,9 +152,9 @@ def test_resuming_keeps_finished_reports_and_redoes_unfinished_ones(lines, tmp_p
 
 def test_patterns_tie_on_exact_times_where_sums_of_percentages_would_differ(spark):
     phases = frame(spark, [phase(0, 1, [1]), phase(0, 2, [1, 2]), phase(0, 1, [2, 3]), phase(0, 2, [4])])
-    assert tuple(results.top_patterns(phases).where("rank = 1").first()) == (1, "1,2", True, 50.0)
+    assert tuple(REPORTS["6b"].result(phases).where("rank = 1").first()) == (1, "1,2", True, 50.0)
 
 
 def test_shares_are_undefined_without_active_time(lines):
-    shares = results.pattern_time_share(parse_phases(lines).where("npatterns = 0"))
+    shares = REPORTS["6a"].result(parse_phases(lines).where("npatterns = 0"))
     assert_same_rows(shares.collect(), [(pattern, 0, 0, 0, None, None) for pattern in range(22)])

@@ -10,17 +10,24 @@ from phaselens.analysis.partners import PartnerGraph
 from phaselens.functions.instants import DAY, MINUTE
 from phaselens.plans import named_queries
 from phaselens.plans.specification import specification
+from phaselens.reports.catalog import REPORTS
+from phaselens.reports.tallies import add_up
 from phaselens.sources.tables import read_phases
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan
 from tests.made_up import frame, phase
 
 
+def scanned_columns(rows) -> list[list[str]]:
+    """The columns of each file scan that computing the rows takes."""
+    rows.collect()
+    return [re.findall(r"(\w+)#", scan) for scan in re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(rows))]
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [
-        ("stored_total_idle_time", ["duration", "patterns"]),
-        ("stored_top_patterns", ["duration", "patterns"]),
-        ("stored_top_jobs", ["duration", "patterns", "jobs"]),
+        ("time_per_pattern", ["duration", "patterns"]),
+        ("time_per_job", ["duration", "patterns", "jobs"]),
         ("pattern_cooccurrence", ["duration", "patterns"]),
         ("pattern_transitions", ["start_us", "end_us", "patterns"]),
         ("daily_utilization", ["start_us", "end_us", "patterns"]),
@@ -28,10 +35,21 @@ from tests.made_up import frame, phase
     ],
 )
 def test_one_scan_of_only_the_needed_columns(spark, small_dir, name, columns):
-    result = named_queries()[name](spark, small_dir)
-    result.collect()
-    (scan,) = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(result))
-    assert re.findall(r"(\w+)#", scan) == columns
+    assert scanned_columns(named_queries()[name](spark, small_dir)) == [columns]
+
+
+@pytest.mark.parametrize(
+    "reports, columns",
+    [
+        (["5"], ["duration", "patterns"]),
+        (["6b"], ["duration", "patterns"]),
+        (["4b"], ["duration", "patterns", "jobs"]),
+        (list(REPORTS), ["duration", "patterns", "npatterns", "jobs", "njobs"]),
+    ],
+)
+def test_any_number_of_reports_share_one_scan_of_only_their_fields(spark, small_dir, reports, columns):
+    sums = add_up(read_phases(spark, small_dir), [REPORTS[report].tally for report in reports])
+    assert scanned_columns(sums) == [columns]
 
 
 def test_the_top_of_a_ranking_is_found_without_a_full_sort(spark, small_dir):
