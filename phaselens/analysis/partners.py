@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
-from phaselens.operators.joins import lookup
+from phaselens.operators.joins import chained_lookup, lookup
 from phaselens.operators.ranking import top_k
 from phaselens.operators.running import folded
 from phaselens.operators.staging import partitions_for, staged, staged_and_measured
@@ -88,8 +88,8 @@ class PartnerGraph:
     def _completed(self, links: DataFrame) -> DataFrame:
         """The links in both directions, plus what their ends share in higher tiers. If any, they are `linked_above`."""
         lineages = self._members.groupBy("job_id").agg(F.expr("map_from_entries(collect_list((tier, class)))"))
-        for end in ("a", "b"):
-            links = lookup(links, lineages.toDF(end, f"classes_{end}"), [end], "left", self._n_members)
+        links = lookup(links, lineages.toDF("a", "classes_a"), ["a"], "left", self._n_members)
+        links = chained_lookup(links, lineages.toDF("b", "classes_b"), ["b"], "left", self._n_members)
 
         higher = self._class_links.selectExpr("tier AS higher", "a AS x", "b AS y", "(n_phases, duration) AS above")
         added = {name: F.expr(f"{name} + coalesce(above.{name}, 0)") for name in _MEASURES}
@@ -99,7 +99,7 @@ class PartnerGraph:
             # A job without a class in the tier stands for itself, and then matches no link.
             ends = f"coalesce(classes_a[{tier}], a), coalesce(classes_b[{tier}], b)"
             keys = f"if(tier < {tier}, {tier}, 0) AS higher", f"least({ends}) AS x", f"greatest({ends}) AS y"
-            links = lookup(links.selectExpr("*", *keys), higher, ["higher", "x", "y"], "left", self._n_links)
+            links = chained_lookup(links.selectExpr("*", *keys), higher, ["higher", "x", "y"], "left", self._n_links)
             links = links.withColumns(added).drop("higher", "x", "y", "above")
 
         directions = "inline(if(a = b, array((a, b)), array((a, b), (b AS a, a AS b))))"

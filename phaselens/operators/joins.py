@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phaselens.operators.staging import staged_and_measured
+from phaselens.operators.staging import staged, staged_and_measured
 
 BROADCAST_ROWS_SETTING = "spark.phaselens.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -27,10 +27,15 @@ def lookup(
     return prepare_lookup(rows, keys, how, table_rows)(table)
 
 
+def chained_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, table_rows: int) -> DataFrame:
+    """`lookup` for rows that come out of other joins. Finding hot keys would repeat those, so it stages them first."""
+    return lookup(rows if _fits_broadcast(rows, table_rows) else staged(rows), table, keys, how, table_rows)
+
+
 def prepare_lookup(rows: DataFrame, keys: Sequence[str], how: str, table_rows: int) -> Callable[[DataFrame], DataFrame]:
     """`lookup` as a function of the table, for joining the same rows to one table after another."""
     keys = list(keys)
-    if table_rows <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+    if _fits_broadcast(rows, table_rows):
         return lambda table: rows.join(F.broadcast(table), keys, how)
 
     hot = F.broadcast(_hot_keys(rows, keys))
@@ -46,6 +51,10 @@ def prepare_lookup(rows: DataFrame, keys: Sequence[str], how: str, table_rows: i
     return join
 
 
+def _fits_broadcast(rows: DataFrame, table_rows: int) -> bool:
+    return table_rows <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, and into how many `_shares` to cut each.
 

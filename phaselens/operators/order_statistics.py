@@ -72,9 +72,9 @@ def order_statistics(
     # A range `r` says that the wanted value has place `_rank` among the `_size` values from `_lo` to `_hi`.
     is_integral = isinstance(rows.schema[value].dataType, IntegralType)
     n_candidates = "least(r._size, r._hi - r._lo + 1)" if is_integral else "if(r._lo = r._hi, 1, r._size)"
-    groups, n_groups, most_candidates = staged_and_measured(
+    groups, n_ranges, most_candidates = staged_and_measured(
         _locate(values, ranks, keys, folds),
-        "count(*)",
+        "sum(size(filter(_ranges, r -> r._lo < r._hi)))",
         f"coalesce(max(array_max(transform(_ranges, r -> {n_candidates}))), 1)",
     )
     settled = {name: f"_ranges[{slot}]._lo" for slot, name in enumerate(ranks)}
@@ -82,7 +82,6 @@ def order_statistics(
         return groups.selectExpr(*keys, "_summary.*", *(f"{found} AS {name}" for name, found in settled.items()))
 
     ranges = groups.selectExpr(*keys, "posexplode(_ranges) AS (_slot, r)").where("r._lo < r._hi")
-    n_ranges = n_groups * len(ranks)
     while most_candidates > max_values_per_task:
         equal_parts = f"floor(try_divide(_value - r._lo, r._hi - r._lo) * {max_values_per_task})"
         finer = _narrow(values, ranges, n_ranges, keys, equal_parts)
