@@ -111,7 +111,9 @@ def _overlaid(phases: DataFrame, feed: DataFrame) -> DataFrame:
     """The winning changes, and with a null `op` the phases that none of them replaces."""
     winners, n_winners = staged_and_measured(winning_changes(feed), "count(*)")
     untouched = lookup(phases, winners.select(*PHASE_KEY), PHASE_KEY, "anti", n_winners)
-    return untouched.select(PHASE.names).unionByName(winners, allowMissingColumns=True)
+    # In time order like the trace, so that a writing task does not open a tiny file in every part.
+    in_order = winners.repartitionByRange(*PHASE_KEY)
+    return untouched.select(PHASE.names).unionByName(in_order, allowMissingColumns=True)
 
 
 def _live(rows: DataFrame) -> DataFrame:
