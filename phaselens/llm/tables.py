@@ -1,8 +1,14 @@
-"""The corpus tables of a data folder: `documents`, `labels`, `benchmark` and `conversations`."""
+"""The inputs of the corpus queries: the tables `documents`, `labels` and `benchmark` of a folder, and a tokenizer."""
+
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phaselens.llm.piece_model import PieceModel
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder `<table>.parquet`, with all its columns."""
@@ -17,3 +23,8 @@ def is_held_out() -> Column:
 def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a model may learn from."""
     return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def read_piece_model(folder: str | None = None, name: str = PIECE_MODEL) -> PieceModel:
+    """A SentencePiece model from a folder, by default the one that the environment variable `TOKENIZER_DIR` names."""
+    return PieceModel(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
