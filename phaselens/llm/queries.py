@@ -5,12 +5,17 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phaselens.llm.corpus import KEY, keyed
+from phaselens.llm.decontamination import Decontamination
 from phaselens.llm.exact_dedup import ExactDedup
+from phaselens.llm.licenses import scan_licenses
 from phaselens.llm.line_dedup import remove_common_lines
+from phaselens.llm.pieces import encode_documents
 from phaselens.llm.simhash import SimHashDedup
 from phaselens.llm.substring_dedup import remove_repeated_words
 from phaselens.llm.suffix_dedup import remove_repeated_bytes
-from phaselens.llm.tables import read_table
+from phaselens.llm.tables import is_held_out, read_piece_model, read_table, read_training_labels
+from phaselens.llm.toxicity import ToxicityFilter
 
 _SQL = files("phaselens.llm") / "sql"
 
@@ -21,6 +26,19 @@ EXACT_COPIES_SQL = (_SQL / "exact_copies.sql").read_text()
 COMMON_LINES_SQL = (_SQL / "common_lines.sql").read_text()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, judged by a fixed threshold of 0.3 and by the one calibrated for its language."""
+    judged = ToxicityFilter().judge(read_table(spark, data_dir, "documents"), read_training_labels(spark, data_dir))
+    return judged.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "rejected",
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are removed."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=200).select(
@@ -32,6 +50,16 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best match with a license template, if any, and all licenses found in it."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "inline_outer(slice(matches, 1, 1))",
+        "size(matches) AS n_matches",
+        "array_join(array_sort(array_distinct(matches.license)), ',') AS licenses",
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group of documents that are linked within three bits."""
     groups = SimHashDedup(shingle_words=3, max_distance=3).groups(read_table(spark, data_dir, "documents"))
@@ -44,6 +72,11 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_documents(read_table(spark, data_dir, "documents"), read_piece_model())
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A-Z, and which of them stays."""
     groups = ExactDedup().groups(read_table(spark, data_dir, "documents"))
@@ -58,3 +91,16 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("dropped").cast("bigint").alias("n_dropped"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is contaminated by test items, by how many, and where the closest copy stands."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = Decontamination().leaks(documents, read_table(spark, data_dir, "benchmark"))
+    closest = F.max(F.struct("score", "item_id", "first_word", "n_words"))
+    summary = leaks.distinct().groupBy(KEY).agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    return (
+        keyed(documents)
+        .join(summary, KEY, "left")
+        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "closest.*")
+    )
