@@ -28,8 +28,8 @@ from phaselens.llm.suffix_array import sorted_by_prefix, substrings
 # UTF-8 never has this byte, so it ends a word and sorts after every piece.
 _END = b"\xff"
 _INDEX_BYTES = 1 << 18
-_EDGES_AT_ONCE = 1 << 16
-_REMEMBERED = 1 << 19
+_REMEMBERED_WORDS = 400_000
+_REMEMBERED_PAIRS = 200_000
 _ID_BYTES = 4
 
 Edges = Iterator[tuple[int, int, int]]
@@ -73,7 +73,7 @@ class Segmenter:
 
     def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
         """The packed ids of each word."""
-        if len(self._encoded) > _REMEMBERED:
+        if len(self._encoded) > _REMEMBERED_WORDS:
             self._encoded.clear()
         unseen = [word for word in words if word not in self._encoded]
         for first, stop in zip(*runs(np.cumsum([len(word) for word in unseen]) // _INDEX_BYTES)):
@@ -100,8 +100,7 @@ class Segmenter:
         starts, ends = np.append(starts, unknown), np.append(ends, character_ends[unknown])
         ids = np.append(ids, np.full(len(unknown), self._model.unknown_id))
         by_position = np.argsort(ends << 32 | starts)
-        for some in np.array_split(by_position, 1 + len(ids) // _EDGES_AT_ONCE):
-            yield from zip(starts[some].tolist(), ends[some].tolist(), ids[some].tolist())
+        return zip(*(memoryview(column[by_position]) for column in (starts, ends, ids)))
 
     def _relax_by_scores(self, edges: Edges, size: int) -> list[int]:
         scores = list(self._model.scores)
@@ -138,7 +137,7 @@ class Segmenter:
 
     @cached_property
     def _stay_apart(self) -> Callable[[int, int], bool]:
-        return lru_cache(_REMEMBERED)(_MergeRules(self._model).stay_apart)
+        return lru_cache(_REMEMBERED_PAIRS)(_MergeRules(self._model).stay_apart)
 
 
 class _MergeRules:

@@ -14,6 +14,8 @@ from phaselens.llm.corpus import keyed, picked
 from phaselens.llm.piece_lattice import Segmenter
 from phaselens.llm.piece_model import PieceModel
 
+# Encoding a batch takes some forty times its size in memory.
+_BATCH_BYTES = 2 << 20
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
@@ -30,7 +32,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
         return [batch["doc_id"], ids, ids.value_lengths(), pc.equal(decoder.spell_out(ids), batch["content"])]
 
     texts = keyed(documents).select("doc_id", "content")
-    return map_batches(texts, encode, "ids array<int>, n_tokens bigint, lossless boolean", ["doc_id"])
+    return map_batches(texts, encode, "ids array<int>, n_tokens bigint, lossless boolean", ["doc_id"], _BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
