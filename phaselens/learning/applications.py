@@ -60,7 +60,8 @@ def unusual_jobs(phases: DataFrame, batch_jobs: DataFrame, threshold: float = 3.
     its phases' length and number, and its patterns per phase. The norm is their median and
     interquartile range, which the outliers themselves hardly move. `trait` is the one that departs
     most, with its `value`, the `typical` value and the departure in robust standard deviations as
-    `score`. A job `is_unusual` above `threshold`, if its application has at least `min_peers` jobs.
+    `score`. A job `is_unusual` above `threshold`. That is null, for not judged, if its application
+    has fewer than `min_peers` jobs.
     """
     declared = batch_jobs.where("app IS NOT NULL").select("job_id", "app").distinct()
     jobs = staged(job_behaviour(phases).join(declared, "job_id"))
@@ -90,5 +91,5 @@ def unusual_jobs(phases: DataFrame, batch_jobs: DataFrame, threshold: float = 3.
     worst = scored.groupBy("job_id", "app", "n_phases", "n_peers").agg(
         F.max(F.struct("score", "trait", "value", "typical")).alias("worst")
     )
-    is_unusual = F.expr(f"worst.score > {threshold:f} AND n_peers >= {min_peers:d} AS is_unusual")
+    is_unusual = F.expr(f"if(n_peers >= {min_peers:d}, worst.score > {threshold:f}, null) AS is_unusual")
     return worst.select("job_id", "app", "n_phases", "n_peers", "worst.*", is_unusual)

@@ -5,12 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.learning.convergence import warn_unconverged
 from phaselens.learning.features import mean_vector, pattern_mixes, squared_distance
 from phaselens.operators.joins import lookup
 from phaselens.operators.staging import staged, staged_and_measured
 
 _JOBS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 4
+_MAX_ITERATIONS = 500
 
 
 def cluster_jobs(phases: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
@@ -23,7 +25,9 @@ def cluster_jobs(phases: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     n_partitions = max(_MIN_PARTITIONS, n_jobs // _JOBS_PER_PARTITION)
     laid_out = mixes.repartition(n_partitions, "job_id").sortWithinPartitions("job_id")
     points = staged(laid_out.withColumn("features", array_to_vector(F.col("mix"))))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, solver="row", predictionCol="cluster").fit(points)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        warn_unconverged("k-means", _MAX_ITERATIONS)
 
     assigned = model.transform(points)
     centres = assigned.groupBy("cluster").agg(mean_vector("mix").alias("centre"))

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from phaselens.analysis.jobs import positive_totals
 from phaselens.functions import phase
 from phaselens.functions.instants import to_micros
 from phaselens.functions.pattern_set import pattern_mask
+from phaselens.learning.convergence import warn_unconverged
 from phaselens.learning.logistic import fit_probabilities
 from phaselens.operators.joins import lookup
 from phaselens.operators.staging import staged_and_measured
 from phaselens.schema import KNOWN_PATTERNS, PHASE_KEY
 
-# Hashing keeps the model the same size however many users and projects there are, and copes with new ones.
-_HASH_BUCKETS = 256
+_MAX_ITERATIONS = 500
 
 # The ridge penalty, in jobs: roughly how many it takes for a name to earn half of its apparent effect.
 _RIDGE_JOBS = 60
@@ -34,11 +34,15 @@ _PAUSE_TRAITS = (
 )
 
 
-def predict_access_time(phases: DataFrame, batch_jobs: DataFrame, train_before: datetime) -> DataFrame:
+def predict_access_time(
+    phases: DataFrame, batch_jobs: DataFrame, train_before: datetime, hash_buckets: int = 1 << 18
+) -> DataFrame:
     """Estimate the logarithm of a job's access time from what it declares at submission, by ridge regression.
 
     Logged jobs with access time that were submitted before `train_before` are the training set. The
     later ones are returned, with a null `predicted_log` only if there was nothing to learn from.
+    Names are hashed into `hash_buckets`, which copes with new ones. Only the buckets in use get a
+    weight, and Spark solves for a few thousand of them exactly and for more by L-BFGS.
     """
     requests = batch_jobs.selectExpr(
         "job_id",
@@ -59,12 +63,14 @@ def predict_access_time(phases: DataFrame, batch_jobs: DataFrame, train_before:
 
     penalty = _RIDGE_JOBS / n_training
     steps = [
-        FeatureHasher(inputCols=["app", "queue"], outputCol="kind", numFeatures=_HASH_BUCKETS),
-        FeatureHasher(inputCols=["user_name", "project"], outputCol="owner", numFeatures=_HASH_BUCKETS),
-        VectorAssembler(inputCols=["kind", "owner", "log_nodes", "log_limit", "no_limit"], outputCol="features"),
-        LinearRegression(labelCol="log_total", regParam=penalty, standardization=False, solver="normal"),
+        FeatureHasher(inputCols=["app", "queue", "user_name", "project"], outputCol="hashed", numFeatures=hash_buckets),
+        VarianceThresholdSelector(featuresCol="hashed", outputCol="names"),
+        VectorAssembler(inputCols=["names", "log_nodes", "log_limit", "no_limit"], outputCol="features"),
+        LinearRegression(labelCol="log_total", regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS),
     ]
     model = Pipeline(stages=steps).fit(jobs.where("is_training"))
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        warn_unconverged("the ridge regression", _MAX_ITERATIONS)
     return model.transform(others).selectExpr("job_id", "log_total", "prediction AS predicted_log")
 
 

@@ -15,10 +15,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.learning.convergence import warn_unconverged
+
 # Tasks get these functions by value, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# For standardised features. It keeps a state from collapsing onto a feature that is constant within it.
+# For features on a scale of about one. It keeps a state from collapsing onto a feature that is constant within it.
 _SMALLEST_VARIANCE = 0.1
 
 
@@ -38,8 +40,8 @@ def initial_model(means: np.ndarray, stay: float = 0.8) -> Model:
     return Model(np.full(n_states, 1 / n_states), transition, means, np.ones_like(means))
 
 
-def train(sequences: DataFrame, column: str, model: Model, max_iterations: int = 15, tolerance: float = 0.01) -> Model:
-    """Improve the model until the log-likelihood per step gains less than `tolerance`.
+def train(sequences: DataFrame, column: str, model: Model, max_iterations: int = 99, tolerance: float = 0.01) -> Model:
+    """Improve the model until the log-likelihood per step gains less than `tolerance`, and warn if it never does.
 
     `column` holds each sequence as an array of feature arrays.
     """
@@ -52,6 +54,8 @@ def train(sequences: DataFrame, column: str, model: Model, max_iterations: int =
         previous, (likelihood, model) = likelihood, _refit(model, np.array([value for _, value in totals]))
         if likelihood - previous < tolerance:
             break
+    else:
+        warn_unconverged("the hidden Markov model", max_iterations)
     return model
 
 
@@ -59,12 +63,16 @@ def state_probabilities(model: Model, column: str) -> Column:
     """For each step of a sequence, the probability of each state given the whole sequence."""
 
     def decode(sequences: pa.Array) -> pa.Array:
-        posteriors = [_smooth(model, np.array(steps))[0].tolist() for steps in sequences.to_pylist()]
+        posteriors = [_smooth(model, _steps(sequence))[0].tolist() for sequence in sequences]
         return pa.array(posteriors, pa.list_(pa.list_(pa.float64())))
 
     return F.arrow_udf(decode, "array<array<double>>")(column)
 
 
+def _steps(sequence: pa.ListScalar) -> np.ndarray:
+    return sequence.values.flatten().to_numpy().reshape(len(sequence), -1)
+
+
 def _smooth(model: Model, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The forward-backward pass: state posteriors, expected transitions and the log-likelihood."""
     squares = (steps[:, None, :] - model.mean) ** 2 / model.variance
@@ -92,7 +100,7 @@ def _expected_counts(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterato
     total = None
     for batch in batches:
         for sequence in batch.column(0):
-            steps = np.array(sequence.as_py())
+            steps = _steps(sequence)
             posterior, moves, likelihood = _smooth(model, steps)
             moments = posterior.T @ steps, posterior.T @ steps**2
             parts = [likelihood], posterior[0], posterior.sum(axis=0), moves, *moments

@@ -8,6 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.learning.convergence import warn_unconverged
+
+_MAX_ITERATIONS = 500
+
 
 def fit_probabilities(training: DataFrame, features: str, label: str, penalty: float) -> Column:
     """Learn labels 0, 1, ... from an array of features, and return an expression for the array of their probabilities.
@@ -15,7 +19,9 @@ def fit_probabilities(training: DataFrame, features: str, label: str, penalty: f
     Unlike a fitted MLlib model, the expression does not carry the session and the training data into tasks.
     """
     examples = training.select(array_to_vector(F.col(features)).alias("features"), F.expr(f"double({label}) AS label"))
-    model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(examples)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        warn_unconverged("the logistic regression", _MAX_ITERATIONS)
     biases = model.interceptVector.toArray()
     if np.isinf(biases).any():
         # All examples have the same label, which MLlib expresses by an infinite bias.

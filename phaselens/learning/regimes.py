@@ -1,119 +1,175 @@
-"""Recurring regimes of the workload, from lulls to storms."""
+"""Recurring regimes of the workload, such as checkpoint storms, steady reading and lulls."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
 from phaselens.functions.instants import DAY, MINUTE, SECOND, period_index, period_start
-from phaselens.functions.pattern_set import pattern_mask, sum_per_pattern
+from phaselens.functions.pattern_set import pattern_mask
 from phaselens.learning import hidden_markov
-from phaselens.learning.features import mean_vector
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.joins import lookup
+from phaselens.operators.running import folded
+from phaselens.operators.staging import partitions_for, staged
+from phaselens.schema import KNOWN_PATTERNS
 
-REGIMES = ("lull", "light", "steady", "storm")
+LOAD_LEVELS = ("lull", "light", "steady", "storm")
 
-# What the model sees of a window. All but the last rise with the load.
+# What is added up for a window, and from windows for a stretch: phases by their start, and times by their overlap.
+_PATTERN_TIMES = [f"pattern_{pattern}_us" for pattern in KNOWN_PATTERNS]
+_SUMS = dict.fromkeys(["n_phases", "n_active", "recorded_us", "active_us", "job_us", *_PATTERN_TIMES], "sum")
+_SPAN = {"start_us": "min", "end_us": "max", **_SUMS}
+
+# What the model sees of a window, scaled so that a difference of one matters: its load, and its mix of patterns.
 _FEATURES = (
-    "ln(1 + n_active)",
-    "coalesce(try_divide(active_time, time), 0)",
-    "ln(1 + jobs / greatest(n_active, 1))",
-    "ln(1 + patterns / greatest(n_active, 1))",
-    "log_duration",
+    "4 * active_us / greatest(recorded_us, 1)",
+    "ln(1 + n_active) / 3",
+    "ln(1 + job_us / greatest(recorded_us, 1))",
+    *(f"2 * {time} / greatest(recorded_us, 1)" for time in _PATTERN_TIMES),
 )
-_LOAD = np.array([1.0, 1.0, 1.0, 1.0, 0.0])
+_KINDS_OF_WINDOW = 1024
+_SMALLEST_CONTRAST = 1.5
 
 
 def detect_regimes(
-    phases: DataFrame, labels: Sequence[str] = REGIMES, window_us: int = 10 * SECOND, max_gap_us: int = 10 * MINUTE
+    phases: DataFrame,
+    labels: Sequence[str] = LOAD_LEVELS,
+    max_regimes: int = 8,
+    window_us: int = 10 * SECOND,
+    max_gap_us: int = 10 * MINUTE,
 ) -> DataFrame:
-    """Cut the timeline into stretches that each stay in one regime.
-
-    Phases are summed up by the window in which they start. A hidden Markov model learns one state per
-    label from the sequence of those windows, so a lone odd window does not break a regime. States are
-    numbered and labelled by rising load. A stretch also ends at midnight and where no phase starts
-    for `max_gap_us`. Each comes with its phases, share of active time, mean jobs per active phase,
-    the pattern with the most time, and the model's mean `confidence` in the regime.
+    """Cut all recorded time into stretches that each stay in one regime.
+
+    Every phase's time is spread over the windows that it covers. A hidden Markov model learns up to
+    `max_regimes` states from the load and the pattern mix of those windows, so regimes of equal load
+    are told apart by their patterns. A stretch ends only where the regime changes or nothing is
+    recorded for more than `max_gap_us`. The `labels` divide the share of active time evenly, and each
+    regime gets the one for its own share. A stretch comes with the phases that start in it, its
+    recorded and active time, its mean jobs while active, the pattern with the most time, and the
+    model's mean `confidence` in the regime.
     """
-    moments = (f"coalesce({moment}({feature}), 0)" for moment in ("avg", "stddev_pop") for feature in _FEATURES)
-    windows, *measured = staged_and_measured(_windows(phases, window_us), *moments)
-    standardised = (
-        f"({feature} - ({mean}D)) / {deviation or 1}D"
-        for feature, mean, deviation in zip(_FEATURES, measured, measured[len(_FEATURES) :])
-    )
-    windows = windows.withColumn("features", F.expr(f"array({', '.join(standardised)})"))
-    sequences = staged(_sequences(windows, max_gap_us))
-
-    first_guess = hidden_markov.initial_model(np.outer(np.linspace(-1.2, 1.2, len(labels)), _LOAD))
-    model = hidden_markov.train(sequences, "steps.features", first_guess)
-    order = np.argsort(model.mean @ _LOAD)
-    model = hidden_markov.Model(
-        model.start[order], model.transition[np.ix_(order, order)], model.mean[order], model.variance[order]
-    )
+    steps = staged(_steps(_windows(phases, window_us), max_gap_us))
+    step = F.sort_array(F.collect_list(F.struct(*_SPAN, "features"))).alias("steps")
+    sequences = staged(steps.repartition(partitions_for(steps), "day").groupBy("day", "run").agg(step))
+    model = hidden_markov.train(sequences, "steps.features", hidden_markov.initial_model(_seeds(steps, max_regimes)))
     decoded = sequences.withColumn("beliefs", hidden_markov.state_probabilities(model, "steps.features"))
-    return _stretches(decoded, labels, window_us)
+    stretches = _joined_at_midnight(staged(_daily_stretches(decoded)), max_gap_us)
+
+    level = f"least(int(sum(active_us) / greatest(sum(recorded_us), 1) * {len(labels)}), {len(labels) - 1})"
+    named = stretches.groupBy("regime").agg(F.get(F.lit(list(labels)), F.expr(level)).alias("label"))
+    times = f"array({', '.join(_PATTERN_TIMES)})"
+    return lookup(stretches, named, ["regime"], table_rows=max_regimes).select(
+        *"start_us end_us regime label n_phases recorded_us active_us".split(),
+        phase.percent("active_us", "recorded_us").alias("pct_active"),
+        F.expr("try_divide(job_us, active_us) AS mean_jobs"),
+        F.expr(f"if(array_max({times}) > 0, {_arg_max(times)}, null) AS top_pattern"),
+        F.expr("least(believed_us / judged_us, 1) AS confidence"),
+    )
 
 
 def _windows(phases: DataFrame, window_us: int) -> DataFrame:
-    rows = phases.select(
-        period_start("start_us", window_us).alias("window"),
+    """The sums of every window that a phase touches. It `has_edge` if a phase starts or ends in it."""
+    placed = phases.withColumn("end_us", F.greatest("start_us", "end_us")).select(
+        "start_us",
+        "end_us",
+        period_start("start_us", window_us).alias("head"),
+        period_start("greatest(end_us - 1, start_us)", window_us).alias("tail"),
         phase.is_active().cast("int").alias("active"),
-        F.expr("greatest(duration, 0) AS duration"),
-        F.expr("greatest(njobs, 0) AS njobs"),
+        F.expr("double(greatest(njobs, 0)) AS njobs"),
         pattern_mask(),
     )
-    return rows.groupBy("window").agg(
-        F.expr("count(*) AS n_phases"),
-        F.expr("sum(active) AS n_active"),
-        F.expr("sum(duration) AS time"),
-        F.expr("sum(active * duration) AS active_time"),
-        F.expr("sum(active * njobs) AS jobs"),
-        F.expr("sum(active * bit_count(mask)) AS patterns"),
-        F.expr("avg(log1p(duration)) AS log_duration"),
-        sum_per_pattern("active * duration").alias("pattern_times"),
+    # A phase has a first window, a run of whole ones and a last one. Runs are added up before they are unrolled.
+    pieces = f"""stack(3,
+        head, head, least(end_us, head + {window_us:d}) - start_us, 1, true,
+        head + {window_us:d}, tail - {window_us:d}, {window_us:d}L, 0, false,
+        greatest(tail, head + {window_us:d}), tail, end_us - tail, 0, true) AS (first, last, time, starts, has_edge)"""
+    spans = (
+        placed.selectExpr("active", "njobs", "mask", pieces)
+        .where("first <= last")
+        .selectExpr(
+            *("first", "last", "has_edge", "starts AS n_phases", "starts * active AS n_active"),
+            *("time AS recorded_us", "time * active AS active_us", "time * active * njobs AS job_us"),
+            *(f"time * active * getbit(mask, {pattern}) AS {name}" for pattern, name in enumerate(_PATTERN_TIMES)),
+        )
+    )
+    sums = folded({**_SUMS, "has_edge": "max"})
+    spans = spans.groupBy("first", "last").agg(*sums)
+    windows = spans.withColumn("start_us", F.expr(f"explode(sequence(first, last, {window_us:d}L))"))
+    return windows.groupBy("start_us").agg(*sums).withColumn("end_us", F.col("start_us") + window_us)
+
+
+def _steps(windows: DataFrame, max_gap_us: int) -> DataFrame:
+    """The windows with their `features` and their unbroken `run` within a day. Those between edges become one."""
+    in_day = "OVER (PARTITION BY day ORDER BY start_us)"
+    opens = {
+        "run": f"if(start_us - lag(end_us) {in_day} <= {max_gap_us:d}, null, start_us)",
+        "step": f"if(NOT has_edge AND NOT lag(has_edge) {in_day}, null, start_us)",
+    }
+    return (
+        windows.withColumn("day", period_index("start_us", DAY))
+        .withColumns({name: F.expr(start) for name, start in opens.items()})
+        .withColumns({name: F.expr(f"max({name}) {in_day}") for name in opens})
+        .groupBy("day", "run", "step")
+        .agg(*folded(_SPAN))
+        .withColumn("features", F.expr(f"array({', '.join(_FEATURES)})"))
     )
 
 
-def _sequences(windows: DataFrame, max_gap_us: int) -> DataFrame:
-    """One row per unbroken run of windows within a day, with the windows in order as `steps`."""
-    in_day = "OVER (PARTITION BY day ORDER BY window)"
-    runs = (
-        windows.withColumn("day", period_index("window", DAY))
-        .withColumn("opens", F.expr(f"if(window - lag(window) {in_day} <= {max_gap_us:d}, null, window)"))
-        .withColumn("run", F.expr(f"max(opens) {in_day}"))
+def _seeds(steps: DataFrame, max_regimes: int) -> np.ndarray:
+    """Starting points for the states: frequent kinds of window that differ clearly from each other."""
+    means = [F.round(F.avg(F.col("features")[index]), 6) for index in range(len(_FEATURES))]
+    kinds = steps.groupBy(F.expr("transform(features, value -> int(round(value))) AS kind"))
+    kinds = kinds.agg(F.count("*").alias("n"), F.array(*means).alias("centre"))
+    commonest = kinds.orderBy(F.desc("n"), "kind").limit(_KINDS_OF_WINDOW).collect()
+    if not commonest:
+        return np.zeros((1, len(_FEATURES)))
+    counts, centres = np.array([row.n for row in commonest]), np.array([row.centre for row in commonest])
+    seeds = centres[:1]
+    while len(seeds) < max_regimes:
+        distances = np.linalg.norm(centres[:, None] - seeds, axis=2).min(axis=1)
+        merits = counts * distances**2 * (distances >= _SMALLEST_CONTRAST)
+        if not merits.any():
+            break
+        seeds = np.vstack([seeds, centres[merits.argmax()]])
+    return seeds[np.argsort(seeds[:, 0], kind="stable")]
+
+
+def _daily_stretches(decoded: DataFrame) -> DataFrame:
+    """The stretches within each day. The first and the last of a day are `at_border`."""
+    in_run, in_day = "OVER (PARTITION BY day, run ORDER BY start_us)", "OVER (PARTITION BY day)"
+    return (
+        decoded.selectExpr("day", "run", "inline(arrays_zip(steps, beliefs))")
+        .selectExpr("day", "run", "steps.*", "array_max(beliefs) AS belief", f"{_arg_max('beliefs')} AS regime")
+        .selectExpr("*", "end_us - start_us AS judged_us", "(end_us - start_us) * belief AS believed_us")
+        .withColumn("opens", F.expr(f"if(regime = lag(regime) {in_run}, null, start_us)"))
+        .withColumn("opens", F.expr(f"max(opens) {in_run}"))
+        .groupBy("day", "opens", "regime")
+        .agg(*_stretch_sums())
+        .withColumn("at_border", F.expr(f"opens IN (min(opens) {in_day}, max(opens) {in_day})"))
     )
-    return runs.groupBy("day", "run").agg(F.sort_array(F.collect_list(F.struct(*windows.columns))).alias("steps"))
 
 
-def _stretches(decoded: DataFrame, labels: Sequence[str], window_us: int) -> DataFrame:
-    in_run = "OVER (PARTITION BY run ORDER BY window)"
-    steps = (
-        decoded.selectExpr("run", "inline(arrays_zip(steps, beliefs))")
-        .selectExpr("run", "steps.*", "array_max(beliefs) AS confidence", f"{_arg_max('beliefs')} AS regime")
-        .withColumn("opens", F.expr(f"if(regime = lag(regime) {in_run}, null, window)"))
-        .withColumn("start_us", F.expr(f"max(opens) {in_run}"))
-    )
-    stretches = steps.groupBy("run", "start_us", "regime").agg(
-        F.expr(f"max(window) + {window_us:d} AS end_us"),
-        F.expr("sum(n_phases) AS n_phases"),
-        phase.percent("sum(active_time)", "sum(time)").alias("pct_active"),
-        F.expr("try_divide(sum(jobs), sum(n_active)) AS mean_jobs"),
-        F.expr("least(avg(confidence), 1) AS confidence"),
-        mean_vector("pattern_times").alias("times"),
+def _joined_at_midnight(stretches: DataFrame, max_gap_us: int) -> DataFrame:
+    """Only two stretches of a day can continue in another, so only those are brought into one order."""
+    in_order = "OVER (ORDER BY start_us)"
+    continues = (
+        f"day != lag(day) {in_order} AND regime = lag(regime) {in_order}"
+        f" AND start_us - lag(end_us) {in_order} <= {max_gap_us:d}"
     )
-    return stretches.select(
-        "start_us",
-        "end_us",
-        "regime",
-        F.get(F.lit(list(labels)), "regime").alias("label"),
-        "n_phases",
-        "pct_active",
-        "mean_jobs",
-        F.expr(f"if(array_max(times) > 0, {_arg_max('times')}, null) AS top_pattern"),
-        "confidence",
+    joined = (
+        stretches.where("at_border")
+        .withColumn("opens", F.expr(f"if({continues}, null, start_us)"))
+        .withColumn("opens", F.expr(f"max(opens) {in_order}"))
+        .groupBy("opens", "regime")
+        .agg(*_stretch_sums())
     )
+    return joined.union(stretches.where("NOT at_border").select(joined.columns))
+
+
+def _stretch_sums() -> list[Column]:
+    return folded({**_SPAN, "judged_us": "sum", "believed_us": "sum"})
 
 
 def _arg_max(values: str) -> str:

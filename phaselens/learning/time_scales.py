@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from phaselens.analysis.durations import durations_by_state
 from phaselens.functions.phase import STATES
+from phaselens.learning.convergence import warn_unconverged
 from phaselens.operators.joins import lookup
 from phaselens.sources.versioned import no_rows
 
@@ -17,7 +18,7 @@ _BINS_PER_DECADE = 64
 # Timers and time-outs give many phases exactly one duration. Without a floor a component would collapse onto it.
 _SMALLEST_SIGMA = 0.02
 
-_MAX_ITERATIONS = 300
+_MAX_ITERATIONS = 20_000
 _TOLERANCE = 1e-7
 
 _FIT = "state string, lo double, hi double, weight array<double>, mu array<double>, sigma array<double>"
@@ -83,6 +84,8 @@ def _maximise(shares: np.ndarray, means: np.ndarray, variances: np.ndarray, mixt
         previous, likelihood = likelihood, shares @ log_density
         if likelihood - previous < _TOLERANCE:
             break
+    else:
+        warn_unconverged("the duration mixture", _MAX_ITERATIONS)
     return likelihood, mixture
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from phaselens.analysis.durations import durations_by_state
 from phaselens.analysis.jobs import positive_totals
-from phaselens.functions.instants import DAY, SECOND, to_micros
+from phaselens.functions.instants import DAY, HOUR, SECOND, to_micros
+from phaselens.functions.phase import is_active
 from phaselens.learning.applications import classify_jobs, unusual_jobs
 from phaselens.learning.clusters import cluster_jobs
+from phaselens.learning.convergence import ConvergenceWarning
 from phaselens.learning.features import pattern_mixes
 from phaselens.learning.forecasts import predict_access_time, predict_long_pauses
-from phaselens.learning.regimes import detect_regimes
+from phaselens.learning.regimes import LOAD_LEVELS, detect_regimes
 from phaselens.learning.time_scales import fit_time_scales
 from phaselens.plans import learning, named_queries
 from phaselens.plans.learning import TRAINING_END
@@ -139,12 +141,49 @@ def test_regimes_recover_planted_storms_and_lulls(spark):
     assert [(row.label, row.top_pattern) for row in stretches] == [("lull", 2), ("storm", 7)] * 3
 
 
-def test_regimes_cover_every_phase_once(spark, medium_dir):
+def test_regimes_cover_every_phase_and_all_recorded_time_once(spark, medium_dir):
     phases = read_phases(spark, medium_dir)
     stretches = detect_regimes(phases).toPandas().sort_values("start_us")
-    assert stretches.n_phases.sum() == phases.count() and stretches.regime.nunique() == 4
+    time = F.expr("greatest(end_us - start_us, 0)")
+    totals = phases.agg(F.count("*"), F.sum(time), F.sum(F.when(is_active(), time))).first()
+    assert tuple(stretches[["n_phases", "recorded_us", "active_us"]].sum()) == tuple(totals)
     assert (stretches.start_us.to_numpy()[1:] >= stretches.end_us.to_numpy()[:-1]).all()
 
+    by_label = stretches.groupby("label").sum().reindex(LOAD_LEVELS).dropna()
+    assert stretches.regime.nunique() >= 4 and (by_label.active_us / by_label.recorded_us).is_monotonic_increasing
+
+
+def test_twenty_idle_hours_across_midnight_are_one_lull(spark):
+    start, end = 10 * HOUR, 30 * HOUR
+    stretches = detect_regimes(frame(spark, [phase(0, start), phase(start, end, [-1]), phase(end, 3 * DAY)]))
+    assert_same_rows(
+        stretches.select("start_us", "end_us", "label", "recorded_us").collect(),
+        [(0, start, "storm", start), (start, end, "lull", end - start), (end, 3 * DAY, "storm", 3 * DAY - end)],
+    )
+
+
+def test_regimes_of_equal_load_are_told_apart_by_their_patterns(spark):
+    mixes = [[1, 2], [15, 16]] * 3
+    phases = [phase(second * SECOND, (second + 1) * SECOND, mixes[second // 200]) for second in range(1200)]
+    stretches = sorted(detect_regimes(frame(spark, phases)).collect())
+    expected = [(block * 200 * SECOND, mix[0]) for block, mix in enumerate(mixes)]
+    assert [(row.start_us, row.top_pattern) for row in stretches] == expected
+    assert len({row.regime for row in stretches}) == 2
+
+
+@pytest.mark.parametrize(
+    "module, query",
+    [
+        ("clusters", "cluster_jobs_by_pattern_mix"),
+        ("logistic", "predict_long_idle"),
+        ("time_scales", "fit_duration_mixture"),
+    ],
+)
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_dir, monkeypatch, module, query):
+    monkeypatch.setattr(f"phaselens.learning.{module}._MAX_ITERATIONS", 1)
+    with pytest.warns(ConvergenceWarning, match="after 1 iterations"):
+        named_queries()[query](spark, small_dir)
+
 
 def test_only_the_jobs_that_stray_from_their_own_application_are_unusual(spark):
     rng = random.Random(5)
@@ -159,3 +198,8 @@ def test_only_the_jobs_that_stray_from_their_own_application_are_unusual(spark):
     scored = unusual_jobs(frame(spark, phases), frame(spark, log, BATCH_JOB)).toPandas()
     flagged = scored[scored.is_unusual].set_index("job_id").trait
     assert len(scored) == 60 and flagged.to_dict() == {0: "pattern_mix", 30: "phase_length"}
+
+
+def test_jobs_with_too_few_peers_are_not_judged(spark):
+    log = frame(spark, [{"job_id": 10, "app": "solver"}], BATCH_JOB)
+    assert [row.is_unusual for row in unusual_jobs(frame(spark, [phase(0, 1)]), log).collect()] == [None]
