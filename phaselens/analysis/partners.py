@@ -1,133 +1,170 @@
-"""Which jobs share phases with which, exactly, without pairing up the jobs of a long list.
+"""Which jobs share phases with which, exactly, without shuffling or storing pairs of jobs.
 
-A *crowd* is a distinct set of at least two jobs, with the number and duration of its phases. Crowds
-are sorted into tiers by size. In a crowd of tier 0 a job has at most 15 partners, and is linked to each.
+A *crowd* is a distinct set of at least two jobs, with the number and duration of its phases. What two jobs
+share is an entry of the product of the crowd-by-job matrix with itself. That product is computed in *tiles*.
+The jobs are cut into blocks of consecutive ids, and a crowd is sent, as two lists, to each pair of blocks
+that it has jobs in. A task adds up one tile in memory and gives out only each job's count and best partners.
 
-Larger crowds would give a quadratic number of links. But jobs that belong to exactly the same
-crowds of one tier and above are interchangeable there, so they are merged into one *class*, named
-after its smallest job, and only classes are linked. A storm of 100,000 jobs is a single class with a
-single link. The cost of an upper tier follows the number of ways in which its crowds overlap, not
-their size. What two jobs share is the sum of the links between their classes over all tiers.
+Jobs that ran together have nearby ids, so a crowd touches few blocks. Inside a tile, jobs that are in the same
+crowds are merged into one *class*, which makes a storm of any size a single cell.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
-from phaselens.operators.joins import chained_lookup, lookup
+from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import top_k
-from phaselens.operators.running import folded
-from phaselens.operators.staging import partitions_for, staged, staged_and_measured
+from phaselens.operators.running import folded, numbered
+from phaselens.operators.staging import partitions_for, staged
+
+# Tasks get the functions for tiles by value, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SMALL_CROWD = 16
-"""The largest crowd of tier 0, and the factor by which the limit grows from tier to tier."""
+BLOCK_JOBS = 2048
+"""The jobs in a block. A tile takes at most 16 bytes times the square of this."""
 
 _MEASURES = ("n_phases", "duration")
-_SUMS = dict.fromkeys(_MEASURES, "sum")
+_CELLS_AT_ONCE = 1 << 20
+_TILE_RESULT = "job_id bigint, n_partners bigint, " + ", ".join(
+    f"{name} array<bigint>" for name in ("partner_id", *_MEASURES)
+)
 
 
 class PartnerGraph:
     """The jobs that were at work together in active phases with a positive duration."""
 
-    def __init__(self, phases: DataFrame, small_crowd: int = SMALL_CROWD):
-        crowds = (
+    def __init__(self, phases: DataFrame, block_jobs: int = BLOCK_JOBS):
+        self._block_jobs = block_jobs
+        self._crowds = staged(
             phases.where(phase.is_timed() & F.expr("size(jobs) > 1"))
             .groupBy(F.sort_array(phase.known_jobs()).alias("jobs"))
             .agg(F.count("*").alias("n_phases"), F.sum("duration").alias("duration"))
             .withColumn("crowd", F.monotonically_increasing_id())
             .where("size(jobs) > 1")
-            .withColumn("tier", F.expr(f"int(log({small_crowd:d}, size(jobs) - 0.5))"))
-        )
-        crowds, self._top_tier, n_seats = staged_and_measured(
-            crowds, "coalesce(max(tier), 0)", "coalesce(sum(tier * size(jobs)), 0)"
         )
-        self._pairs = staged(_job_links(crowds.where("tier = 0")))
-        self._large_crowds = crowds.where("tier > 0")
-
-        seats = self._large_crowds.selectExpr("explode(jobs) AS job_id", "crowd", "tier", *_MEASURES)
-        self._members, self._n_members = staged_and_measured(_class_members(seats, n_seats), "count(*)")
-        classes = lookup(seats, self._members, ["job_id", "tier"], table_rows=self._n_members).drop("job_id")
-        self._class_links, self._n_links = staged_and_measured(_class_links(classes.distinct()), "count(*)")
 
     def cliques(self) -> DataFrame:
         """The graph as numbered sets of `jobs`. Two jobs share the summed `duration` of the sets that hold both."""
-        pairs = self._pairs.selectExpr("array(a, b) AS jobs", "duration")
-        sets = pairs.unionByName(self._large_crowds.select("jobs", "duration"))
-        return sets.withColumn("clique", F.monotonically_increasing_id())
+        return self._crowds.selectExpr("jobs", "duration", "crowd AS clique")
 
     def partner_counts(self) -> DataFrame:
-        """For each job with a partner, `n_partners`. A partner is counted in the highest tier that the two share."""
-        total = F.sum("n_partners").alias("n_partners")
-        direct = self._completed(self._pairs).selectExpr("a AS job_id", "bigint(NOT linked_above) AS n_partners")
-        sizes = self._members.groupBy("tier", F.col("class").alias("b")).count()
-        met = self._by_class(self._completed(self._class_links).where("NOT linked_above"), sizes, "b")
-        reach = met.withColumn("n_partners", F.expr("count - int(a = b)")).groupBy("tier", "a").agg(total)
-        in_crowds = self._by_class(self._members.withColumnRenamed("class", "a"), reach, "a")
-        return direct.unionByName(in_crowds.select(direct.columns)).groupBy("job_id").agg(total)
+        """For each job with a partner, `n_partners`."""
+        return self._tile_results(k=0).groupBy("job_id").agg(F.sum("n_partners").alias("n_partners"))
 
     def top_partners(self, k: int = 3) -> DataFrame:
-        """For each job, the `k` jobs it shared the most time with. The smaller id wins a tie.
-
-        Each tier nominates the best by the time shared in that tier and above. That is exact for the
-        lowest tier two jobs share and too small otherwise, so no true winner is missed or overtaken.
-        """
-        order = [F.desc("duration"), "partner_id"]
-        direct = self._completed(self._pairs).selectExpr("a AS job_id", "b AS partner_id", *_MEASURES)
-        # Within a class only the smallest ids can win. One extra stands in for the job itself.
-        firsts = top_k(self._members, ["job_id"], k + 1, ["tier", "class"])
-        firsts = firsts.selectExpr("tier", "class AS b", "job_id AS partner_id")
-        best = top_k(self._by_class(self._completed(self._class_links), firsts, "b"), order, k + 1, ["tier", "a"])
-        in_crowds = self._by_class(self._members.withColumnRenamed("class", "a"), best, "a", rows_per_member=k + 1)
-
-        nominees = direct.unionByName(in_crowds.where("job_id != partner_id").select(direct.columns))
-        shortlist = top_k(nominees, order, k * (self._top_tier + 1), ["job_id"])
-        exact = shortlist.groupBy("job_id", "partner_id").agg(*folded(dict.fromkeys(_MEASURES, "max")))
-        ranked = top_k(exact, order, k, ["job_id"])
+        """For each job, the `k` jobs it shared the most time with. The smaller id wins a tie."""
+        nominees = self._tile_results(k).selectExpr("job_id", "inline(arrays_zip(partner_id, n_phases, duration))")
+        ranked = top_k(nominees, [F.desc("duration"), "partner_id"], k, ["job_id"])
         return ranked.selectExpr("job_id", "rank", "partner_id", "n_phases", "duration AS shared_duration")
 
-    def _completed(self, links: DataFrame) -> DataFrame:
-        """The links in both directions, plus what their ends share in higher tiers. If any, they are `linked_above`."""
-        lineages = self._members.groupBy("job_id").agg(F.expr("map_from_entries(collect_list((tier, class)))"))
-        links = lookup(links, lineages.toDF("a", "classes_a"), ["a"], "left", self._n_members)
-        links = chained_lookup(links, lineages.toDF("b", "classes_b"), ["b"], "left", self._n_members)
-
-        higher = self._class_links.selectExpr("tier AS higher", "a AS x", "b AS y", "(n_phases, duration) AS above")
-        added = {name: F.expr(f"{name} + coalesce(above.{name}, 0)") for name in _MEASURES}
-        added["linked_above"] = F.expr("linked_above OR above IS NOT NULL")
-        links = links.withColumn("linked_above", F.lit(False))
-        for tier in range(1, self._top_tier + 1):
-            # A job without a class in the tier stands for itself, and then matches no link.
-            ends = f"coalesce(classes_a[{tier}], a), coalesce(classes_b[{tier}], b)"
-            keys = f"if(tier < {tier}, {tier}, 0) AS higher", f"least({ends}) AS x", f"greatest({ends}) AS y"
-            links = chained_lookup(links.selectExpr("*", *keys), higher, ["higher", "x", "y"], "left", self._n_links)
-            links = links.withColumns(added).drop("higher", "x", "y", "above")
-
-        directions = "inline(if(a = b, array((a, b)), array((a, b), (b AS a, a AS b))))"
-        return links.selectExpr("tier", directions, *_MEASURES, "linked_above")
-
-    def _by_class(self, rows: DataFrame, table: DataFrame, end: str, rows_per_member: int = 1) -> DataFrame:
-        return lookup(rows, table, ["tier", end], table_rows=self._n_members * rows_per_member)
-
-
-def _job_links(small_crowds: DataFrame) -> DataFrame:
-    """What the crowds of tier 0 add between two jobs a < b."""
-    links = small_crowds.withColumn("a", F.explode("jobs")).withColumn("b", F.explode("jobs")).where("a < b")
-    return links.groupBy("a", "b").agg(*folded(_SUMS)).withColumn("tier", F.lit(0))
-
-
-def _class_members(seats: DataFrame, max_classes: int) -> DataFrame:
-    """The `class` of each job in every tier up to its highest. Equal sets of crowds are found by a 128-bit hash."""
-    reaching = seats.selectExpr("job_id", "crowd", "explode(sequence(1, tier)) AS tier")
-    fingerprint = F.expr("(bit_xor(xxhash64(1, crowd)), bit_xor(xxhash64(2, crowd))) AS fingerprint")
-    jobs = reaching.groupBy("job_id", "tier").agg(fingerprint)
-    classes = jobs.groupBy("tier", "fingerprint").agg(F.min("job_id").alias("class"))
-    return lookup(jobs, classes, ["tier", "fingerprint"], table_rows=max_classes).drop("fingerprint")
-
-
-def _class_links(classes: DataFrame) -> DataFrame:
-    """What the crowds of a tier add between two of its classes a <= b, given one row per crowd and class."""
-    classes, n_classes = staged_and_measured(classes, "count(*)")
-    # Ranges share out the work of one crowd, and still keep most of a class's links in one task to be added up.
-    spread = classes.withColumnRenamed("class", "a").repartitionByRange(partitions_for(classes), "a", "crowd")
-    links = lookup(spread, classes.selectExpr("crowd", "class AS b"), ["crowd"], table_rows=n_classes)
-    return links.where("a <= b").groupBy("tier", "a", "b").agg(*folded(_SUMS))
+    def tiled_crowds(self) -> DataFrame:
+        """Per tile (`row`, `column`), the distinct lists of `jobs` and `partners` that crowds have in its blocks."""
+        seats = self._crowds.selectExpr("crowd", *_MEASURES, "explode(jobs) AS job_id")
+        places = numbered(staged(seats.select("job_id").distinct()), ["job_id"])
+        blocks = places.selectExpr("job_id", f"position div {self._block_jobs:d} AS block")
+        return (
+            lookup(seats, blocks, ["job_id"])
+            .repartition("crowd")
+            .groupBy("crowd", *_MEASURES, "block")
+            .agg(F.sort_array(F.collect_list("job_id")).alias("jobs"))
+            .groupBy("crowd", *_MEASURES)
+            .agg(F.collect_list(F.struct("block", "jobs")).alias("lists"))
+            .selectExpr("*", "inline(lists) AS (row, jobs)")
+            .selectExpr("*", "inline(lists) AS (column, partners)")
+            .groupBy("row", "column", "jobs", "partners")
+            .agg(*folded(dict.fromkeys(_MEASURES, "sum")))
+        )
+
+    def _tile_results(self, k: int) -> DataFrame:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _best_partners(reduce(_sum_of_tiles, map(_tile, batches)), k)
+
+        tiles = self.tiled_crowds().repartition(partitions_for(self._crowds), "row", "column")
+        return tiles.groupBy("row", "column").applyInArrow(add_up, _TILE_RESULT)
+
+
+class _Side(NamedTuple):
+    """The jobs along one side of a tile in ascending order, and the class of each."""
+
+    jobs: np.ndarray
+    classes: np.ndarray
+
+
+class _Tile(NamedTuple):
+    """`sums[measure, left class, right class]` is what two jobs of those classes share."""
+
+    left: _Side
+    right: _Side
+    sums: np.ndarray
+
+
+def _tile(crowds: pa.RecordBatch) -> _Tile:
+    left, left_crowds, left_classes = _side(crowds["jobs"])
+    right, right_crowds, right_classes = _side(crowds["partners"])
+    sums = np.zeros((len(_MEASURES), left.classes.max() + 1, right.classes.max() + 1), np.int64)
+    firsts, widths = np.searchsorted(right_crowds, left_crowds), np.bincount(right_crowds)[left_crowds]
+    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _CELLS_AT_ONCE)) + 1
+    for seats in np.split(np.arange(len(widths)), cuts):
+        counts = widths[seats]
+        others = np.repeat(firsts[seats] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        cells = np.repeat(left_classes[seats] * sums.shape[2], counts) + right_classes[others]
+        for total, measure in zip(sums, _MEASURES):
+            np.add.at(total.ravel(), cells, np.repeat(crowds[measure].to_numpy()[left_crowds[seats]], counts))
+    return _Tile(left, right, sums)
+
+
+def _side(lists: pa.ListArray) -> tuple[_Side, np.ndarray, np.ndarray]:
+    """The side that the lists make, and each list's classes as (list, class). Classes go by a 128-bit signature."""
+    crowds = lists.value_parent_indices().to_numpy()
+    jobs, seats = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    signatures = np.zeros((len(jobs), 2), np.uint64)
+    np.add.at(signatures, seats, np.random.default_rng(0).integers(2**64, size=(len(lists), 2), dtype=np.uint64)[crowds])
+    _, stand_ins, classes = np.unique(signatures.view("V16").ravel(), return_index=True, return_inverse=True)
+    stands_in = stand_ins[classes[seats]] == seats
+    return _Side(jobs, classes), crowds[stands_in], classes[seats[stands_in]]
+
+
+def _sum_of_tiles(first: _Tile, second: _Tile) -> _Tile:
+    (left, rows), (right, columns) = _refined(first.left, second.left), _refined(first.right, second.right)
+    # The padding is class -1, in which a tile has the jobs that it has not met.
+    padded = (np.pad(tile.sums, ((0, 0), (0, 1), (0, 1))) for tile in (first, second))
+    return _Tile(left, right, sum(sums[:, row[:, None], column] for sums, row, column in zip(padded, rows, columns)))
+
+
+def _refined(*sides: _Side) -> tuple[_Side, np.ndarray]:
+    """The side whose classes agree with all given ones, and for each of those, its class for every new one."""
+    jobs = reduce(np.union1d, (side.jobs for side in sides))
+    old_classes = np.full((len(sides), len(jobs)), -1)
+    for classes, side in zip(old_classes, sides):
+        classes[np.searchsorted(jobs, side.jobs)] = side.classes
+    origins, classes = np.unique(old_classes, axis=1, return_inverse=True)
+    return _Side(jobs, classes), origins
+
+
+def _best_partners(tile: _Tile, k: int) -> pa.RecordBatch:
+    left, right, (n_phases, durations) = tile
+    n_partners = ((durations > 0) @ np.bincount(right.classes))[left.classes] - np.isin(left.jobs, right.jobs)
+
+    # One pick more than k stands in for the job itself. Of equal durations, argmax takes the smallest id.
+    remaining, picks, is_linked = durations.take(right.classes, axis=1), [], []
+    for _ in range(k + 1):
+        picks.append(remaining.argmax(axis=1, keepdims=True))
+        is_linked.append(np.take_along_axis(remaining, picks[-1], axis=1) > 0)
+        np.put_along_axis(remaining, picks[-1], 0, axis=1)
+    picks = np.hstack(picks)[left.classes]
+    is_partner = np.hstack(is_linked)[left.classes] & (right.jobs[picks] != left.jobs[:, None])
+    is_partner &= is_partner.cumsum(axis=1) <= k
+
+    bounds, cells = np.append(0, is_partner.sum(axis=1).cumsum()), (left.classes[:, None], right.classes[picks])
+    found = (right.jobs[picks], n_phases[cells], durations[cells])
+    lists = (pa.ListArray.from_arrays(bounds, column[is_partner]) for column in found)
+    return pa.record_batch([left.jobs, n_partners, *lists], ["job_id", "n_partners", "partner_id", *_MEASURES])
