@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phaselens.analysis.jobs import job_phases
 from phaselens.functions import phase
 from phaselens.functions.instants import utc_month
-from phaselens.functions.pattern_set import each_bit, is_known, pattern_mask
+from phaselens.functions.pattern_set import is_known
 from phaselens.operators.staging import staged_and_measured
 from phaselens.schema import IDLE, NO_JOB
 
@@ -47,18 +47,15 @@ def monthly_job_sketches(phases: DataFrame) -> DataFrame:
 
     The result is small and meant to be stored. `distinct_jobs` combines any of its rows.
     """
-    entries = (
-        phases.where(phase.is_active())
-        .select(utc_month("start_us").alias("month"), pattern_mask(), "jobs")
-        .select("month", "mask", F.posexplode(phase.known_jobs()).alias("entry", "job_id"))
-    )
-    # A job meets the same patterns over and over, so it is fed to each sketch only once.
-    jobs = entries.groupBy("month", "job_id").agg(F.bit_or("mask").alias("mask"))
-    counts = entries.where("entry = 0").groupBy("month", "mask").count()
+    sketch = F.hll_sketch_agg("job_id", _DISTINCT_SKETCH_BITS).alias("sketch")
     return (
-        each_bit(jobs.unionByName(counts, allowMissingColumns=True))
+        phases.where(phase.is_active())
+        .select(utc_month("start_us").alias("month"), "patterns", phase.known_jobs().alias("jobs"))
+        .selectExpr("month", "jobs", "explode(array_distinct(patterns)) AS pattern")
+        .where(is_known())
+        .selectExpr("month", "pattern", "posexplode(jobs) AS (entry, job_id)")
         .groupBy("pattern", "month")
-        .agg(F.sum("count").alias("n_phases"), F.hll_sketch_agg("job_id", _DISTINCT_SKETCH_BITS).alias("sketch"))
+        .agg(F.expr("count_if(entry = 0) AS n_phases"), sketch)
         .selectExpr("pattern", "regexp_replace(string(month), '-01$', '') AS period", "n_phases", "sketch")
     )
 

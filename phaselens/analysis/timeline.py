@@ -1,11 +1,11 @@
 """The trace as one timeline: where it has holes, when it is busy and what ran while it was idle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
 from phaselens.operators.ranking import top_k
-from phaselens.operators.running import BAND, band_carry, running
+from phaselens.operators.running import running, running_on
 from phaselens.operators.staging import staged
 from phaselens.schema import PHASE_KEY
 
@@ -27,12 +27,9 @@ def busy_periods(phases: DataFrame) -> DataFrame:
     active = phases.where(phase.is_active() & phase.has_extent()).select(*PHASE_KEY, "njobs", "jobs")
     covered = running(active, {"end_us": "max"}, ["start_us"])
     marked = covered.withColumn("opens", F.expr("if(start_us <= end_us_before, null, start_us)"))
-    # A phase belongs to the period opened last, in its own band or before. Bands are as few as partitions.
-    opened_earlier = F.broadcast(band_carry(marked, {"opens": "max"}))
-    opened_here = F.max("opens").over(Window.partitionBy(BAND).orderBy("start_us"))
-    labelled = marked.withColumn("opens", opened_here).join(opened_earlier, BAND)
-    entries = labelled.select(
-        F.coalesce("opens", "opens_carry").alias("start_us"),
+    # A phase belongs to the period opened last.
+    entries = running_on(marked, {"opens": "max"}).select(
+        F.coalesce("opens", "opens_before").alias("start_us"),
         "end_us",
         "njobs",
         F.posexplode_outer(phase.known_jobs()).alias("entry", "job_id"),

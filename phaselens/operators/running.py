@@ -4,12 +4,14 @@ The order is cut into consecutive bands. Every band is scanned by itself and con
 totals of the bands before it, which are the only rows that meet in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phaselens.operators.staging import partitions_for, staged, staged_and_measured
+from phaselens.operators.staging import partitions_for, staged
 
 BAND = "band"
 
@@ -30,12 +32,17 @@ def running(rows: DataFrame, folds: Folds, order: Order) -> DataFrame:
     """Add `<name>_before`, the fold of all earlier rows, and `<name>_total`, the fold of all rows.
 
     Sums of no rows are 0, and their minimum and maximum are null. The bands are made equally large,
-    so this suits any input. The result has them as `band` and is partitioned by them.
+    so this suits any input. The rows are shuffled once, and come out sorted with one `band` to a partition.
     """
-    banded, n_bands = staged_and_measured(_range_banded(rows, order), f"coalesce(max({BAND}), 0) + 1")
+    return running_on(staged(_range_banded(rows, order)), folds)
+
+
+def running_on(banded: DataFrame, folds: Folds) -> DataFrame:
+    """Like `running`, for rows that still lie as it left them. This needs no further shuffle of the rows."""
     # There is at most one band per shuffle partition, which bounds the broadcast.
     carried = F.broadcast(band_carry(banded, folds))
-    return _continued(banded.repartitionById(n_bands, BAND), carried, folds, order, keys=())
+    scanned = banded.withColumn("_before", _scan_partition(banded, folds)).select(*banded.columns, "_before.*")
+    return _continued(scanned, carried, folds, keys=())
 
 
 def running_in_bands(rows: DataFrame, folds: Folds, order: Order, band: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +51,9 @@ def running_in_bands(rows: DataFrame, folds: Folds, order: Order, band: Column,
     `band` must never fall along the order, and must bound both the rows of a band and the bands of a key.
     """
     banded = rows.withColumn(BAND, F.coalesce(band, F.lit(0)))
-    return _continued(banded, band_carry(banded, folds, keys), folds, order, keys)
+    earlier = Window.partitionBy(*keys, BAND).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_band = {f"{name}_before": F.expr(f"{fold}({name})").over(earlier) for name, fold in folds.items()}
+    return _continued(banded.withColumns(in_band), band_carry(banded, folds, keys), folds, keys)
 
 
 def numbered(rows: DataFrame, order: Order) -> DataFrame:
@@ -81,12 +90,32 @@ def _range_banded(rows: DataFrame, order: Order) -> DataFrame:
     return in_order.withColumn(BAND, F.spark_partition_id())
 
 
-def _continued(banded: DataFrame, carried: DataFrame, folds: Folds, order: Order, keys: Sequence[str]) -> DataFrame:
-    earlier = Window.partitionBy(*keys, BAND).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_band = {f"{name}_before": F.expr(f"{fold}({name})").over(earlier) for name, fold in folds.items()}
+def _scan_partition(rows: DataFrame, folds: Folds) -> Column:
+    """A struct with the folds of the earlier rows of the partition. A window would shuffle and sort them again."""
+    names = [f"{name}_before" for name in folds]
+    types = [rows.schema[name].dataType.simpleString() for name in folds]
+
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = dict.fromkeys(folds)
+        for batch in batches:
+            columns = []
+            for name, fold in folds.items():
+                values = batch.field(name)
+                values = pa.concat_arrays([pa.array([so_far[name]], values.type), values])
+                scanned = pc.fill_null_forward(getattr(pc, f"cumulative_{fold}")(values, skip_nulls=True))
+                so_far[name] = scanned[-1].as_py()
+                columns.append(scanned[:-1])
+            yield pa.StructArray.from_arrays(columns, names)
+
+    schema = ", ".join(map(" ".join, zip(names, types)))
+    # A result depends on the rows before it, so Spark must not move filters ahead of the scan.
+    return F.arrow_udf(scan, schema).asNondeterministic()(F.struct(*folds))
+
+
+def _continued(scanned: DataFrame, carried: DataFrame, folds: Folds, keys: Sequence[str]) -> DataFrame:
     overall = {
         f"{name}_before": F.expr(_COMBINE[fold].format(f"{name}_before", f"{name}_carry"))
         for name, fold in folds.items()
     }
-    joined = banded.withColumns(in_band).join(carried, [*keys, BAND])
+    joined = scanned.join(carried, [*keys, BAND])
     return joined.withColumns(overall).drop(*(f"{name}_carry" for name in folds))
