@@ -30,6 +30,12 @@ def durations_by_state(phases: DataFrame, *columns: str) -> DataFrame:
     return phases.where("duration IS NOT NULL").select(phase.state(), "duration", *columns)
 
 
+def durations_of_both_states(phases: DataFrame) -> DataFrame:
+    """`durations_by_state` with a null duration added to each state, so that grouping gives a row for both."""
+    states = phases.sparkSession.range(1).select(F.explode(F.lit(list(phase.STATES))).alias("state"))
+    return durations_by_state(phases).unionByName(states, allowMissingColumns=True)
+
+
 def single_pattern_durations(phases: DataFrame) -> DataFrame:
     """The `pattern` and `duration` of every phase with one pattern, be it idleness or an unknown id."""
     return phases.where(phase.is_single_pattern()).selectExpr("array_max(patterns) AS pattern", "duration")
@@ -51,8 +57,7 @@ def percentiles(phases: DataFrame, permilles: Sequence[int] = TAIL_PERMILLES) ->
 
 def histogram_by_state(phases: DataFrame, edges: Sequence[float] = CLOCK_EDGES) -> DataFrame:
     """The number of phases and their time per bucket, for both states even if one never occurs."""
-    states = phases.sparkSession.range(1).select(F.explode(F.lit(list(phase.STATES))).alias("state"))
-    values = durations_by_state(phases).unionByName(states, allowMissingColumns=True)
+    values = durations_of_both_states(phases)
     return histogram(values, "duration", edges, ["state"]).withColumnRenamed("bucket_sum", "bucket_duration")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.analysis import jobs
-from phaselens.analysis.durations import durations_by_state, single_pattern_durations
+from phaselens.analysis.durations import durations_by_state, durations_of_both_states, single_pattern_durations
 from phaselens.analysis.patterns import pattern_times
 from phaselens.functions import phase
 from phaselens.functions.trace_line import HEADER, raw_field
@@ -122,14 +122,16 @@ def active_phase_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, minimum, maximum and mean of the durations in each state."""
-    measures = "count(*) AS n", "min(duration) AS min_value", "max(duration) AS max_value", "avg(duration) AS mean"
-    return durations_by_state(read_phases(spark, data_dir)).groupBy("state").agg(*map(F.expr, measures))
+    """Count, minimum, maximum and mean of the durations in each state: 0 and nulls for a state without any."""
+    measures = {"n": F.count, "min_value": F.min, "max_value": F.max, "mean": F.avg}
+    states = durations_of_both_states(read_phases(spark, data_dir)).groupBy("state")
+    return states.agg(*(measure("duration").alias(name) for name, measure in measures.items()))
 
 
 def duration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total duration of each state."""
-    return durations_by_state(read_phases(spark, data_dir)).groupBy("state").agg(F.expr("sum(duration) AS total"))
+    """The total duration of each state, which is 0 for a state without phases."""
+    states = durations_of_both_states(read_phases(spark, data_dir)).groupBy("state")
+    return states.agg(F.expr("coalesce(sum(duration), 0) AS total"))
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
