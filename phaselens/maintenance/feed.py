@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.analysis.jobs import job_totals
-from phaselens.functions.instants import DAY, period_index
+from phaselens.functions.checksum import checksum_term
 from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import latest_per_key
 from phaselens.operators.staging import staged, staged_and_measured
 from phaselens.schema import CHANGE, PHASE, PHASE_KEY
-from phaselens.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
+from phaselens.sources.partitioned import DAYS_PER_PART, KeyedTable, PartitionedTable, record_unseen
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -30,8 +30,8 @@ def winning_changes(feed: DataFrame) -> DataFrame:
 
 
 def unknown_changes(feed: DataFrame) -> DataFrame:
-    """The changes that can't be applied because their operation is unknown, each once."""
-    return feed.where(~has_known_op()).distinct()
+    """The changes that can't be applied because their operation is unknown."""
+    return feed.where(~has_known_op())
 
 
 def apply_feed(phases: DataFrame, feed: DataFrame) -> DataFrame:
@@ -42,70 +42,82 @@ def apply_feed(phases: DataFrame, feed: DataFrame) -> DataFrame:
 class MergedTrace:
     """A folder with the corrected trace, in parts of `days_per_part` days, and the changes that were set aside.
 
-    A merge rewrites only the parts that its feed touches. Winning changes, deletions included, are
-    stored with their `change_id`, so an older change that comes with a later feed stays without effect.
-    `days_per_part` must not change once a folder has been written.
+    A merge rewrites only the parts that its feed touches or in which the trace itself has changed. Winning
+    changes, deletions included, are stored with their `change_id`, so they outlast such changes, and an older
+    one that comes with a later feed stays without effect.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days_per_part: int = 14):
-        self.rows = PartitionedTable(spark, f"{folder}/phases", f"{CHANGE.toDDL()}, part bigint")
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside", CHANGE)
-        self._part = period_index("start_us", days_per_part * DAY).alias("part")
+    def __init__(self, spark: SparkSession, folder: str, days_per_part: int = DAYS_PER_PART):
+        self.rows = PartitionedTable(spark, f"{folder}/phases", CHANGE, "start_us", days_per_part)
+        self.set_aside = PartitionedTable(spark, f"{folder}/set_aside", CHANGE)
 
     def merge(self, phases: DataFrame, feed: DataFrame) -> None:
-        """Apply the feed to the stored trace, or to `phases` if nothing is stored yet.
+        """Make the stored trace equal to `phases` with this feed and all earlier ones applied.
 
         Readers get the earlier rows until all new parts are complete, so a stopped merge does no
         harm and can be repeated.
         """
-        self.set_aside.append(unknown_changes(feed).join(self.set_aside.read(), "change_id", "anti"))
-        if self.rows.versions():
-            # The number of parts follows the calendar, not the size of the feed.
-            touched = self.rows.current({row.part for row in feed.select(self._part).distinct().collect()})
-            phases = touched.where("op IS NULL")
-            feed = feed.unionByName(touched.where("op IS NOT NULL").select(CHANGE.names))
-        self.rows.append(_overlaid(phases, feed).select("*", self._part))
+        record_unseen(self.set_aside, self.set_aside.next_version(), unknown_changes(feed), ["change_id"])
+        checksums, known = _checksums(phases, self.rows.part), self.rows.note()
+        changed = {int(part) for part in checksums | known if checksums.get(part) != known.get(part)}
+        parts = changed | set(self.rows.extents(feed))
+        earlier = self.rows.read(parts).where("op IS NOT NULL")
+        merged = _overlaid(phases.where(self.rows.part.isin(parts)), feed.unionByName(earlier))
+        self.rows.replace(self.rows.next_version(), merged, parts, checksums)
 
     def read(self) -> DataFrame:
         """The trace as of the last finished merge."""
-        return _live(self.rows.current())
+        return _live(self.rows.read())
 
 
 class JobTotals:
     """A stored table of access time per job that follows the feed by adding differences.
 
-    Changes are logged before the totals move. The log shows which changes are in the totals already,
-    so a feed may be repeated or overlap an earlier one, and a stopped refresh is completed by the next.
+    Changes are logged before the totals move, and the totals note how much of the log is in them.
+    So a feed may be repeated or overlap an earlier one, and a stopped refresh is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.totals = KeyedTable(spark, f"{folder}/totals", "job_id bigint, total_duration bigint", ["job_id"])
-        self.log = VersionedTable(spark, f"{folder}/log", CHANGE)
+        self.log = KeyedTable(spark, f"{folder}/log", CHANGE, PHASE_KEY, sequence="change_id")
 
     def refresh(self, phases: DataFrame, feed: DataFrame) -> DataFrame:
-        """Apply the feed and return the jobs whose total changed: old_total, new_total and delta.
+        """Apply the feed and return the jobs whose total it changed: old_total, new_total and delta.
 
-        The first call also stores the totals of `phases`. Later calls only look up the rows that the
-        feed replaces, and earlier feeds may or may not have been merged into `phases` by then.
+        The old totals are those of `phases` with all earlier feeds applied, which may or may not have
+        been merged into it. They are added up afresh only if `phases` differs from the last call's.
         """
-        self.totals.apply(0, job_totals(phases).withColumn("deleted", F.lit(False)))
-        current = self.totals.changes.versions()[-1]
-        version = max([current, *self.log.versions()]) + 1
-        self.log.write(version, winning_changes(feed))
-
-        logged = self.log.versions()
-        applied = self.log.read([number for number in logged if number <= current])
-        pending = self.log.read([number for number in logged if number > current])
+        known = self.totals.note()
+        note = {"trace": _checksums(phases, self.totals.part), "logged": known.get("logged", 0)}
+        applied = self.log.read(before=note["logged"])
+        if note != known:
+            self._restart_from(job_totals(apply_feed(phases, applied) if note["logged"] else phases), note)
+
+        version = self.log.next_version()
+        self.log.apply(version, winning_changes(feed))
+        pending = staged(self.log.read().join(applied, "change_id", "anti"))
         stored = self.totals.read().withColumnRenamed("total_duration", "old_total")
         changed = _differences(phases, applied, pending).join(stored, "job_id", "left").fillna(0, "old_total")
         changed = staged(changed.selectExpr("job_id", "old_total", "old_total + delta AS new_total", "delta"))
-        self.totals.apply(version, changed.selectExpr("job_id", "new_total AS total_duration", "false AS deleted"))
+        upserts = changed.selectExpr("job_id", "new_total AS total_duration")
+        self.totals.apply(self.totals.next_version(), upserts, note | {"logged": version + 1})
         return changed
 
     def read(self) -> DataFrame:
         """The stored total of every job."""
         return self.totals.read()
 
+    def _restart_from(self, totals: DataFrame, note: dict) -> None:
+        both = totals.join(self.totals.read().toDF("job_id", "stored"), "job_id", "full")
+        changes = both.where("total_duration IS DISTINCT FROM stored").withColumn("deleted", F.isnull("total_duration"))
+        self.totals.apply(self.totals.next_version(), changes, note)
+
+
+def _checksums(phases: DataFrame, part: Column) -> dict[str, list[int]]:
+    """The number and the checksum of the phases of each part."""
+    sums = phases.groupBy(part).agg(F.count("*"), F.expr(f"sum({checksum_term(*PHASE.names)})"))
+    return {str(number): figures for number, *figures in sums.collect()}
+
 
 def _overlaid(phases: DataFrame, feed: DataFrame) -> DataFrame:
     """The winning changes, and with a null `op` the phases that none of them replaces."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from phaselens.functions.trace_line import typed_field
 from phaselens.operators.joins import lookup
 from phaselens.operators.staging import staged_table
-from phaselens.schema import LOADED_PHASE, ORIGIN, PHASE_KEY, REJECTED_LINE
+from phaselens.schema import LOADED_PHASE, ORIGIN, PHASE, PHASE_KEY, REJECTED_LINE
 from phaselens.sources import trace_text
 from phaselens.sources.text_output import write_lines
-from phaselens.sources.versioned import VersionedTable
+from phaselens.sources.versioned import VersionedTable, write_together
 
 
 class TraceStore:
@@ -26,11 +26,28 @@ class TraceStore:
         stopped load is finished by repeating it. With `strict`, a malformed line fails the load
         before anything is stored.
         """
-        classified = trace_text.classify_lines(lines)
         if strict:
-            trace_text.require_well_formed(classified)
-        _append_unseen(self.phases, trace_text.typed_phases(classified), lines)
-        _append_unseen(self.quarantine, trace_text.rejected_lines(classified), lines)
+            trace_text.require_well_formed(trace_text.classify_lines(lines))
+        version = max([*self.phases.versions(), *self.quarantine.versions()], default=-1) + 1
+        self.write(version, self._unseen(lines) if version else lines)
+
+    def write(self, version: int, lines: DataFrame) -> None:
+        """Store the lines as one version of both tables, reading them once."""
+        classified = trace_text.classify_lines(lines).where(trace_text.is_well_formed() | trace_text.is_malformed())
+        is_rejected = trace_text.is_malformed()
+        rows = trace_text.with_fields(classified, PHASE.names).select(
+            *LOADED_PHASE.names,
+            F.when(is_rejected, F.col("line")).alias("line"),
+            F.when(is_rejected, F.col("kind")).alias("reason"),
+            F.when(is_rejected, "quarantine").otherwise("phases").alias("destination"),
+        )
+        write_together({"phases": self.phases, "quarantine": self.quarantine}, version, rows)
+
+    def _unseen(self, lines: DataFrame) -> DataFrame:
+        stored = self.phases.read().select(ORIGIN.names).union(self.quarantine.read().select(ORIGIN.names))
+        seen = lookup(stored, lines.select("file_name").distinct(), ["file_name"], "semi")
+        # Usually all files are new, and then their lines need no shuffle.
+        return lines if seen.isEmpty() else lines.join(seen, ORIGIN.names, "anti")
 
 
 def combine_slices(lines: DataFrame) -> DataFrame:
@@ -53,12 +70,3 @@ def write_combined_trace(lines: DataFrame, folder: str) -> DataFrame:
     combined = staged_table(combine_slices(lines))
     write_lines(combined, folder)
     return combined.select(*PHASE_KEY, *ORIGIN.names, "duration", "copies", "conflict")
-
-
-def _append_unseen(table: VersionedTable, rows: DataFrame, lines: DataFrame) -> None:
-    if table.versions():
-        seen = lookup(table.read().select(ORIGIN.names), lines.select("file_name").distinct(), ["file_name"], "semi")
-        # Usually all files are new, and then their rows need no shuffle.
-        if not seen.isEmpty():
-            rows = rows.join(seen, ORIGIN.names, "anti")
-    table.append(rows)

@@ -1,10 +1,14 @@
-"""Mending what the consistency audit finds."""
+"""Mending what the consistency audit finds, and keeping what could not be mended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
-from phaselens.schema import IDLE, NO_JOB, PATTERN_COUNT, PHASE_KEY
+from phaselens.operators.joins import lookup
+from phaselens.schema import IDLE, NO_JOB, PATTERN_COUNT, PHASE, PHASE_KEY
+
+# The fields of a repaired phase, in the order in which they decide between differing rows.
+_CONTENT = ("njobs", "npatterns", "jobs", "patterns", "days")
 
 
 def repair_phases(phases: DataFrame) -> DataFrame:
@@ -13,24 +17,38 @@ def repair_phases(phases: DataFrame) -> DataFrame:
     The interval and the lists are trusted over the recorded duration and counters. Lists are sorted
     and lose nulls, repeats and unknown ids, and an idle phase keeps only its markers. Of differing rows
     with one key, the one with the most jobs, then the most patterns, is kept. Rows that end before
-    they start describe no time and are left out.
+    they start describe no time and are left out. `quarantined_phases` has all that is lost this way.
     """
-    cleaned = phases.where("end_us >= start_us").select(
-        *PHASE_KEY,
-        phase.is_idle().alias("idle"),
-        F.filter(phase.sorted_set("patterns"), lambda id: id.between(0, PATTERN_COUNT - 1)).alias("patterns"),
-        F.sort_array(phase.known_jobs()).alias("jobs"),
-        phase.sorted_set("days").alias("days"),
-    )
-    content = F.struct(
-        F.expr("if(idle, 0, size(jobs)) AS njobs"),
-        F.expr("if(idle, 0, size(patterns)) AS npatterns"),
-        F.expr(f"if(idle, array({NO_JOB}L), jobs) AS jobs"),
-        F.expr(f"if(idle, array({IDLE}), patterns) AS patterns"),
-        "days",
-    )
-    kept = cleaned.groupBy(*PHASE_KEY).agg(F.max(content).alias("kept"), F.count("*").alias("source_rows"))
+    same_key = phases.where("end_us >= start_us").groupBy(*PHASE_KEY)
+    kept = same_key.agg(F.max(_repaired_content()).alias("kept"), F.count("*").alias("source_rows"))
     fields = (f"kept.{name}" for name in ("patterns", "npatterns", "jobs", "njobs", "days"))
     return kept.selectExpr(
         *PHASE_KEY, "end_us - start_us AS duration", *fields, "size(kept.days) AS ndays", "source_rows"
     )
+
+
+def quarantined_phases(phases: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The rows, unchanged, that say something which the `repaired` trace does not, with the first `reason` that fits.
+
+    These are 'reversed_interval', 'superseded' by a differing row of the same key, 'unknown_pattern',
+    and 'work_while_idle' for patterns or jobs beside the idle marker.
+    """
+    contested = repaired.where("source_rows > 1").select(*PHASE_KEY, F.xxhash64(*_CONTENT).alias("winner"))
+    has_work = (F.size(phase.sorted_set("patterns")) > 1) | (F.size(phase.known_jobs()) > 0)
+    reason = (
+        F.when(F.expr("end_us < start_us"), "reversed_interval")
+        .when(F.col("winner") != F.xxhash64(_repaired_content()), "superseded")
+        .when(F.expr(f"array_min(patterns) < {IDLE} OR array_max(patterns) >= {PATTERN_COUNT}"), "unknown_pattern")
+        .when(phase.is_idle() & has_work, "work_while_idle")
+    )
+    judged = lookup(phases, contested, PHASE_KEY, "left").select(*PHASE.names, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
+def _repaired_content() -> Column:
+    patterns = F.filter(phase.sorted_set("patterns"), lambda id: id.between(0, PATTERN_COUNT - 1))
+    jobs, days = F.sort_array(phase.known_jobs()), phase.sorted_set("days")
+    idle = F.lit(0), F.lit(0), F.expr(f"array({NO_JOB}L)"), F.expr(f"array({IDLE})"), days
+    active = F.size(jobs), F.size(patterns), jobs, patterns, days
+    idle, active = (F.struct(*(value.alias(name) for name, value in zip(_CONTENT, own))) for own in (idle, active))
+    return F.when(phase.is_idle(), idle).otherwise(active)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phaselens.maintenance import audits
 from phaselens.maintenance.feed import JobTotals, MergedTrace
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
-from phaselens.maintenance.repair import repair_phases
+from phaselens.maintenance.repair import quarantined_phases, repair_phases
 from phaselens.plans.presentation import flat, output_folder, stored
 from phaselens.sources.tables import read_batch_jobs, read_phase_feed, read_phase_lines, read_phases
 
@@ -33,8 +33,14 @@ def phase_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a copy of the trace that passes the consistency audit, and return it."""
-    return flat(stored(repair_phases(read_phases(spark, data_dir)), output))
+    """Store a copy of the trace that passes the consistency audit, and return it.
+
+    The copy is the table `phases` of the output folder, and `quarantine` has every row that lost something.
+    """
+    phases, folder = read_phases(spark, data_dir), output_folder(spark, output)
+    repaired = stored(repair_phases(phases), f"{folder}/phases")
+    stored(quarantined_phases(phases, repaired), f"{folder}/quarantine")
+    return flat(repaired)
 
 
 def job_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     # Iterations and stream batches repeat their plans. These two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task can then write phases and rejected lines side by side without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 

@@ -4,6 +4,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,16 +39,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A free path under `parent`, hidden from readers, for output that is then moved into place. The rest is removed."""
+    own = f"{parent}/.draft-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, own)
+    file_system.mkdirs(path)
+    try:
+        yield f"{own}/rows"
+    finally:
+        file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, name: str) -> bool:
     """Whether there is a file or folder of that name."""
     file_system, path = _locate(spark, name)
     return file_system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, name: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, path = _locate(spark, name)
-    return file_system.getContentSummary(path).getLength()
+def make(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
 
 
 def escaped(name: str) -> str:

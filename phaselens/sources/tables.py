@@ -4,10 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from phaselens import schema
-from phaselens.sources import folders
-
-# Spark does not cut files into splits smaller than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_phases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,15 +12,8 @@ def read_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_phase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trace text, one row per line with its file and line number.
-
-    Parsing costs far more than reading, so a table too small to give every core a split is spread first.
-    """
-    lines = _read(spark, data_dir, "phase_lines", schema.TRACE_LINE)
-    cores = spark.sparkContext.defaultParallelism
-    if folders.size_in_bytes(spark, _path(data_dir, "phase_lines")) < cores * _SMALLEST_SPLIT_BYTES:
-        return lines.repartition(cores, *schema.ORIGIN.names)
-    return lines
+    """Raw trace text, one row per line with its file and line number."""
+    return _read(spark, data_dir, "phase_lines", schema.TRACE_LINE)
 
 
 def read_phase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +37,4 @@ def read_pattern_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, columns: StructType) -> DataFrame:
-    return spark.read.schema(columns).parquet(_path(data_dir, table))
-
-
-def _path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
+    return spark.read.schema(columns).parquet(f"{data_dir}/{table}.parquet")

@@ -2,16 +2,16 @@
 
 Readers see finished versions only, and writing a version twice has no effect. A job that uses its
 batch number as the version can therefore be stopped at any point and simply be run again. Each
-table must have one writer at a time.
+table must have one writer at a time, and its versions are numbered from 0 without gaps.
 """
 
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from phaselens.operators.ranking import latest_per_key
 from phaselens.sources import folders
 
 
@@ -21,10 +21,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
 
 
-class VersionedTable:
-    """The subfolders `version=N` of one folder. A version may hold added rows or a whole new state."""
+class Versions:
+    """The subfolders `version=N` of one folder. One is finished once it holds the file `marker`."""
 
-    partition_columns: Sequence[str] = ()
+    marker = folders.SUCCESS
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
@@ -35,100 +35,61 @@ class VersionedTable:
         """The folder of one version."""
         return f"{self.folder}/version={version}"
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The finished versions in ascending order, optionally only those below a number."""
-        markers = folders.matching(self.spark, self.folder, f"version=*/{folders.SUCCESS}")
-        numbers = sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+    def next_version(self) -> int:
+        """The first version that is not finished. It is found by bisection, so old versions are never listed."""
+
+        def is_missing(version: int) -> bool:
+            return not folders.exists(self.spark, f"{self.path(version)}/{self.marker}")
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(folders.escaped, paths))
+
+
+class VersionedTable(Versions):
+    """A table in which a version holds either added rows or a whole new state."""
+
+    def versions(self) -> list[int]:
+        """All finished versions in ascending order."""
+        markers = folders.matching(self.spark, self.folder, f"version=*/{self.marker}")
+        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store a version unless it is finished already."""
         if folders.claim(self.spark, self.path(version)):
-            writer = rows.select(self.schema.names).write.partitionBy(*self.partition_columns)
+            writer = rows.select(self.schema.names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.path(version))
 
     def append(self, rows: DataFrame) -> int:
         """Store the next version and return its number."""
-        version = max(self.versions(), default=-1) + 1
+        version = self.next_version()
         self.write(version, rows)
         return version
 
-    def history(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the given versions, each with its `version`."""
-        return self._read_folders([self.path(version) for version in versions])
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, or of all."""
-        return self.history(self.versions() if versions is None else versions).drop("version")
+    def read(self) -> DataFrame:
+        """The rows of all versions."""
+        return self._read_folders([self.path(version) for version in self.versions()])
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest version, or none if the table is still empty."""
-        return self.read(self.versions(before)[-1:])
-
-    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
-        columns = StructType([*self.schema]).add("version", LongType())
-        if not paths:
-            return no_rows(self.spark, columns)
-        return self.spark.read.schema(columns).option("basePath", self.folder).parquet(*map(folders.escaped, paths))
-
-
-class PartitionedTable(VersionedTable):
-    """A table with a numeric column `part`, in which a version replaces only the parts that it has rows for."""
-
-    partition_columns = ("part",)
-
-    def current(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The newest rows of the given parts, or of all."""
-        finished, newest = set(self.versions()), {}
-        for path in folders.matching(self.spark, self.folder, "version=*/part=*"):
-            version, part = (int(name.partition("=")[2]) for name in path.split("/")[-2:])
-            if version in finished and (parts is None or part in parts):
-                newest[part] = max(version, newest.get(part, version))
-        paths = [f"{self.path(version)}/part={part}" for part, version in newest.items()]
-        return self._read_folders(paths).drop("version")
-
-
-class KeyedTable:
-    """A table with one row per key, where an update costs as much as it changes, not as much as is stored.
-
-    Each version holds upserted rows and, flagged `deleted`, the keys to remove. Per key, the row with
-    the highest `sequence` is in force. Deletions are remembered, so that an older row which arrives
-    later stays out. Every `snapshot_every` versions the state is written out whole, which bounds
-    what a reader has to combine.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        sequence: str = "version",
-        snapshot_every: int = 16,
-    ):
-        columns = f"{schema if isinstance(schema, str) else schema.toDDL()}, deleted boolean"
-        self.changes = VersionedTable(spark, f"{folder}/changes", columns)
-        self.snapshots = VersionedTable(spark, f"{folder}/snapshots", self.changes.schema)
-        self.keys = keys
-        self.sequence = sequence
-        self.snapshot_every = snapshot_every
-
-    def apply(self, version: int, changes: DataFrame) -> None:
-        """Upsert and delete rows, at most one per key. Applying a version again has no effect."""
-        self.changes.write(version, changes)
-        _, recent = self._needed_versions(version + 1)
-        if len(recent) >= self.snapshot_every:
-            self.snapshots.write(version, self._in_force(version + 1))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a version."""
-        return self._in_force(before).where("NOT deleted").drop("deleted", "version")
-
-    def _needed_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.versions(before)[-1:]
-        return snapshot, [version for version in self.changes.versions(before) if version > max(snapshot, default=-1)]
-
-    def _in_force(self, before: int | None) -> DataFrame:
-        snapshot, recent = self._needed_versions(before)
-        rows = self.snapshots.history(snapshot).unionByName(self.changes.history(recent))
-        return latest_per_key(rows, self.keys, self.sequence) if len(snapshot + recent) > 1 else rows
+        """The rows of the newest version, or of the one before a given one. There may be none yet."""
+        before = self.next_version() if before is None else before
+        return self._read_folders([self.path(before - 1)] if before else [])
+
+
+def write_together(tables: Mapping[str, VersionedTable], version: int, rows: DataFrame) -> None:
+    """Store a version of several tables in one pass. The column `destination` has the key of each row's table."""
+    spark = rows.sparkSession
+    pending = {name: table for name, table in tables.items() if folders.claim(spark, table.path(version))}
+    if not pending:
+        return
+    with folders.draft_folder(spark, next(iter(pending.values())).folder) as draft:
+        rows.write.partitionBy("destination").parquet(draft)
+        for name, table in pending.items():
+            folders.write_note(spark, f"{draft}/destination={name}/{table.marker}", {})
+            folders.move(spark, f"{draft}/destination={name}", table.path(version))

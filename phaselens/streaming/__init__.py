@@ -1,4 +1,5 @@
 """Structured Streaming jobs that keep tables current while a trace arrives.
 
 Phases come up to weeks late and in any order, so no job has a watermark and no row is ever dropped.
+What a job must remember for good is kept in tables, of which a batch reads only the parts that it touches.
 """

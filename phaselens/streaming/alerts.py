@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from phaselens.analysis.search import SavedSearches
 from phaselens.functions.instants import SECOND
 from phaselens.schema import PHASE_KEY
-from phaselens.sources.versioned import VersionedTable
-from phaselens.streaming.job import StreamJob, record_unseen
+from phaselens.sources.partitioned import DAYS_PER_PART, PartitionedTable, record_unseen
+from phaselens.streaming.job import StreamJob
 
 
 class PatternWatch(StreamJob):
@@ -15,11 +15,19 @@ class PatternWatch(StreamJob):
 
     reads = (*PHASE_KEY, "duration", "patterns")
 
-    def __init__(self, spark: SparkSession, folder: str, pattern_searches: DataFrame, min_duration: int = SECOND):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pattern_searches: DataFrame,
+        min_duration: int = SECOND,
+        days_per_part: int = DAYS_PER_PART,
+    ):
         super().__init__(spark, folder)
         self.searches = SavedSearches(pattern_searches)
         self.min_duration = min_duration
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", "search_id bigint, start_us bigint, end_us bigint")
+        columns = "search_id bigint, start_us bigint, end_us bigint"
+        self.alerts = PartitionedTable(spark, f"{folder}/alerts", columns, "start_us", days_per_part)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("duration") >= self.min_duration)

@@ -9,7 +9,7 @@ from phaselens.maintenance import feed
 from phaselens.maintenance.loading import TraceStore
 from phaselens.schema import CHANGE, PHASE, PHASE_KEY, TRACE_LINE
 from phaselens.sources import trace_text
-from phaselens.sources.versioned import KeyedTable, VersionedTable
+from phaselens.sources.partitioned import KeyedTable, PartitionedTable, record_unseen
 from phaselens.streaming.job import StreamJob
 
 
@@ -23,9 +23,7 @@ class TraceIngest(StreamJob):
         self.store = TraceStore(spark, folder)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        classified = trace_text.classify_lines(batch)
-        self.store.phases.write(number, trace_text.typed_phases(classified))
-        self.store.quarantine.write(number, trace_text.rejected_lines(classified))
+        self.store.write(number, batch)
 
     def result(self) -> DataFrame:
         """Per trace file, what has been stored and how many lines were rejected."""
@@ -53,7 +51,7 @@ class TraceFileIngest(TraceIngest):
 
 
 class FeedUpsert(StreamJob):
-    """Applies the feed's upserts and deletes to a table of phases, and sets other operations aside.
+    """Applies the feed's upserts and deletes to a table of phases, and sets other operations aside, each once.
 
     The table goes by `change_id` and remembers deletions, so changes may arrive in any order.
     """
@@ -64,10 +62,10 @@ class FeedUpsert(StreamJob):
         super().__init__(spark, folder)
         columns = StructType([CHANGE["change_id"], *PHASE])
         self.phases = KeyedTable(spark, f"{folder}/phases", columns, PHASE_KEY, sequence="change_id")
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside", CHANGE)
+        self.set_aside = PartitionedTable(spark, f"{folder}/set_aside", CHANGE)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.set_aside.write(number, batch.where(~feed.has_known_op()))
+        record_unseen(self.set_aside, number, feed.unknown_changes(batch), ["change_id"])
         self.phases.apply(number, feed.winning_changes(batch).withColumn("deleted", F.col("op") == feed.DELETE))
 
     def result(self) -> DataFrame:

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phaselens.operators.running import Folds, folded
@@ -63,20 +62,6 @@ def publish_state(table: VersionedTable, number: int, rows: DataFrame) -> None:
     table.write(number, staged(rows))
 
 
-def record_unseen(seen: VersionedTable, number: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the rows whose keys no earlier batch had to `seen`, and return them. Rows of one key must be copies.
-
-    Without a watermark every key must be remembered for good, which suits a table better than a
-    state store. Only the part of it that overlaps the batch in the first key is read.
-    """
-    fresh = rows.distinct()
-    if earlier := seen.versions(before=number):
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        fresh = fresh.join(seen.read(earlier).where(F.col(keys[0]).between(low, high)), list(keys), "anti")
-    seen.write(number, fresh.sortWithinPartitions(keys[0]))
-    return seen.read([number])
-
-
 def accumulate(table: VersionedTable, number: int, rows: DataFrame, folds: Folds) -> None:
     """Publish a new version of a small summary table: the last one with `rows` folded in."""
     keys = [name for name in table.schema.names if name not in folds]

@@ -7,9 +7,11 @@ from phaselens.analysis.jobs import heaviest_jobs, job_totals
 from phaselens.analysis.patterns import pattern_time_rows, pattern_time_totals
 from phaselens.functions import phase
 from phaselens.functions.instants import DAY, HOUR, period_start, utc_day
+from phaselens.operators.staging import staged
 from phaselens.schema import PHASE, PHASE_KEY
+from phaselens.sources.partitioned import DAYS_PER_PART, KeyedTable, PartitionedTable, record_unseen
 from phaselens.sources.versioned import VersionedTable, no_rows
-from phaselens.streaming.job import StreamJob, accumulate, publish_state, record_unseen
+from phaselens.streaming.job import StreamJob, accumulate, publish_state
 
 
 class PatternShares(StreamJob):
@@ -37,25 +39,47 @@ class PatternShares(StreamJob):
 
 
 class TopJobs(StreamJob):
-    """The jobs with the most access time. Totals can fall as well as rise, so the state has one for every job."""
+    """The `k` jobs with the most access time. A batch brings only the totals that have changed.
+
+    Totals can fall as well as rise, so a `reserve` of runners-up is kept behind the leaders. All totals
+    are looked at again only when so many of these have fallen that fewer than `k` are known to be on top.
+    """
 
     reads = ("duration", "patterns", "jobs")
-    output_mode = "complete"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10, reserve: int = 100):
         super().__init__(spark, folder)
         self.k = k
+        self.reserve = reserve
+        self.totals = KeyedTable(spark, f"{folder}/totals", "job_id bigint, total_duration bigint", ["job_id"])
         self.leaders = VersionedTable(spark, f"{folder}/leaders", "rank int, job_id bigint, total_duration bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return job_totals(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        publish_state(self.leaders, number, heaviest_jobs(batch, self.k))
+        changed = staged(batch)
+        self.totals.apply(number, changed)
+        contenders = self._known_to_lead(self.leaders.latest(before=number), changed)
+        if contenders.limit(self.k).count() < self.k:
+            contenders = self.totals.read(before=number + 1)
+        self.leaders.write(number, heaviest_jobs(contenders, self.k + self.reserve))
 
     def result(self) -> DataFrame:
         """The current list."""
-        return self.leaders.latest()
+        return self.leaders.latest().where(F.col("rank") <= self.k)
+
+    @staticmethod
+    def _known_to_lead(listed: DataFrame, changed: DataFrame) -> DataFrame:
+        """The jobs that do as well as the last of the old list did, which no job outside of these two tables can."""
+        last = listed.orderBy(F.desc("rank")).first()
+        if last is None:
+            return changed
+        renewed = changed.join(F.broadcast(listed), "job_id", "semi")
+        current = listed.drop("rank").join(renewed, "job_id", "anti").unionByName(changed)
+        total, floor = F.col("total_duration"), last.total_duration
+        return current.where((total > floor) | ((total == floor) & (F.col("job_id") <= last.job_id)))
 
 
 class HourlyActivity(StreamJob):
@@ -63,11 +87,11 @@ class HourlyActivity(StreamJob):
 
     reads = (*PHASE_KEY, "duration", "patterns")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, days_per_part: int = DAYS_PER_PART):
         super().__init__(spark, folder)
         identity = "start_us bigint, end_us bigint, duration bigint, state string"
         measures = "n_phases bigint, total_duration bigint, max_duration bigint"
-        self.seen = VersionedTable(spark, f"{folder}/seen", identity)
+        self.seen = PartitionedTable(spark, f"{folder}/seen", identity, "start_us", days_per_part)
         self.hours = VersionedTable(spark, f"{folder}/hours", f"hour_start_us bigint, state string, {measures}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -93,10 +117,11 @@ class FeedDelay(StreamJob):
 
     reads = ("change_id", "received_at", "end_us")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, days_per_part: int = DAYS_PER_PART):
         super().__init__(spark, folder)
         measures = "n_changes bigint, n_over_hour bigint, n_over_day bigint, max_delay_us bigint"
-        self.seen = VersionedTable(spark, f"{folder}/seen", "change_id bigint, end_us bigint, delay bigint")
+        identity = "change_id bigint, end_us bigint"
+        self.seen = PartitionedTable(spark, f"{folder}/seen", identity, "end_us", days_per_part)
         self.days = VersionedTable(spark, f"{folder}/days", f"day date, {measures}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

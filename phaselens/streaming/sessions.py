@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from phaselens.analysis.jobs import job_phases
 from phaselens.functions import phase
-from phaselens.functions.instants import MINUTE, period_index
+from phaselens.functions.instants import DAY, MINUTE, period_index
 from phaselens.operators.joins import lookup
 from phaselens.operators.running import folded
-from phaselens.operators.staging import staged_and_measured
-from phaselens.sources.versioned import KeyedTable
+from phaselens.operators.staging import staged
+from phaselens.sources.partitioned import DAYS_PER_PART, Extent, KeyedTable
 from phaselens.streaming.job import StreamJob
 
 _MERGE = {"first_start_us": "min", "last_start_us": "max", "n_phases": "sum", "total_duration": "sum"}
@@ -18,17 +18,25 @@ _MERGE = {"first_start_us": "min", "last_start_us": "max", "n_phases": "sum", "t
 class JobSessions(StreamJob):
     """Groups the starts of a job's active phases into sessions without a gap of more than `gap_us`.
 
-    A batch is first reduced to one piece of a session per job and stretch of `gap_us`. What has to be
-    ordered for a job therefore depends on how long it ran, not on how many phases it has.
+    A batch is first reduced to one piece of a session per job and stretch of `gap_us`, and is merged with
+    just the stored sessions that it comes within `gap_us` of. Sessions are stored cut at midnight, so what
+    has to be ordered is bounded by one day of one job, however long the job runs.
     """
 
     reads = ("start_us", "duration", "patterns", "jobs")
 
-    def __init__(self, spark: SparkSession, folder: str, gap_us: int = MINUTE):
+    def __init__(self, spark: SparkSession, folder: str, gap_us: int = MINUTE, days_per_part: int = DAYS_PER_PART):
         super().__init__(spark, folder)
         self.gap_us = gap_us
-        columns = ", ".join(f"{name} bigint" for name in ("job_id", *_MERGE))
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", columns, ["job_id", "first_start_us"])
+        self.sessions = KeyedTable(
+            spark,
+            f"{folder}/sessions",
+            ", ".join(f"{name} bigint" for name in ("job_id", *_MERGE)),
+            keys=["job_id", "first_start_us"],
+            instant="first_start_us",
+            days_per_part=days_per_part,
+        )
+        self._day = period_index("first_start_us", DAY).alias("day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return job_phases(stream.where(phase.is_active()), "start_us", "duration").selectExpr(
@@ -40,27 +48,45 @@ class JobSessions(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        slots = batch.groupBy("job_id", period_index("first_start_us", self.gap_us)).agg(*folded(_MERGE))
-        arrived, n_arrived = staged_and_measured(slots.selectExpr("job_id", *_MERGE, "true AS is_new"), "count(*)")
-        jobs = arrived.select("job_id").distinct()
-        stored = lookup(self.sessions.read(before=number), jobs, ["job_id"], "semi", n_arrived)
-        self.sessions.apply(number, self._changes(arrived.unionByName(stored.withColumn("is_new", F.lit(False)))))
+        slots = batch.groupBy("job_id", self._day, period_index("first_start_us", self.gap_us)).agg(*folded(_MERGE))
+        arrived = staged(slots.selectExpr("job_id", "day", *_MERGE, "true AS is_new"))
+        stored = self._stored_near(arrived, number).selectExpr("job_id", "day", *_MERGE, "false AS is_new")
+        self.sessions.apply(number, self._changes(arrived.union(stored)))
 
     def result(self) -> DataFrame:
-        """All sessions, including those that may still grow."""
-        return self.sessions.read()
+        """All sessions, including those that may still grow. Only the pieces around midnight are left to be joined."""
+        pieces, gap = self.sessions.read(), self.gap_us
+        at_midnight = F.expr(f"pmod(first_start_us, {DAY}) < {gap:d} OR pmod(last_start_us, {DAY}) >= {DAY - gap:d}")
+        joined = self._labelled(pieces.where(at_midnight), "job_id").groupBy("job_id", "session").agg(*folded(_MERGE))
+        return pieces.where(~at_midnight).union(joined.drop("session"))
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that new pieces open or extend, and deletions for the stored sessions that those swallow."""
-        in_order = Window.partitionBy("job_id").orderBy("first_start_us")
+    def _stored_near(self, arrived: DataFrame, number: int) -> DataFrame:
+        """The stored sessions within reach of the pieces that a job has on their day."""
+        touched = self.sessions.extents(arrived).items()
+        extents = {part: Extent(n, first - first % DAY, last + 2 * self.gap_us) for part, (n, first, last) in touched}
+        reach = arrived.groupBy("job_id", "day").agg(
+            (F.min("first_start_us") - self.gap_us).alias("earliest"),
+            (F.max("last_start_us") + self.gap_us).alias("latest"),
+        )
+        stored = self.sessions.read_within(extents, before=number).select("*", self._day)
+        nearby = lookup(stored, reach, ["job_id", "day"], table_rows=sum(extent.n_rows for _, extent in touched))
+        return nearby.where("last_start_us >= earliest AND first_start_us <= latest")
+
+    def _labelled(self, pieces: DataFrame, *keys: str) -> DataFrame:
+        """The pieces with the start of their `session` among those of the same keys."""
+        in_order = Window.partitionBy(*keys).orderBy("first_start_us")
         reach = F.max("last_start_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.when(F.col("first_start_us") - reach <= self.gap_us, None).otherwise(F.col("first_start_us"))
-        labelled = pieces.withColumn("opens", opens).withColumn("session", F.max("opens").over(in_order))
+        return pieces.withColumn("opens", opens).withColumn("session", F.max("opens").over(in_order))
+
+    def _changes(self, pieces: DataFrame) -> DataFrame:
+        """The sessions that new pieces open or extend, and deletions for the stored sessions that those swallow."""
         # A piece adds to its session. One that is stored under another start also gives up that row.
         targets = "if(is_new OR first_start_us = session, array(session), array(session, first_start_us))"
         return (
-            labelled.withColumn("target", F.explode(F.expr(targets)))
-            .groupBy("job_id", "target")
+            self._labelled(pieces, "job_id", "day")
+            .withColumn("target", F.explode(F.expr(targets)))
+            .groupBy("job_id", "day", "target")
             .agg(*folded(_MERGE), F.expr("any(target != session) AS deleted"), F.expr("any(is_new) AS has_grown"))
             .where("deleted OR has_grown")
         )

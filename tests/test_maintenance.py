@@ -11,12 +11,13 @@ from phaselens.functions.instants import DAY
 from phaselens.maintenance.audits import audit_files, audit_phases
 from phaselens.maintenance.feed import JobTotals, MergedTrace, apply_feed, winning_changes
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
-from phaselens.maintenance.repair import repair_phases
+from phaselens.maintenance.repair import quarantined_phases, repair_phases
 from phaselens.reports.catalog import REPORTS
 from phaselens.schema import CHANGE, TRACE_LINE
+from phaselens.sources.partitioned import KeyedTable
 from phaselens.sources.tables import read_phase_feed, read_phases
 from phaselens.sources.trace_text import MalformedTraceError, parse_phases, read_trace_files
-from phaselens.sources.versioned import KeyedTable, VersionedTable
+from phaselens.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
 from tests.made_up import HEADER, change, frame, numbered_lines, phase
 
@@ -40,15 +41,24 @@ def test_a_version_is_written_once_and_unseen_until_finished(spark, tmp_path):
     assert_same_rows(table.latest().collect(), [(5,)])
 
 
-def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2)
+def test_the_next_version_is_found_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("phaselens.sources.folders.matching")
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in range(20):
+        assert table.next_version() == version
+        Path(table.path(version)).mkdir()
+        Path(table.path(version), table.marker).touch()
+
+
+def test_a_keyed_table_follows_upserts_and_deletes_through_compactions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     expected = {}
     for version, changes in enumerate([{1: 1, 2: 2}, {1: None, 3: 3}, {2: 5}, {1: 7, 9: None}, {3: None}]):
         rows = [(key, value, value is None) for key, value in changes.items()]
-        table.apply(version, frame(spark, rows, table.changes.schema))
+        table.apply(version, frame(spark, rows, "key int, value int, deleted boolean"))
         expected |= changes
         assert_same_rows(table.read().collect(), [entry for entry in expected.items() if entry[1] is not None])
-    assert table.snapshots.versions() == [1, 3]
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"version=3", "version=4"}
     assert_same_rows(table.read(before=3).collect(), [(2, 5), (3, 3)])
 
 
@@ -88,6 +98,23 @@ def test_repair_mends_every_kind_of_fault(spark, awkward_dir):
     assert not any(row.violations for row in audit_phases(repair_phases(phases)).collect())
 
 
+def test_repair_accounts_for_every_row(spark):
+    lost = {
+        "reversed_interval": phase(9, 8),
+        "superseded": phase(0, 1, jobs=[11]),
+        "unknown_pattern": phase(1, 2, [1, 99]),
+        "work_while_idle": phase(2, 3, [-1, 3]),
+    }
+    phases = frame(spark, [phase(0, 1, jobs=[10, 11]), phase(0, 1, jobs=[11, None, 10], duration=7), *lost.values()])
+    repaired = repair_phases(phases)
+    assert_same_rows(
+        repaired.select("start_us", "duration", "patterns", "jobs", "source_rows").collect(),
+        [(0, 1, [1], [10, 11], 3), (1, 1, [1], [10], 1), (2, 1, [-1], [-1], 1)],
+    )
+    originals = frame(spark, list(lost.values())).collect()
+    assert_same_rows(quarantined_phases(phases, repaired).collect(), [(*row, why) for row, why in zip(originals, lost)])
+
+
 def test_a_stopped_merge_leaves_the_earlier_trace_and_can_be_repeated(spark, tmp_path):
     trace = MergedTrace(spark, str(tmp_path))
     phases = frame(spark, [phase(0, 1), phase(0, 1), phase(1, 2), phase(2, 3)])
@@ -97,7 +124,7 @@ def test_a_stopped_merge_leaves_the_earlier_trace_and_can_be_repeated(spark, tmp
 
     failing = MergedTrace(spark, str(tmp_path))
     fault = F.expr("if(start_us = 2, raise_error('disk full'), 1)")
-    failing.rows.append = lambda rows: trace.rows.append(rows.withColumn("ndays", fault))
+    failing.rows.replace = lambda at, rows, *rest: trace.rows.replace(at, rows.withColumn("ndays", fault), *rest)
     with pytest.raises(PySparkException, match="disk full"):
         failing.merge(phases, feed)
     assert_same_rows(trace.read().collect(), phases.collect())
@@ -132,10 +159,28 @@ def test_refreshed_totals_equal_recomputed_ones_despite_stops_and_overlapping_fe
     first_part = feed.where("change_id % 3 = 0")
     totals.refresh(phases, first_part)
     # What a refresh leaves behind if it stops between logging its changes and updating the totals.
-    totals.log.append(winning_changes(feed.where("change_id % 3 = 1")))
+    totals.log.apply(totals.log.next_version(), winning_changes(feed.where("change_id % 3 = 1")))
 
     totals.refresh(apply_feed(phases, first_part), feed.where("change_id % 3 != 1"))
     assert_same_rows(totals.read().where("total_duration != 0").collect(), expected)
 
     assert totals.refresh(phases, feed).isEmpty()
     assert_same_rows(totals.read().where("total_duration != 0").collect(), expected)
+
+
+def test_a_second_merge_follows_a_trace_that_has_grown_and_shrunk(spark, tmp_path):
+    trace = MergedTrace(spark, str(tmp_path), days_per_part=1)
+    first, second, third, late = (phase(start, start + 1) for start in (0, DAY, 2 * DAY, 5))
+    trace.merge(frame(spark, [first, second, third]), frame(spark, [change(1, "delete", first)], CHANGE))
+    trace.merge(frame(spark, [first, second, late, phase(9 * DAY, 9 * DAY)]), frame(spark, [], CHANGE))
+    assert_same_rows(trace.read().select("start_us").collect(), [(5,), (DAY,), (9 * DAY,)])
+    assert {folder.name for folder in Path(trace.rows.path(1)).glob("part=*")} == {"part=0", "part=9"}
+
+
+def test_totals_follow_a_trace_that_has_grown_and_shrunk(spark, tmp_path):
+    totals = JobTotals(spark, str(tmp_path))
+    totals.refresh(frame(spark, [phase(0, 1), phase(1, 3, jobs=[11])]), frame(spark, [], CHANGE))
+    added = phase(100, 200)
+    changed = totals.refresh(frame(spark, [phase(0, 1), added]), frame(spark, [change(1, "delete", added)], CHANGE))
+    assert_same_rows(changed.collect(), [(10, 101, 1, -100)])
+    assert_same_rows(totals.read().collect(), [(10, 1)])

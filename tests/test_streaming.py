@@ -1,20 +1,23 @@
 """Streaming jobs under late rows, repeated deliveries and crashes. The input is made up."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from phaselens.functions.instants import HOUR, MINUTE
+from phaselens.functions.instants import DAY, HOUR, MINUTE
 from phaselens.plans.presentation import flat
 from phaselens.plans.specification import specification
 from phaselens.schema import CHANGE, PHASE
 from phaselens.sources.tables import read_pattern_searches
+from phaselens.sources.versioned import Versions
 from phaselens.streaming.alerts import PatternWatch
 from phaselens.streaming.ingest import FeedUpsert, TraceFileIngest, TraceIngest
 from phaselens.streaming.monitors import FeedDelay, HourlyActivity, PatternShares, TopJobs
 from phaselens.streaming.sessions import JobSessions
 from phaselens.streaming.sources import watch_folder, watch_trace_files
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import HEADER, SCHEMAS, awkward_tables, change, phase, write_rows, write_tables
+from tests.made_up import HEADER, SCHEMAS, awkward_tables, change, frame, phase, write_rows, write_tables
 
 
 def deliver(job, inbox, rows, columns=PHASE):
@@ -81,6 +84,7 @@ def test_an_older_upsert_does_not_undo_a_delete(spark, tmp_path):
     job = FeedUpsert(spark, str(tmp_path / "job"))
     deliver(job, tmp_path / "inbox", [change(5, "delete", phase(0, 1)), change(9, "probe", phase(0, 1))], CHANGE)
     deliver(job, tmp_path / "inbox", [change(4, "upsert", phase(0, 1)), change(3, "upsert", phase(1, 2))], CHANGE)
+    deliver(job, tmp_path / "inbox", [change(9, "probe", phase(0, 1))] * 2, CHANGE)
     assert [row.asDict() for row in job.result().collect()] == [{"change_id": 3, **phase(1, 2, [1], [10])}]
     assert [row.op for row in job.set_aside.read().collect()] == ["probe"]
 
@@ -99,3 +103,35 @@ def test_a_job_leaves_the_top_list_when_its_total_falls(spark, tmp_path):
     assert_same_rows(job.result().collect(), [(1, 1, 9)])
     deliver(job, tmp_path / "inbox", [phase(9, 1, jobs=[1])])
     assert_same_rows(job.result().collect(), [(1, 2, 5)])
+
+
+def test_the_top_list_stays_exact_when_its_reserve_runs_out(spark, tmp_path):
+    rng, totals, job = random.Random(3), {}, TopJobs(spark, str(tmp_path), k=2, reserve=1)
+    for number, jobs in enumerate([range(9), None, [8], None, range(4)]):
+        ranked = sorted(totals, key=lambda id: (-totals[id], id))
+        changed = {id: rng.randrange(4) for id in jobs} if jobs else dict.fromkeys(ranked[:2], -number)
+        job.write_batch(frame(spark, list(changed.items()), "job_id bigint, total_duration bigint"), number)
+        totals = {**totals, **changed}
+        expected = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[:2]
+        assert [row[1:] for row in sorted(job.result().collect())] == expected
+
+
+def test_a_session_continues_across_midnight_and_parts(spark, tmp_path):
+    job = JobSessions(spark, str(tmp_path / "job"), days_per_part=1)
+    deliver(job, tmp_path / "inbox", [phase(start, start + 1) for start in (DAY - 1, DAY + 2 * MINUTE - 1, 2 * DAY)])
+    deliver(job, tmp_path / "inbox", [phase(DAY + MINUTE - 1, DAY + MINUTE)])
+    assert_same_rows(job.result().collect(), [(10, DAY - 1, DAY + 2 * MINUTE - 1, 3, 3), (10, 2 * DAY, 2 * DAY, 1, 1)])
+
+
+@pytest.mark.parametrize("job_type", [HourlyActivity, JobSessions])
+def test_a_batch_reads_few_folders_and_a_late_row_only_those_of_its_part(spark, tmp_path, monkeypatch, job_type):
+    job, read_folders, opened = job_type(spark, str(tmp_path), days_per_part=1), Versions._read_folders, []
+    monkeypatch.setattr(Versions, "_read_folders", lambda own, paths: opened.extend(paths) or read_folders(own, paths))
+    batches = [[0, DAY, 2 * DAY], *([3 * DAY + hour * HOUR] for hour in range(7)), [0, 4 * DAY]]
+    for number, starts in enumerate(batches):
+        opened.clear()
+        job.write_batch(job.prepare(frame(spark, [phase(start, start + 1) for start in starts])), number)
+        segments = {path for path in opened if "part=" in path}
+        assert len(segments) <= 3
+    assert [path.rpartition("/")[2] for path in segments] == ["part=0"]
+    assert job.result().count() == 11
