@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType
 
 from phaselens.functions.phase import comma_list
-from phaselens.schema import PHASE
+from phaselens.schema import PHASE, PHASE_KEY
 
 BLANK, HEADER, SHORT, BAD_NUMBER, WELL_FORMED = "blank", "header", "short", "bad_number", "phase"
 MALFORMED = (SHORT, BAD_NUMBER)
@@ -54,6 +54,12 @@ def exported_line() -> Column:
     return F.concat(F.lit("("), F.concat_ws("/", start, end), F.lit(","), F.concat_ws("/", *rest), F.lit(")"))
 
 
+def exported_key() -> list[Column]:
+    """The start and the end of the phase in an exported line."""
+    bounds = F.split("line", "[(/,]", len(PHASE_KEY) + 2)
+    return [bounds[place].cast("bigint").alias(name) for place, name in enumerate(PHASE_KEY, start=1)]
+
+
 def rendered_line() -> Column:
     """The trace line for the columns of a typed phase. Nulls become empty fields."""
     texts = (

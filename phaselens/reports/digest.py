@@ -1,67 +1,96 @@
-"""The one pass over trace text that serves any number of reports."""
+"""The passes over trace text: one that serves any number of reports, and one that exports matching lines."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from phaselens.functions.checksum import checksum_term
 from phaselens.functions.phase import has_all_patterns
-from phaselens.functions.trace_line import MALFORMED
+from phaselens.functions.trace_line import MALFORMED, exported_line
 from phaselens.operators.staging import staged_table
 from phaselens.reports.catalog import EXPORT, REPORTS, Report
 from phaselens.reports.tallies import Tally, add_up
-from phaselens.schema import PHASE, REJECTED_LINE
-from phaselens.sources import trace_text
+from phaselens.schema import PHASE, REJECTED_LINE, TRACE_LINE
+from phaselens.sources import folders, trace_text
 
 MISCOUNTED = "miscounted_patterns"
 
-# Lines that must be kept whole ride along as tallies of their own, and so does the count of each report's phases.
-_SET_ASIDE, _MATCHES, _USES = "set_aside", "matches", "uses"
+# Lines that are set aside ride along as a tally, and so do the count of each report's phases and the checksum.
+_SET_ASIDE, _USES, _CHECKSUM = "set_aside", "uses", "checksum"
 
 
 class TraceDigest:
     """All that the given reports need from trace lines, stored in the shared folder.
 
-    `n_phases` has the number of phases that each report draws on. `n_set_aside` counts the lines that
-    could not be used, and `n_malformed` those of them that are no phases at all.
+    `counts` has `n_lines`, their `checksum`, `n_malformed`, `n_miscounted`, and under the id of each
+    report the number of phases that it draws on.
     """
 
-    def __init__(self, lines: DataFrame, reports: Sequence[str], patterns: Sequence[int] = ()):
-        summaries = {report: REPORTS[report] for report in reports if report != EXPORT}
+    def __init__(self, lines: DataFrame, reports: Sequence[str]):
+        summaries = {report: REPORTS[report] for report in reports}
         columns = {"reason": _reason(summaries.values()), "source_partition": F.spark_partition_id()}
-        uses = {report: summary.draws_on for report, summary in summaries.items()}
-        tallies = list(dict.fromkeys(summary.tally for summary in summaries.values()))
-        tallies.append(_whole_lines(_SET_ASIDE, "reason IS NOT NULL"))
-        if EXPORT in reports:
-            columns["is_match"], uses[EXPORT] = has_all_patterns(patterns), "is_match"
-            tallies.append(_whole_lines(_MATCHES, "is_match"))
-        used_by = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(uses.values()))
-        tallies.append(Tally(_USES, "true", value=used_by))
+        used_by = [f"if({summary.draws_on}, {1 << bit}, 0)" for bit, summary in enumerate(summaries.values())]
+        tallies = [
+            *dict.fromkeys(summary.tally for summary in summaries.values()),
+            # Equal lines without numbers are counted together, but never beyond the partition they were read in.
+            Tally(_SET_ASIDE, "reason IS NOT NULL", value="source_partition", details=tuple(REJECTED_LINE.names)),
+            Tally(_USES, "true", value=" + ".join(["0", *used_by])),
+            Tally(_CHECKSUM, "true", amount=checksum_term("line")),
+        ]
 
         # Spark converts only the fields that these tallies read. The others are merely checked.
         typed = trace_text.with_fields(trace_text.classify_lines(lines), PHASE.names).withColumns(columns)
         observation = Observation()
-        sums = add_up(typed, tallies, trace_text.is_well_formed()).observe(observation, *_counters(uses))
+        sums = add_up(typed, tallies, trace_text.is_well_formed()).observe(observation, *_counters(reports))
         self._sums = staged_table(sums, partition_by=["tally"])
-        counts = {name: count or 0 for name, count in observation.get.items()}
-        self.n_phases = {report: counts[report] for report in uses}
-        self.n_set_aside, self.n_malformed = counts["n_set_aside"], counts["n_malformed"]
+        self.counts = {name: count or 0 for name, count in observation.get.items()}
 
     def tally(self, tally: Tally) -> DataFrame:
         """One of the reports' tallies."""
         return self._sums.where(f"tally = '{tally.name}'").select("key", "value", "amount")
 
-    def set_aside(self) -> DataFrame:
-        """The lines that could not be used, with their origin and the `reason`."""
-        return self._lines(_SET_ASIDE)
+    def malformed(self) -> DataFrame:
+        """The lines that are no phases, with their origin and the `reason`."""
+        return self._set_aside(*MALFORMED)
 
-    def matches(self) -> DataFrame:
-        """The lines that the export searches for."""
-        return self._lines(_MATCHES)
+    def miscounted(self) -> DataFrame:
+        """The phases that a report could not use, with their origin and the `reason`."""
+        return self._set_aside(MISCOUNTED)
 
-    def _lines(self, tally: str) -> DataFrame:
-        copies = self._sums.where(f"tally = '{tally}'").selectExpr("*", "explode(sequence(1, amount))")
-        return copies.select(REJECTED_LINE.names)
+    def _set_aside(self, *reasons: str) -> DataFrame:
+        lines = self._sums.where((F.col("tally") == _SET_ASIDE) & F.col("reason").isin(*reasons))
+        return lines.selectExpr("*", "explode(sequence(1, amount))").select(REJECTED_LINE.names)
+
+
+class TraceExport:
+    """The lines that have all the patterns, formatted and written to `folder` by the tasks that read them.
+
+    Malformed lines are written beside them in the same pass. `counts` is like that of a `TraceDigest`.
+    """
+
+    def __init__(self, lines: DataFrame, patterns: Sequence[int], draft: str):
+        typed = trace_text.with_fields(trace_text.classify_lines(lines), ["patterns"])
+        observation = Observation()
+        marked = typed.withColumn("is_match", has_all_patterns(patterns)).observe(
+            observation,
+            F.count("*").alias("n_lines"),
+            F.expr(f"coalesce(sum({checksum_term('line')}), 0) AS checksum"),
+            F.count_if(trace_text.is_malformed()).alias("n_malformed"),
+            F.count_if("is_match").alias(EXPORT),
+        )
+        rejected = F.to_json(F.struct(*TRACE_LINE.names, F.col("kind").alias("reason")))
+        wanted = marked.where(F.col("is_match") | trace_text.is_malformed())
+        texts = wanted.select("is_match", F.when(F.col("is_match"), exported_line()).otherwise(rejected))
+        texts.write.partitionBy("is_match").text(draft)
+        self.counts = observation.get
+        self.folder = f"{draft}/is_match=true"
+        self._spark, self._rejected = lines.sparkSession, f"{draft}/is_match=false"
+        folders.make(self._spark, self.folder)
+
+    def malformed(self) -> DataFrame:
+        """The lines that are no phases, with their origin and the `reason`, if there are any."""
+        return self._spark.read.schema(REJECTED_LINE).json(folders.escaped(self._rejected))
 
 
 def _reason(reports: Iterable[Report]) -> Column:
@@ -72,12 +101,8 @@ def _reason(reports: Iterable[Report]) -> Column:
     return reason
 
 
-def _whole_lines(name: str, applies: str) -> Tally:
-    # Equal lines without numbers are counted together, but never beyond the partition they were read in.
-    return Tally(name, applies, value="source_partition", details=tuple(REJECTED_LINE.names))
-
-
 def _counters(reports: Iterable[str]) -> list[Column]:
     tests = {report: f"tally = '{_USES}' AND getbit(value, {bit}) = 1" for bit, report in enumerate(reports)}
-    tests |= {"n_set_aside": f"tally = '{_SET_ASIDE}'", "n_malformed": f"reason IN {MALFORMED}"}
+    tests |= {"n_lines": f"tally = '{_USES}'", "checksum": f"tally = '{_CHECKSUM}'"}
+    tests |= {"n_malformed": f"reason IN {MALFORMED}", "n_miscounted": f"reason = '{MISCOUNTED}'"}
     return [F.expr(f"sum(if({test}, amount, 0))").alias(name) for name, test in tests.items()]

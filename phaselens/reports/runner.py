@@ -1,30 +1,34 @@
 """The report job: from trace lines to one folder per report.
 
-However many reports are asked for, the text is read once, into a `TraceDigest`. The reports are then
-computed from that and written side by side.
+However many summary reports are asked for, the text is read once, into a `TraceDigest`. The reports are
+then computed from that and written side by side. The export is a plain filter with a pass of its own.
 """
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phaselens.functions.trace_line import exported_line, typed_field
+from phaselens.functions.trace_line import exported_key
 from phaselens.operators.staging import staged
 from phaselens.reports.catalog import EXPORT, REPORTS, Report, folder_name, reports_for
-from phaselens.reports.digest import MISCOUNTED, TraceDigest
+from phaselens.reports.digest import TraceDigest, TraceExport
 from phaselens.schema import PHASE_KEY, REJECTED_LINE
 from phaselens.sources import folders, trace_text
-from phaselens.sources.text_output import write_lines, write_ordered_file
+from phaselens.sources.text_output import write_ordered_file
 from phaselens.sources.versioned import VersionedTable
 
 SUMMARY = "_summary.json"
 """Written last into a report's folder, with its counts. A folder without it is unfinished."""
 
+_INPUT_NOTE = "_input.json"
+_MALFORMED_VERSION, _MISCOUNTED_VERSION = 0, 1
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -52,36 +56,42 @@ def answer_questions(
 def write_reports(
     lines: DataFrame, reports: Sequence[str], root: str, options: ReportOptions = ReportOptions()
 ) -> dict[str, DataFrame]:
-    """Write reports by id, each into its own folder under `root`, and return the results written."""
+    """Write reports by id, each into its own folder under `root`, and return the results written.
+
+    A root holds the reports of one trace, so lines that differ from those of an earlier run are refused.
+    """
     spark = lines.sparkSession
     pending = _pending_folders(spark, reports, root, options)
-    if not pending:
-        return {}
-    digest = TraceDigest(lines, list(pending), options.patterns)
-    if options.strict and digest.n_malformed:
-        trace_text.fail_on_rejected(digest.set_aside().where(F.col("reason") != MISCOUNTED))
-
-    def set_aside() -> None:
-        if digest.n_set_aside:
-            set_aside_lines(spark, root).append(digest.set_aside())
-
-    def write(report: str) -> DataFrame:
-        writer = partial(_write_export, options) if report == EXPORT else partial(_write_report, REPORTS[report])
-        result = writer(digest, pending[report])
-        # A report is finished only once the lines it leaves out are on record.
-        setting_aside.result()
-        left_out = {"n_malformed": digest.n_malformed, "n_set_aside": digest.n_set_aside}
-        folders.write_note(spark, f"{pending[report]}/{SUMMARY}", {"n_phases": digest.n_phases[report], **left_out})
-        return result
-
-    with ThreadPoolExecutor(len(pending) + 1) as pool:
-        setting_aside = pool.submit(inheritable_thread_target(spark)(set_aside))
-        writing = {report: pool.submit(inheritable_thread_target(spark)(write), report) for report in pending}
+    summaries = [report for report in pending if report != EXPORT]
+    with ExitStack() as drafts, ThreadPoolExecutor(len(pending) + 1) as pool:
+
+        def start(task: Callable, *arguments) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(task), *arguments)
+
+        def write(report: str) -> DataFrame:
+            folder, source = pending[report], passes[-1 if report == EXPORT else 0].result()
+            folders.claim(spark, folder, SUMMARY)
+            if report == EXPORT:
+                result = _write_export(spark, source, folder, options.single_file)
+            else:
+                result = _write_report(REPORTS[report], source, folder)
+            # A report is finished only once the lines it leaves out are on record.
+            setting_aside.result()
+            folders.write_note(spark, f"{folder}/{SUMMARY}", _summary(report, source.counts))
+            return result
+
+        passes = [] if list(pending) == [EXPORT] else [start(TraceDigest, lines, summaries)]
+        if EXPORT in pending:
+            draft = drafts.enter_context(folders.draft_folder(spark, root))
+            passes.append(start(TraceExport, lines, options.patterns, draft))
+        _check_input(spark, passes[0].result(), root, options.strict)
+        setting_aside = start(_set_aside, spark, passes[0].result(), root)
+        writing = {report: start(write, report) for report in pending}
     return {report: future.result() for report, future in writing.items()}
 
 
 def set_aside_lines(spark: SparkSession, root: str) -> VersionedTable:
-    """The lines that reports under `root` could not use, with one version for each run that met any."""
+    """The lines that reports under `root` could not use, each once however often the run was resumed."""
     return VersionedTable(spark, f"{root}/_set_aside", REJECTED_LINE)
 
 
@@ -91,7 +101,7 @@ def list_outputs(spark: SparkSession, reports: Sequence[str], root: str, pattern
     def entries(report: str) -> DataFrame:
         name = folder_name(report, patterns)
         n_phases = folders.read_note(spark, f"{root}/{name}/{SUMMARY}")["n_phases"]
-        return spark.read.text(folders.escaped(f"{root}/{name}")).selectExpr(
+        return _read_lines(spark, f"{root}/{name}").selectExpr(
             f"'{report}' AS report", f"'{name}' AS folder", "count(*) AS n_lines", f"{n_phases:d}L AS n_phases"
         )
 
@@ -101,13 +111,36 @@ def list_outputs(spark: SparkSession, reports: Sequence[str], root: str, pattern
 def _pending_folders(spark: SparkSession, reports: Sequence[str], root: str, options: ReportOptions) -> dict[str, str]:
     wanted = {report: f"{root}/{folder_name(report, options.patterns)}" for report in reports}
     if options.resume:
-        return {report: folder for report, folder in wanted.items() if folders.claim(spark, folder, SUMMARY)}
+        return {report: path for report, path in wanted.items() if not folders.exists(spark, f"{path}/{SUMMARY}")}
     taken = [folder for folder in wanted.values() if folders.exists(spark, folder)]
     if taken:
         raise FileExistsError(f"refusing to overwrite {', '.join(taken)}")
     return wanted
 
 
+def _check_input(spark: SparkSession, source: TraceDigest | TraceExport, root: str, strict: bool) -> None:
+    if strict and source.counts["n_malformed"]:
+        trace_text.fail_on_rejected(source.malformed())
+    identity, note = {name: source.counts[name] for name in ("n_lines", "checksum")}, f"{root}/{_INPUT_NOTE}"
+    if not folders.exists(spark, note):
+        folders.write_note(spark, note, identity)
+    elif folders.read_note(spark, note) != identity:
+        raise ValueError(f"{root} holds reports on a different trace; give this one a new folder")
+
+
+def _set_aside(spark: SparkSession, source: TraceDigest | TraceExport, root: str) -> None:
+    if source.counts["n_malformed"]:
+        set_aside_lines(spark, root).write(_MALFORMED_VERSION, source.malformed())
+    if source.counts.get("n_miscounted"):
+        set_aside_lines(spark, root).write(_MISCOUNTED_VERSION, source.miscounted())
+
+
+def _summary(report: str, counts: dict[str, int]) -> dict[str, int]:
+    n_malformed = counts["n_malformed"]
+    n_unusable = counts["n_miscounted"] if report != EXPORT and REPORTS[report].sets_aside else 0
+    return {"n_phases": counts[report], "n_malformed": n_malformed, "n_set_aside": n_malformed + n_unusable}
+
+
 def _write_report(report: Report, digest: TraceDigest, folder: str) -> DataFrame:
     result = staged(report.compute(digest.tally(report.tally)))
     body = result.select(F.struct(*report.order).alias("place"), F.posexplode(report.lines()).alias("index", "line"))
@@ -116,10 +149,16 @@ def _write_report(report: Report, digest: TraceDigest, folder: str) -> DataFrame
     return result
 
 
-def _write_export(options: ReportOptions, digest: TraceDigest, folder: str) -> DataFrame:
-    matches = digest.matches().select(*map(typed_field, PHASE_KEY), exported_line().alias("line"))
-    if options.single_file:
-        write_ordered_file(matches, matches.columns, folder)
+def _write_export(spark: SparkSession, export: TraceExport, folder: str, single_file: bool) -> DataFrame:
+    def matches(source: str) -> DataFrame:
+        return _read_lines(spark, source).select(*exported_key(), "line")
+
+    if single_file:
+        write_ordered_file(matches(export.folder), [*PHASE_KEY, "line"], folder)
     else:
-        write_lines(matches, folder)
-    return matches
+        folders.move(spark, export.folder, folder)
+    return matches(folder)
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folders.escaped(folder), lineSep="\n").toDF("line")

@@ -110,7 +110,7 @@ def test_unusable_lines_are_set_aside_with_their_reason(spark, tmp_path):
     lines = frame(spark, numbered_lines(trace=[HEADER, TRACE[1], miscounted, "0;5"]), TRACE_LINE)
     assert answer_questions(lines, ["1c"], str(tmp_path)).first().n_phases == 1
     assert_same_rows(
-        set_aside_lines(spark, str(tmp_path)).latest().collect(),
+        set_aside_lines(spark, str(tmp_path)).read().collect(),
         [("trace", 3, miscounted, "miscounted_patterns"), ("trace", 4, "0;5", "short")],
     )
 
@@ -150,6 +150,29 @@ def test_resuming_keeps_finished_reports_and_redoes_unfinished_ones(lines, tmp_p
     assert [text_of(folder) for folder in tmp_path.glob(".unfinished-*")] == [["half a li"]]
 
 
+def test_a_stopped_run_leaves_the_same_as_one_that_was_not(spark, tmp_path):
+    lines = frame(spark, [*LINES, *numbered_lines(miscounted=["0;5;5;1,2;1;10;1;0;1"])], TRACE_LINE)
+    options, outcomes = ReportOptions(patterns=(1, 2, 3, 4), resume=True), []
+    for root, stops in {tmp_path / "whole": [], tmp_path / "stopped": [["7"], ["5"]]}.items():
+        for questions in [*stops, ["1c", "5", "7"]]:
+            answer_questions(lines, questions, str(root), options)
+        notes = {note.relative_to(root).parts[0]: json.loads(note.read_text()) for note in root.rglob("_*.json")}
+        outcomes.append((notes, sorted(set_aside_lines(spark, str(root)).read().collect())))
+    notes, set_aside = outcomes[0]
+    assert outcomes[0] == outcomes[1] and len(set_aside) == 2
+    assert [notes[name]["n_set_aside"] for name in sorted(notes)[:3]] == [2, 1, 1]
+
+
+@pytest.mark.parametrize("question", ["5", "6", "7"])
+def test_resuming_on_another_trace_is_refused(spark, lines, tmp_path, question):
+    answer_questions(lines, ["5"], str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    other = lines.replace(TRACE[0], TRACE[0].replace("100", "101"))
+    with pytest.raises(ValueError, match="different trace"):
+        answer_questions(other, [question], str(tmp_path), ReportOptions(patterns=(1, 2, 3, 4), resume=True))
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_patterns_tie_on_exact_times_where_sums_of_percentages_would_differ(spark):
     phases = frame(spark, [phase(0, 1, [1]), phase(0, 2, [1, 2]), phase(0, 1, [2, 3]), phase(0, 2, [4])])
     assert tuple(REPORTS["6b"].result(phases).where("rank = 1").first()) == (1, "1,2", True, 50.0)
