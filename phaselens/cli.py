@@ -6,6 +6,8 @@ import sys
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from phaselens import schema
 from phaselens.maintenance.audits import audit_files
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
@@ -58,10 +60,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    reads, writes, checks = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reads, writes, checks, shows = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", action="append", required=True, help="trace file, folder or glob; may be repeated")
     writes.add_argument("--output", required=True, help="folder to write to")
     checks.add_argument("--strict", action="store_true", help="fail on a malformed line, naming file and line")
+    shows.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
+    shows.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows of the result to show")
 
     report = command("report", _report, reads, writes, checks)
     report.add_argument("questions", nargs="+", help=f"any of {', '.join(QUESTIONS)}")
@@ -69,20 +73,19 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--single-file", action="store_true", help="write the export of question 7 as one file")
     report.add_argument("--resume", action="store_true", help="keep finished reports and write the missing ones")
     command("load", _load, reads, writes, checks)
-    command("audit", _audit, reads, checks)
+    command("audit", _audit, reads, checks, shows)
     command("combine", _combine, reads, writes)
-    stream = command("stream", _stream, writes)
+    stream = command("stream", _stream, writes, shows)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--watch", required=True, help="folder in which Parquet or trace files arrive")
     stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
     stream.add_argument("--searches", help="the Parquet table of saved searches, for pattern_watch")
     command("list", _list)
-    query = command("query", _query)
+    query = command("query", _query, shows)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those that `list` shows")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="folder for the tables or reports of a query that writes")
-    query.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
@@ -104,7 +107,7 @@ def _load(options: argparse.Namespace) -> None:
 def _audit(options: argparse.Namespace) -> None:
     """Count the lines of each trace file by kind, and show the files with the most faults first."""
     files = audit_files(read_trace_files(build_session(), options.input), options.strict)
-    files.orderBy((files.n_short + files.n_bad_number).desc(), "file_name").show(_SHOWN_ROWS, truncate=False)
+    _present(files.orderBy((files.n_short + files.n_bad_number).desc(), "file_name"), options)
 
 
 def _combine(options: argparse.Namespace) -> None:
@@ -122,7 +125,7 @@ def _stream(options: argparse.Namespace) -> None:
     searches = [spark.read.schema(schema.PATTERN_SEARCH).parquet(options.searches)] if options.searches else []
     job = job_type(spark, options.output, *searches)
     job.start(watch(spark, options.watch, files_per_batch=options.files_per_batch), options.every).awaitTermination()
-    job.result().show(_SHOWN_ROWS, truncate=False)
+    _present(job.result(), options)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -136,8 +139,11 @@ def _query(options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     if options.output and "output" not in inspect.signature(query).parameters:
         raise ValueError(f"{options.name} writes nothing; use --save to keep its result")
-    result = query(build_session(), options.data, **({"output": options.output} if options.output else {}))
+    _present(query(build_session(), options.data, **({"output": options.output} if options.output else {})), options)
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(options.rows, truncate=False)

@@ -41,6 +41,13 @@ def test_strict_audit_names_file_and_line(trace, capsys):
     assert "trace.csv, line 3" in capsys.readouterr().err
 
 
+def test_the_audit_of_any_number_of_files_can_be_saved(spark, tmp_path):
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text(HEADER)
+    assert main(["audit", "--input", str(tmp_path / "*.csv"), "--save", str(tmp_path / "audit")]) == 0
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == 60
+
+
 def test_combine_then_load(spark, trace, tmp_path):
     assert main(["combine", "--input", trace, "--output", str(tmp_path / "text")]) == 0
     assert main(["load", "--input", str(tmp_path / "text"), "--output", str(tmp_path / "store")]) == 0
