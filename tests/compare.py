@@ -1,10 +1,13 @@
 """Comparing Spark results with the SQL that specifies them."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -38,6 +41,29 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def inspected_plans(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Show a function the plan of everything that is staged, written, cached or fetched meanwhile, in any thread."""
+
+    def inspecting(action: Callable) -> Callable:
+        def inspected(rows: DataFrame, *arguments, **options):
+            inspect(executed_plan(rows))
+            return action(rows, *arguments, **options)
+
+        return inspected
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "persist", "toArrow"):
+            patch.setattr(DataFrame, name, inspecting(getattr(DataFrame, name)))
+        patch.setattr(DataFrame, "write", property(inspecting(DataFrame.write.fget)))
+        yield
+
+
+def assert_scalable(plan: str) -> None:
+    """The plan neither pairs all rows of two tables nor calls Python for single rows."""
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")), plan
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -2,18 +2,20 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phaselens.analysis import jobs, load, patterns
+from phaselens.analysis import jobs, load, patterns, sketches
 from phaselens.analysis.partners import PartnerGraph
 from phaselens.functions.instants import DAY, MINUTE
 from phaselens.plans import named_queries
 from phaselens.plans.specification import specification
 from phaselens.reports.catalog import REPORTS
 from phaselens.reports.tallies import add_up
-from phaselens.sources.tables import read_phases
-from tests.compare import assert_matches_sql, assert_same_rows, executed_plan
+from phaselens.sources.tables import read_phase_lines, read_phases
+from phaselens.streaming.ingest import TraceIngest
+from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, inspected_plans
 from tests.made_up import frame, phase
 
 
@@ -52,6 +54,35 @@ def test_any_number_of_reports_share_one_scan_of_only_their_fields(spark, small_
     assert scanned_columns(sums) == [columns]
 
 
+@pytest.mark.parametrize("name", ["export_phases_with_patterns", "exported_phase_text", "load_trace"])
+def test_exporting_and_loading_read_the_text_once_and_shuffle_nothing(spark, small_dir, name):
+    plans = []
+    with inspected_plans(plans.append):
+        named_queries()[name](spark, small_dir).collect()
+    assert "".join(plans).count("line:string>") == 1 and "Exchange" not in "".join(plans)
+
+
+def test_a_batch_of_arriving_text_is_read_once(spark, small_dir, tmp_path):
+    plans = []
+    with inspected_plans(plans.append):
+        TraceIngest(spark, str(tmp_path)).write_batch(read_phase_lines(spark, small_dir), 0)
+    assert "".join(plans).count("FileScan") == 1
+
+
+def test_busy_periods_shuffle_the_phases_once_and_otherwise_only_aggregates(spark, small_dir):
+    plans = []
+    with inspected_plans(plans.append):
+        named_queries()["busy_periods"](spark, small_dir).collect()
+    shuffles = re.findall(r"- Exchange (\w+).*\n(.*)", "".join(plans))
+    assert [kind for kind, source in shuffles if "Aggregate" not in source] == ["rangepartitioning"]
+
+
+def test_job_sketches_take_one_scan_and_one_shuffle(spark, small_dir):
+    monthly = sketches.monthly_job_sketches(read_phases(spark, small_dir))
+    assert scanned_columns(monthly) == [["start_us", "patterns", "jobs"]]
+    assert executed_plan(monthly).count("Exchange") == 1
+
+
 def test_the_top_of_a_ranking_is_found_without_a_full_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in executed_plan(jobs.heaviest_jobs(jobs.job_totals(read_phases(spark, small_dir))))
 
@@ -66,8 +97,28 @@ def test_storms_with_billions_of_job_pairs_are_exact(spark):
     assert_same_rows(graph.top_partners(k=1).where(probes).collect(), best)
 
 
-def test_partners_do_not_depend_on_how_crowds_are_tiered(spark, awkward_dir):
-    graph = PartnerGraph(read_phases(spark, awkward_dir), small_crowd=3)
+def test_partners_in_lists_that_all_overlap_differently_equal_a_matrix_product(spark):
+    rng, n_jobs = np.random.default_rng(0), 4000
+    is_listed, durations = rng.random((20, n_jobs)) < 0.5, rng.integers(1, 50, 20)
+    phases = [phase(0, int(time), jobs=np.flatnonzero(own).tolist()) for own, time in zip(is_listed, durations)]
+    shared = (is_listed.T * durations.astype(np.float32)) @ is_listed.astype(np.float32)
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (job, rank, partner, int((is_listed[:, job] & is_listed[:, partner]).sum()), int(shared[job, partner]))
+        for job, best in enumerate(np.argsort(-shared.astype(np.int16), kind="stable")[:, :3].tolist())
+        for rank, partner in enumerate(best, start=1)
+    ]
+    graph = PartnerGraph(frame(spark, phases))
+    assert_same_rows(graph.top_partners().collect(), expected)
+    assert_same_rows(graph.partner_counts().collect(), list(enumerate((shared > 0).sum(axis=1).tolist())))
+    sent = graph.tiled_crowds().selectExpr("count(*)", "sum(size(jobs) + size(partners))").first()
+    assert tuple(sent) == (4 * len(phases), 4 * is_listed.sum())
+
+
+def test_partners_do_not_depend_on_blocks_or_batches(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    graph = PartnerGraph(read_phases(session, awkward_dir), block_jobs=45)
     counts = f"SELECT job_id, n_partners FROM ({specification('job_contention_rank')})"
     assert_matches_sql(graph.top_partners(), specification("job_top_partners"), awkward_dir)
     assert_matches_sql(graph.partner_counts(), counts, awkward_dir)
