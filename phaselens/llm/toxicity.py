@@ -68,7 +68,7 @@ class ToxicityFilter:
         return TextCnn.fit(split_words(values(sample["content"])), np.asarray(sample["toxic"]), self.training)
 
     def calibrate(self, scores: DataFrame, labels: DataFrame) -> DataFrame:
-        """For each `lang` with enough labels, the `threshold` with the best F1, and of those the nearest the default."""
+        """For each `lang` with enough labels, the `threshold` with the best F1 that is nearest to the default."""
         score_bin = F.least(F.floor(F.col("score") * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
         histogram = (
             scores.join(_usable(labels), "doc_id")

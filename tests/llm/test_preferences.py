@@ -15,7 +15,8 @@ PLAIN = ChatTemplate(before_role="[", after_role="]", end="|")
 
 
 def turns_of(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "pair_id bigint, chosen boolean, turn int, role string, text string"))
+    columns = "pair_id bigint, chosen boolean, turn int, role string, text string"
+    return with_clashing_columns(frame(spark, rows, columns))
 
 
 def conversation(pair_id: int, chosen: bool, turns: list[tuple]) -> list[tuple]:
@@ -64,8 +65,8 @@ def test_random_pairs_in_one_row_or_many(large_data_spark, turns_per_row):
 
 
 def test_nulls_ties_repeated_rows_and_a_very_long_turn(spark):
-    long = "x" * 2_000_000
-    rows = [(1, side, *turn) for side in (True, False, True) for turn in ((None, None, None), (1, "b", ""), (1, "a", ""))]
+    long, turns = "x" * 2_000_000, [(None, None, None), (1, "b", ""), (1, "a", "")]
+    rows = [(1, side, *turn) for side in (True, False, True) for turn in turns]
     rows += [(2, False, 0, "assistant", long), (None, True, 0, "user", "lost"), (3, None, 0, "user", "lost")]
     assert joined(preference_pairs(turns_of(spark, rows), PLAIN)) == {
         1: ("[]|[a]|[b]|", "", "", [], []),

@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from phaselens.llm import queries
-from tests.compare import assert_matches_sql, executed_plan
+from phaselens.llm.__main__ import main
+from tests.compare import assert_matches_sql, assert_scalable, executed_plan, inspected_plans
 
 STATED = {
     queries.repeated_bytes: queries.REPEATED_BYTES_SQL,
@@ -18,7 +19,8 @@ OTHERS = [queries.toxicity_scores, queries.near_copies, queries.benchmark_leaks]
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STATED[query], small_dir)
+    with inspected_plans(assert_scalable):
+        assert_matches_sql(query(spark, small_dir), STATED[query], small_dir)
 
 
 @pytest.mark.parametrize("query", [*STATED, *MAP_ONLY, *OTHERS])
@@ -33,3 +35,9 @@ def test_empty_tables_give_an_empty_result(spark, small_dir, tmp_path, query):
 def test_work_on_single_documents_needs_no_shuffle(spark, small_dir, query):
     plan = executed_plan(query(spark, small_dir))
     assert "Exchange" not in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_saves_a_result(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("phaselens.llm.__main__.build_session", lambda: spark)
+    main(["license_matches", "--data", small_dir, "--save", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == pq.read_metadata(f"{small_dir}/documents.parquet").num_rows

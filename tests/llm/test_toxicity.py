@@ -41,7 +41,8 @@ def test_held_out_accuracy_and_what_a_score_may_not_depend_on(spark, medium_dir,
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     relabelled = corpus.withColumns({"lang": F.lit("xx"), "source": F.lit("yy")})
     relabelled.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    before, after = (rows.toPandas().sort_values("doc_id") for rows in (scored, queries.toxicity_scores(spark, tmp_path)))
+    rescored = queries.toxicity_scores(spark, str(tmp_path))
+    before, after = (rows.toPandas().sort_values("doc_id") for rows in (scored, rescored))
     assert len(before) == corpus.count() and np.allclose(before.score, after.score, atol=1e-5)
 
 
@@ -71,7 +72,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     clean_and_toxic = {"easy": (0.0, 1.0), "high": (0.555, 0.9), "low": (0.01, 0.125), None: (0.7, 0.8)}
     examples = [(lang, scores[toxic], toxic) for lang, scores in clean_and_toxic.items() for toxic in (0, 1)] * 20
     examples += [("rare", 0.7, 0), ("rare", 0.8, 1), ("high", 0.1, 1), ("low", 0.9, 0)]
-    rows = frame(spark, [(n, *row) for n, row in enumerate(examples)], "doc_id long, lang string, score double, toxic int")
+    columns = "doc_id bigint, lang string, score double, toxic int"
+    rows = frame(spark, [(doc_id, *row) for doc_id, row in enumerate(examples)], columns)
     thresholds = ToxicityFilter().calibrate(rows.drop("toxic"), rows).where("lang IS NOT NULL")
     assert_same_rows(thresholds.collect(), [("easy", 0.3), ("high", 0.56), ("low", 0.12)])
 
@@ -79,7 +81,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 def test_wider_filters_learn_what_no_single_word_shows():
     rng = random.Random(10)
     labels = np.arange(1200) % 2
-    texts = [f"{prose(rng, 8, 20)} {'get lost' if toxic else 'lost get'} {prose(rng, 8, 20)}".encode() for toxic in labels]
+    phrases = ["lost get", "get lost"]
+    texts = [f"{prose(rng, 8, 20)} {phrases[toxic]} {prose(rng, 8, 20)}".encode() for toxic in labels]
 
     def accuracy(widths: tuple[int, ...]) -> float:
         model = TextCnn.fit(split_words(texts[:1000]), labels[:1000], Training(widths=widths))
