@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from phaselens import schema
 from phaselens.maintenance.audits import audit_files
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
+from phaselens.maintenance.slicing import write_slices
 from phaselens.plans import named_queries
 from phaselens.reports.catalog import QUESTIONS, folder_name, reports_for
 from phaselens.reports.runner import ReportOptions, answer_questions
@@ -75,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, reads, writes, checks)
     command("audit", _audit, reads, checks, shows)
     command("combine", _combine, reads, writes)
+    split = command("split", _split, reads, writes, shows)
+    split.add_argument("--bytes", type=int, required=True, help="the size of a slice")
     stream = command("stream", _stream, writes, shows)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--watch", required=True, help="folder in which Parquet or trace files arrive")
@@ -116,6 +119,12 @@ def _combine(options: argparse.Namespace) -> None:
     combined.selectExpr("count(*) AS phases", "sum(copies) AS lines", "count_if(conflict) AS conflicts").show()
 
 
+def _split(options: argparse.Namespace) -> None:
+    """Cut trace text, in time order, into slices of a given size."""
+    slices = write_slices(read_trace_files(build_session(), options.input), options.output, options.bytes)
+    _present(slices.orderBy("slice"), options)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job, and show its result once it has caught up."""
     job_type, watch = _STREAMS[options.job]

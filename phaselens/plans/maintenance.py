@@ -1,14 +1,22 @@
-"""Queries that load, check and correct the trace."""
+"""Queries that load, check, correct, publish and retire the trace."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaselens.functions.instants import to_micros
 from phaselens.maintenance import audits
+from phaselens.maintenance.archive import TraceArchive
 from phaselens.maintenance.feed import JobTotals, MergedTrace
 from phaselens.maintenance.loading import TraceStore, write_combined_trace
+from phaselens.maintenance.publishing import FullTrace
 from phaselens.maintenance.repair import quarantined_phases, repair_phases
+from phaselens.maintenance.slicing import write_slices
 from phaselens.plans.presentation import flat, output_folder, stored
 from phaselens.sources.tables import read_batch_jobs, read_phase_feed, read_phase_lines, read_phases
 
+ARCHIVE_CUTOFF = datetime(2025, 5, 1, tzinfo=UTC)
+
 
 def load_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load trace text into a typed table and a quarantine, and return the table."""
@@ -59,3 +67,25 @@ def refresh_job_totals(spark: SparkSession, data_dir: str, output: str | None =
     """Bring the stored access time per job up to date with the feed, and list the jobs that changed."""
     totals = JobTotals(spark, output_folder(spark, output))
     return totals.refresh(read_phases(spark, data_dir), read_phase_feed(spark, data_dir))
+
+
+def build_full_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one trace from the stored table, raw text and corrections, and account for every record by day."""
+    inputs = (read(spark, data_dir) for read in (read_phases, read_phase_lines, read_phase_feed))
+    return FullTrace(spark, output_folder(spark, output)).publish(*inputs)
+
+
+def split_trace_by_size(
+    spark: SparkSession, data_dir: str, output: str | None = None, slice_bytes: int = 1_000_000
+) -> DataFrame:
+    """Cut the trace text, in time order, into slices of a megabyte on which the reports can run."""
+    return write_slices(read_phase_lines(spark, data_dir), output_folder(spark, output), slice_bytes)
+
+
+def archive_old_phases(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Retire the phases that ended by May 2025, and give the time totals from their summaries and the live rest."""
+    archive = TraceArchive(spark, output_folder(spark, output))
+    archive.retire(to_micros(cutoff), read_phases(spark, data_dir))
+    return archive.totals()

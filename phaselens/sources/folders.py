@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A free path under `parent`, hidden from readers, for output that is then moved into place. The rest is removed."""
+    """A free, hidden path under `parent` for output that is then moved into place. The rest is removed."""
     own = f"{parent}/.draft-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, own)
     file_system.mkdirs(path)
