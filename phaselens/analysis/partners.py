@@ -126,8 +126,9 @@ def _side(lists: pa.ListArray) -> tuple[_Side, np.ndarray, np.ndarray]:
     """The side that the lists make, and each list's classes as (list, class). Classes go by a 128-bit signature."""
     crowds = lists.value_parent_indices().to_numpy()
     jobs, seats = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    marks = np.random.default_rng(0).integers(2**64, size=(len(lists), 2), dtype=np.uint64)
     signatures = np.zeros((len(jobs), 2), np.uint64)
-    np.add.at(signatures, seats, np.random.default_rng(0).integers(2**64, size=(len(lists), 2), dtype=np.uint64)[crowds])
+    np.add.at(signatures, seats, marks[crowds])
     _, stand_ins, classes = np.unique(signatures.view("V16").ravel(), return_index=True, return_inverse=True)
     stands_in = stand_ins[classes[seats]] == seats
     return _Side(jobs, classes), crowds[stands_in], classes[seats[stands_in]]

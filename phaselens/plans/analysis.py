@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phaselens.analysis import contention, durations, jobs, load, patterns, sampling, sketches, timeline
+from phaselens.analysis.background import background_load
 from phaselens.analysis.partners import PartnerGraph
 from phaselens.analysis.search import SavedSearches
 from phaselens.plans.presentation import stored
@@ -101,6 +102,11 @@ def job_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return PartnerGraph(read_phases(spark, data_dir)).top_partners()
 
 
+def job_background_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load that other jobs caused during each job's whole run."""
+    return background_load(read_phases(spark, data_dir), read_batch_jobs(spark, data_dir))
+
+
 def job_contention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of jobs that competed for the file system, directly or through others."""
     return contention.contention_groups(read_phases(spark, data_dir))

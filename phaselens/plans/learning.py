@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phaselens.learning.applications import classify_jobs, unusual_jobs
 from phaselens.learning.clusters import cluster_jobs
 from phaselens.learning.forecasts import predict_access_time, predict_long_pauses
+from phaselens.learning.neighbours import most_similar_jobs
 from phaselens.learning.regimes import detect_regimes
 from phaselens.learning.time_scales import fit_time_scales
 from phaselens.sources.tables import read_batch_jobs, read_phases
@@ -40,10 +41,15 @@ def fit_duration_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_workload_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the timeline into lulls, light load, steady load and storms."""
+    """Cut the timeline into regimes that differ in load or in the patterns at work."""
     return detect_regimes(read_phases(spark, data_dir))
 
 
 def detect_unusual_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far each job is from the norm of its application, and flag the outliers."""
     return unusual_jobs(read_phases(spark, data_dir), read_batch_jobs(spark, data_dir))
+
+
+def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every job, five jobs with a very similar mix of patterns."""
+    return most_similar_jobs(read_phases(spark, data_dir))

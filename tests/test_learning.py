@@ -15,6 +15,7 @@ from phaselens.learning.clusters import cluster_jobs
 from phaselens.learning.convergence import ConvergenceWarning
 from phaselens.learning.features import pattern_mixes
 from phaselens.learning.forecasts import predict_access_time, predict_long_pauses
+from phaselens.learning.neighbours import most_similar_jobs
 from phaselens.learning.regimes import LOAD_LEVELS, detect_regimes
 from phaselens.learning.time_scales import fit_time_scales
 from phaselens.plans import learning, named_queries
@@ -203,3 +204,24 @@ def test_only_the_jobs_that_stray_from_their_own_application_are_unusual(spark):
 def test_jobs_with_too_few_peers_are_not_judged(spark):
     log = frame(spark, [{"job_id": 10, "app": "solver"}], BATCH_JOB)
     assert [row.is_unusual for row in unusual_jobs(frame(spark, [phase(0, 1)]), log).collect()] == [None]
+
+
+def test_similar_jobs_are_nearly_always_the_nearest_however_the_work_is_cut(spark, large_data_spark, medium_dir):
+    mixes = pattern_mixes(read_phases(spark, medium_dir)).toPandas().sort_values("job_id")
+    points = np.stack(mixes.mix)
+    true = np.array([np.sort(np.linalg.norm(points - point, axis=1))[1:6] for point in points]).ravel()
+    found = most_similar_jobs(read_phases(spark, medium_dir)).toPandas().sort_values(["job_id", "rank"])
+    own, other = (points[np.searchsorted(mixes.job_id, found[name])] for name in ("job_id", "similar_job_id"))
+    assert np.allclose(found.distance, np.linalg.norm(own - other, axis=1))
+    assert (found.job_id != found.similar_job_id).all() and not found.duplicated(["job_id", "similar_job_id"]).any()
+    assert (found.distance <= true + 1e-9).mean() >= 0.95
+
+    tiled = most_similar_jobs(read_phases(large_data_spark, medium_dir).repartition(3), tile_size=50).toPandas()
+    assert np.allclose(tiled.sort_values(["job_id", "rank"]).distance, found.distance)
+
+
+def test_with_few_jobs_all_others_are_similar(spark):
+    found = most_similar_jobs(frame(spark, [phase(0, 1, [1], [1, 2]), phase(0, 1, [2], [3]), phase(0, 1, [99], [4])]))
+    apart = 2**0.5
+    expected = [(1, 1, 2, 0.0), (1, 2, 3, apart), (2, 1, 1, 0.0), (2, 2, 3, apart), (3, 1, 1, apart), (3, 2, 2, apart)]
+    assert_same_rows(found.collect(), expected)

@@ -27,8 +27,8 @@ def test_a_state_without_phases_still_has_its_row(spark, tmp_path, empty_dir):
 
 def test_a_burst_survives_a_pause_of_exactly_one_second(spark):
     seconds = [(0, 5), (1, 2), (6, 7), (10, 11), (10, 11), (30, 31)]
-    phases = [phase(start * SECOND, end * SECOND) for start, end in seconds]
-    phases += [phase(0, 1, jobs=[11, 12]), phase(SECOND + 2, SECOND + 5, jobs=[11]), phase(8 * SECOND, 9 * SECOND, [-1])]
+    phases = [phase(start * SECOND, end * SECOND) for start, end in seconds] + [phase(8 * SECOND, 9 * SECOND, [-1])]
+    phases += [phase(0, 1, jobs=[11, 12]), phase(SECOND + 2, SECOND + 5, jobs=[11])]
     expected = [(10, 3, 7 * SECOND, 15.0 * SECOND), (11, 2, 3, SECOND + 2.0), (12, 1, 1, None)]
     assert_same_rows(jobs.burst_rhythm(frame(spark, phases)).collect(), expected)
 
