@@ -16,9 +16,9 @@ from phaselens.sources import folders
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table with the given columns. The limit tells Spark so, which then skips all work on it."""
+    """An empty table with the given columns. The filter tells Spark so, which then skips all work on it."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").where("false")
 
 
 class Versions:
