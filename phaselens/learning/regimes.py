@@ -1,7 +1,5 @@
 """Recurring regimes of the workload, such as checkpoint storms, steady reading and lulls."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +13,6 @@ from phaselens.operators.running import folded
 from phaselens.operators.staging import partitions_for, staged
 from phaselens.schema import KNOWN_PATTERNS
 
-LOAD_LEVELS = ("lull", "light", "steady", "storm")
-
 # What is added up for a window, and from windows for a stretch: phases by their start, and times by their overlap.
 _PATTERN_TIMES = [f"pattern_{pattern}_us" for pattern in KNOWN_PATTERNS]
 _SUMS = dict.fromkeys(["n_phases", "n_active", "recorded_us", "active_us", "job_us", *_PATTERN_TIMES], "sum")
@@ -31,36 +27,31 @@ _FEATURES = (
 )
 _KINDS_OF_WINDOW = 1024
 _SMALLEST_CONTRAST = 1.5
+_STORM_PACE = 1.5
 
 
 def detect_regimes(
-    phases: DataFrame,
-    labels: Sequence[str] = LOAD_LEVELS,
-    max_regimes: int = 8,
-    window_us: int = 10 * SECOND,
-    max_gap_us: int = 10 * MINUTE,
+    phases: DataFrame, max_regimes: int = 8, window_us: int = 10 * SECOND, max_gap_us: int = 10 * MINUTE
 ) -> DataFrame:
     """Cut all recorded time into stretches that each stay in one regime.
 
     Every phase's time is spread over the windows that it covers. A hidden Markov model learns up to
     `max_regimes` states from the load and the pattern mix of those windows, so regimes of equal load
     are told apart by their patterns. A stretch ends only where the regime changes or nothing is
-    recorded for more than `max_gap_us`. The `labels` divide the share of active time evenly, and each
-    regime gets the one for its own share. A stretch comes with the phases that start in it, its
-    recorded and active time, its mean jobs while active, the pattern with the most time, and the
-    model's mean `confidence` in the regime.
+    recorded for more than `max_gap_us`. It comes with its regime's `label`, the phases that start in
+    it, its recorded and active time, its mean jobs while active, the pattern with the most time, and
+    the model's mean `confidence` in the regime.
     """
     steps = staged(_steps(_windows(phases, window_us), max_gap_us))
     step = F.sort_array(F.collect_list(F.struct(*_SPAN, "features"))).alias("steps")
     sequences = staged(steps.repartition(partitions_for(steps), "day").groupBy("day", "run").agg(step))
     model = hidden_markov.train(sequences, "steps.features", hidden_markov.initial_model(_seeds(steps, max_regimes)))
     decoded = sequences.withColumn("beliefs", hidden_markov.state_probabilities(model, "steps.features"))
-    stretches = _joined_at_midnight(staged(_daily_stretches(decoded)), max_gap_us)
+    daily = staged(_daily_stretches(decoded))
+    stretches = _joined_at_midnight(daily, max_gap_us)
 
-    level = f"least(int(sum(active_us) / greatest(sum(recorded_us), 1) * {len(labels)}), {len(labels) - 1})"
-    named = stretches.groupBy("regime").agg(F.get(F.lit(list(labels)), F.expr(level)).alias("label"))
     times = f"array({', '.join(_PATTERN_TIMES)})"
-    return lookup(stretches, named, ["regime"], table_rows=max_regimes).select(
+    return lookup(stretches, _labels(daily, window_us), ["regime"], table_rows=max_regimes).select(
         *"start_us end_us regime label n_phases recorded_us active_us".split(),
         phase.percent("active_us", "recorded_us").alias("pct_active"),
         F.expr("try_divide(job_us, active_us) AS mean_jobs"),
@@ -168,6 +159,16 @@ def _joined_at_midnight(stretches: DataFrame, max_gap_us: int) -> DataFrame:
     return joined.union(stretches.where("NOT at_border").select(joined.columns))
 
 
+def _labels(stretches: DataFrame, window_us: int) -> DataFrame:
+    """A regime is a 'storm' if active phases start much faster than in most, else a 'lull' or 'steady' by its load."""
+    regimes = stretches.groupBy("regime").agg(
+        F.expr(f"sum(n_active) / sum(judged_us) * {window_us:d} AS pace"),
+        F.expr("sum(active_us) > sum(recorded_us) / 2 AS is_busy"),
+    )
+    is_storm = f"pace > greatest({_STORM_PACE} * median(pace) OVER (), 1)"
+    return regimes.selectExpr("regime", f"if({is_storm}, 'storm', if(is_busy, 'steady', 'lull')) AS label")
+
+
 def _stretch_sums() -> list[Column]:
     return folded({**_SPAN, "judged_us": "sum", "believed_us": "sum"})
 

@@ -16,7 +16,7 @@ from phaselens.learning.convergence import ConvergenceWarning
 from phaselens.learning.features import pattern_mixes
 from phaselens.learning.forecasts import predict_access_time, predict_long_pauses
 from phaselens.learning.neighbours import most_similar_jobs
-from phaselens.learning.regimes import LOAD_LEVELS, detect_regimes
+from phaselens.learning.regimes import detect_regimes
 from phaselens.learning.time_scales import fit_time_scales
 from phaselens.plans import learning, named_queries
 from phaselens.plans.learning import TRAINING_END
@@ -135,7 +135,7 @@ def test_regimes_recover_planted_storms_and_lulls(spark):
             start = DAY + window * 10 * SECOND + index * 1000
             quiet = phase(start, start + rng.randint(500, 900), [-1] if index else [2])
             phases.append(phase(start, start + 50, [7, 8, 9], range(rng.randint(8, 12))) if is_storm else quiet)
-    stretches = sorted(detect_regimes(frame(spark, phases), labels=["lull", "storm"]).collect())
+    stretches = sorted(detect_regimes(frame(spark, phases)).collect())
     assert [(row.start_us - DAY, row.end_us - DAY) for row in stretches] == [
         (index * 200 * SECOND, (index + 1) * 200 * SECOND) for index in range(6)
     ]
@@ -150,8 +150,9 @@ def test_regimes_cover_every_phase_and_all_recorded_time_once(spark, medium_dir)
     assert tuple(stretches[["n_phases", "recorded_us", "active_us"]].sum()) == tuple(totals)
     assert (stretches.start_us.to_numpy()[1:] >= stretches.end_us.to_numpy()[:-1]).all()
 
-    by_label = stretches.groupby("label").sum().reindex(LOAD_LEVELS).dropna()
-    assert stretches.regime.nunique() >= 4 and (by_label.active_us / by_label.recorded_us).is_monotonic_increasing
+    by_label = stretches.groupby("label").sum()
+    share, pace = by_label.active_us / by_label.recorded_us, by_label.n_phases / by_label.recorded_us
+    assert stretches.regime.nunique() >= 4 and share.lull < 0.1 < share.steady and pace.idxmax() == "storm"
 
 
 def test_twenty_idle_hours_across_midnight_are_one_lull(spark):
@@ -159,7 +160,7 @@ def test_twenty_idle_hours_across_midnight_are_one_lull(spark):
     stretches = detect_regimes(frame(spark, [phase(0, start), phase(start, end, [-1]), phase(end, 3 * DAY)]))
     assert_same_rows(
         stretches.select("start_us", "end_us", "label", "recorded_us").collect(),
-        [(0, start, "storm", start), (start, end, "lull", end - start), (end, 3 * DAY, "storm", 3 * DAY - end)],
+        [(0, start, "steady", start), (start, end, "lull", end - start), (end, 3 * DAY, "steady", 3 * DAY - end)],
     )
 
 
