@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.llm.batches import map_batches, map_groups, values
@@ -28,12 +27,12 @@ _TOTALS_SCHEMA = "keep_id bigint, group_size bigint, digest binary"
 
 @dataclass(frozen=True)
 class ExactDedup:
-    """Finds the documents whose texts are equal once `normalise` has been applied to their UTF-8 bytes.
+    """Finds the documents whose texts are equal, with `ignore_case` after putting A-Z, and only those, in lower case.
 
     A bucket fits if it has at most `table_records` records and `table_bytes` of text, or is a single record.
     """
 
-    normalise: Callable[[bytes], bytes] = bytes.lower
+    ignore_case: bool = True
     table_records: int = 512
     table_bytes: int = 32 << 20
 
@@ -49,8 +48,10 @@ class ExactDedup:
         """
         partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = max(_BUCKETS_PER_PARTITION * partitions, 4 * documents.count() // self.table_records)
-        records = keyed(documents).withColumns(
-            {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "bucket": self._hash(depth=0) % n_buckets}
+        # Spark lowers all letters much faster than just A-Z, and a first bucket may well hold more than it needs to.
+        hashed = "binary(lower(string(content) COLLATE UTF8_LCASE))" if self.ignore_case else "content"
+        records = keyed(documents).selectExpr(
+            "*", "doc_id AS keep_id", "1L AS group_size", f"pmod(xxhash64({hashed}), {n_buckets}) AS bucket"
         )
         return self._settled(records, IDENTITY, depth=0).withColumn("kept", F.expr("doc_id <=> keep_id"))
 
@@ -62,9 +63,7 @@ class ExactDedup:
         """The `carried` columns of each record, with the totals of all records of the same content."""
 
         def settle(fitting: DataFrame) -> DataFrame:
-            return map_groups(
-                fitting, "bucket", lambda batch: self._merge(batch, carried)[0], _TOTALS_SCHEMA, carried
-            )
+            return map_groups(fitting, "bucket", lambda batch: self._merge(batch, carried)[0], _TOTALS_SCHEMA, carried)
 
         overflowing = spilled(self._overflowing(records))
         n_overflowing = overflowing.count()
@@ -76,7 +75,7 @@ class ExactDedup:
             "content",
             "keep_id",
             "group_size",
-            F.xxhash64("bucket", self._hash(depth + 1) % F.col("fan_out")).alias("bucket"),
+            F.expr(f"xxhash64(bucket, pmod(xxhash64({depth}, content), fan_out)) AS bucket"),
         )
         totals = self._settled(leaders, ["record"], depth + 1).withColumnRenamed("record", "leader")
         deeper = spill.select(*carried, "leader").join(totals, "leader").select(*carried, *_TOTALS)
@@ -92,14 +91,14 @@ class ExactDedup:
         return overflowing.select("bucket", F.ceil(4 * load).alias("fan_out"), slices.alias("slices"))
 
     def _spill(self, records: DataFrame, carried: list[str], depth: int) -> DataFrame:
-        """Write the records out, each with its `leader`. Only the leaders keep their content."""
+        """Write the records out, each with its `leader`. Only the leaders keep their content, now normalised."""
         carried = [*carried, "bucket", "fan_out"]
         schema = f"{_TOTALS_SCHEMA}, leader bigint, content binary"
 
         def merge(batch: pa.RecordBatch) -> list:
-            columns, leaders = self._merge(batch, carried)
-            leads = leaders == np.arange(len(batch))
-            return [*columns, batch["record"].take(leaders), pc.if_else(leads, batch["content"], None)]
+            columns, leaders, contents = self._merge(batch, carried)
+            kept = [contents[place] if leader == place else None for place, leader in enumerate(leaders)]
+            return [*columns, batch["record"].take(leaders), kept]
 
         if depth == 0:
             numbered = records.withColumn("record", F.monotonically_increasing_id())
@@ -109,9 +108,9 @@ class ExactDedup:
         sliced = records.withColumn("slice", F.xxhash64("bucket", salt))
         return spilled(map_groups(sliced, "slice", merge, schema, carried))
 
-    def _merge(self, batch: pa.RecordBatch, carried: list[str]) -> tuple[list, np.ndarray]:
-        """The carried columns and totals of each record of a batch, and the position of the first one equal to it."""
-        contents = [self.normalise(content) for content in values(batch["content"])]
+    def _merge(self, batch: pa.RecordBatch, carried: list[str]) -> tuple[list, np.ndarray, list[bytes]]:
+        """For each record of a batch: its carried columns and totals, the first record equal to it, and its content."""
+        contents = [content.lower() if self.ignore_case else content for content in values(batch["content"])]
         leaders = first_equal(contents)
         totals = pa.table([leaders, batch["keep_id"], batch["group_size"]], ["leader", "id", "size"])
         totals = totals.group_by("leader", use_threads=False).aggregate([("id", "max"), ("size", "sum")])
@@ -119,16 +118,7 @@ class ExactDedup:
         digests = pa.array(hashlib.sha256(contents[leader]).digest() for leader in values(totals["leader"]))
         groups = np.searchsorted(values(totals["leader"]), leaders)
         columns = [column.take(groups) for column in (totals["id_max"], totals["size_sum"], digests)]
-        return [*batch.select(carried).columns, *columns], leaders
-
-    def _hash(self, depth: int) -> Column:
-        @F.arrow_udf("bigint")
-        def content_hash(contents: pa.Array) -> pa.Array:
-            hashes = (xxhash.xxh3_64_intdigest(self.normalise(content), depth + 1) for content in values(contents))
-            return pa.array([value >> 1 for value in hashes], pa.int64())
-
-        # Spark would call the function a second time to rule out nulls before a join.
-        return F.coalesce(content_hash("content"), F.lit(0))
+        return [*batch.select(carried).columns, *columns], leaders, contents
 
 
 def first_equal(contents: Sequence[bytes], hash_of: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> np.ndarray:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from phaselens.llm.exact_dedup import ExactDedup, first_equal
 from tests.compare import assert_same_rows
 from tests.llm.made_up import content, documents
+from tests.made_up import frame
 
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept", "digest"]
 
@@ -52,6 +53,13 @@ def test_dropping_keeps_whole_rows_and_one_of_repeated_rows(spark):
     assert_same_rows(kept.collect(), documents(spark, [(2, "A"), (2, "b"), (4, ""), (None, "c")]).collect())
 
 
+@pytest.mark.parametrize("ignore_case, keep_ids", [(True, [1, 1, 2, 4, 4, 5]), (False, [0, 1, 2, 3, 4, 5])])
+def test_only_ascii_letters_lose_their_case_also_beside_corrupted_bytes(spark, ignore_case, keep_ids):
+    texts = ["IΣÉ".encode(), "iΣÉ".encode(), "iσé".encode(), b"\xe2A\xff", b"\xe2a\xff", b"\xe2a\xfe"]
+    groups = ExactDedup(ignore_case).groups(frame(spark, list(enumerate(texts)), "doc_id bigint, text binary"))
+    assert [row.keep_id for row in sorted(groups.collect())] == keep_ids
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="column text"):
         ExactDedup().groups(spark.range(1).toDF("doc_id"))
