@@ -167,10 +167,13 @@ def _hashed(vocabulary: pa.StringArray) -> np.ndarray:
 
 def _frequent(hashed: np.ndarray, word_counts: np.ndarray, most: int) -> np.ndarray:
     """The most frequent of the hashes that occur more than once, in ascending order."""
-    hashes, which = np.unique(hashed.ravel(), return_inverse=True)
-    counts = np.bincount(which, np.repeat(word_counts, hashed.shape[1]), len(hashes)) * (hashes != _NO_STEM)
-    chosen = np.argsort(-counts, kind="stable")[:most]
-    return np.sort(hashes[chosen[counts[chosen] > 1]])
+    repeated = []
+    for column in hashed.T:
+        hashes, which = np.unique(column, return_inverse=True)
+        counts = np.bincount(which, word_counts, len(hashes)) * (hashes != _NO_STEM)
+        repeated.append((hashes[counts > 1], counts[counts > 1]))
+    hashes, counts = map(np.concatenate, zip(*repeated))
+    return np.sort(hashes[np.argsort(-counts, kind="stable")[:most]])
 
 
 def _trigger_chances(words: Words, rows: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarray:
@@ -178,13 +181,12 @@ def _trigger_chances(words: Words, rows: np.ndarray, labels: np.ndarray, n_rows:
 
     Max pooling hides from the gradient every word that is not at a peak yet, so this is where training starts.
     """
-    texts = np.repeat(np.arange(len(labels)), np.diff(words.offsets))
-    texts, codes = np.divmod(np.unique_counts(texts * len(rows) + words.codes).values, len(rows))
-    n_texts, in_positives = np.zeros(n_rows), []
-    for column in rows.T:
-        present = np.unique_counts(texts * n_rows + column[codes]).values
-        n_texts += np.bincount(present % n_rows, minlength=n_rows)
-        in_positives.append(present[labels[present // n_rows] == 1])
+    n_texts, in_positives = np.zeros(n_rows), [np.empty(0, np.int64)]
+    for text, codes in enumerate(np.split(words.codes, words.offsets[1:-1])):
+        present = np.unique_counts(rows[codes]).values
+        n_texts[present] += 1
+        if labels[text]:
+            in_positives.append(text * n_rows + present)
     texts, triggers = np.divmod(np.concatenate(in_positives), n_rows)
 
     chances = np.append(np.full(n_rows - 1, 1.0), 0)

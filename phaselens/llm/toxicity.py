@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phaselens.llm.batches import map_batches, values
+from phaselens.llm.batches import BATCH_BYTES, map_batches, values
 from phaselens.llm.corpus import IDENTITY, KEY, keyed, picked, spilled, without
 from phaselens.llm.text_cnn import TextCnn, Training
-from phaselens.llm.words import split_words
+from phaselens.llm.words import concatenated, split_words
 from phaselens.operators.joins import lookup
 
 _SCORE_BINS = 100
@@ -65,7 +65,9 @@ class ToxicityFilter:
         chosen = running.where(F.col("bytes") <= self.sample_bytes).select(*KEY, "toxic")
         sample = texts.join(F.broadcast(chosen), KEY).drop("doc_id").distinct().toArrow()
         sample = sample.sort_by([(name, "ascending") for name in order])
-        return TextCnn.fit(split_words(values(sample["content"])), np.asarray(sample["toxic"]), self.training)
+        parts = np.array_split(np.arange(len(sample)), 1 + sample.nbytes // BATCH_BYTES)
+        words = concatenated([split_words(values(sample["content"].take(rows))) for rows in parts])
+        return TextCnn.fit(words, np.asarray(sample["toxic"]), self.training)
 
     def calibrate(self, scores: DataFrame, labels: DataFrame) -> DataFrame:
         """For each `lang` with enough labels, the `threshold` with the best F1 that is nearest to the default."""

@@ -1,12 +1,13 @@
 """Words as the operators that judge meaning see them: in lower case and without punctuation."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from phaselens.llm.arrays import offsets_of
 from phaselens.llm.batches import values
 
 # Blanking ASCII punctuation by table first leaves the pattern little to replace.
@@ -37,3 +38,10 @@ def split_words(contents: Iterable[bytes]) -> Words:
     words = np.flatnonzero(values(pc.binary_length(parts.values)))
     encoded = parts.values.dictionary_encode()
     return Words(values(encoded.indices)[words], np.searchsorted(words, values(parts.offsets)), encoded.dictionary)
+
+
+def concatenated(parts: Sequence[Words]) -> Words:
+    """The texts of all parts under one vocabulary. Splitting many texts part by part takes far less memory."""
+    vocabulary = pa.concat_arrays([part.vocabulary for part in parts]).unique()
+    codes = np.concatenate([part.coded_by(vocabulary) for part in parts])
+    return Words(codes, offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])), vocabulary)
