@@ -22,11 +22,12 @@ def picked(rows: DataFrame, **types: str) -> DataFrame:
 
 
 def keyed(documents: DataFrame, *others: str) -> DataFrame:
-    """The `IDENTITY` of each document, the `others` of its columns, and its text in UTF-8 as `content`."""
+    """The `IDENTITY` of each document, its text in UTF-8 as `content`, and `others`, which are null if missing."""
+    further = {name: _column(documents, name) if name in documents.columns else F.lit(None) for name in others}
     return _by_position(documents).select(
         _doc_id(documents).alias("doc_id"),
         *_key(documents),
-        *(_column(documents, name).cast("string").alias(name) for name in others),
+        *(column.cast("string").alias(name) for name, column in further.items()),
         _content(documents).alias("content"),
     )
 

@@ -20,6 +20,7 @@ from phaselens.llm.corpus import IDENTITY, KEY, attached, keyed, picked, spilled
 from phaselens.llm.cuckoo import BUCKET_SLOTS, CuckooFilter, might_contain
 from phaselens.operators.joins import chained_lookup, lookup
 from phaselens.sources import folders
+from phaselens.sources.versioned import no_rows
 
 _LINE = ["high", "low"]
 """The two halves of the 128-bit hash that stands for a line's key."""
@@ -55,7 +56,7 @@ class LineIndex:
         if min_documents < 1:
             raise ValueError("a common line must be in at least one document")
         n_shards = n_shards or _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tables = (spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values())
+        tables = (no_rows(spark, schema) for schema in _TABLES.values())
         return cls(*tables, min_documents, min_length, n_shards)
 
     @classmethod

@@ -22,7 +22,7 @@ _SCORE_BINS = 100
 
 @dataclass(frozen=True)
 class ToxicityFilter:
-    """Learns from `labels` (`doc_id`, `toxic`) which documents are toxic. The documents also need a column `lang`.
+    """Learns from `labels` (`doc_id`, `toxic`) which documents are toxic. Their column `lang` is optional.
 
     At most `sample_documents` texts of together `sample_bytes` are trained on. A language keeps `default_threshold`
     unless it has `min_examples` of both labels. A label other than 0 or 1, null included, is no label, and where a

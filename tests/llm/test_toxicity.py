@@ -57,7 +57,8 @@ def test_awkward_documents_and_labels(spark, awkward_rows, lessons):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_nothing_is_rejected_without_toxic_examples(spark, labels):
-    judged = QUICK.judge(documents(spark, [(1, "nitwit nitwit"), (2, None)]), labels_of(spark, labels)).collect()
+    without_language = documents(spark, [(1, "nitwit nitwit"), (2, None)]).drop("lang")
+    judged = QUICK.judge(without_language, labels_of(spark, labels)).collect()
     assert [(0 < row.score < 0.1, row.threshold, row.rejected) for row in judged] == [(True, 0.3, False)] * 2
 
 
