@@ -51,18 +51,20 @@ class MergedTrace:
         self.rows = PartitionedTable(spark, f"{folder}/phases", CHANGE, "start_us", days_per_part)
         self.set_aside = PartitionedTable(spark, f"{folder}/set_aside", CHANGE)
 
-    def merge(self, phases: DataFrame, feed: DataFrame) -> None:
+    def merge(self, phases: DataFrame | None, feed: DataFrame) -> None:
         """Make the stored trace equal to `phases` with this feed and all earlier ones applied.
 
-        Readers get the earlier rows until all new parts are complete, so a stopped merge does no
-        harm and can be repeated.
+        Passing None says that `phases` are those of the last merge, which saves reading them. Readers get
+        the earlier rows until all new parts are complete, so a stopped merge does no harm and can be repeated.
         """
         record_unseen(self.set_aside, self.set_aside.next_version(), unknown_changes(feed), ["change_id"])
-        checksums, known = _checksums(phases, self.rows.part), self.rows.note()
+        known = self.rows.note()
+        checksums = known if phases is None else _checksums(phases, self.rows.part)
         changed = {int(part) for part in checksums | known if checksums.get(part) != known.get(part)}
         parts = changed | set(self.rows.extents(feed))
-        earlier = self.rows.read(parts).where("op IS NOT NULL")
-        merged = _overlaid(phases.where(self.rows.part.isin(parts)), feed.unionByName(earlier))
+        stored = self.rows.read(parts)
+        phases = stored.where("op IS NULL") if phases is None else phases.where(self.rows.is_in(parts))
+        merged = _overlaid(phases, feed.unionByName(stored.where("op IS NOT NULL")))
         self.rows.replace(self.rows.next_version(), merged, parts, checksums)
 
     def read(self) -> DataFrame:

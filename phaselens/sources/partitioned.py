@@ -48,6 +48,11 @@ class PartitionedTable(Versions):
         super().__init__(spark, folder, schema)
         self.part = period_index(instant, days_per_part * DAY).alias("part")
         self._instant = F.expr(instant)
+        self._part_us = days_per_part * DAY
+
+    def is_in(self, parts: Collection[int]) -> Column:
+        """Whether a row belongs to one of the parts, in a form that lets a Parquet scan skip the others."""
+        return _any([self._instant.between(part * self._part_us, (part + 1) * self._part_us - 1) for part in parts])
 
     def extents(self, rows: DataFrame) -> dict[int, Extent]:
         """The parts that the rows belong to."""
@@ -62,7 +67,7 @@ class PartitionedTable(Versions):
     def read_within(self, extents: Mapping[int, Extent], before: int | None = None) -> DataFrame:
         """The rows from the first to the last instant of each extent, which lets Parquet skip the rest of its part."""
         spans = [self._instant.between(first, last) for _, first, last in extents.values()]
-        return self.read(extents, before).where(_any(spans or [F.lit(False)]))
+        return self.read(extents, before).where(_any(spans))
 
     def note(self) -> dict:
         """What the writer of the newest version noted with it."""
@@ -158,5 +163,7 @@ def record_unseen(seen: PartitionedTable, version: int, rows: DataFrame, keys: S
 
 def _any(conditions: Sequence[Column]) -> Column:
     """The conditions joined by OR in a balanced tree, which stays shallow however many there are."""
+    if not conditions:
+        return F.lit(False)
     middle = len(conditions) // 2
     return _any(conditions[:middle]) | _any(conditions[middle:]) if middle else conditions[0]

@@ -147,8 +147,8 @@ def test_a_merge_rewrites_only_the_parts_it_touches_and_may_empty_them(spark, tm
 def test_feeds_merged_out_of_order_equal_one_merge(spark, awkward_dir, tmp_path):
     phases, feed = read_phases(spark, awkward_dir), read_phase_feed(spark, awkward_dir)
     trace = MergedTrace(spark, str(tmp_path))
-    for remainder in (0, 1):
-        trace.merge(phases, feed.where(f"change_id % 2 = {remainder}"))
+    for remainder, base in enumerate([phases, None, phases]):
+        trace.merge(base, feed.where(f"change_id % 3 = {remainder}"))
     assert_same_rows(trace.read().collect(), apply_feed(phases, feed).collect())
 
 
