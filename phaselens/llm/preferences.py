@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phaselens.llm.corpus import picked
+from phaselens.llm.corpus import picked, spilled
 from phaselens.operators.joins import lookup
+from phaselens.operators.running import numbered
 
 _SIDES = ("chosen", "rejected")
 
@@ -42,32 +43,27 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance).spans
 
 
-def preference_pairs(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
-) -> DataFrame:
+def preference_pairs(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024) -> DataFrame:
     """Turn rows of (`pair_id`, `chosen`, `turn`, `role`, `text`) into a prompt and two masked completions per pair.
 
     The `prompt` is the longest run of turns that both conversations begin with, `n_prompt_turns` long. `chosen` and
     `rejected` are what follows, and `chosen_mask` and `rejected_mask` the spans of them to train on. Equal
     conversations give two empty completions, and a missing side gives an empty prompt and one empty completion.
 
-    Both sides must number their turns alike. A pair takes one row for each `part` of `turns_per_row` turn numbers, so
-    that no conversation is too long for a task; concatenating the parts in order gives the whole.
+    A pair takes one row for each `part` of `turns_per_row` turns, so that no conversation is too long for a task.
+    Concatenating the parts in order gives the whole.
 
     Repeated rows count once, and turns that tie are ordered by role and text. A null turn number is 0, and a null
     role or text is empty. Rows with a null `pair_id` or `chosen` belong to no conversation and are left out.
     """
     turns = picked(turns, pair_id="bigint", chosen="boolean", turn="bigint", role="string", text="string")
     turns = turns.dropna(subset=["pair_id", "chosen"]).fillna({"turn": 0, "role": "", "text": ""})
-    turns = turns.withColumn("part", F.expr(f"turn div {turns_per_row}"))
-
-    # Only the few pairs with several parts need to know whether an earlier part has diverged already.
-    extents = turns.groupBy("pair_id").agg((F.min("part") < F.max("part")).alias("is_long"))
-    long_turns = lookup(turns, extents.where("is_long").select("pair_id"), ["pair_id"], "left_semi")
-    diverged = _compared(long_turns).where("shared < greatest(size(chosen), size(rejected))")
-    forks = diverged.groupBy("pair_id").agg(F.min("part").alias("fork"))
-    parts = lookup(_compared(turns), forks, ["pair_id"], "left")
-    parts = parts.withColumn("shared", F.expr("if(part > fork, 0, shared)"))
+    long_pairs = spilled(turns.groupBy("pair_id").count().where(F.col("count") > turns_per_row).select("pair_id"))
+    n_long = long_pairs.count()
+    short, long = (lookup(turns, long_pairs, ["pair_id"], how, n_long) for how in ("left_anti", "left_semi"))
+    parts = _compared(short.withColumn("part", F.expr("0L")))
+    if n_long:
+        parts = parts.unionByName(_compared_in_parts(long, n_long, turns_per_row))
 
     completions = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in _SIDES}
     return parts.select(
@@ -80,6 +76,17 @@ def preference_pairs(
     )
 
 
+def _compared_in_parts(turns: DataFrame, n_pairs: int, turns_per_row: int) -> DataFrame:
+    """`_compared` for long conversations. They are numbered in parallel, and share nothing after their `fork`."""
+    placed = numbered(turns.distinct(), turns.columns)
+    firsts = placed.groupBy("pair_id", "chosen").agg(F.min("position").alias("first"))
+    placed = lookup(placed, firsts, ["pair_id", "chosen"], table_rows=len(_SIDES) * n_pairs)
+    parts = spilled(_compared(placed.withColumn("part", F.expr(f"(position - first) div {turns_per_row:d}"))))
+    diverged = parts.where("shared < greatest(size(chosen), size(rejected))")
+    forked = lookup(parts, diverged.groupBy("pair_id").agg(F.min("part").alias("fork")), ["pair_id"], "left", n_pairs)
+    return forked.withColumn("shared", F.expr("if(part > fork, 0, shared)")).drop("fork")
+
+
 def _compared(turns: DataFrame) -> DataFrame:
     """Each part of each pair, with the turns of both sides in order and the number of turns `shared` at the start."""
     turn, is_chosen = F.struct("turn", "role", "text"), F.col("chosen")

@@ -20,7 +20,7 @@ def turns_of(spark, rows):
 
 
 def conversation(pair_id: int, chosen: bool, turns: list[tuple]) -> list[tuple]:
-    return [(pair_id, chosen, number, *turn) for number, turn in enumerate(turns)]
+    return [(pair_id, chosen, number if chosen else 5000 * number, *turn) for number, turn in enumerate(turns)]
 
 
 def joined(result) -> dict[int, tuple]:
@@ -74,5 +74,13 @@ def test_nulls_ties_repeated_rows_and_a_very_long_turn(spark):
     }
 
 
+def test_a_huge_conversation_whose_turn_numbers_all_tie_is_cut_into_bounded_rows(spark):
+    columns = "7 AS pair_id", "explode(array(true, false)) AS chosen", "0 AS turn", "'assistant' AS role", "id"
+    turns = spark.range(10_000, 30_000).selectExpr(*columns).where("chosen OR id != 25000")
+    pairs = preference_pairs(turns.withColumnRenamed("id", "text"), PLAIN, turns_per_row=1000)
+    sizes = pairs.selectExpr("part", "n_prompt_turns", "size(chosen_mask)", "size(rejected_mask)").collect()
+    assert [row[1:] for row in sorted(sizes)] == [(1000, 0, 0)] * 15 + [(0, 1000, 1000)] * 4 + [(0, 1000, 999)]
+
+
 def test_no_turns_give_no_pairs(spark):
     assert not preference_pairs(turns_of(spark, [])).collect()
