@@ -68,25 +68,29 @@ def write_reports(
         def start(task: Callable, *arguments) -> Future:
             return pool.submit(inheritable_thread_target(spark)(task), *arguments)
 
-        def write(report: str) -> DataFrame:
-            folder, source = pending[report], passes[-1 if report == EXPORT else 0].result()
+        export = None
+        if EXPORT in pending:
+            draft = drafts.enter_context(folders.draft_folder(spark, root))
+            export = start(TraceExport, lines, options.patterns, draft)
+        # Either pass sees every line, so an export on its own needs no digest.
+        scanned = export.result() if export and not summaries else TraceDigest(lines, summaries)
+        _check_input(spark, scanned, root, options.strict)
+        setting_aside = start(_set_aside, spark, scanned, root)
+
+        def write(report: str, folder: str) -> DataFrame:
             folders.claim(spark, folder, SUMMARY)
             if report == EXPORT:
+                source = export.result()
                 result = _write_export(spark, source, folder, options.single_file)
             else:
+                source = scanned
                 result = _write_report(REPORTS[report], source, folder)
             # A report is finished only once the lines it leaves out are on record.
             setting_aside.result()
             folders.write_note(spark, f"{folder}/{SUMMARY}", _summary(report, source.counts))
             return result
 
-        passes = [] if list(pending) == [EXPORT] else [start(TraceDigest, lines, summaries)]
-        if EXPORT in pending:
-            draft = drafts.enter_context(folders.draft_folder(spark, root))
-            passes.append(start(TraceExport, lines, options.patterns, draft))
-        _check_input(spark, passes[0].result(), root, options.strict)
-        setting_aside = start(_set_aside, spark, passes[0].result(), root)
-        writing = {report: start(write, report) for report in pending}
+        writing = {report: start(write, report, folder) for report, folder in pending.items()}
     return {report: future.result() for report, future in writing.items()}
 
 
