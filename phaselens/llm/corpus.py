@@ -55,9 +55,9 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return _restored(_matched(documents, rejected, "left_anti"), documents)
 
 
-def one_of_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose row of `verdicts` says `kept`, and of repeated rows just one."""
-    tallies = verdicts.groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+def one_of_each(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents whose row of `decisions` says `kept`, and of repeated rows just one."""
+    tallies = decisions.groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
     exceptions = spilled(tallies.where("NOT kept OR n_rows > 1"))
     singles, repeated = without(documents, exceptions), exceptions.where("kept")
     if repeated.isEmpty():

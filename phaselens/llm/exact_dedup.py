@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ _TOTALS_SCHEMA = "keep_id bigint, group_size bigint, digest binary"
 
 @dataclass(frozen=True)
 class ExactDedup:
-    """Finds the documents whose texts are equal, with `ignore_case` after putting A-Z, and only those, in lower case.
+    """Finds the documents whose texts are equal. `ignore_case` applies to the letters A-Z only.
 
     A bucket fits if it has at most `table_records` records and `table_bytes` of text, or is a single record.
     """
@@ -75,7 +76,7 @@ class ExactDedup:
             "content",
             "keep_id",
             "group_size",
-            F.expr(f"xxhash64(bucket, pmod(xxhash64({depth}, content), fan_out)) AS bucket"),
+            F.expr(f"xxhash64(bucket, pmod(xxhash64({depth}, digest), fan_out)) AS bucket"),
         )
         totals = self._settled(leaders, ["record"], depth + 1).withColumnRenamed("record", "leader")
         deeper = spill.select(*carried, "leader").join(totals, "leader").select(*carried, *_TOTALS)
@@ -91,14 +92,14 @@ class ExactDedup:
         return overflowing.select("bucket", F.ceil(4 * load).alias("fan_out"), slices.alias("slices"))
 
     def _spill(self, records: DataFrame, carried: list[str], depth: int) -> DataFrame:
-        """Write the records out, each with its `leader`. Only the leaders keep their content, now normalised."""
+        """Write the records out, each with its `leader`. Only the leaders keep their content."""
         carried = [*carried, "bucket", "fan_out"]
         schema = f"{_TOTALS_SCHEMA}, leader bigint, content binary"
 
         def merge(batch: pa.RecordBatch) -> list:
-            columns, leaders, contents = self._merge(batch, carried)
-            kept = [contents[place] if leader == place else None for place, leader in enumerate(leaders)]
-            return [*columns, batch["record"].take(leaders), kept]
+            columns, leaders = self._merge(batch, carried)
+            leads = leaders == np.arange(len(batch))
+            return [*columns, batch["record"].take(leaders), pc.if_else(leads, batch["content"], None)]
 
         if depth == 0:
             numbered = records.withColumn("record", F.monotonically_increasing_id())
@@ -108,8 +109,8 @@ class ExactDedup:
         sliced = records.withColumn("slice", F.xxhash64("bucket", salt))
         return spilled(map_groups(sliced, "slice", merge, schema, carried))
 
-    def _merge(self, batch: pa.RecordBatch, carried: list[str]) -> tuple[list, np.ndarray, list[bytes]]:
-        """For each record of a batch: its carried columns and totals, the first record equal to it, and its content."""
+    def _merge(self, batch: pa.RecordBatch, carried: list[str]) -> tuple[list, np.ndarray]:
+        """The carried columns and totals of each record of a batch, and the position of the first one equal to it."""
         contents = [content.lower() if self.ignore_case else content for content in values(batch["content"])]
         leaders = first_equal(contents)
         totals = pa.table([leaders, batch["keep_id"], batch["group_size"]], ["leader", "id", "size"])
@@ -118,7 +119,7 @@ class ExactDedup:
         digests = pa.array(hashlib.sha256(contents[leader]).digest() for leader in values(totals["leader"]))
         groups = np.searchsorted(values(totals["leader"]), leaders)
         columns = [column.take(groups) for column in (totals["id_max"], totals["size_sum"], digests)]
-        return [*batch.select(carried).columns, *columns], leaders, contents
+        return [*batch.select(carried).columns, *columns], leaders
 
 
 def first_equal(contents: Sequence[bytes], hash_of: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> np.ndarray:
