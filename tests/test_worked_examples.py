@@ -55,8 +55,8 @@ def test_slices_follow_time_and_put_active_before_idle(spark):
 def test_a_day_is_an_anomaly_only_beyond_five_spreads_of_five_earlier_days(spark):
     counts = {1: 1, 2: 2, 3: 3, 5: 4, 6: 5, 9: 8, 10: 12}
     phases = [phase((day - 1) * DAY, day * DAY) for day, count in counts.items() for _ in range(count)]
-    verdicts = [(None, None, False)] * 5 + [(3.0, 1.0, False), (3.5, 1.5, True)]
-    expected = [(date(1970, 1, day), counts[day], *verdict) for day, verdict in zip(counts, verdicts)]
+    flags = [(None, None, False)] * 5 + [(3.0, 1.0, False), (3.5, 1.5, True)]
+    expected = [(date(1970, 1, day), counts[day], *flag) for day, flag in zip(counts, flags)]
     assert_same_rows(load.daily_anomalies(frame(spark, phases)).collect(), expected)
 
 
