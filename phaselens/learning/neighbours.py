@@ -28,7 +28,7 @@ _ROWS_AT_ONCE = 1024
 
 
 def most_similar_jobs(
-    phases: DataFrame, k: int = 5, probes: int = 8, max_sample: int = 1 << 18, tile_size: int = 2048
+    phases: DataFrame, k: int = 5, probes: int = 16, max_sample: int = 1 << 18, tile_size: int = 2048
 ) -> DataFrame:
     """For every job with a pattern mix, `k` other jobs at about the least Euclidean `distance`, by `rank`.
 
