@@ -3,6 +3,9 @@
 An exact table counts the documents that refer to each line. Sharded cuckoo filters hold the lines whose count has
 reached the threshold. A line enters its filter when inserted documents take it there, and leaves it when deleted
 documents take it back below. Cleaning probes the filters, and only their hits are checked against the counts.
+
+An update looks up the counts of its own lines. It writes just its changes and the filters, which take a few bytes
+for each common line.
 """
 
 from dataclasses import dataclass, replace
@@ -12,29 +15,33 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.llm.batches import explode_rows, map_rows
 from phaselens.llm.corpus import IDENTITY, KEY, attached, keyed, picked, spilled
 from phaselens.llm.cuckoo import BUCKET_SLOTS, CuckooFilter, might_contain
+from phaselens.llm.reference_counts import ReferenceCounts, Segment, summed
 from phaselens.operators.joins import chained_lookup, lookup
 from phaselens.sources import folders
-from phaselens.sources.versioned import no_rows
+from phaselens.sources.versioned import Versions, no_rows
 
 _LINE = ["high", "low"]
 """The two halves of the 128-bit hash that stands for a line's key."""
 
-_TABLES = {
-    "members": "doc_id bigint, id_key bigint, text_key int, high array<bigint>, low array<bigint>",
-    "counts": "high bigint, low bigint, n_documents bigint",
-    "filters": "shard bigint, slots array<smallint>",
+_COUNTED = {
+    "members": "doc_id bigint, id_key bigint, text_key int, high array<bigint>, low array<bigint>, n bigint",
+    "counts": "high bigint, low bigint, n bigint",
 }
+_FILTERS = "shard bigint, slots array<smallint>"
 _SETTINGS = ("min_documents", "min_length", "n_shards")
-_SETTINGS_FILE = "settings.json"
 _SHARDS_PER_PARTITION = 4
 
 
+class _SavedVersions(Versions):
+    marker = "_manifest.json"
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """The lines of a set of documents. Every change returns a new index and leaves the old one usable.
@@ -43,8 +50,8 @@ class LineIndex:
     lower case. It is *common* if it has at least `min_length` code points and is in `min_documents` or more.
     """
 
-    members: DataFrame
-    counts: DataFrame
+    members: ReferenceCounts
+    counts: ReferenceCounts
     filters: DataFrame
     min_documents: int
     min_length: int
@@ -56,71 +63,97 @@ class LineIndex:
         if min_documents < 1:
             raise ValueError("a common line must be in at least one document")
         n_shards = n_shards or _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tables = (no_rows(spark, schema) for schema in _TABLES.values())
-        return cls(*tables, min_documents, min_length, n_shards)
+        counted = (ReferenceCounts(spark, schema) for schema in _COUNTED.values())
+        return cls(*counted, no_rows(spark, _FILTERS), min_documents, min_length, n_shards)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The index that `save` wrote."""
-        settings, root = folders.read_note(spark, f"{folder}/{_SETTINGS_FILE}"), folders.escaped(folder)
-        tables = (spark.read.schema(schema).parquet(f"{root}/{name}") for name, schema in _TABLES.items())
-        return cls(*tables, **settings)
-
-    def save(self, folder: str) -> None:
-        """Write the index to a new folder. The settings come last, so a stopped write cannot be loaded."""
-        for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = {name: getattr(self, name) for name in _SETTINGS}
-        folders.write_note(self.counts.sparkSession, f"{folder}/{_SETTINGS_FILE}", settings)
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
+        """A version that `save` wrote, by default the newest. They are numbered from 0."""
+        saved = _SavedVersions(spark, folder, _FILTERS)
+        n_versions = saved.next_version()
+        version = n_versions - 1 if version is None else version
+        if not 0 <= version < n_versions:
+            raise FileNotFoundError(f"{folder} holds {n_versions} versions of a line index")
+        manifest = folders.read_note(spark, f"{saved.path(version)}/{saved.marker}")
+        counted = (ReferenceCounts.load(spark, schema, folder, manifest[name]) for name, schema in _COUNTED.items())
+        filters = spark.read.schema(_FILTERS).parquet(folders.escaped(f"{saved.path(version)}/filters"))
+        return cls(*counted, filters, *(manifest[name] for name in _SETTINGS))
+
+    def save(self, folder: str) -> Self:
+        """Add the index to a folder as its next version, and return it as read from there.
+
+        A version refers to what earlier ones hold, so the folder must be kept as a whole. Its manifest comes last,
+        so after a stopped write the version before is still the newest.
+        """
+        spark = self.filters.sparkSession
+        saved = _SavedVersions(spark, folder, _FILTERS)
+        path = saved.path(saved.next_version())
+        folders.claim(spark, path, saved.marker)
+        self.filters.write.parquet(f"{path}/filters")
+        own = path.removeprefix(f"{folder}/")
+        manifest = {name: getattr(self, name).save(folder, f"{own}/{name}") for name in _COUNTED}
+        manifest |= {name: getattr(self, name) for name in _SETTINGS}
+        folders.write_note(spark, f"{path}/{saved.marker}", manifest)
+        return self.load(spark, folder)
 
     def insert(self, documents: DataFrame) -> Self:
         """Count the documents in. Repeated rows count once, so inserting a document again changes nothing."""
         line_sets = partial(_line_set, min_length=self.min_length)
-        arriving = map_rows(keyed(documents), line_sets, "high array<bigint>, low array<bigint>", IDENTITY)
-        added = spilled(arriving.dropDuplicates(KEY).join(self.members, KEY, "left_anti"))
-        return self._recounted(added, +1, self.members.unionByName(added))
+        hashed = map_rows(keyed(documents), line_sets, "high array<bigint>, low array<bigint>", IDENTITY)
+        arriving = Segment.of(hashed.dropDuplicates(KEY).withColumn("n", F.expr("1L")))
+        if self.members.segments:
+            arriving = Segment.of(arriving.rows.join(self.members.among(arriving, KEY), KEY, "left_anti"))
+        return self._recounted(arriving)
 
     def delete(self, ids: DataFrame) -> Self:
         """Count out the documents whose `doc_id` is among these. Unknown, null and repeated ids do no harm."""
-        ids = picked(ids, doc_id="bigint").distinct()
-        staying = spilled(self.members.join(ids, "doc_id", "left_anti"))
-        return self._recounted(self.members.join(ids, "doc_id", "left_semi"), -1, staying)
+        leaving = self.members.among(Segment.of(picked(ids, doc_id="bigint").distinct()), ["doc_id"])
+        return self._recounted(Segment.of(leaving.withColumn("n", -F.col("n"))))
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """For every row, indexed or not: `doc_id`, `n_lines`, the numbers of the `dropped` lines and the `text` left.
 
         All common lines are dropped, from every document. A null or empty text is one empty line.
         """
+        n_buckets = self.filters.agg(F.coalesce(F.sum(F.size("slots")), F.lit(0))).first()[0] // BUCKET_SLOTS
+
+        def hits(lines: DataFrame) -> DataFrame:
+            probed = lookup(self._sharded(lines), self.filters, ["shard"], table_rows=n_buckets)
+            return probed.where(might_contain("slots", "low")).select(lines.columns)
+
         texts = keyed(documents)
         numbered = partial(_numbered_lines, min_length=self.min_length)
         lines = explode_rows(texts.drop("doc_id"), numbered, "number int, high bigint, low bigint", KEY)
-        n_buckets = self.filters.agg(F.coalesce(F.sum(F.size("slots")), F.lit(0))).first()[0] // BUCKET_SLOTS
-        probed = lookup(lines.withColumn("shard", self._shard()), self.filters, ["shard"], table_rows=n_buckets)
-        hits = probed.where(might_contain("slots", "low")).select(lines.columns)
-        common = self.counts.where(F.col("n_documents") >= self.min_documents).select(_LINE)
-        confirmed = chained_lookup(hits, common, _LINE, "left_semi", n_buckets * BUCKET_SLOTS)
+        common = self.counts.totals(hits).where(F.col("n") >= self.min_documents).select(_LINE)
+        confirmed = chained_lookup(hits(lines), common, _LINE, "left_semi", n_buckets * BUCKET_SLOTS)
         marked = attached(texts, confirmed.groupBy(KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped")))
         schema = "n_lines bigint, dropped array<int>, text binary"
         cleaned = map_rows(marked.select("doc_id", "content", "dropped"), _without_lines, schema, ["doc_id"])
         return cleaned.withColumn("text", F.col("text").cast("string"))
 
-    def _recounted(self, changed: DataFrame, step: int, members: DataFrame) -> Self:
-        steps = changed.selectExpr("inline(arrays_zip(high, low))", "0 AS before", f"{step} AS n_documents")
-        known = self.counts.selectExpr(*_LINE, "n_documents AS before", "n_documents")
-        totals = (F.sum(name).alias(name) for name in ("before", "n_documents"))
-        counts = spilled(known.union(steps).groupBy(_LINE).agg(*totals))
-        common = counts.select(
-            self._shard().alias("shard"),
-            "low",
-            (F.col("before") >= self.min_documents).alias("was_common"),
-            (F.col("n_documents") >= self.min_documents).alias("is_common"),
-        ).where("was_common OR is_common")
-        shards = common.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        filters = spilled(shards.applyInArrow(_updated_filter, _TABLES["filters"]))
-        return replace(self, members=members, counts=counts.where("n_documents > 0").drop("before"), filters=filters)
-
-    def _shard(self) -> Column:
-        return F.pmod("high", F.lit(self.n_shards))
+    def _recounted(self, changed: Segment) -> Self:
+        """The index after some members have come (`n` is 1) or gone (-1)."""
+        steps = Segment.of(summed(changed.rows.selectExpr("inline(arrays_zip(high, low))", "n")))
+        counts = self.counts.plus(steps)
+        moves = steps.rows.join(self.counts.among(steps, _LINE).withColumnRenamed("n", "before"), _LINE, "left")
+        before = F.coalesce("before", F.lit(0))
+        moves = moves.withColumn("enters", before + F.col("n") >= self.min_documents)
+        crossing = moves.where(F.col("enters") != (before >= self.min_documents))
+        filters = _updated_filters(self.filters, self._sharded(crossing))
+        return replace(self, members=self.members.plus(changed), counts=counts, filters=self._enlarged(filters, counts))
+
+    def _enlarged(self, filters: DataFrame, counts: ReferenceCounts) -> DataFrame:
+        """Build the filters that ran full anew, from the counts of their shards."""
+        full = filters.where("slots IS NULL").select("shard")
+        n_full = full.count()
+        if not n_full:
+            return filters
+        lines = counts.totals(lambda rows: lookup(self._sharded(rows), full, ["shard"], "left_semi", n_full))
+        common = lines.where(F.col("n") >= self.min_documents).withColumn("enters", F.lit(True))
+        return filters.dropna().union(_updated_filters(no_rows(filters.sparkSession, _FILTERS), common))
+
+    def _sharded(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("shard", F.pmod("high", F.lit(self.n_shards)))
 
 
 def remove_common_lines(documents: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
@@ -128,15 +161,22 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 10, min_lengt
     return LineIndex.empty(documents.sparkSession, min_documents, min_length).insert(documents).clean(documents)
 
 
+def _updated_filters(filters: DataFrame, crossing: DataFrame) -> DataFrame:
+    """The filters after each line `enters` or leaves that of its shard. One that runs full gets null `slots`."""
+    shards = crossing.select("shard", "low", "enters").groupBy("shard").cogroup(filters.groupBy("shard"))
+    return spilled(shards.applyInArrow(_updated_filter, _FILTERS))
+
+
 def _updated_filter(shard: tuple, lines: pa.Table, stored: pa.Table) -> pa.Table:
-    """A shard's filter after the lines that crossed the threshold have entered or left it."""
-    hashes, was_common, is_common = (lines[name].to_numpy() for name in ("low", "was_common", "is_common"))
-    cuckoo = CuckooFilter(*stored["slots"].to_pylist())
-    for hash_value in hashes[~is_common].tolist():
-        cuckoo.delete(hash_value)
-    if not all(map(cuckoo.insert, hashes[~was_common].tolist())):
-        cuckoo = CuckooFilter.of(hashes[is_common].tolist())
-    return pa.table({"shard": [shard[0].as_py()], "slots": pa.array([cuckoo.slots], pa.list_(pa.int16()))})
+    hashes, enters = lines["low"].to_numpy(), lines["enters"].to_numpy()
+    if len(stored):
+        cuckoo = CuckooFilter(stored["slots"][0].as_py())
+        for hash_value in hashes[~enters].tolist():
+            cuckoo.delete(hash_value)
+        slots = cuckoo.slots if all(map(cuckoo.insert, hashes[enters].tolist())) else None
+    else:
+        slots = CuckooFilter.of(hashes.tolist()).slots
+    return pa.table({"shard": [shard[0].as_py()], "slots": pa.array([slots], pa.list_(pa.int16()))})
 
 
 def _digests(content: bytes, min_length: int) -> dict[int, bytes]:

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from phaselens.llm.cuckoo import CuckooFilter, might_contain
 from phaselens.llm.line_dedup import LineIndex, remove_common_lines
+from phaselens.llm.reference_counts import ReferenceCounts, Segment
 from tests.compare import assert_same_rows
 from tests.llm.made_up import content, documents
 from tests.made_up import frame
@@ -53,16 +54,42 @@ def test_insertions_add_up_and_deletions_undo_them(spark, tmp_path):
 
     undone = grown.delete(frame(spark, list(zip([*range(20, 70), 20, None])), "doc_id bigint"))
     assert_same_rows(undone.clean(everything).collect(), brute_force(rows[:20], rows, 3))
-    assert_same_rows(undone.counts.collect(), first.counts.collect())
+    assert_same_rows(undone.counts.totals().collect(), first.counts.totals().collect())
     assert 0 < filled_slots(undone) == filled_slots(first) < filled_slots(grown)
-    with pytest.raises(AnalysisException, match="already exists"):
-        undone.save(str(tmp_path / "index"))
+    assert filled_slots(undone.save(str(tmp_path / "index"))) == filled_slots(first)
+    earlier = LineIndex.load(spark, str(tmp_path / "index"), version=0)
+    assert_same_rows(earlier.clean(everything).collect(), brute_force(rows, rows, 3))
 
     # Filters that hold too much stand in for false positives, which the exact counts must overrule.
     too_eager = replace(first, filters=grown.filters)
     assert_same_rows(too_eager.clean(everything).collect(), brute_force(rows[:20], rows, 3))
 
 
+def test_an_update_writes_only_its_changes_and_outlasts_a_stopped_save(large_data_spark, tmp_path):
+    spark, folder = large_data_spark, str(tmp_path)
+    rows = [(doc_id, f"own {doc_id}\nshared {doc_id // 2}") for doc_id in range(100)]
+    with pytest.raises(FileNotFoundError):
+        LineIndex.load(spark, folder)
+    index = LineIndex.empty(spark, min_documents=2, n_shards=2).insert(documents(spark, rows)).save(folder)
+    (tmp_path / "version=1" / "filters").mkdir(parents=True)
+
+    index = index.delete(frame(spark, [(0,)], "doc_id bigint")).save(folder)
+    written = {path.name: pq.read_table(path).num_rows for path in (tmp_path / "version=1").iterdir() if path.is_dir()}
+    assert written == {"members-1": 1, "counts-1": 2, "filters": 2} and filled_slots(index) == 49
+    restored = index.insert(documents(spark, rows[:2]))
+    assert_same_rows(restored.clean(documents(spark, rows)).collect(), brute_force(rows, rows, 2))
+    assert len(restored.counts.segments) == len(restored.members.segments) == 1
+
+
+def test_many_changes_leave_few_segments(spark):
+    schema = "key int, n bigint"
+    counts = ReferenceCounts(spark, schema)
+    for key in range(12):
+        counts = counts.plus(Segment(frame(spark, [(key, 2), (key - 1, -1)], schema), 2))
+        assert len(counts.segments) <= 3
+    assert_same_rows(counts.totals().collect(), [(-1, -1), *((key, 1) for key in range(11)), (11, 2)])
+
+
 def test_spark_finds_what_a_nearly_full_filter_holds_and_little_else(spark):
     rng = random.Random(7)
     hashes = [rng.getrandbits(64) - 2**63 for _ in range(3000)]
