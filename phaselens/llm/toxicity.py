@@ -53,7 +53,10 @@ class ToxicityFilter:
         return without(documents, self.judge(documents, labels).where("rejected"))
 
     def train(self, documents: DataFrame, labels: DataFrame) -> TextCnn:
-        """Fit the classifier on a sample that is drawn by a hash of the text. Copies of a text count once."""
+        """Fit the classifier on a sample that is drawn by a hash of the text. Copies of a text count once.
+
+        If the sample has too many bytes, its longest texts go, so that a few huge ones cannot crowd out the rest.
+        """
         texts = keyed(documents)
         measured = texts.select(*IDENTITY, F.length("content").alias("size")).join(_usable(labels), "doc_id")
         distinct = measured.groupBy("text_key", "size").agg(
@@ -61,7 +64,7 @@ class ToxicityFilter:
         )
         order = ["text_key", "id_key"]
         drawn = distinct.where(F.col("size") <= self.sample_bytes).orderBy(order).limit(self.sample_documents)
-        running = drawn.withColumn("bytes", F.sum("size").over(Window.orderBy(*order)))
+        running = drawn.withColumn("bytes", F.sum("size").over(Window.orderBy("size", *order)))
         chosen = running.where(F.col("bytes") <= self.sample_bytes).select(*KEY, "toxic")
         sample = texts.join(F.broadcast(chosen), KEY).drop("doc_id").distinct().toArrow()
         sample = sample.sort_by([(name, "ascending") for name in order])

@@ -69,6 +69,15 @@ def test_the_training_sample_is_bounded(spark, bound):
     assert len(ToxicityFilter(**bound, training=Training(steps=1)).train(corpus, labels).hashes) == 3
 
 
+def test_huge_labelled_texts_do_not_crowd_the_others_out_of_the_sample(spark, lessons):
+    rows, labels = lessons
+    huge = [(doc_id, f"x{doc_id} " * 25_000) for doc_id in range(10, 50)]
+    labels = labels_of(spark, [*labels, *((doc_id, 0) for doc_id, _ in huge)])
+    bounded = ToxicityFilter(sample_bytes=100_000, training=Training(steps=1))
+    crowded, plain = (bounded.train(documents(spark, corpus), labels) for corpus in (rows + huge, rows))
+    assert np.array_equal(crowded.embeddings, plain.embeddings)
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     clean_and_toxic = {"easy": (0.0, 1.0), "high": (0.555, 0.9), "low": (0.01, 0.125), None: (0.7, 0.8)}
     examples = [(lang, scores[toxic], toxic) for lang, scores in clean_and_toxic.items() for toxic in (0, 1)] * 20
