@@ -8,6 +8,7 @@ position.
 For a unigram model the best path has the highest score. BPE scores are merge priorities and do not add up. But a
 sequence of pieces is a BPE encoding just if every two neighbours, on their own, would be encoded as themselves: the
 first merge across a border would happen there too. So one edge into each position fits, and the sweep takes that one.
+BPE sets user-defined pieces apart before it merges, so the edges that overlap one are dropped first.
 """
 
 import math
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 
 from phaselens.llm.arrays import offsets_of, ranges, runs
 from phaselens.llm.batches import values
-from phaselens.llm.piece_model import PieceModel
+from phaselens.llm.piece_model import WORD_MARK, PieceModel
 from phaselens.llm.suffix_array import sorted_by_prefix, substrings
 
 # UTF-8 never has this byte, so it ends a word and sorts after every piece.
@@ -100,12 +101,28 @@ class Segmenter:
         starts, ends = np.append(starts, unknown), np.append(ends, character_ends[unknown])
         ids = np.append(ids, np.full(len(unknown), self._model.unknown_id))
         by_position = np.argsort(ends << 32 | starts)
+        if self._model.is_bpe and self._model.user_defined:
+            by_position = by_position[self._spares_user_defined(starts, ends, ids)[by_position]]
         return zip(*(memoryview(column[by_position]) for column in (starts, ends, ids)))
 
+    def _spares_user_defined(self, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether each edge remains when, from left to right, the longest user-defined pieces take their stretches."""
+        special = np.flatnonzero(np.isin(ids, list(self._model.user_defined)))
+        is_taken, is_chosen = np.zeros(ends.max(), bool), np.zeros(len(ids), bool)
+        for edge in special[np.lexsort((-ends[special], starts[special]))]:
+            if not is_taken[starts[edge]]:
+                is_taken[starts[edge] : ends[edge]] = is_chosen[edge] = True
+        taken_before = offsets_of(is_taken)
+        return is_chosen | (taken_before[starts] == taken_before[ends])
+
     def _relax_by_scores(self, edges: Edges, size: int) -> list[int]:
         scores = list(self._model.scores)
-        # The penalty that SentencePiece gives an unknown character.
-        scores[self._model.unknown_id] = min(scores[piece] for piece in self._ids) - 10
+        learned = [scores[piece] for piece in self._model.ids.values() if piece not in self._model.user_defined]
+        # The penalty that SentencePiece gives an unknown character, and the bonus for a user-defined piece.
+        scores[self._model.unknown_id] = min(learned) - 10
+        for piece in self._model.user_defined:
+            n_bytes = len(self._model.surfaces[piece].replace(b" ", WORD_MARK.encode()))
+            scores[piece] = float(np.float32(0.1 * (n_bytes - 1)))
         best, last = [0.0] + [-math.inf] * size, [None] * (size + 1)
         for start, end, piece in edges:
             if (total := best[start] + scores[piece]) > best[end]:
@@ -163,7 +180,7 @@ class _MergeRules:
 
     def _merges(self, piece: int) -> list[tuple[float, bytes, bytes]]:
         """The priority of the next merge and the outer symbols at each step of building a piece, if BPE builds it."""
-        if piece == self._model.unknown_id:
+        if piece == self._model.unknown_id or piece in self._model.user_defined:
             return [(-math.inf, _END, _END)]
         symbols, steps = [character.encode() for character in self._model.surfaces[piece].decode()], []
         while True:

@@ -13,13 +13,14 @@ _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TYPE = _MODEL_TYPE = _ADDS_PREFIX = 3
 _SPACE_AS_SUFFIX = 24
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
 
 
 class PieceModel:
-    """A unigram or BPE model without user-defined or unused pieces. Its word marks are kept as plain spaces.
+    """A unigram or BPE model without unused pieces. Its word marks are kept as plain spaces.
 
     `surfaces` has the bytes that each id stands for, and `ids` the id of each piece that can be matched in a text.
+    `user_defined` has the ids of those that were put in by hand, such as markup or the marks between chat turns.
     """
 
     def __init__(self, model_file: str) -> None:
@@ -30,17 +31,18 @@ class PieceModel:
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError(f"{model_file} is no unigram or BPE model with word marks in front")
-        if not {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}.issuperset(types):
-            raise ValueError(f"{model_file} has user-defined or unused pieces")
+        if _UNUSED in types:
+            raise ValueError(f"{model_file} has unused pieces")
 
         reader = sentencepiece.SentencePieceProcessor(model_proto=self._proto)
         self.is_bpe = model_type == _BPE
         self.adds_prefix = bool(normaliser.get(_ADDS_PREFIX, True))
         self.unknown_id = reader.unk_id()
         self.scores = reader.get_score(list(range(len(types))))
+        self.user_defined = {piece_id for piece_id, kind in enumerate(types) if kind == _USER_DEFINED}
         self.surfaces, self.ids, self.byte_ids = [], {}, {}
         for piece_id, (piece, kind) in enumerate(zip(reader.id_to_piece(list(range(len(types)))), types)):
-            if kind == _NORMAL:
+            if kind in (_NORMAL, _USER_DEFINED):
                 surface = piece.replace(WORD_MARK, " ").encode()
                 self.ids[surface] = piece_id
             elif kind == _BYTE:

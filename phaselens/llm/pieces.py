@@ -24,6 +24,8 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     No markers for start and end are added. Null and empty texts have no pieces, and repeated rows each have the same.
     A text is not lossless if the model normalises it or has no piece for some of it. U+2581 is always read as a space.
+    Of unigram paths with exactly equal scores the one with the longer last piece wins, where the library's choice
+    depends on its rounding.
     """
     segmenter, decoder = Segmenter(model), _Decoder(model)
 

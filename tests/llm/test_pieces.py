@@ -69,7 +69,21 @@ def test_random_vocabularies_with_tied_scores_and_unknown_characters(tmp_path, m
     assert encoded.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
 
 
-@pytest.mark.parametrize("model_type, kind", [(4, 1), (1, 4)], ids=["character model", "user-defined piece"])
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("seed", range(5))
+def test_user_defined_pieces_that_overlap_each_other_and_learned_ones(tmp_path, model_type, seed):
+    rng = random.Random(seed)
+    special = ["<a>", "<a><b>", "<b>", ">a", "▁<é"]
+    drawn = {"".join(rng.choices("▁abé<>", k=rng.randint(2, 3))) for _ in range(90)}
+    learned = sorted({*"▁abé<>", *drawn} - {*special})
+    pieces = [*((piece, 0, 4) for piece in special), *((piece, -rng.randint(1, 20), 1) for piece in learned)]
+    path = write_model(tmp_path / "made_up.model", model_type, pieces)
+    texts = ["".join(rng.choices([*" aabé<>x", *special], k=rng.randrange(30))) for _ in range(300)]
+    encoded = Segmenter(PieceModel(path)).encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
+
+
+@pytest.mark.parametrize("model_type, kind", [(4, 1), (1, 5)], ids=["character model", "unused piece"])
 def test_models_that_would_be_encoded_differently_are_refused(tmp_path, model_type, kind):
     with pytest.raises(ValueError, match="made_up.model"):
         PieceModel(write_model(tmp_path / "made_up.model", model_type, [("a", -1, kind)]))
