@@ -40,7 +40,8 @@ def most_similar_jobs(
     if not n_mixes:
         return jobs.selectExpr("job_id", "0 AS rank", "job_id AS similar_job_id", "0D AS distance")
     centres = _centres(filed.where("rank = 1"), n_mixes, max_sample)
-    placed = staged(filed.withColumn("cells", _nearest_cells(centres, probes)))
+    # No cell is empty, so even the most isolated job finds k others in k + 1 cells.
+    placed = staged(filed.withColumn("cells", _nearest_cells(centres, max(probes, k + 1))))
 
     def search(tile: pa.Table) -> pa.Table:
         return _nearest_in_tile(tile.sort_by("job_id"), k + 1)
@@ -64,7 +65,7 @@ def _centres(mixes: DataFrame, n_mixes: int, max_sample: int) -> np.ndarray:
         cells, sums = _nearest(sample, centres, 1).ravel(), centres.copy()
         np.add.at(sums, cells, sample)
         centres = sums / (np.bincount(cells, minlength=n_cells)[:, None] + 1)
-    return centres
+    return centres[np.unique(_nearest(sample, centres, 1))]
 
 
 def _nearest_cells(centres: np.ndarray, probes: int) -> Column:

@@ -226,3 +226,9 @@ def test_with_few_jobs_all_others_are_similar(spark):
     apart = 2**0.5
     expected = [(1, 1, 2, 0.0), (1, 2, 3, apart), (2, 1, 1, 0.0), (2, 2, 3, apart), (3, 1, 1, apart), (3, 2, 2, apart)]
     assert_same_rows(found.collect(), expected)
+
+
+def test_jobs_in_sparse_cells_still_get_five_similar_ones(spark):
+    trace = frame(spark, [phase(0, 1, [job], [job]) for job in range(22)])
+    found = most_similar_jobs(trace, probes=1).groupBy("job_id").count()
+    assert_same_rows(found.collect(), [(job, 5) for job in range(22)])
