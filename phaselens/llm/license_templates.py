@@ -92,7 +92,12 @@ def _creative_commons(conditions: str) -> tuple[Template, Template]:
     )
 
 
-TEMPLATES = (
+def _tag(identifier: str) -> Template:
+    """The one-line tag that source files carry in place of a notice."""
+    return Template(identifier, f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}")
+
+
+_WORDINGS = (
     Template("MIT", _MIT),
     Template("MIT", "Released under the MIT License", "MIT"),
     Template("ISC", _ISC, "fee"),
@@ -114,5 +119,10 @@ TEMPLATES = (
     *_creative_commons("BY-NC-SA"),
     *_creative_commons("BY-NC-ND"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
+    *map(_tag, dict.fromkeys(wording.license for wording in _WORDINGS)),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -57,6 +57,8 @@ def test_edits_comment_marks_repeats_and_look_alikes(spark):
         f"{prose(rng, 100_000)} {mit} {mit}": ["MIT", "MIT"],
         "Licensed under the MIT license. All rights reserved.": ["MIT", "LicenseRef-All-Rights-Reserved"],
         "All rights reserved. " * 3: ["LicenseRef-All-Rights-Reserved"] * 3,
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1-or-later"],
+        "# SPDX-License-Identifier: Acme-2.0": [],
         mit[: len(mit) // 2]: [],
         " ".join(sorted(mit.split())): [],
         "Released under the Acme License": [],
