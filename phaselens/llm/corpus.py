@@ -9,7 +9,7 @@ from phaselens.operators.joins import lookup
 from phaselens.operators.staging import staged_table
 
 KEY = ["id_key", "text_key"]
-"""Two columns that are never null and tell documents apart even if their ids are null or equal."""
+"""Two columns that are never null and tell documents apart. Where ids are equal, a 32-bit hash of the text does."""
 
 IDENTITY = ["doc_id", *KEY]
 
