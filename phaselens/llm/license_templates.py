@@ -1,5 +1,6 @@
 """The public wording of common licenses and license notices, under their SPDX identifiers."""
 
+from itertools import chain, product, starmap
 from typing import NamedTuple
 
 
@@ -41,9 +42,14 @@ this list of conditions and the following disclaimer in the documentation and/or
 distribution.
 """
 
+_BSD_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following acknowledgement: This
+product includes software developed by the organization.
+"""
+
 _BSD_ENDORSEMENT = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission.
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
 """
 
 _APACHE_HEADER = """
@@ -73,6 +79,19 @@ commercial or non-commercial, and by any means.
 
 # The conditions of the Creative Commons licenses, by their abbreviations.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+
+# Their versions, each with its word for the edition that is tied to no country.
+_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The GNU licenses, with the kind of public license and its version.
+_GNU = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
 
 
 def _gnu(identifier: str, kind: str, version: str) -> tuple[Template, Template]:
@@ -84,11 +103,15 @@ def _gnu(identifier: str, kind: str, version: str) -> tuple[Template, Template]:
     )
 
 
-def _creative_commons(conditions: str) -> tuple[Template, Template]:
-    identifier, spelled = f"CC-{conditions}-4.0", "-".join(map(_CONDITIONS.get, conditions.split("-")))
+def _creative_commons(conditions: str, version: str) -> tuple[Template, Template]:
+    identifier, spelled = f"CC-{conditions}-{version}", "-".join(map(_CONDITIONS.get, conditions.split("-")))
+    if version < "4.0":
+        spelled = spelled.replace("NoDerivatives", "NoDerivs")
+    notice = f"Licensed under a Creative Commons {spelled} {version} {_EDITIONS[version]} License"
+    number = version.removesuffix(".0")
     return (
-        Template(identifier, f"Licensed under CC {conditions} 4.0", f"CC {conditions} 4"),
-        Template(identifier, f"Licensed under a Creative Commons {spelled} 4.0 International License", f"{spelled} 4"),
+        Template(identifier, f"Licensed under CC {conditions} {version}", f"CC {conditions} {number}"),
+        Template(identifier, notice, f"{spelled} {number}"),
     )
 
 
@@ -102,27 +125,21 @@ _WORDINGS = (
     Template("MIT", "Released under the MIT License", "MIT"),
     Template("ISC", _ISC, "fee"),
     Template("BSD-2-Clause", _BSD_CONDITIONS),
-    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT, "endorse"),
+    Template("BSD-3-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_ENDORSEMENT}", "endorse"),
+    Template("BSD-4-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}", "advertising endorse"),
     Template("Apache-2.0", _APACHE_HEADER, "Apache"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2"),
     Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
     Template("Unlicense", _UNLICENSE, "unencumbered"),
-    *_gnu("GPL-2.0", "General", "2"),
-    *_gnu("GPL-3.0", "General", "3"),
-    *_gnu("LGPL-2.1", "Lesser General", "2.1"),
-    *_gnu("LGPL-3.0", "Lesser General", "3"),
-    *_gnu("AGPL-3.0", "Affero General", "3"),
-    *_creative_commons("BY"),
-    *_creative_commons("BY-SA"),
-    *_creative_commons("BY-ND"),
-    *_creative_commons("BY-NC"),
-    *_creative_commons("BY-NC-SA"),
-    *_creative_commons("BY-NC-ND"),
+    *chain.from_iterable(_gnu(identifier, *names) for identifier, names in _GNU.items()),
+    *chain.from_iterable(starmap(_creative_commons, product(_COMBINATIONS, _EDITIONS))),
     Template("CC0-1.0", "CC0 1.0 Universal"),
 )
 
 TEMPLATES = (
     *_WORDINGS,
     *map(_tag, dict.fromkeys(wording.license for wording in _WORDINGS)),
+    # Older tags name a GNU license without "only" or "or later".
+    *map(_tag, _GNU),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -69,6 +69,23 @@ def test_edits_comment_marks_repeats_and_look_alikes(spark):
     assert found[0][0].coverage == pytest.approx(0.9, abs=0.02) and found[2][1].coverage == 1
 
 
+def test_older_versions_and_further_clauses_are_not_taken_for_their_relatives(spark):
+    bsd = next(template.text for template in TEMPLATES if template.license == "BSD-3-Clause")
+    advertising = """All advertising materials mentioning features or use of this software must display the following
+        acknowledgement: This product includes software developed by Acme Widgets. 4. Neither"""
+    expected = {
+        bsd.replace("Neither", advertising): ["BSD-4-Clause"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License": ["CC-BY-NC-ND-2.5"],
+        "Photo licensed under CC BY-NC 2.0": ["CC-BY-NC-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0\n#include <stdio.h>": ["GPL-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "Licensed under CC BY 9.0": [],
+    }
+    found = scanned(spark, list(expected))
+    assert [[match.license for match in matches] for matches in found] == list(expected.values())
+
+
 def test_awkward_documents_and_templates(spark, awkward_rows):
     rows = [*awkward_rows, *[(None, "Do as you please")] * 2]
     found = scan_licenses(documents(spark, rows), [Template("none", "..."), Template("own", "do as you please")])
