@@ -7,10 +7,7 @@ from phaselens.analysis.jobs import job_phases
 from phaselens.analysis.partners import PartnerGraph
 from phaselens.functions import phase
 from phaselens.operators.components import connected_components
-from phaselens.operators.joins import prepare_lookup
-from phaselens.operators.staging import partitions_for, staged, staged_and_measured
-
-_ITERATIONS_PER_CHECKPOINT = 4
+from phaselens.operators.page_rank import page_rank
 
 
 def contention_groups(phases: DataFrame, min_duration: int = 100_000) -> DataFrame:
@@ -28,35 +25,5 @@ def contention_groups(phases: DataFrame, min_duration: int = 100_000) -> DataFra
 def contention_rank(phases: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each job's number of partners, and its PageRank `score` with shared time as the weight of a link."""
     graph = PartnerGraph(phases)
-    return graph.partner_counts().join(_page_rank(graph.cliques(), iterations, damping), "job_id")
-
-
-def _page_rank(cliques: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank that passes scores through cliques instead of along each of their links.
-
-    From a clique a job receives what all members offer less its own offer, which is linear in the
-    size of the clique. The members are cached by clique, so while the offers are few enough to be
-    broadcast, an iteration shuffles only partial sums per job.
-    """
-    cliques = cliques.selectExpr("jobs[0] AS home", "clique", "jobs", "double(duration)", "size(jobs) - 1 AS others")
-    # Partners tend to have nearby ids, so ranges keep most of a job's cliques in one partition.
-    cliques = cliques.repartitionByRange(partitions_for(cliques), "home", "clique")
-    members = cliques.withColumn("job_id", F.explode("jobs")).drop("jobs")
-    members = members.sortWithinPartitions("home", "clique").persist()
-    try:
-        strength = F.expr("sum(duration * others) AS strength")
-        jobs, n_jobs = staged_and_measured(members.groupBy("job_id").agg(strength), "count(*)")
-        even_share = 1 / max(n_jobs, 1)
-        received = F.expr("duration * (sum(offer) OVER (PARTITION BY home, clique) - offer)")
-        score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(received) AS score")
-
-        with_offers = prepare_lookup(members, ["job_id"], "inner", n_jobs)
-        scores = jobs.withColumn("score", F.lit(even_share))
-        for remaining in reversed(range(iterations)):
-            offered = with_offers(scores.selectExpr("job_id", "score / strength AS offer"))
-            scores = offered.withColumn("received", received).groupBy("job_id").agg(strength, score)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = staged(scores)
-        return scores.select("job_id", "score")
-    finally:
-        members.unpersist()
+    scores = page_rank(graph.cliques().selectExpr("jobs AS nodes", "duration AS weight"), iterations, damping)
+    return graph.partner_counts().join(scores.withColumnRenamed("node", "job_id"), "job_id")
