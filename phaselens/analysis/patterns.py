@@ -9,7 +9,7 @@ from phaselens.functions.pattern_set import each_bit, mask_patterns, pattern_mas
 from phaselens.operators.itemsets import frequent_masks
 from phaselens.operators.joins import lookup
 from phaselens.operators.running import folded, numbered
-from phaselens.operators.staging import staged_and_measured
+from phaselens.operators.staging import partitions_for_files, staged_and_measured
 from phaselens.schema import IDLE, PATTERN_COUNT, PHASE_KEY
 
 _IDLE_BIT = PATTERN_COUNT
@@ -160,18 +160,24 @@ def transitions(phases: DataFrame) -> DataFrame:
     any of its rows is idle.
     """
     marked = phases.where(phase.has_extent()).select(*PHASE_KEY, pattern_mask(), phase.is_idle().alias("idle"))
-    merged = marked.groupBy(*PHASE_KEY).agg(F.expr(f"if(any(idle), {1 << _IDLE_BIT}, bit_or(mask)) AS mask"))
-
-    def states_at(boundary: str, name: str) -> DataFrame:
-        """At most one row per instant and state, so that phases which meet are multiplied and never paired."""
-        sets = merged.groupBy(F.col(boundary).alias("instant"), "mask").count().repartition("instant")
-        return each_bit(sets, name, _IDLE_BIT + 1).groupBy("instant", name).agg(F.sum("count").alias(f"n_{name}"))
-
+    n_partitions = partitions_for_files(phases)
+    states = F.expr(f"if(any(idle), {1 << _IDLE_BIT}, bit_or(mask)) AS mask")
+    merged = marked.repartition(n_partitions, *PHASE_KEY).groupBy(*PHASE_KEY).agg(states)
+
+    def sets_at(boundary: str) -> DataFrame:
+        return merged.groupBy(F.col(boundary).alias("instant"), "mask").count().repartition(n_partitions, "instant")
+
+    # At most one row per instant and state ends, so that phases which meet are multiplied and never paired.
+    # What starts there stays a mask, and is taken apart only by the sums.
+    ending = each_bit(sets_at("end_us"), "source", _IDLE_BIT + 1)
+    ending = ending.groupBy("instant", "source").agg(F.sum("count").alias("n_source"))
+    sums = ", ".join(f"sum(n_source * count * getbit(mask, {target}))" for target in range(_IDLE_BIT + 1))
     counts = (
-        states_at("end_us", "source")
-        .join(states_at("start_us", "target").hint("merge"), "instant")
-        .groupBy("source", "target")
-        .agg(F.expr("sum(n_source * n_target) AS n_transitions"))
+        ending.join(sets_at("start_us").hint("merge"), "instant")
+        .groupBy("source")
+        .agg(F.expr(f"array({sums}) AS counts"))
+        .selectExpr("source", "posexplode(counts) AS (target, n_transitions)")
+        .where("n_transitions > 0")
     )
     return counts.selectExpr(
         f"if(source = {_IDLE_BIT}, {IDLE}, source) AS from_pattern",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from phaselens.sources import folders
 
 _SMALLEST_PARTITION_BYTES = 1 << 20
+_FILE_BYTES_PER_PARTITION = 4 << 20
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -37,3 +38,15 @@ def partitions_for(rows: DataFrame) -> int:
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     needed = max(spark.sparkContext.defaultParallelism, estimated_bytes // _SMALLEST_PARTITION_BYTES)
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+
+
+def partitions_for_files(rows: DataFrame) -> int:
+    """Like `partitions_for`, but growing with the files behind the rows, also beyond the session's count.
+
+    This is for steps whose rows take many times their compressed size in memory, which Spark cannot foresee.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = (int(source.stats().sizeInBytes()) for source in sources if source.nodeName() == "LogicalRelation")
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return max(partitions_for(rows), sum(size for size in sizes if size != unknown) // _FILE_BYTES_PER_PARTITION)

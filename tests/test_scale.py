@@ -130,6 +130,22 @@ def test_phases_that_meet_in_one_instant_are_multiplied_not_paired(spark):
     assert_same_rows(result.collect(), [(3, -1, 100_000**2, 1.0)])
 
 
+def test_transitions_take_more_tasks_as_the_files_grow_whatever_the_session_sets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    def tasks(n_phases: int) -> int:
+        folder = str(tmp_path / str(n_phases))
+        # The day labels are made up, to give the files their size.
+        columns = "id AS start_us", "id + 1 AS end_us", "array(2) AS patterns", "array(sha2(string(id), 512)) AS days"
+        session.range(n_phases).selectExpr(*columns).write.parquet(folder)
+        result = patterns.transitions(session.read.parquet(folder))
+        assert_same_rows(result.collect(), [(2, 2, n_phases - 1, 1.0)])
+        return min(map(int, re.findall(r"hashpartitioning\(instant#\w+, (\d+)\)", executed_plan(result))))
+
+    assert tasks(210_000) >= 3 * tasks(70_000)
+
+
 def test_phases_that_last_for_a_year_are_not_cut_into_minutes(spark):
     columns = "0L AS start_us", f"{365 * DAY} AS end_us", "array(1) AS patterns", "2 AS njobs"
     phases = spark.range(100_000).selectExpr(*columns)
