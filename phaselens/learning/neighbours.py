@@ -2,10 +2,14 @@
 
 K-means on a bounded sample divides the space into cells. Every job is filed under its nearest cell, and every
 distinct mix looks into its few nearest ones. Of jobs with one mix only as many are filed as could ever be returned.
+
+The jobs in a mix's own cell show its *reach*: how far away its nearest ones are at most. It is not sent to cells
+that begin beyond its reach, and jobs beyond it are not reported back. Neither changes what is found.
 """
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from phaselens.learning.features import pattern_mixes
 from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import top_k
-from phaselens.operators.staging import staged, staged_and_measured
+from phaselens.operators.staging import partitions_for, staged, staged_and_measured
 from phaselens.schema import PATTERN_COUNT
 
 # Tasks get these functions by value, so the package need not be installed on the executors.
@@ -24,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SAMPLED_PER_CELL = 32
 _LLOYD_STEPS = 5
-_ROWS_AT_ONCE = 1024
+_DISTANCES_AT_ONCE = 1 << 16
+_ROUNDING_MARGIN = 1e-5
 
 
 def most_similar_jobs(
@@ -41,7 +46,7 @@ def most_similar_jobs(
         return jobs.selectExpr("job_id", "0 AS rank", "job_id AS similar_job_id", "0D AS distance")
     centres = _centres(filed.where("rank = 1"), n_mixes, max_sample)
     # No cell is empty, so even the most isolated job finds k others in k + 1 cells.
-    placed = staged(filed.withColumn("cells", _nearest_cells(centres, max(probes, k + 1))))
+    placed = staged(_placed(filed, centres, k + 1, max(probes, k + 1)))
 
     def search(tile: pa.Table) -> pa.Table:
         return _nearest_in_tile(tile.sort_by("job_id"), k + 1)
@@ -50,10 +55,13 @@ def most_similar_jobs(
     found = tiles.applyInArrow(search, "asker bigint, similar_job_id bigint, distance double")
     best = top_k(found, ["distance", "similar_job_id"], k + 1, ["asker"]).groupBy("asker")
     best = best.agg(F.sort_array(F.collect_list(F.struct("distance", "similar_job_id"))).alias("nearest"))
-    by_mix = filed.selectExpr("job_id AS asker", "mix").join(best, "asker")
+    # Spark sorts slowly by an array of doubles. With the hash before it, only equal mixes are ever compared.
+    key = "xxhash64(mix) AS mix_hash", "mix"
+    by_mix = filed.selectExpr("job_id AS asker", *key).join(best, "asker")
     others = f"posexplode(slice(filter(nearest, job -> job.similar_job_id != job_id), 1, {k:d})) AS (place, job)"
-    answered = lookup(jobs, by_mix, ["mix"], table_rows=n_mixes * PATTERN_COUNT).selectExpr("job_id", others)
-    return answered.selectExpr("job_id", "place + 1 AS rank", "job.similar_job_id", "job.distance")
+    answered = lookup(jobs.selectExpr("job_id", *key), by_mix, ["mix_hash", "mix"], table_rows=n_mixes * PATTERN_COUNT)
+    ranked = answered.selectExpr("job_id", others)
+    return ranked.selectExpr("job_id", "place + 1 AS rank", "job.similar_job_id", "job.distance")
 
 
 def _centres(mixes: DataFrame, n_mixes: int, max_sample: int) -> np.ndarray:
@@ -68,17 +76,46 @@ def _centres(mixes: DataFrame, n_mixes: int, max_sample: int) -> np.ndarray:
     return centres[np.unique(_nearest(sample, centres, 1))]
 
 
-def _nearest_cells(centres: np.ndarray, probes: int) -> Column:
+def _nearest_cell(centres: np.ndarray) -> Column:
     def nearest(mixes: pa.Array) -> pa.Array:
-        return pa.array(_nearest(_matrix(mixes), centres, probes).tolist(), pa.list_(pa.int32()))
+        return pa.array(_nearest(_matrix(mixes), centres, 1).ravel(), pa.int32())
+
+    return F.arrow_udf(nearest, "int")("mix")
+
+
+def _placed(filed: DataFrame, centres: np.ndarray, k: int, probes: int) -> DataFrame:
+    """Add each job's `cell`, the `reach` within which it has `k` jobs, and its nearest `cells` within that reach."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, starts, sizes = np.unique(batch["cell"].to_numpy(), return_index=True, return_counts=True)
+            for cell, start, size in zip(cells, starts, sizes):
+                yield _with_reach(batch.slice(start, size), centres[cell], centres, k, probes)
 
-    return F.arrow_udf(nearest, "array<int>")("mix")
+    # Any part of a cell gives a valid reach, so a crowded one may be cut into partitions and batches.
+    homed = filed.withColumn("cell", _nearest_cell(centres))
+    by_cell = homed.repartitionByRange(partitions_for(filed), "cell", "job_id").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(place, f"{homed.schema.toDDL()}, reach double, cells array<int>")
+
+
+def _with_reach(jobs: pa.RecordBatch, home: np.ndarray, centres: np.ndarray, k: int, probes: int) -> pa.RecordBatch:
+    """`_placed` for jobs of the cell around `home`. Another cell begins no nearer than halfway between the centres."""
+    mixes = _matrix(jobs["mix"])
+    reach = np.full(len(mixes), np.inf)
+    if len(mixes) >= k:
+        reach = np.linalg.norm(mixes - mixes[_nearest(mixes, mixes, k)[:, -1]], axis=1) + _ROUNDING_MARGIN
+    cells, steps = _nearest(mixes, centres, probes), centres - home
+    gaps = np.linalg.norm(steps, axis=1)[cells]
+    towards = np.einsum("jp,jcp->jc", mixes - home, steps[cells]) / np.where(gaps > 0, gaps, 1)
+    is_near = (gaps / 2 - towards <= reach[:, None]) | (gaps < _ROUNDING_MARGIN)
+    near = pa.ListArray.from_arrays(np.append(0, is_near.sum(axis=1).cumsum()), cells[is_near].astype(np.int32))
+    return jobs.append_column("reach", pa.array(reach)).append_column("cells", near)
 
 
 def _tiles(placed: DataFrame, n_cells: int, tile_size: int) -> DataFrame:
     """Filed jobs and the mixes that ask, dealt out so that each of a cell's askers meets each of its jobs once."""
-    members = placed.selectExpr("job_id", "mix", "false AS asks", "cells[0] AS cell")
-    entries = members.union(placed.where("rank = 1").selectExpr("job_id", "mix", "true", "explode(cells)"))
+    members = placed.selectExpr("job_id", "mix", "reach", "false AS asks", "cell")
+    entries = members.union(placed.where("rank = 1").selectExpr("job_id", "mix", "reach", "true", "explode(cells)"))
     shapes = entries.groupBy("cell").agg(
         F.expr(f"ceil(count_if(asks) / {tile_size:d}) AS rows"),
         F.expr(f"ceil(count_if(NOT asks) / {tile_size:d}) AS columns"),
@@ -93,18 +130,39 @@ def _tiles(placed: DataFrame, n_cells: int, tile_size: int) -> DataFrame:
 
 def _nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
     ids, mixes, asks = tile["job_id"].to_numpy(), _matrix(tile["mix"].combine_chunks()), tile["asks"].to_numpy()
-    nearest = np.flatnonzero(~asks)[_nearest(mixes[asks], mixes[~asks], k)]
-    askers, nearest = np.repeat(np.flatnonzero(asks), nearest.shape[1]), nearest.ravel()
+    reach, askers, members = tile["reach"].to_numpy(), np.flatnonzero(asks), np.flatnonzero(~asks)
+    askers = askers[_may_reach(mixes[askers], reach[askers], mixes[members])]
+    nearest = members[_nearest(mixes[askers], mixes[members], k)]
+    askers, nearest = np.repeat(askers, nearest.shape[1]), nearest.ravel()
     distances = np.linalg.norm(mixes[askers] - mixes[nearest], axis=1)
-    return pa.table({"asker": ids[askers], "similar_job_id": ids[nearest], "distance": distances})
+    found = pa.table({"asker": ids[askers], "similar_job_id": ids[nearest], "distance": distances})
+    return found.filter(pa.array(distances <= reach[askers]))
+
+
+def _may_reach(points: np.ndarray, reach: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """True for every point with another one within its reach, and for few more: a quick test in single precision."""
+    left = np.column_stack([points, np.ones(len(points))]).astype(np.float32)
+    right = np.vstack([-2 * others.T, (others**2).sum(axis=1)]).astype(np.float32)
+    parts = np.array_split(left, 1 + len(points) * len(others) // (4 * _DISTANCES_AT_ONCE))
+    least = np.concatenate([(some @ right).min(axis=1) for some in parts]) + (points**2).sum(axis=1)
+    return least <= reach**2 + _ROUNDING_MARGIN
 
 
 def _nearest(points: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
-    """For each point, the positions of its `k` nearest others, the nearest first."""
-    squares, parts = (others**2).sum(axis=1), np.array_split(points, 1 + len(points) // _ROWS_AT_ONCE)
-    # Rounding hides the last bits, which depend on where in a batch a point stands, so that reruns agree.
-    scores = ((squares - 2 * some @ others.T).round(12) for some in parts)
-    return np.vstack([np.argsort(own, kind="stable")[:, :k].copy() for own in scores])
+    """For each point, the positions of its `k` nearest others, the nearest first. The earlier one wins a tie."""
+    squares, doubled = (others**2).sum(axis=1), np.ascontiguousarray(-2 * others.T)
+    nearest, step = np.empty((len(points), min(k, len(others))), np.intp), -(-_DISTANCES_AT_ONCE // len(others))
+    for start in range(0, len(points), step):
+        scores = points[start : start + step] @ doubled
+        scores += squares
+        # Rounding hides the last bits, which depend on where in a batch a point stands, so that reruns agree.
+        scores *= 1e12
+        np.rint(scores, out=scores)
+        rows = np.arange(len(scores))
+        for picks in nearest[start : start + step].T:
+            picks[:] = scores.argmin(axis=1)
+            scores[rows, picks] = np.inf
+    return nearest
 
 
 def _matrix(mixes: pa.ListArray) -> np.ndarray:

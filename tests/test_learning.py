@@ -10,6 +10,7 @@ from phaselens.analysis.durations import durations_by_state
 from phaselens.analysis.jobs import positive_totals
 from phaselens.functions.instants import DAY, HOUR, SECOND, to_micros
 from phaselens.functions.phase import is_active
+from phaselens.learning import neighbours
 from phaselens.learning.applications import classify_jobs, unusual_jobs
 from phaselens.learning.clusters import cluster_jobs
 from phaselens.learning.convergence import ConvergenceWarning
@@ -18,6 +19,7 @@ from phaselens.learning.forecasts import predict_access_time, predict_long_pause
 from phaselens.learning.neighbours import most_similar_jobs
 from phaselens.learning.regimes import detect_regimes
 from phaselens.learning.time_scales import fit_time_scales
+from phaselens.operators.ranking import top_k
 from phaselens.plans import learning, named_queries
 from phaselens.plans.learning import TRAINING_END
 from phaselens.schema import BATCH_JOB
@@ -232,3 +234,14 @@ def test_jobs_in_sparse_cells_still_get_five_similar_ones(spark):
     trace = frame(spark, [phase(0, 1, [job], [job]) for job in range(22)])
     found = most_similar_jobs(trace, probes=1).groupBy("job_id").count()
     assert_same_rows(found.collect(), [(job, 5) for job in range(22)])
+
+
+def test_jobs_beyond_reach_are_not_ranked_and_no_neighbour_is_lost_by_that(spark, medium_dir, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(neighbours, "top_k", lambda rows, *others: ranked.append(rows) or top_k(rows, *others))
+    phases = read_phases(spark, medium_dir)
+    points = np.stack(pattern_mixes(phases).toPandas().sort_values("job_id").mix)
+    true = np.array([np.sort(np.linalg.norm(points - point, axis=1))[1:6] for point in points]).ravel()
+    found = most_similar_jobs(phases, probes=len(points)).toPandas().sort_values(["job_id", "rank"])
+    assert np.allclose(found.distance, true)
+    assert ranked[-1].count() < 24 * len(points)
