@@ -2,16 +2,16 @@
 
 A *crowd* is a distinct set of at least two jobs, with the number and duration of its phases. What two jobs
 share is an entry of the product of the crowd-by-job matrix with itself. That product is computed in *tiles*.
-The jobs are cut into blocks of consecutive ids, and a crowd is sent, as two lists, to each pair of blocks
-that it has jobs in. A task adds up one tile in memory and gives out only each job's count and best partners.
+The job ids are cut into ranges, narrow *rows* and wide *columns*, and a crowd is sent, as two lists, to each
+row and column that it has jobs in. A task adds up one tile a few jobs at a time, touching only pairs that occur,
+and gives out only each job's count and best partners.
 
-Jobs that ran together have nearby ids, so a crowd touches few blocks. Inside a tile, jobs that are in the same
-crowds are merged into one *class*, which makes a storm of any size a single cell.
+Rows and columns widen as jobs get more, so that a scattered crowd is not cut into single pairs. Inside a tile,
+jobs that are in the same crowds form one *class*, which makes a storm of any size a handful of cells.
 """
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
-from phaselens.operators.joins import lookup
 from phaselens.operators.ranking import top_k
-from phaselens.operators.running import folded, numbered
-from phaselens.operators.staging import partitions_for, staged
+from phaselens.operators.running import running
+from phaselens.operators.staging import staged_and_measured
 
 # Tasks get the functions for tiles by value, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_JOBS = 2048
-"""The jobs in a block. A tile takes at most 16 bytes times the square of this."""
+"""The places in a block. A job takes one for every `_CROWDS_PER_PLACE` of its crowds, which bounds a tile's lists."""
+
+_CROWDS_PER_PLACE = 32
+# Into how many rows and columns the blocks are grouped, until each has reached its most blocks.
+_ROWS, _MAX_ROW_BLOCKS = 128, 16
+_COLUMNS, _MAX_COLUMN_BLOCKS = 8, 128
+_SEATS_PER_PARTITION = 1 << 18
 
 _MEASURES = ("n_phases", "duration")
 _CELLS_AT_ONCE = 1 << 20
+_TILED_CROWD = "row bigint, column bigint, jobs array<bigint>, partners array<bigint>, n_phases bigint, duration bigint"
 _TILE_RESULT = "job_id bigint, n_partners bigint, " + ", ".join(
     f"{name} array<bigint>" for name in ("partner_id", *_MEASURES)
 )
@@ -44,12 +50,13 @@ class PartnerGraph:
 
     def __init__(self, phases: DataFrame, block_jobs: int = BLOCK_JOBS):
         self._block_jobs = block_jobs
-        self._crowds = staged(
+        self._crowds, self._n_seats = staged_and_measured(
             phases.where(phase.is_timed() & F.expr("size(jobs) > 1"))
             .groupBy(F.sort_array(phase.known_jobs()).alias("jobs"))
             .agg(F.count("*").alias("n_phases"), F.sum("duration").alias("duration"))
             .withColumn("crowd", F.monotonically_increasing_id())
-            .where("size(jobs) > 1")
+            .where("size(jobs) > 1"),
+            "coalesce(sum(size(jobs)), 0)",
         )
 
     def cliques(self) -> DataFrame:
@@ -67,105 +74,133 @@ class PartnerGraph:
         return ranked.selectExpr("job_id", "rank", "partner_id", "n_phases", "duration AS shared_duration")
 
     def tiled_crowds(self) -> DataFrame:
-        """Per tile (`row`, `column`), the distinct lists of `jobs` and `partners` that crowds have in its blocks."""
-        seats = self._crowds.selectExpr("crowd", *_MEASURES, "explode(jobs) AS job_id")
-        places = numbered(staged(seats.select("job_id").distinct()), ["job_id"])
-        blocks = places.selectExpr("job_id", f"position div {self._block_jobs:d} AS block")
-        return (
-            lookup(seats, blocks, ["job_id"])
-            .repartition("crowd")
-            .groupBy("crowd", *_MEASURES, "block")
-            .agg(F.sort_array(F.collect_list("job_id")).alias("jobs"))
-            .groupBy("crowd", *_MEASURES)
-            .agg(F.collect_list(F.struct("block", "jobs")).alias("lists"))
-            .selectExpr("*", "inline(lists) AS (row, jobs)")
-            .selectExpr("*", "inline(lists) AS (column, partners)")
-            .groupBy("row", "column", "jobs", "partners")
-            .agg(*folded(dict.fromkeys(_MEASURES, "sum")))
-        )
+        """Per tile (`row`, `column`), the lists of `jobs` and `partners` that crowds have in its two ranges."""
+        row_starts, column_starts = self._tile_bounds()
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for crowds in batches:
+                yield from _cut_into_tiles(crowds, row_starts, column_starts)
+
+        return self._crowds.select("jobs", *_MEASURES).mapInArrow(cut, _TILED_CROWD)
+
+    def _tile_bounds(self) -> list[np.ndarray]:
+        """The first job of each row, and of each column."""
+        seats = self._crowds.selectExpr("explode(jobs) AS job_id")
+        jobs = seats.groupBy("job_id").agg(F.expr(f"ceil(count(*) / {_CROWDS_PER_PLACE}) AS places"))
+        jobs, n_places = staged_and_measured(jobs, "coalesce(sum(places), 0)")
+        n_blocks = n_places // self._block_jobs
+        widths = min(n_blocks // _ROWS + 1, _MAX_ROW_BLOCKS), min(n_blocks // _COLUMNS + 1, _MAX_COLUMN_BLOCKS)
+        ranges = ", ".join(f"places_before div {width * self._block_jobs:d}" for width in widths)
+        placed = running(jobs, {"places": "sum"}, ["job_id"])
+        placed = placed.selectExpr("job_id", f"posexplode(array({ranges})) AS (axis, range)")
+        starts = placed.groupBy("axis", "range").agg(F.min("job_id").alias("job_id")).collect()
+        return [np.sort([start.job_id for start in starts if start.axis == axis]) for axis in range(len(widths))]
 
     def _tile_results(self, k: int) -> DataFrame:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _best_partners(reduce(_sum_of_tiles, map(_tile, batches)), k)
+        def add_up(tile: pa.Table) -> pa.Table:
+            return _best_partners(tile, k)
 
-        tiles = self.tiled_crowds().repartition(partitions_for(self._crowds), "row", "column")
+        cores = self._crowds.sparkSession.sparkContext.defaultParallelism
+        tiles = self.tiled_crowds().repartition(max(cores, self._n_seats // _SEATS_PER_PARTITION), "row", "column")
         return tiles.groupBy("row", "column").applyInArrow(add_up, _TILE_RESULT)
 
 
-class _Side(NamedTuple):
-    """The jobs along one side of a tile in ascending order, and the class of each."""
+def _cut_into_tiles(crowds: pa.RecordBatch, *bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    (left_crowds, rows, jobs), (right_crowds, columns, partners) = (_pieces(crowds["jobs"], own) for own in bounds)
+    (left_firsts, left_sizes), (right_firsts, right_sizes) = (
+        (lists.values.to_numpy()[lists.offsets.to_numpy()[:-1]], lists.value_lengths().to_numpy())
+        for lists in (jobs, partners)
+    )
+    for pieces in _portions(crowds["jobs"].value_lengths().to_numpy()[left_crowds]):
+        left, right = _matches(pieces, left_crowds, right_crowds)
+        # A job with only itself tells nothing, and for a busy job all of these would meet in one tile.
+        has_pair = (left_sizes[left] + right_sizes[right] > 2) | (left_firsts[left] != right_firsts[right])
+        left, right = left[has_pair], right[has_pair]
+        cut = {"row": rows[left], "column": columns[right], "jobs": jobs.take(left), "partners": partners.take(right)}
+        yield pa.record_batch(cut | {measure: crowds[measure].take(left_crowds[left]) for measure in _MEASURES})
 
-    jobs: np.ndarray
-    classes: np.ndarray
+
+def _pieces(lists: pa.ListArray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Sorted lists cut at the starts of ranges: for each piece, its list, its range and its jobs."""
+    owners, jobs = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    ranges = np.searchsorted(starts, jobs, side="right") - 1
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(ranges, prepend=-1))
+    return owners[firsts], ranges[firsts], pa.ListArray.from_arrays(np.append(firsts, len(jobs)), jobs)
 
 
-class _Tile(NamedTuple):
-    """`sums[measure, left class, right class]` is what two jobs of those classes share."""
+def _portions(cells: np.ndarray) -> list[np.ndarray]:
+    """The positions of items, in runs whose `cells` add up to about `_CELLS_AT_ONCE`."""
+    return np.split(np.arange(len(cells)), np.flatnonzero(np.diff(np.cumsum(cells) // _CELLS_AT_ONCE)) + 1)
 
-    left: _Side
-    right: _Side
-    sums: np.ndarray
 
+def _matches(chosen: np.ndarray, left_crowds: np.ndarray, right_crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each chosen position on the left with each on the right that has the same crowd. `right_crowds` ascends."""
+    firsts, ends = (np.searchsorted(right_crowds, left_crowds[chosen], side) for side in ("left", "right"))
+    counts = ends - firsts
+    return np.repeat(chosen, counts), np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
 
-def _tile(crowds: pa.RecordBatch) -> _Tile:
-    left, left_crowds, left_classes = _side(crowds["jobs"])
-    right, right_crowds, right_classes = _side(crowds["partners"])
-    sums = np.zeros((len(_MEASURES), left.classes.max() + 1, right.classes.max() + 1), np.int64)
-    firsts, widths = np.searchsorted(right_crowds, left_crowds), np.bincount(right_crowds)[left_crowds]
-    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _CELLS_AT_ONCE)) + 1
-    for seats in np.split(np.arange(len(widths)), cuts):
-        counts = widths[seats]
-        others = np.repeat(firsts[seats] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        cells = np.repeat(left_classes[seats] * sums.shape[2], counts) + right_classes[others]
-        for total, measure in zip(sums, _MEASURES):
-            np.add.at(total.ravel(), cells, np.repeat(crowds[measure].to_numpy()[left_crowds[seats]], counts))
-    return _Tile(left, right, sums)
 
+class _Side(NamedTuple):
+    """The `jobs` along one side of a tile in ascending order, and the place among them of each one's stand-in.
 
-def _side(lists: pa.ListArray) -> tuple[_Side, np.ndarray, np.ndarray]:
-    """The side that the lists make, and each list's classes as (list, class). Classes go by a 128-bit signature."""
+    `crowds` and `seats` list which crowd holds which stand-in, by ascending crowd.
+    """
+
+    jobs: np.ndarray
+    stand_ins: np.ndarray
+    crowds: np.ndarray
+    seats: np.ndarray
+
+
+def _side(lists: pa.ListArray, per_class: int) -> _Side:
+    """The side in which the first `per_class` jobs of a class stand in for it. Classes go by a 128-bit signature."""
     crowds = lists.value_parent_indices().to_numpy()
     jobs, seats = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    marks = np.random.default_rng(0).integers(2**64, size=(len(lists), 2), dtype=np.uint64)
-    signatures = np.zeros((len(jobs), 2), np.uint64)
-    np.add.at(signatures, seats, marks[crowds])
-    _, stand_ins, classes = np.unique(signatures.view("V16").ravel(), return_index=True, return_inverse=True)
-    stands_in = stand_ins[classes[seats]] == seats
-    return _Side(jobs, classes), crowds[stands_in], classes[seats[stands_in]]
-
-
-def _sum_of_tiles(first: _Tile, second: _Tile) -> _Tile:
-    (left, rows), (right, columns) = _refined(first.left, second.left), _refined(first.right, second.right)
-    # The padding is class -1, in which a tile has the jobs that it has not met.
-    padded = (np.pad(tile.sums, ((0, 0), (0, 1), (0, 1))) for tile in (first, second))
-    return _Tile(left, right, sum(sums[:, row[:, None], column] for sums, row, column in zip(padded, rows, columns)))
-
-
-def _refined(*sides: _Side) -> tuple[_Side, np.ndarray]:
-    """The side whose classes agree with all given ones, and for each of those, its class for every new one."""
-    jobs = reduce(np.union1d, (side.jobs for side in sides))
-    old_classes = np.full((len(sides), len(jobs)), -1)
-    for classes, side in zip(old_classes, sides):
-        classes[np.searchsorted(jobs, side.jobs)] = side.classes
-    origins, classes = np.unique(old_classes, axis=1, return_inverse=True)
-    return _Side(jobs, classes), origins
-
-
-def _best_partners(tile: _Tile, k: int) -> pa.RecordBatch:
-    left, right, (n_phases, durations) = tile
-    n_partners = ((durations > 0) @ np.bincount(right.classes))[left.classes] - np.isin(left.jobs, right.jobs)
-
-    # One pick more than k stands in for the job itself. Of equal durations, argmax takes the smallest id.
-    remaining, picks, is_linked = durations.take(right.classes, axis=1), [], []
-    for _ in range(k + 1):
-        picks.append(remaining.argmax(axis=1, keepdims=True))
-        is_linked.append(np.take_along_axis(remaining, picks[-1], axis=1) > 0)
-        np.put_along_axis(remaining, picks[-1], 0, axis=1)
-    picks = np.hstack(picks)[left.classes]
-    is_partner = np.hstack(is_linked)[left.classes] & (right.jobs[picks] != left.jobs[:, None])
+    marks = np.random.default_rng(0).integers(2**64, size=(2, len(lists)), dtype=np.uint64)
+    signatures = np.zeros((2, len(jobs)), np.uint64)
+    for signature, mark in zip(signatures, marks):
+        np.add.at(signature, seats, mark[crowds])
+    order, places = np.lexsort(signatures), np.arange(len(jobs))
+    class_starts = np.maximum.accumulate(places * np.append(True, np.diff(signatures[:, order]).any(axis=0)))
+    stand_ins = np.empty_like(order)
+    stand_ins[order] = order[np.minimum(places, class_starts + per_class - 1)]
+    stands_in = stand_ins[seats] == seats
+    return _Side(jobs, stand_ins, crowds[stands_in], seats[stands_in])
+
+
+def _shared(tile: pa.Table, left: _Side, right: _Side) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ascending pairs of stand-ins that share a crowd, with their measures. All pairs of a left one come together."""
+    measures = [tile[measure].to_numpy()[left.crowds] for measure in _MEASURES]
+    by_job, bounds = np.argsort(left.seats, kind="stable"), np.append(0, np.bincount(left.seats).cumsum())
+    for jobs in _portions(np.bincount(left.seats, np.bincount(right.crowds)[left.crowds])):
+        own, other = _matches(np.sort(by_job[bounds[jobs[0]] : bounds[jobs[-1] + 1]]), left.crowds, right.crowds)
+        cells = left.seats[own] * len(right.jobs) + right.seats[other]
+        order = np.argsort(cells)
+        cells, own = cells[order], own[order]
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        yield *np.divmod(cells[firsts], len(right.jobs)), *(np.add.reduceat(values[own], firsts) for values in measures)
+
+
+def _best_partners(tile: pa.Table, k: int) -> pa.Table:
+    # One pick more than k stands in for the job itself.
+    left, right = _side(tile["jobs"].combine_chunks(), 1), _side(tile["partners"].combine_chunks(), k + 1)
+    stands_for = np.bincount(right.stand_ins)
+    n_linked, picks = np.zeros(len(left.jobs), np.int64), np.zeros((3, len(left.jobs), k + 1), np.int64)
+    for own, other, n_phases, durations in _shared(tile, left, right):
+        firsts = np.flatnonzero(np.diff(own, prepend=-1))
+        jobs, n_cells = own[firsts], np.diff(firsts, append=len(own))
+        n_linked[jobs] = np.add.reduceat(stands_for[other], firsts)
+        for place in range(k + 1):
+            # Of equal durations, the first has the smallest id.
+            longest = np.flatnonzero(durations == np.repeat(np.maximum.reduceat(durations, firsts), n_cells))
+            best = longest[np.searchsorted(longest, firsts)]
+            picks[:, jobs, place] = right.jobs[other[best]], n_phases[best], durations[best]
+            durations[best] = 0
+
+    partners, _, durations = found = picks[:, left.stand_ins]
+    is_partner = (durations > 0) & (partners != left.jobs[:, None])
     is_partner &= is_partner.cumsum(axis=1) <= k
-
-    bounds, cells = np.append(0, is_partner.sum(axis=1).cumsum()), (left.classes[:, None], right.classes[picks])
-    found = (right.jobs[picks], n_phases[cells], durations[cells])
+    bounds = np.append(0, is_partner.sum(axis=1).cumsum())
     lists = (pa.ListArray.from_arrays(bounds, column[is_partner]) for column in found)
-    return pa.record_batch([left.jobs, n_partners, *lists], ["job_id", "n_partners", "partner_id", *_MEASURES])
+    n_partners = n_linked[left.stand_ins] - np.isin(left.jobs, right.jobs)
+    return pa.table([left.jobs, n_partners, *lists], ["job_id", "n_partners", "partner_id", *_MEASURES])
