@@ -59,8 +59,8 @@ def access_totals(phases: DataFrame) -> DataFrame:
 
 
 def duration_profiles(phases: DataFrame) -> DataFrame:
-    """Exact statistics of each job's phase durations, by entry. No job's values are gathered in one task."""
-    return quartile_summary(job_entries(phases), "duration", ["job_id"])
+    """Exact statistics of each job's phase durations, by entry. No busy job's values are gathered in one task."""
+    return quartile_summary(job_entries(phases), "duration", ["job_id"], many_keys=True)
 
 
 def shared_time(phases: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def burst_rhythm(phases: DataFrame, pause_us: int = SECOND) -> DataFrame:
         "greatest(end_before - start_before, end_total - start_total) AS longest_burst_us",
     )
     folds = {"n_bursts": "sum", "longest_burst_us": "max"}
-    rhythm = order_statistics(staged(bursts), "period", MEDIAN_RANKS, ["job_id"], folds)
+    rhythm = order_statistics(staged(bursts), "period", MEDIAN_RANKS, ["job_id"], folds, many_keys=True)
     return rhythm.select("job_id", *folds, median().alias("median_period_us"))
 
 

@@ -1,8 +1,11 @@
-"""Exact values at given ranks, found without sorting the data.
+"""Exact values at given ranks, found without sorting any large group.
 
 A first pass counts the values in narrow bands of magnitude, which shows the band that holds each
 wanted rank. A second pass looks only at the values in those bands, typically a few percent. A band
 with too many different values for one task is cut finer and counted again first.
+
+Bands do not shrink a small group, which has about as many bands as values. Where keys are many, the
+small groups are therefore sorted one by one, in as many partitions as their values need.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +27,7 @@ MEDIAN_RANKS = {"lower_middle": "(n + 1) div 2", "upper_middle": "n div 2 + 1"}
 QUARTILE_RANKS = {"q1": "(n + 3) div 4 + 1", "q3": "(3 * n + 3) div 4 + 1"}
 
 MAX_VALUES_PER_TASK = 1 << 20
+SMALL_GROUP_ROWS = 1 << 14
 
 _CELL_CONTENTS = ("sum(if(_value IS NULL, 0, _weight)) AS _size", "min(_value) AS _lo", "max(_value) AS _hi")
 
@@ -39,14 +43,19 @@ def median() -> Column:
 
 
 def quartile_summary(
-    rows: DataFrame, value: str, keys: Sequence[str] = (), folds: Folds | None = None, weight: str = "1"
+    rows: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    folds: Folds | None = None,
+    weight: str = "1",
+    many_keys: bool = False,
 ) -> DataFrame:
     """Per key: n, min_value, max_value, mean, median, q1 and q3, all exact.
 
     The quartiles are those of `QUARTILE_RANKS`, one place above the nearest-rank definition. For the
     values 1 to 8 they are 3 and 7. They are null in groups too small to have that place.
     """
-    found = order_statistics(rows, value, MEDIAN_RANKS | QUARTILE_RANKS, keys, folds, weight)
+    found = order_statistics(rows, value, MEDIAN_RANKS | QUARTILE_RANKS, keys, folds, weight, many_keys=many_keys)
     statistics = ("n", "min_value", "max_value", "mean", median().alias("median"), *QUARTILE_RANKS)
     return found.select(*keys, *statistics, *(folds or ()))
 
@@ -59,14 +68,22 @@ def order_statistics(
     folds: Folds | None = None,
     weight: str = "1",
     max_values_per_task: int = MAX_VALUES_PER_TASK,
+    many_keys: bool = False,
 ) -> DataFrame:
     """Per key: n, min_value, max_value and mean of a numeric column, and its value at each of `ranks`.
 
     Null values are skipped, and a rank outside 1 to n gives null. `folds` are further columns to
     aggregate over all of a key's rows on the way. `weight` says for how many values a row stands.
     Without keys there is always exactly one row. `rows` is read twice, so stage it if it is expensive.
+
+    Set `many_keys` if the number of keys grows with the rows. It takes no `weight`, and two more reads of `rows`.
     """
     folds = folds or {}
+    if many_keys:
+        if not keys or weight != "1":
+            raise ValueError("many_keys needs keys and takes no weight")
+        return _by_group_size(rows, value, ranks, keys, folds, max_values_per_task)
+
     values = rows.selectExpr(*keys, *folds, f"{value} AS _value", f"{weight} AS _weight")
     values = values.withColumn("_band", magnitude_band("_value"))
     # A range `r` says that the wanted value has place `_rank` among the `_size` values from `_lo` to `_hi`.
@@ -92,6 +109,44 @@ def order_statistics(
     return together.groupBy(*keys).agg(_packed([*summary, *exact])).selectExpr(*keys, "_summary.*")
 
 
+def _by_group_size(
+    rows: DataFrame, value: str, ranks: Ranks, keys: Sequence[str], folds: Folds, max_values_per_task: int
+) -> DataFrame:
+    """`order_statistics` by sorting for the small groups, and by bands for the large ones."""
+    is_large = f"_rows > {min(SMALL_GROUP_ROWS, max_values_per_task):d}"
+    sizes, n_large, small_rows = staged_and_measured(
+        rows.groupBy(*keys).agg(F.count("*").alias("_rows")),
+        f"count_if({is_large})",
+        f"coalesce(sum(if({is_large}, 0, _rows)), 0)",
+    )
+    n_partitions = max(rows.sparkSession.sparkContext.defaultParallelism, -(-small_rows // max_values_per_task))
+    if not n_large:
+        return _sorted_groups(rows, value, ranks, keys, folds, n_partitions)
+
+    # Inside a struct, null keys match each other.
+    key = F.struct(*keys).alias("_key")
+    large_keys = sizes.where(is_large).select(key)
+    small, large = (lookup(rows.select("*", key), large_keys, ["_key"], how, n_large) for how in ("anti", "semi"))
+    banded = order_statistics(large, value, ranks, keys, folds, max_values_per_task=max_values_per_task)
+    return _sorted_groups(small, value, ranks, keys, folds, n_partitions).unionByName(banded)
+
+
+def _sorted_groups(
+    rows: DataFrame, value: str, ranks: Ranks, keys: Sequence[str], folds: Folds, n_partitions: int
+) -> DataFrame:
+    """`order_statistics` of groups that are small enough to be held as one array each."""
+    values = rows.selectExpr(*keys, *folds, f"{value} AS _value").repartition(n_partitions, *keys)
+    others = (f"{fold}({name}) AS {name}" for name, fold in folds.items())
+    contents = ("count(_value) AS n", "avg(double(_value)) AS mean", "sort_array(collect_list(_value)) AS _values")
+    groups = values.groupBy(*keys).agg(_packed([*contents, *others])).selectExpr(*keys, "_summary.*")
+
+    def at(name: str, rank: str) -> str:
+        return f"if(({rank}) >= 1 AND ({rank}) <= n, get(_values, int({rank}) - 1), null) AS {name}"
+
+    summary = ("n", at("min_value", "1"), at("max_value", "n"), "mean", *folds)
+    return groups.selectExpr(*keys, *summary, *(at(name, rank) for name, rank in ranks.items()))
+
+
 def _locate(values: DataFrame, ranks: Ranks, keys: Sequence[str], folds: Folds) -> DataFrame:
     """One row per key with its `_summary` and, in `_ranges`, the band of each rank."""
     others = [f"{fold}({name}) AS {name}" for name, fold in folds.items()]

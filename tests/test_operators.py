@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from phaselens.analysis.jobs import burst_rhythm, duration_profiles
 from phaselens.operators.components import connected_components
 from phaselens.operators.distribution import distribution, histogram
 from phaselens.operators.itemsets import frequent_masks
@@ -15,8 +16,8 @@ from phaselens.operators.joins import lookup
 from phaselens.operators.order_statistics import order_statistics, quartile_summary
 from phaselens.operators.ranking import top_k, top_k_with_ties
 from phaselens.operators.running import numbered, running, running_in_bands
-from tests.compare import assert_same_rows
-from tests.made_up import frame
+from tests.compare import assert_same_rows, inspected_plans
+from tests.made_up import frame, phase
 
 
 def largest_partition(rows) -> int:
@@ -58,6 +59,27 @@ def test_ranks_equal_those_of_a_sorted_list(spark, kind, max_values_per_task):
     assert Counter(map(tuple, found.select("key", *ranks).collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("null_key_size", [3, 300])
+def test_sorting_the_small_groups_gives_what_bands_give(spark, null_key_size):
+    rng = random.Random(4)
+    sizes = {None: null_key_size, -1: 400, **{size: size for size in (0, 1, 2, 3, 4, 5, 49, 50, 51)}}
+    groups = {key: [None, *(rng.randrange(-99, 999) for _ in range(size))] for key, size in sizes.items()}
+    rows = frame(spark, [(key, value, 1) for key in groups for value in groups[key]], "key int, value int, seen int")
+    ranks = {"first": "1", "third": "n div 3", "last": "n", "beyond": "n + 1", "zero": "0"}
+    by_bands = order_statistics(rows, "value", ranks, ["key"], {"seen": "sum"})
+    by_size = order_statistics(rows, "value", ranks, ["key"], {"seen": "sum"}, max_values_per_task=50, many_keys=True)
+    assert by_size.dtypes == by_bands.dtypes
+    assert_same_rows(by_size.collect(), by_bands.collect())
+
+
+@pytest.mark.parametrize("per_job", [duration_profiles, burst_rhythm])
+def test_small_jobs_keep_no_counter_for_each_band(spark, per_job):
+    trace, plans = frame(spark, [phase(0, 2**power, jobs=range(30)) for power in range(20)]), []
+    with inspected_plans(plans.append):
+        assert len(per_job(trace).collect()) == 30
+    assert "_band#" not in "".join(plans)
+
+
 def test_buckets_are_half_open_except_the_last(spark):
     values = [-1, 0, 9, 10, 10, 99, 1000, 1001]
     rows = frame(spark, [(value,) for value in [*values, None]], "value bigint")
