Write the phases of build_full_trace once

Symptom: build_full_trace read 22.7M rows to publish 5.3M input rows (0.09 GB).
Evidence: The 5.1M winners were written to a scratch table (124 MB), read back with every column and written again by day.
Fix: Stage the winners by day inside the edition and move those files into place; they keep an n_candidates column that FullTrace.read leaves out. The account is added up from the same files, so they must now also match a checksum taken before the write.
Effect: at 1 GB of input CPU 1072 -> 881 s, shuffle 7.71 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.44 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4599 -> 4096 s, shuffle 46.97 -> 47.20 GB, spill 17.19 -> 18.93 GB, read 21.17 -> 14.39 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 1141 -> 1074 MB; with hot keys, at 1 GB of input CPU 952 -> 877 s, shuffle 7.71 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.44 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -3,10 +3,11 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
+from phaselens.functions.checksum import checksum_term
 from phaselens.functions.instants import utc_day
 from phaselens.maintenance.feed import DELETE, has_known_op, unknown_changes
 from phaselens.maintenance.loading import TraceStore
@@ -45,18 +46,8 @@ class FullTrace(Versions):
         unknown = unknown_changes(feed).distinct().withColumn("reason", F.lit("unknown_op"))
         unknown.write.parquet(f"{edition}/quarantine/changes")
 
-        winners = staged_table(_winners(phases, text.phases.read(), feed.where(has_known_op())))
-        published = winners.where("NOT deleted").select(self.schema.names)
-        # Rebalancing gathers each day into few files, and still spreads a day that is too large for one task.
-        published.hint("rebalance", "day").write.partitionBy("day").parquet(f"{edition}/phases")
-        _account(winners).write.parquet(f"{edition}/account")
-        account = self.spark.read.parquet(folders.escaped(f"{edition}/account"))
-
-        written = self._read_folders([f"{edition}/phases"]).groupBy("day").agg(*_published_figures(F.lit(True)))
-        expected = account.where("n_candidates > n_deleted + n_superseded").select(written.columns)
-        unmatched = written.union(expected).groupBy(written.columns).count().where("count != 2").first()
-        if unmatched is not None:
-            raise UnbalancedAccountError(f"{edition}: the phases of {unmatched.day} differ from their account")
+        account, checksum = self._write(edition, _winners(phases, text.phases.read(), feed.where(has_known_op())))
+        self._check(edition, account, checksum)
         folders.write_note(self.spark, f"{edition}/{self.marker}", {})
         return account
 
@@ -66,6 +57,42 @@ class FullTrace(Versions):
         rows = self._read_folders([f"{self.path(editions - 1)}/phases"] if editions else [])
         return rows if day is None else rows.where(F.col("day") == day)
 
+    def _write(self, edition: str, winners: DataFrame) -> tuple[DataFrame, int]:
+        """Store an edition's phases and its account. Return the account and the checksum that the phases must have.
+
+        The winners are staged in their final layout, so that the phases need only be moved into place. As the
+        account is added up from those same files, the checksum is taken from the rows before they are written.
+        """
+        unwritten, is_published = Observation(), ~F.col("deleted")
+        # Rebalancing gathers each day into few files, and still spreads a day that is too large for one task.
+        by_day = winners.hint("rebalance", "day").observe(unwritten, _checksum(is_published))
+        # Deletions are only counted, so they need no folder per day.
+        by_day = by_day.withColumn("day", F.when(is_published, F.col("day")))
+        with folders.draft_folder(self.spark, edition) as draft:
+            account = _account(staged_table(by_day, ["deleted", "day"], draft).withColumn("day", utc_day("start_us")))
+            account.write.parquet(f"{edition}/account")
+            folders.write_note(self.spark, f"{draft}/deleted=false/{self.marker}", {})
+            folders.move(self.spark, f"{draft}/deleted=false", f"{edition}/phases")
+        stored_account = self.spark.read.schema(account.schema).parquet(folders.escaped(f"{edition}/account"))
+        return stored_account, unwritten.get["checksum"]
+
+    def _check(self, edition: str, account: DataFrame, checksum: int) -> None:
+        """Read an edition's phases back, and raise unless they match the account of each day and the checksum."""
+        phases, every_row = self._read_folders([f"{edition}/phases"]), F.lit(True)
+        written = phases.groupBy("day").agg(*_published_figures(every_row), _checksum(every_row))
+        figures = written.drop("checksum").columns
+        expected = account.where("n_candidates > n_deleted + n_superseded").select(*figures, F.lit(0))
+        days = written.union(expected).groupBy(figures).agg(
+            F.expr("count(*) != 2 AS differs"), F.sum("checksum").alias("checksum")
+        )
+        found = days.selectExpr(
+            "any(differs) AS differs", "min(if(differs, day, null)) AS day", "coalesce(sum(checksum), 0) AS checksum"
+        ).first()
+        if found.differs:
+            raise UnbalancedAccountError(f"{edition}: the phases of {found.day} differ from their account")
+        if found.checksum != checksum:
+            raise UnbalancedAccountError(f"{edition}: phases were lost or changed while they were written")
+
 
 def _winners(phases: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The winning row of each key, with its `source` and `day`, whether it is `deleted`, and `n_candidates`."""
@@ -106,3 +133,9 @@ def _published_figures(is_published: Column) -> list[Column]:
     counts = [F.count_if(is_published & (F.col("source") == source)).alias(f"n_from_{source}") for source in SOURCES]
     times = {state: F.when(is_published & (phase.state() == state), F.col("duration")) for state in phase.STATES}
     return counts + [F.coalesce(F.sum(time), F.lit(0)).alias(f"{state}_duration") for state, time in times.items()]
+
+
+def _checksum(is_published: Column) -> Column:
+    """A checksum of all that the account says about the published phases."""
+    term = F.expr(checksum_term("day", "source", "duration", "patterns"))
+    return F.coalesce(F.sum(F.when(is_published, term)), F.lit(0)).alias("checksum")

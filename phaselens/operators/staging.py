@@ -24,12 +24,15 @@ def staged_and_measured(rows: DataFrame, *aggregates: str) -> tuple:
     return staged(rows.observe(observation, *measures)), *observation.get.values()
 
 
-def staged_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Stage the rows as Parquet, for results of which later steps read only some columns or partitions."""
+def staged_table(rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None) -> DataFrame:
+    """Stage the rows as Parquet, for results of which later steps read only some columns or partitions.
+
+    They go to the shared folder, unless a caller that wants to keep the files names a free `folder`.
+    """
     spark = rows.sparkSession
-    table = f"{folders.scratch_folder(spark, 'stage')}/rows"
+    table = folder or f"{folders.scratch_folder(spark, 'stage')}/rows"
     rows.write.partitionBy(*partition_by).parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return spark.read.schema(rows.schema).parquet(folders.escaped(table))
 
 
 def partitions_for(rows: DataFrame) -> int:

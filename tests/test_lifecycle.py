@@ -39,6 +39,38 @@ def test_an_edition_is_published_only_once_it_matches_its_account(spark, tmp_pat
     assert_same_rows(trace.read().select("duration", "source").collect(), [*published, (2, "store")])
 
 
+@pytest.mark.parametrize(
+    "fault",
+    [lambda rows: rows.where("start_us != 9"), lambda rows: rows.replace(2, 3, "duration")],
+    ids=["lost", "changed"],
+)
+def test_an_edition_whose_phases_are_damaged_while_being_written_is_not_published(spark, tmp_path, monkeypatch, fault):
+    trace, stage = FullTrace(spark, str(tmp_path)), publishing.staged_table
+    monkeypatch.setattr(publishing, "staged_table", lambda rows, *layout: stage(fault(rows), *layout))
+    with pytest.raises(UnbalancedAccountError, match="lost or changed"):
+        trace.publish(frame(spark, [phase(0, 1), phase(9, 11)]), frame(spark, [], TRACE_LINE), frame(spark, [], CHANGE))
+    assert trace.read().isEmpty()
+
+
+def test_null_keys_repeats_and_days_with_only_deletions_are_accounted_for(spark, tmp_path):
+    stored = [phase(0, 4, start_us=None), phase(-5, -9, None, None, duration=None), phase(DAY, DAY + 1)] * 2
+    lines, feed = frame(spark, [], TRACE_LINE), frame(spark, [change(1, "delete", phase(DAY, DAY + 1))] * 2, CHANGE)
+    trace = FullTrace(spark, str(tmp_path / "trace[1]"))
+    assert_same_rows(
+        trace.publish(frame(spark, stored), lines, feed).collect(),
+        [
+            (None, 2, 0, 0, 1, 0, 1, 4, 0),
+            (date(1969, 12, 31), 2, 0, 0, 1, 0, 1, 0, 0),
+            (date(1970, 1, 2), 4, 0, 0, 0, 1, 3, 0, 0),
+        ],
+    )
+    assert_same_rows(trace.read().drop("source", "day").collect(), frame(spark, stored[:2]).collect())
+
+    account = trace.publish(frame(spark, []), lines, feed)
+    assert_same_rows(account.collect(), [(date(1970, 1, 2), 2, 0, 0, 0, 1, 1, 0, 0)])
+    assert trace.read().isEmpty()
+
+
 def test_slices_are_the_lines_in_time_order(large_data_spark, tmp_path):
     texts = [f"{start};{start + 1};1;1;1;5;1;é;1" for start in range(100, 400)]
     files = numbered_lines(odd=[HEADER, *texts[::-2], ""], even=[*texts[::2], "junk"])

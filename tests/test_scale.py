@@ -69,6 +69,14 @@ def test_a_batch_of_arriving_text_is_read_once(spark, small_dir, tmp_path):
     assert "".join(plans).count("FileScan") == 1
 
 
+def test_the_full_trace_is_written_once_and_read_back_only_for_its_account_and_check(spark, small_dir):
+    plans = []
+    with inspected_plans(plans.append):
+        named_queries()["build_full_trace"](spark, small_dir).collect()
+    read_back = [scan for scan in re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans)) if "source#" in scan]
+    assert len(read_back) == 2 and not any("jobs#" in scan for scan in read_back)
+
+
 def test_busy_periods_shuffle_the_phases_once_and_otherwise_only_aggregates(spark, small_dir):
     plans = []
     with inspected_plans(plans.append):
