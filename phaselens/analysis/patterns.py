@@ -1,6 +1,6 @@
 """Which access patterns take the time, which go together and which follow each other."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phaselens.functions import phase
@@ -13,6 +13,7 @@ from phaselens.operators.staging import partitions_for_files, staged_and_measure
 from phaselens.schema import IDLE, PATTERN_COUNT, PHASE_KEY
 
 _IDLE_BIT = PATTERN_COUNT
+_N_STATES = PATTERN_COUNT + 1
 
 
 def pattern_time_totals(phases: DataFrame) -> DataFrame:
@@ -162,18 +163,17 @@ def transitions(phases: DataFrame) -> DataFrame:
     marked = phases.where(phase.has_extent()).select(*PHASE_KEY, pattern_mask(), phase.is_idle().alias("idle"))
     n_partitions = partitions_for_files(phases)
     states = F.expr(f"if(any(idle), {1 << _IDLE_BIT}, bit_or(mask)) AS mask")
-    merged = marked.repartition(n_partitions, *PHASE_KEY).groupBy(*PHASE_KEY).agg(states)
-
-    def sets_at(boundary: str) -> DataFrame:
-        return merged.groupBy(F.col(boundary).alias("instant"), "mask").count().repartition(n_partitions, "instant")
-
-    # At most one row per instant and state ends, so that phases which meet are multiplied and never paired.
-    # What starts there stays a mask, and is taken apart only by the sums.
-    ending = each_bit(sets_at("end_us"), "source", _IDLE_BIT + 1)
-    ending = ending.groupBy("instant", "source").agg(F.sum("count").alias("n_source"))
-    sums = ", ".join(f"sum(n_source * count * getbit(mask, {target}))" for target in range(_IDLE_BIT + 1))
+    # With its partition as a column, whatever is grouped by `part` stays where it is.
+    dealt = marked.select(F.pmod(F.hash(*PHASE_KEY), n_partitions).alias("part"), "*")
+    merged = dealt.repartitionById(n_partitions, "part").groupBy("part", *PHASE_KEY).agg(states)
+    edges = _edges(merged).repartition(n_partitions, "instant").sortWithinPartitions("instant")
+
+    # What ends learns only how often each state starts there, so phases which meet are multiplied and never paired.
+    starting = _sum_per_state("if(is_end, 0, n_phases)", Window.partitionBy("instant"))
+    ending = edges.withColumn("starting", starting).where("is_end")
+    sums = ", ".join(f"sum(n_phases * starting[{target}])" for target in range(_N_STATES))
     counts = (
-        ending.join(sets_at("start_us").hint("merge"), "instant")
+        each_bit(ending, "source", _N_STATES)
         .groupBy("source")
         .agg(F.expr(f"array({sums}) AS counts"))
         .selectExpr("source", "posexplode(counts) AS (target, n_transitions)")
@@ -213,3 +213,33 @@ def _frequent_masks(phases: DataFrame, one_in: int) -> tuple[DataFrame, int]:
     masks = phases.where(phase.is_active()).select(pattern_mask()).groupBy("mask").agg(F.count("*").alias("weight"))
     masks, n_active = staged_and_measured(masks, "coalesce(sum(weight), 0)")
     return frequent_masks(masks, min_weight=-(-n_active // one_in)), n_active
+
+
+def _edges(merged: DataFrame) -> DataFrame:
+    """Where phases start and end, as rows that each count `n_phases` for every state of their `mask`.
+
+    A `part` gives no more rows for the starts, or the ends, of one instant than there are states.
+    """
+    edges = merged.selectExpr("part", "mask", "stack(2, false, start_us, true, end_us) AS (is_end, instant)")
+    keys = "is_end", "instant", "part"
+    in_order = Window.partitionBy(*keys).orderBy("mask")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = edges.sortWithinPartitions(*keys, "mask").select(
+        "*",
+        (F.row_number().over(in_order) - 1).alias("place"),
+        (F.count("*").over(group) > _N_STATES).alias("is_crowded"),
+        _sum_per_state("1", group).alias("counts"),
+    )
+    # In a crowded group the row at place s stands for all phases with state s, which makes the other rows redundant.
+    return placed.where(f"place < {_N_STATES}").selectExpr(
+        "is_end", "if(is_crowded, counts[place], 1) AS n_phases", "if(is_crowded, 1 << place, mask) AS mask", "instant"
+    )
+
+
+def _sum_per_state(value: str, window: WindowSpec) -> Column:
+    """An array whose entry s sums `value` over the rows of the window whose `mask` has state s.
+
+    Sort the rows for the window first, or Spark sorts them only after adding a column for every state.
+    """
+    sums = (F.expr(f"sum(if(mask & {1 << state} != 0, {value}, 0))") for state in range(_N_STATES))
+    return F.array(*(total.over(window) for total in sums))

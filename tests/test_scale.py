@@ -138,6 +138,19 @@ def test_phases_that_meet_in_one_instant_are_multiplied_not_paired(spark):
     assert_same_rows(result.collect(), [(3, -1, 100_000**2, 1.0)])
 
 
+def test_transitions_shuffle_the_phases_once_and_their_edges_once(spark, small_dir):
+    result = patterns.transitions(read_phases(spark, small_dir))
+    result.collect()
+    plan = executed_plan(result)
+    assert re.findall(r"- Exchange \w+\(\D*?(\w+)#", plan) == ["source", "instant", "part"]
+    assert "ReusedExchange" not in plan and "Broadcast" not in plan
+
+
+def test_a_crowded_instant_gets_one_row_per_state_from_each_part(spark):
+    merged = spark.range(1, 5001).selectExpr("id % 2 AS part", "0L AS start_us", "id AS end_us", "int(id) AS mask")
+    assert patterns._edges(merged).where("instant = 0").count() == 2 * 23
+
+
 def test_transitions_take_more_tasks_as_the_files_grow_whatever_the_session_sets(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")

@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from phaselens.analysis import contention, durations, jobs, load, patterns, timeline
 from phaselens.functions.instants import DAY, HOUR, SECOND
 from phaselens.plans import building_blocks
@@ -99,3 +101,26 @@ def test_only_phases_of_one_job_make_up_the_profile_of_its_application(spark):
     log = frame(spark, [{"job_id": 1, "app": "solver"}, {"job_id": 2, "app": "solver"}, {"job_id": 3}], BATCH_JOB)
     profiles = jobs.application_profiles(frame(spark, phases), log)
     assert_same_rows(profiles.collect(), [("solver", 1, 2, 8, 100.0), ("solver", 2, 1, 6, 75.0)])
+
+
+def test_transitions_merge_the_rows_of_a_key_and_pass_over_nulls_and_unknown_patterns(spark):
+    phases = [phase(0, 1, [1, None, 1]), phase(0, 1, [2, 99]), phase(1, 2, [3]), phase(1, 2, None), phase(1, 9, [])]
+    phases += [phase(2, 3, [4]), phase(2, 3, [-1]), phase(3, 4, [99]), phase(4, 5, [5]), phase(6, 7, [6])]
+    phases += [phase(1, 1), phase(2, 1), phase(0, 1, start_us=None), phase(1, 2, end_us=None)]
+    expected = [(1, 3, 1, 1.0), (2, 3, 1, 1.0), (3, -1, 1, 1.0)]
+    assert_same_rows(patterns.transitions(frame(spark, phases * 2)).collect(), expected)
+    assert patterns.transitions(frame(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("n", [22, 23, 24, 60])
+def test_transitions_count_every_pair_however_many_phases_meet(spark, n):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    phases = [phase(-length, 0, [0, 21]) for length in range(1, n)] + [phase(-n, 0, [-1])]
+    phases += [phase(0, length, [-1]) for length in range(1, n)] + [phase(0, n, [7])]
+    expected = [
+        (source, target, n_source * n_target, n_target / n)
+        for source, n_source in {0: n - 1, 21: n - 1, -1: 1}.items()
+        for target, n_target in {-1: n - 1, 7: 1}.items()
+    ]
+    assert_same_rows(patterns.transitions(frame(session, phases)).collect(), expected)
