Shuffle the intervals of timeline_gaps_and_overlaps once

Symptom: timeline_gaps_and_overlaps wrote 88 MB and read 130 MB of shuffle for 3.1M phases (0.05 GB).
Evidence: Dropping repeats took a 42 MB hash shuffle that removed under 1% of the rows and was read twice, to find the range bounds and to feed the 46 MB range shuffle.
Fix: Send the intervals straight into the range shuffle and drop each one that equals its predecessor. For this, running gains the fold 'last' and columns derived after the shuffle. Copies of one row are still spread over bands.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 445 -> 343 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 268 -> 42 MB; at 6 GB of input CPU 1326 -> 862 s, shuffle 5.58 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.81 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 302 -> 67 MB; with hot keys, at 1 GB of input CPU 442 -> 340 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 42 MB.

@@ -12,8 +12,12 @@ from phaselens.schema import PHASE_KEY
 
 def gaps_and_overlaps(phases: DataFrame) -> DataFrame:
     """The intervals that don't start where the earlier ones end, and how much time is missing or doubled there."""
-    intervals = phases.where(phase.has_extent()).select(*PHASE_KEY).distinct()
-    covered = running(intervals, {"end_us": "max"}, PHASE_KEY).withColumnRenamed("end_us_before", "covered_until")
+    intervals = phases.where(phase.has_extent()).select(*PHASE_KEY)
+    folds = {"start_us": "last", "end_us": "last", "reach": "max"}
+    swept = running(intervals, folds, PHASE_KEY, derived=[F.col("end_us").alias("reach")])
+    # In this order a repeat comes right after its original, so dropping it takes no shuffle of its own.
+    different = swept.where("start_us != start_us_before OR end_us != end_us_before")
+    covered = different.withColumnRenamed("reach_before", "covered_until")
     return covered.where("start_us != covered_until").selectExpr(
         *PHASE_KEY,
         "covered_until",

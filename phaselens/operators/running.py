@@ -16,11 +16,19 @@ from phaselens.operators.staging import partitions_for, staged
 BAND = "band"
 
 Folds = Mapping[str, str]
-"""Column names, each with the aggregate that combines its values: 'sum', 'min' or 'max'."""
+"""Column names, each with the aggregate that combines its values: 'sum', 'min' or 'max'.
+
+`running` and `running_on`, whose bands lie sorted, also take 'last' for a column without nulls.
+"""
 
 Order = Sequence[Column | str]
 
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
+_COMBINE = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "min": "least({}, {})",
+    "max": "greatest({}, {})",
+    "last": "coalesce({}, {})",
+}
 
 
 def folded(folds: Folds) -> list[Column]:
@@ -28,13 +36,14 @@ def folded(folds: Folds) -> list[Column]:
     return [F.expr(f"{fold}({name}) AS {name}") for name, fold in folds.items()]
 
 
-def running(rows: DataFrame, folds: Folds, order: Order) -> DataFrame:
+def running(rows: DataFrame, folds: Folds, order: Order, derived: Sequence[Column] = ()) -> DataFrame:
     """Add `<name>_before`, the fold of all earlier rows, and `<name>_total`, the fold of all rows.
 
     Sums of no rows are 0, and their minimum and maximum are null. The bands are made equally large,
     so this suits any input. The rows are shuffled once, and come out sorted with one `band` to a partition.
+    `derived` columns are added after that shuffle, and can be folded like the others.
     """
-    return running_on(staged(_range_banded(rows, order)), folds)
+    return running_on(staged(_range_banded(rows, order)).select("*", *derived), folds)
 
 
 def running_on(banded: DataFrame, folds: Folds) -> DataFrame:
@@ -102,7 +111,9 @@ def _scan_partition(rows: DataFrame, folds: Folds) -> Column:
             for name, fold in folds.items():
                 values = batch.field(name)
                 values = pa.concat_arrays([pa.array([so_far[name]], values.type), values])
-                scanned = pc.fill_null_forward(getattr(pc, f"cumulative_{fold}")(values, skip_nulls=True))
+                if fold != "last":
+                    values = getattr(pc, f"cumulative_{fold}")(values, skip_nulls=True)
+                scanned = pc.fill_null_forward(values)
                 so_far[name] = scanned[-1].as_py()
                 columns.append(scanned[:-1])
             yield pa.StructArray.from_arrays(columns, names)

@@ -110,6 +110,13 @@ def test_running_folds_continue_across_bands(large_data_spark):
         assert_same_rows(result.select("id", "a_before", "a_total", "b_before", "b_total").collect(), expected)
 
 
+def test_the_last_value_before_a_row_is_that_of_its_predecessor_in_any_band(large_data_spark):
+    rows = large_data_spark.range(400).repartition(5)
+    result = running(rows, {"value": "last"}, ["id"], derived=[F.expr("id * 37 % 101 AS value")])
+    expected = [(0, None)] + [(id + 1, id * 37 % 101) for id in range(399)]
+    assert_same_rows(result.select("id", "value_before").collect(), expected)
+
+
 def test_a_huge_tie_is_spread_over_bands_and_still_numbered_without_gaps(large_data_spark):
     rows = large_data_spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 4001, id) AS value")
     assert largest_partition(running(rows, {"value": "sum"}, ["value"]).where("value_before >= 0")) < 2000

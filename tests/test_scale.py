@@ -85,6 +85,13 @@ def test_busy_periods_shuffle_the_phases_once_and_otherwise_only_aggregates(spar
     assert [kind for kind, source in shuffles if "Aggregate" not in source] == ["rangepartitioning"]
 
 
+def test_gaps_and_overlaps_shuffle_the_intervals_once(spark, small_dir):
+    plans = []
+    with inspected_plans(plans.append):
+        named_queries()["timeline_gaps_and_overlaps"](spark, small_dir).collect()
+    assert re.findall(r"- Exchange (\w+)\(start_us", "".join(plans)) == ["rangepartitioning"]
+
+
 def test_job_sketches_take_one_scan_and_one_shuffle(spark, small_dir):
     monthly = sketches.monthly_job_sketches(read_phases(spark, small_dir))
     assert scanned_columns(monthly) == [["start_us", "patterns", "jobs"]]

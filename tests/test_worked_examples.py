@@ -124,3 +124,23 @@ def test_transitions_count_every_pair_however_many_phases_meet(spark, n):
         for target, n_target in {-1: n - 1, 7: 1}.items()
     ]
     assert_same_rows(patterns.transitions(frame(session, phases)).collect(), expected)
+
+
+@pytest.mark.parametrize("copies", [1, 2, 200])
+def test_gaps_and_overlaps_count_an_interval_once_even_if_its_copies_fill_several_bands(spark, copies):
+    session, forever = spark.newSession(), 2**63 - 1
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    intervals = [(0, 10), (10, 20), (12, 20)] * copies + [(12, 15), (12, 15), (25, 30), (25, forever), (40, 41)]
+    intervals += [(22, 22), (24, 21), (None, 23), (23, None)]
+    phases = frame(session, intervals, "start_us bigint, end_us bigint").repartition(16)
+    assert_same_rows(
+        timeline.gaps_and_overlaps(phases).collect(),
+        [
+            (12, 15, 20, "overlap", 3),
+            (12, 20, 20, "overlap", 8),
+            (25, 30, 20, "gap", 5),
+            (25, forever, 30, "overlap", 5),
+            (40, 41, forever, "overlap", 1),
+        ],
+    )
+    assert timeline.gaps_and_overlaps(phases.limit(0)).isEmpty()
